@@ -106,7 +106,7 @@ def _timeline(events: DataFrame, adds: DataFrame, writable: DataFrame) -> DataFr
     turns = turns.union(adds.select(*ORDER, "vault_id", F.lit(True)))
     counted = running(turns, ["vault_id"], ORDER, totals={"_adds": F.col("is_add").cast("int")}, spread_like=events)
     return lookup(counted, writable.select("vault_id", "account_count"), ["vault_id"], "inner").selectExpr(
-        *ORDER, "vault_id", "is_add", "int(account_count + _adds - 1) AS last_no"
+        *ORDER, "vault_id", "is_add", "int(coalesce(account_count, 0) + _adds - 1) AS last_no"
     )
 
 
