@@ -15,8 +15,8 @@ START = datetime(2025, 3, 13, tzinfo=timezone.utc)
 
 SPECIES = ["setosa"] * 4 + [None, "", "Setosa", "setosa ", 'a/b=%2F, "×"\n', "__HIVE_DEFAULT_PARTITION__", "x" * 300]
 LENGTHS = [1.5, 1.5, 3.5, 3.5, 5.55, 0.0, -0.0, 0.1 + 0.2, math.nan, math.inf, None]
-FILE_NAMES = ["hot.txt"] * 6 + [None, "", ".", "..", "../x", "a/b", "nul\0", "é" * 128, "é" * 127, "_h", ".h", "Hot.txt"]
-FILE_NAMES += ["s p", "a%20b+c:[d]*?", 'q"\\', "x.gz", "line\nbreak", "😀", "￮"]
+FILE_NAMES = ["hot.txt"] * 6 + [None, "", ".", "..", "../x", "a/b", "nul\0", "é" * 128, "é" * 127]
+FILE_NAMES += ["_h", ".h", "Hot.txt", "s p", "a%20b+c:[d]*?", 'q"\\', "x.gz", "line\nbreak", "😀", "\uffee"]
 SECRETS = ["JBSWY3DPEHPK3PXP", "jbswy3dpehpk3pxp", " MFRGG=== \n", "MFRA", "A" * 102, "B" * 104, "C" * 128, "ME"]
 SECRETS += ["", "=", "MFR", "MFRG GZDF", "not-base32!", "MF=RA", "ßßßß"]
 URIS = [
@@ -47,8 +47,10 @@ PAGES = [
     "",
     " <p> \n </p>",
     "plain a < b & c > d",
-    '<!DOCTYPE html><HTML xml:lang="no" data-x=" lang=no" LANG=\'en-GB\'><TITLE> A &amp;lt; B </TITLE>x<title>2</title>',
-    '<html lang=de><!-- <title>no</title> --><script>var t="</p>";</SCRIPT ><a href="a>b">link</a><br/>&copy;&#x41;&#66;',
+    '<!DOCTYPE html><HTML xml:lang="no" data-x=" lang=no" LANG=\'en-GB\'><!---->'
+    "<TITLE> A &amp;lt; B </TITLE>x<title>2</title>",
+    '<html lang=de><!-- <title>no</title> --><script>var t="</p>";</SCRIPT >'
+    '<a href="a>b">link</a><br/>&copy;&#x41;&#66;',
     '<html lang=""><title></title><style media="x">p{}</style><p>open <b>bold<scripture>kept</scripture>',
     "<html><head></head><body><p>it's &nosuch; &amp &euro;</p></body></html>",
 ]
@@ -163,7 +165,8 @@ def _vaults(random, gcm):
     files += [(wrong, body([good])) for wrong in (None, key[:16], keys[1])]
     files += [(key[:16], body([account(key[:16])])), (None, None), (key[:31], body([]))]
     damaged = [None, {}, "text", account(keys[1]), {**good, "issuer": 5}]
-    damaged += [{"encrypted_secret": text} for text in (encoded(bytes(27)), encoded(bytes(28)), "", "abc", "!!AA", "A===")]
+    broken_secrets = encoded(bytes(27)), encoded(bytes(28)), "", "abc", "!!AA", "A==="
+    damaged += [{"encrypted_secret": text} for text in broken_secrets]
     files += [(key, body([good, entry])) for entry in damaged]
     documents = [{}, {"accounts": None}, {"accounts": {}}, {"accounts": [good]}, {"salt": "a b=", "accounts": [good]}]
     files += [(key, text) for text in (*map(json.dumps, documents), *NOT_OBJECTS, body([good, good])[:-9])]
@@ -176,17 +179,18 @@ def _vault_event(random):
 
 
 def _texts(random):
-    pieces = ["alpha", "Beta", "İi", "ΟΔΟΣ", "x²½٣", "é", "a_b-c", "😀😀", "w" * 190, " ", "\x1c", "　"]
+    pieces = ["alpha", "Beta", "İi", "ΟΔΟΣ", "x²½٣", "é", "a_b-c", "😀😀", "w" * 190, "\u00a0", "\x1c", "\u3000"]
 
     def prose(length, separators):
         return "".join(random.choice(pieces) + random.choice(separators) for _ in range(length))
 
     mixed = [prose(length, [" "] * 30 + ["\n", "\n\n", "\n\n\n", "  ", ""]) for length in (400, 5, 60, 900)]
-    return [None, *mixed, "", " \n\n ", "?!", "a" * 1000, "😀" * 2500, "x " + "y" * 999, prose(200, [" "]), mixed[0]]
+    long_words = "a" * 1000, "😀" * 2500, "x " + "y" * 999
+    return [None, *mixed, "", " \n\n\u2003", "?!", *long_words, prose(200, [" "]), mixed[0]]
 
 
 def _note(random):
-    names = ["Ann", "Ann Lee", "Émile Ñ-x", "Ωmega", "ann", "R2", "Big  Co", "O'Neil"]
+    names = ["Ann", "Ann Lee", "Émile Ñ-x", "Ωmega", "ann", "R2", "Big\u00a0 Co", "O'Neil"]
     verbs = ["reports to", "works on", "manages", "reports\nto", "never reports to", "Manages"]
     sentences = [f"{random.choice(names)} {random.choice(verbs)} {random.choice(names)}" for _ in range(8)]
     return random.choice([". ", ".", " .\n"]).join(sentences + sentences[:2])
@@ -196,8 +200,8 @@ def _reply(random):
     if random.random() < 0.15:
         shapes = [{"nodes": {}}, {"nodes": ""}, {"nodes": ["Ann"]}, {"nodes": [{"id": 5}]}, {}, {"nodes": None}]
         shapes += [{"relationships": [{"src": "a", "rel": ["r"], "dst": "b"}]}, {"Nodes": [{"id": "a"}]}]
-        return (random.choice(NOT_OBJECTS + [json.dumps(shape) for shape in shapes]),)
-    names = ["Ann Lee", "ann_lee", " ANN  LEE_", "Ann-Lee", "Änn Lee", "_", " ", "", None, "😀", "￮"]
+        return (random.choice([*NOT_OBJECTS, *map(json.dumps, shapes)]),)
+    names = ["Ann Lee", "ann_lee", " ANN \u00a0LEE_", "Ann-Lee", "Änn Lee", "_", " ", "", None, "😀", "\uffee"]
     step, alone = random.randrange(40), f"alone {random.randrange(30)}"
     nodes = [{"id": name, "type": random.choice(["Person", "Team", "", None])} for name in random.sample(names, 2)]
     links = [

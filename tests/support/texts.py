@@ -7,7 +7,7 @@ from itertools import groupby
 
 from tests.support.tables import read_dataset
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0     \u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 class Page(HTMLParser):

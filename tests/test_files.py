@@ -87,7 +87,7 @@ def stage(spark, tmp_path):
 
 def test_delimited_text_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", " a ", "a,b", '"', '""', '"a"', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "\\N", "null"]
-    texts += ["text", "#x", "é😀", "\0", "\t", "﻿x", delimited.UNUSED_NULL_MARKER[0], "a\\", "'", "x" * 100_000]
+    texts += ["text", "#x", "é😀", "\0", "\t", "\ufeffx", "a\\", "'", "x" * 100_000]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, float("inf"), float("-inf"), float("nan")]
     rows = [(number, text) for number in numbers for text in texts]
     delimited.write_delimited(frame(spark, rows, "x double, text string").repartition(3), f"{tmp_path}/in")

@@ -27,7 +27,7 @@ def test_broken_markup_loses_no_text(spark):
         "a<script>b": (None, "ab"),
         "a<!-- b": (None, "a<!-- b"),
         '<a href="x>text</a>': (None, "text"),
-        "&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": (None, "A �"),
+        "&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": (None, "A \ufffd"),
         "<a " + 'b="c" ' * 50_000 + ">long": (None, "long"),
     }
     pages = frame(spark, [(no, None, markup) for no, markup in enumerate(cases)], "pages")

@@ -76,7 +76,8 @@ def test_a_late_file_never_replaces_a_newer_object(spark, awkward_dir, awkward_r
 
 def test_later_records_are_numbered_above_the_stored_ones(spark, awkward_rows, tmp_path):
     at = awkward_rows["todo_requests"][0][1]
-    for rows in [(5, at, "create", None, "a", True), (6, at, "delete", 7, None, None)], [(1, at, "create", None, "", None)]:
+    first = [(5, at, "create", None, "a", True), (6, at, "delete", 7, None, None)]
+    for rows in first, [(1, at, "create", None, "", None)]:
         records = todos.append_with_ids(spark, write_dataset(tmp_path, "todo_requests", rows), tmp_path / "work")
     assert_rows(records, [(5, 8, "a", False), (1, 9, "", False)])
     assert_rows(Table(spark, f"{tmp_path}/work/highest_id").read(), [(9,)])

@@ -18,6 +18,7 @@ from tidemill.operators.search import Search
 from tidemill.plans import retrieval, retrieval_sql
 from tidemill.sources import datasets
 from tidemill.sources.table import Table
+from tidemill.sources.vector_index import VectorIndex
 
 
 def share_of_good_hits(result, query_ids, item_ids, true_distances):
@@ -59,7 +60,8 @@ def test_the_block_search_is_exact_despite_ties_copies_and_extreme_scales(points
 def test_too_many_queries_to_broadcast_give_the_same_hits(spark, awkward_dir):
     search = Search("question_id", ["passage_id"], max_broadcast_queries=5, block_rows=30)
     questions = collection.usable(datasets.read(spark, awkward_dir, "questions")).distinct()
-    hits = search.nearest(questions, collection.searchable(datasets.read(spark, awkward_dir, "passages")), ["source", "text"])
+    passages = collection.searchable(datasets.read(spark, awkward_dir, "passages"))
+    hits = search.nearest(questions, passages, carry=["source", "text"])
     expected = retrieval_sql.NEAREST_PASSAGES_WITH_TEXT
     assert_matches_sql(hits.select(*retrieval.HIT, "source", "text"), expected, awkward_dir)
 
@@ -75,6 +77,16 @@ def test_indexed_search_is_near_and_at_full_reach_exact(spark, data_dir, tmp_pat
     assert Table(spark, f"{tmp_path}/passage_index/vectors").head().number == 1
 
 
+def test_items_added_to_a_rebuilt_index_are_found(spark, awkward_dir, tmp_path):
+    passages = collection.searchable(datasets.read(spark, awkward_dir, "passages"))
+    index = VectorIndex(spark, str(tmp_path), retrieval.PASSAGE_SEARCH)
+    index.build(passages.where("chunk_no = 0"))
+    index.build(passages.where("chunk_no < 2"))
+    index.add(passages.where("chunk_no >= 2"))
+    hits = index.search(collection.usable(datasets.read(spark, awkward_dir, "questions")).distinct(), reach=1.0)
+    assert_matches_sql(hits.select(*retrieval.HIT), retrieval_sql.NEAREST_PASSAGES, awkward_dir)
+
+
 @pytest.mark.parametrize(("reach", "share"), [(cells.DEFAULT_REACH, 0.95), (1.0, 1.0)])
 def test_neighbours_of_every_passage(spark, data_dir, reach, share):
     passages = candidates(data_dir)

@@ -35,7 +35,10 @@ def cluster_like(spark):
 def skewed(session, hot_key="0"):
     """Half of the rows have one key and one time."""
     return session.range(ROWS, numPartitions=8).selectExpr(
-        "id", f"if(id % 2 = 0, {hot_key}, id % 997) AS key", "if(id % 2 = 0, 5, id % 11) AS at", "md5(string(id)) AS text"
+        "id",
+        f"if(id % 2 = 0, {hot_key}, id % 997) AS key",
+        "if(id % 2 = 0, 5, id % 11) AS at",
+        "md5(string(id)) AS text",
     )
 
 

@@ -133,7 +133,7 @@ def test_a_merge_off_the_partition_column_is_strict_unless_losers_are_set_aside(
     losers = Table(spark, f"{tmp_path}/losers")
     statements.merge(table, updates, ["n"], ["kind"], "id", losers)
     assert_rows(table.read(), [*ROWS[:2], (3, "new"), *ROWS[3:], (9, "x"), (9, "y")])
-    assert_rows(losers.read().select("id", "superseded_by"), [(1, 2)])
+    assert_rows(losers.read(), [(1, 3, "old")])
 
 
 def test_a_keyed_table_compacts_small_batches_and_leaves_the_large_one(spark, tmp_path):
@@ -154,7 +154,8 @@ def test_the_worked_example(spark, tmp_path):
     loaded += [(6.1, 2.9, 4.7, 1.4, "versicolor"), (6.3, 2.8, 4.7, 1.8, "virginica"), (6.5, 3.0, 5.8, 2.2, "virginica")]
     updates = [(1, 7.1, 3.3, 4.7, "virginica", "new_batch"), (2, 5.2, 2.4, 3.1, "hybrid", "new_batch")]
     write_dataset(tmp_path, "specimens", loaded)
-    table, stages = specimens.run_stages(spark, write_dataset(tmp_path, "specimen_updates", updates), f"{tmp_path}/work")
+    write_dataset(tmp_path, "specimen_updates", updates)
+    table, stages = specimens.run_stages(spark, str(tmp_path), f"{tmp_path}/work")
 
     sizes = {stage: table.read(version).count() for stage, version in stages.items()}
     assert list(sizes.values()) == [6, 6, 6, 7, 4, 7, 4]

@@ -4,6 +4,8 @@ All keys and secrets written here are made up for the tests or taken from the pu
 """
 
 import hashlib
+import json
+from base64 import b64encode
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
@@ -17,6 +19,7 @@ from tests.support.tables import assert_rows, executed_plan, frame, read_dataset
 from tests.support.vaults import open_vault, open_vaults, parse_uri
 from tidemill.functions import crypto, one_time_codes
 from tidemill.operators import encryption, enrolments
+from tidemill.operators.vaults import unlock, with_derived_keys
 from tidemill.plans import employees, vaults
 from tidemill.sources import datasets
 from tidemill.sources.table import Table
@@ -122,7 +125,7 @@ def test_enrolment_and_its_rerun(spark, data_dir, opened, events, gcm, tmp_path)
     assert_rows(vaults.vault_enrolment_run(spark, data_dir, tmp_path), expected)
 
     fresh = []
-    for vault_id, body in rows_of(Table(spark, f"{tmp_path}/vaults").read()):
+    for vault_id, _, body in rows_of(Table(spark, f"{tmp_path}/vaults").read()):
         before, after = opened[vault_id], open_vault(body, opened[vault_id].key, gcm)
         assert after.accounts[: len(before.accounts)] == before.accounts
         fresh += [account.sealed[:12] for account in after.accounts[len(before.accounts) :]]
@@ -138,6 +141,13 @@ def test_enrolment_and_its_rerun(spark, data_dir, opened, events, gcm, tmp_path)
     assert refused + sum(len(value) == 12 for value in fresh) == sum(event["kind"] == "add" for event in events)
 
 
+def test_a_flood_of_adds_continues_in_further_documents(spark, awkward_dir, tmp_path):
+    in_pieces = vaults.vault_enrolment_run(spark, awkward_dir, tmp_path, max_adds=4)
+    assert_rows(in_pieces, rows_of(vaults.vault_enrolment_run(spark, awkward_dir)))
+    further = rows_of(Table(spark, f"{tmp_path}/vaults").read().where("first_account_no > 0"))
+    assert max(body.count("encrypted_secret") for *_, body in further) == 4
+
+
 def test_codes_at_views(spark, data_dir, opened, events):
     expected = [
         (event["event_id"], no, event["vault_id"], one_time_code(account.secret, seconds(event)))
@@ -226,6 +236,16 @@ def test_no_job_writes_a_key_or_a_plain_secret(spark, awkward_dir, awkward_rows)
     assert not any(secret in stored for secret in ("JBSWY3DP", "GEZDGNBV", str(awkward_rows["vault_files"][0][1])))
 
 
+def test_a_vault_opens_with_its_password_only(spark, gcm):
+    salt = bytes(range(16))
+    key = hashlib.scrypt("pässword".encode(), salt=salt, n=32768, r=8, p=1, dklen=32, maxmem=2**26)
+    account = {"encrypted_secret": b64encode(gcm.seal(b"MFRA", key, bytes(12))).decode()}
+    body = json.dumps({"salt": b64encode(salt).decode(), "accounts": [account]})
+    rows = [(1, body, "pässword"), (2, body, "password"), (3, body, None), (4, None, "pässword")]
+    files = with_derived_keys(frame(spark, rows, "vault_id bigint, body string, password string"))
+    assert_rows(unlock(files).select("vault_id", "status"), [(1, "open"), (2, "locked"), (3, "locked"), (4, "no_file")])
+
+
 def test_published_gcm_vector(spark, gcm):
     """Test case 14 of the GCM specification (McGrew and Viega)."""
     sealed = bytes(12) + bytes.fromhex("cea7403d4d606b6e074ec5d3baf39d18d0d1c8a799996bf0265b98b5d48ab919")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,23 @@ SALT_SIZE = 16
 NONCE_SIZE = 12
 TAG_SIZE = 16
 
+# The scrypt cost parameters of a vault key.
+SCRYPT_COST = {"n": 32768, "r": 8, "p": 1}
+
+
+def derive_key(password: Column, salt: Column) -> Column:
+    """A vault's key from its password and salt. This is slow by design, so spread the rows over all cores first."""
+
+    def scrypt(secret: bytes | None, seasoning: bytes | None) -> bytes | None:
+        if secret is None or seasoning is None:
+            return None
+        return hashlib.scrypt(secret, salt=seasoning, dklen=KEY_SIZE, maxmem=1 << 26, **SCRYPT_COST)
+
+    def derive(passwords: pa.Array, salts: pa.Array) -> pa.Array:
+        return pa.array(list(map(scrypt, passwords.to_pylist(), salts.to_pylist())), pa.binary())
+
+    return F.arrow_udf(derive, "binary")(password.cast("binary"), salt)
+
 
 def is_key(key: Column) -> Column:
     return F.length(key).eqNullSafe(KEY_SIZE)

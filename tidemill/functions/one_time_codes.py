@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ DIGITS = 6
 BASE32_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
-# HMAC (RFC 2104) with SHA-1: the block size in bytes, and the two pads as 32-bit words.
+# HMAC (RFC 2104) with SHA-1: the block size in bytes, and the two pad bytes.
 BLOCK_SIZE = 64
-INNER_PAD = 0x36363636
-OUTER_PAD = 0x5C5C5C5C
+INNER_PAD = 0x36
+OUTER_PAD = 0x5C
 
 
 def period(instant: Column | str) -> Column:
@@ -35,9 +33,12 @@ def seconds_left(instant: Column | str) -> Column:
 def unbase32(text: Column) -> Column:
     """Decode base32 in either case, ignoring outer white space and padding. Null if it is empty or not base32."""
 
+    def as_hex(digits: Column) -> Column:
+        return F.lpad(F.conv(F.rpad(digits, 8, "0"), 32, 16), 10, "0")
+
     def decode(letters: Column) -> Column:
-        digits = F.translate(F.upper(letters), BASE32_LETTERS, BASE32_DIGITS)
-        padded = _by_eights(digits, lambda group: F.lpad(F.conv(F.rpad(group, 8, "0"), 32, 16), 10, "0"))
+        groups = F.regexp_extract_all(F.translate(F.upper(letters), BASE32_LETTERS, BASE32_DIGITS), F.lit(".{1,8}"), 0)
+        padded = F.unhex(F.array_join(F.transform(groups, as_hex), ""))
         length = F.length(letters)
         whole_bytes = (length > 0) & ~(length % 8).isin(1, 3, 6)
         return F.when(whole_bytes, F.substring(padded, 1, (length * 5 / 8).cast("int")))
@@ -48,16 +49,13 @@ def unbase32(text: Column) -> Column:
 def signing_key(secret: Column) -> Column:
     """The two padded HMAC keys of a base32 secret. Prepare them once per account, before any join."""
 
-    def as_block(key: Column) -> Column:
-        return F.rpad(F.when(F.length(key) > BLOCK_SIZE, F.sha1(key)).otherwise(F.hex(key)), 2 * BLOCK_SIZE, "0")
+    def fitted(key: Column) -> Column:
+        return F.when(F.length(key) > BLOCK_SIZE, F.unhex(F.sha1(key))).otherwise(key)
 
-    def masked(block: Column, pad: int) -> Column:
-        return _by_eights(block, lambda word: F.lpad(F.hex(_from_hex(word).bitwiseXOR(pad)), 8, "0"))
+    def both_pads(key: Column) -> Column:
+        return F.struct(_masked(key, INNER_PAD).alias("inner"), _masked(key, OUTER_PAD).alias("outer"))
 
-    def both_pads(block: Column) -> Column:
-        return F.struct(masked(block, INNER_PAD).alias("inner"), masked(block, OUTER_PAD).alias("outer"))
-
-    return let(let(unbase32(secret.cast("string")), as_block), both_pads)
+    return let(let(unbase32(secret.cast("string")), fitted), both_pads)
 
 
 def code(key: Column, period_no: Column) -> Column:
@@ -73,6 +71,13 @@ def _from_hex(digits: Column) -> Column:
     return F.conv(digits, 16, 10).cast("bigint")
 
 
-def _by_eights(text: Column, to_hex: Callable[[Column], Column]) -> Column:
-    """The bytes made by turning every eight characters into hex digits."""
-    return F.unhex(F.array_join(F.transform(F.regexp_extract_all(text, F.lit(".{1,8}"), 0), to_hex), ""))
+def _masked(key: Column, pad: int) -> Column:
+    """The key XOR a block of pad bytes.
+
+    Spark has no XOR on binary values, but XOR with a constant is a substitution of Latin-1 characters.
+    ``translate`` deletes what it maps to NUL, so a spare character stands for NUL meanwhile.
+    """
+    every_byte, spare = "".join(map(chr, range(256))), chr(256)
+    masked_bytes = "".join(chr(byte ^ pad) for byte in range(256)).replace("\0", spare)
+    masked = F.replace(F.translate(F.decode(key, "ISO-8859-1"), every_byte, masked_bytes), F.lit(spare), F.lit("\0"))
+    return F.rpad(F.encode(masked, "ISO-8859-1"), BLOCK_SIZE, F.lit(bytes([pad])))

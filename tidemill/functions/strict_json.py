@@ -17,23 +17,35 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 def parse_object(text: Column, schema: str) -> Column:
     """The text as a struct, or null unless it is exactly one JSON object of that shape.
 
-    All leaves of ``schema`` are strings. Missing, null and unknown fields are allowed. Single quotes,
-    cut-off documents, text after the object and numbers in place of strings are not.
+    All leaves of ``schema`` are string fields with ASCII names. Missing, null and unknown fields are
+    allowed. Single quotes, cut-off documents, text after the object and numbers for strings are not.
     """
     shape = StructType.fromDDL(schema)
     # The parser stops after the first value. Inside an envelope, whatever follows the object keeps it
     # from reaching the closing seal.
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"document {_untyped(shape).simpleString()}, seal bigint, unfit string", _OPTIONS)
+    parsed = F.from_json(envelope, f"document {shape.simpleString()}, seal bigint, unfit string", _OPTIONS)
+
+    # The parser also turns any value into a string. Telling the types apart takes a second, slower
+    # parse. It is needed only if a leaf's name precedes something else, or if a name may hide in escapes.
+    leaves = "|".join(_leaf_names(shape))
+    suspect = text.rlike(rf'"(?:{leaves})"\s*+:\s*+[^"n]') | text.rlike(r"\\u00[3-7]")
+    typed = F.from_json(text, _untyped(shape))
+    only_strings = F.when(suspect, let(typed, lambda found: _holds_only_strings(found, shape))).otherwise(True)
 
     def checked(found: Column) -> Column:
-        whole = found["unfit"].isNull() & (found["seal"] == seal)
-        return F.when(whole & _holds_only_strings(found["document"], shape), found["document"].cast(shape))
+        return F.when(found["unfit"].isNull() & (found["seal"] == seal) & only_strings, found["document"])
 
     return let(parsed, checked)
 
 
+def _leaf_names(shape: DataType, name: str = "") -> list[str]:
+    if isinstance(shape, StructType):
+        return [leaf for field in shape for leaf in _leaf_names(field.dataType, field.name)]
+    return _leaf_names(shape.elementType) if isinstance(shape, ArrayType) else [name]
+
+
 def _untyped(shape: DataType) -> DataType:
     """The shape with variants as leaves, which remember the JSON type that they were read from."""
     if isinstance(shape, StructType):

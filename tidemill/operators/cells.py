@@ -80,8 +80,8 @@ class Cells:
         return cls(centres.sparkSession, to_matrix(stored["centre"]))
 
     def to_table(self) -> DataFrame:
-        numbers = np.arange(len(self.centres), dtype=np.int32)
-        return self._spark.createDataFrame(pa.table({"cell_no": numbers, "centre": from_matrix(self.centres)})).coalesce(1)
+        columns = {"cell_no": np.arange(len(self.centres), dtype=np.int32), "centre": from_matrix(self.centres)}
+        return self._spark.createDataFrame(pa.table(columns)).coalesce(1)
 
     def locate(self, vector: Column | str) -> Column:
         """A struct of the vector's ``cell_no`` and its squared ``distance`` from that cell's centre."""
@@ -94,8 +94,12 @@ class Cells:
         # Marked so that the optimizer does not copy the call into filters on its result.
         return F.arrow_udf(nearest_centre, "cell_no int, distance double").asNondeterministic()(vector)
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the cell of each row's ``embedding`` as its search group."""
+        return rows.withColumn(GROUP, self.locate("embedding")["cell_no"])
+
     def search(self, search: Search, queries: DataFrame, items: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
-        """Near items for each query, from ``items`` that have their cell in the column ``group``.
+        """Near items for each query. Both sides have been through :meth:`place`.
 
         A query searches its own cell first, and the last hit there sets its search radius. It then
         searches every cell that comes within ``reach`` times that radius. There is no fixed number of
@@ -104,12 +108,11 @@ class Cells:
         if not len(self.centres):
             queries = queries.limit(0)
         key = search.query_key
-        queries = queries.select(key, "embedding")
-        at_home = queries.withColumn(GROUPS, F.array(self.locate("embedding")["cell_no"]))
-        first = spooled(search.nearest(at_home, items))
+        first = spooled(search.nearest(queries.withColumn(GROUPS, F.array(GROUP)), items))
         last_hits = first.where(F.col("hit_rank") == search.k).select(key, "distance")
         radius = F.coalesce(F.sqrt("distance") * reach, F.lit(math.inf))
-        abroad = queries.join(last_hits, key, "left").withColumn(GROUPS, self._within("embedding", radius))
+        nearby = self._within("embedding", radius).alias(GROUPS)
+        abroad = queries.select(key, "embedding").join(last_hits, key, "left").select(key, "embedding", nearby)
         second = search.nearest(spooled(abroad.where(F.array_size(GROUPS) > 0)), items)
         return search.best(first.union(second).drop("hit_rank"))
 
@@ -153,17 +156,19 @@ def neighbours(items: DataFrame, key: str, k: int = HITS_PER_QUERY, reach: float
     Copies of a vector ask once and share the answer, and only the first ``k + 1`` of them can be
     anyone's neighbour. A vector that fills a third of the table thus costs no more than any other.
     """
-    items = items.select(key, "embedding")
+    # Spark sorts and joins on a 128-bit digest much faster than on an array.
+    digest = {"_high": F.xxhash64("embedding"), "_low": F.xxhash64(F.lit(1), "embedding")}
+    items = items.select(key, "embedding").withColumns(digest)
     search = Search("_asker", ["neighbor_id"], k + 1, max_broadcast_queries=0)
-    distinct = spooled(top_per_key(items, ["embedding"], [key], search.k, "_copy").withColumnRenamed(key, "neighbor_id"))
-    cells = Cells.for_search(distinct, search)
-    placed = spooled(distinct.withColumn(GROUP, cells.locate("embedding")["cell_no"]))
-    askers = placed.where("_copy = 1").selectExpr("neighbor_id AS _asker", "embedding")
+    offered = spooled(top_per_key(items, list(digest), [key], search.k, "_copy").withColumnRenamed(key, "neighbor_id"))
+    cells = Cells.for_search(offered, search)
+    placed = spooled(cells.place(offered))
+    askers = placed.where("_copy = 1").withColumnRenamed("neighbor_id", "_asker")
 
     hits = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("_hits")
     answers = cells.search(search, askers, placed, reach).groupBy("_asker").agg(hits).join(askers, "_asker")
     others = F.slice(F.filter("_hits", lambda hit: hit["neighbor_id"] != F.col(key)), 1, k)
-    shared = lookup(items, answers, ["embedding"], "inner").select(key, F.posexplode(others))
+    shared = lookup(items, answers, list(digest), "inner").select(key, F.posexplode(others))
     return shared.select(key, (F.col("pos") + 1).alias("hit_rank"), "col.neighbor_id", "col.distance")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,4 +29,4 @@ def _hidden(spark: SparkSession, key: bytes) -> Column:
     """The key as data. A literal would show in query plans, and so in event logs and error messages."""
     if len(key) != crypto.KEY_SIZE:
         raise ValueError(f"The key must have {crypto.KEY_SIZE} bytes")
-    return spark.createDataFrame([(key,)], "key binary").scalar()
+    return spark.createDataFrame(pa.table({"key": [key]})).scalar()

@@ -23,7 +23,10 @@ from tidemill.workspace import task_count
 # An extractor takes rows of a key and a ``text``, which may be repeated, and gives one graph document per key.
 Extractor = Callable[[DataFrame, str], DataFrame]
 
-REPLY = "nodes array<struct<id: string, type: string>>, relationships array<struct<src: string, rel: string, dst: string>>"
+REPLY = (
+    "nodes array<struct<id: string, type: string>>, "
+    "relationships array<struct<src: string, rel: string, dst: string>>"
+)
 
 PROMPT = (
     "List the entities in the text and the relationships between them. Reply with JSON only, in the form "

@@ -30,9 +30,10 @@ def node_ids(documents: DataFrame, *kept: str) -> DataFrame:
 
 def labelled_nodes(documents: DataFrame) -> DataFrame:
     """A ``node_id`` with ``labels`` for every listed node and every endpoint; :func:`merge_nodes` unites them."""
-    unlisted = F.transform(F.array_except(endpoints(), "nodes.id"), lambda name: F.struct(name.alias("id"), F.lit("").alias("type")))
-    labels = F.array_compact(F.array(F.lit(BASE_LABEL), F.nullif("type", F.lit(""))))
-    return documents.select(F.inline(F.concat("nodes", unlisted))).select(F.col("id").alias("node_id"), labels.alias("labels"))
+    # The ids outnumber the types by the unlisted endpoints, which thus get a null type.
+    ids = F.concat("nodes.id", F.array_except(endpoints(), "nodes.id")).alias("node_id")
+    labels = F.array_compact(F.array(F.lit(BASE_LABEL), F.nullif("type", F.lit("")))).alias("labels")
+    return documents.select(F.inline(F.arrays_zip(ids, F.col("nodes.type").alias("type")))).select("node_id", labels)
 
 
 def merge_nodes(nodes: DataFrame) -> DataFrame:

@@ -94,11 +94,8 @@ def branch_counts(changes: DataFrame, column: str) -> DataFrame:
 def diff(changes: DataFrame, old_version: int) -> DataFrame:
     """The rows of main that differ between ``old_version`` and the head, with both states as structs."""
     state, version = _state(changes), F.col("version_no")
-    states = (
-        changes.where(_on_main())
-        .groupBy("row_id")
-        .agg(F.max_by(state, F.when(version <= old_version, version)).alias("old"), F.max_by(state, version).alias("new"))
-    )
+    then, now = F.max_by(state, F.when(version <= old_version, version)), F.max_by(state, version)
+    states = changes.where(_on_main()).groupBy("row_id").agg(then.alias("old"), now.alias("new"))
     old, new = F.col("old"), F.col("new")
     differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(value_columns(changes))]
     return states.where(~old.eqNullSafe(new)).withColumns(

@@ -35,27 +35,30 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~holds(condition))
 
 
-def merge(target: DataFrame, updates: DataFrame, on: Sequence[str], assign: Sequence[str], sequence: str) -> DataFrame:
-    """Merge distinct ``updates`` into ``target`` on a key that need not be unique on either side.
+def classify_updates(target: DataFrame, updates: DataFrame, on: Sequence[str], sequence: str) -> DataFrame:
+    """Give each distinct update its ``action`` in a merge on a key that need not be unique on either side.
 
-    A matched row takes the ``assign`` columns from its match with the highest ``sequence``. Every
-    update without a match is inserted whole. Null keys match nothing. The added column ``outcome``
-    is 'updated', 'kept' or 'inserted'.
+    It is 'insert' if the update matches no row, as with a null key. Among the updates that match the
+    same rows, it is 'update' for the one with the highest ``sequence`` and 'superseded' for the others.
     """
-    winners = latest_per_key(updates, on, [sequence]).select(*on, F.struct(*assign).alias("_update"))
-    matched = F.col("_update").isNotNull()
-    changed = update_where(lookup(target, winners, on), matched, {name: F.col("_update")[name] for name in assign})
-    inserted = lookup(updates, _matched_keys(target, updates, on), on, "left_anti")
-    return changed.select(*target.columns, F.when(matched, "updated").otherwise("kept").alias("outcome")).unionByName(
-        inserted.select(*target.columns, F.lit("inserted").alias("outcome"))
-    )
+    newest = updates.groupBy(*on).agg(F.max(sequence).alias("_newest"))
+    # A small batch filters the target before anything is shuffled.
+    matched = lookup(target.select(*on), newest, on, "inner").distinct()
+    action = F.when(F.isnull("_newest"), "insert").when(F.col("_newest") == F.col(sequence), "update")
+    return lookup(updates, matched, on).select(*updates.columns, action.otherwise("superseded").alias("action"))
 
 
-def superseded_updates(target: DataFrame, updates: DataFrame, on: Sequence[str], sequence: str) -> DataFrame:
-    """The updates that :func:`merge` passes over, each with the one that won in ``superseded_by``."""
-    newest = updates.groupBy(*on).agg(F.max(sequence).alias("superseded_by"))
-    losers = lookup(updates, newest, on, "inner").where(F.col(sequence) < F.col("superseded_by"))
-    return lookup(losers, _matched_keys(target, updates, on), on, "left_semi")
+def merge(target: DataFrame, classified: DataFrame, on: Sequence[str], assign: Sequence[str]) -> DataFrame:
+    """Carry out :func:`classify_updates`. A matched row takes only the ``assign`` columns; inserts are whole.
+
+    The added column ``outcome`` is 'updated', 'kept' or 'inserted'.
+    """
+    winners = classified.where("action = 'update'").select(*on, F.struct(*assign).alias("_update"))
+    matched = F.col("_update").isNotNull()
+    changed = update_where(lookup(target, winners, on), matched, {name: F.col("_update")[name] for name in assign})
+    outcome = F.when(matched, "updated").otherwise("kept").alias("outcome")
+    inserted = classified.where("action = 'insert'").select(*target.columns, F.lit("inserted"))
+    return changed.select(*target.columns, outcome).union(inserted)
 
 
 def check_merge_source(target: DataFrame, updates: DataFrame, on: Sequence[str], sequence: str) -> DataFrame:
@@ -102,12 +105,8 @@ def merge_in_any_order(
     joined = lookup(target, winners.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
     changed = update_where(joined, newer, assignments).select(*target.columns)
 
-    new_keys = winners.join(_matched_keys(target, updates, on), list(on), "left_anti")
+    stored_keys = lookup(target.select(*on), updates.select(*on).distinct(), on, "left_semi").distinct()
+    new_keys = winners.join(stored_keys, list(on), "left_anti")
     known = target.where(any_null(on) & F.col(ADDED)).select(APPLIED)
     keyless = updates.where(any_null(on)).distinct().join(known, APPLIED, "left_anti")
     return changed.unionByName(new_keys).unionByName(keyless)
-
-
-def _matched_keys(target: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each key that both tables hold, once. A small batch filters the target before anything is shuffled."""
-    return lookup(target.select(*on), updates.select(*on).distinct(), on, "left_semi").distinct()

@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 from tidemill.functions.vectors import nearest_rows, to_matrix
 from tidemill.operators.joins import lookup
 from tidemill.operators.ranking import top_per_key
-from tidemill.workspace import spooled, task_count
+from tidemill.workspace import task_count
 
 HITS_PER_QUERY = 4
 
 # An item may belong to a GROUP, and a query then searches only the GROUPS that it lists.
 GROUP, GROUPS = "group", "groups"
+MAX_BROADCAST_GROUPS = 1024
 
 
 @dataclass(frozen=True)
@@ -60,19 +61,20 @@ class Search:
         details = items.select(*self.item_keys, *carry)
         if batch is None:
             return lookup(hits, details, self.item_keys, "inner")
-        # There are at most k hits for each counted query. They are stored first, because Spark gives
-        # a broadcast only minutes to be computed.
-        return details.join(F.broadcast(spooled(hits)), list(self.item_keys))
+        # There are at most k hits for each query of the small batch.
+        return details.join(F.broadcast(hits), list(self.item_keys))
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Rank distinct candidate hits and keep each query's first ``k``."""
         return top_per_key(candidates, [self.query_key], ["distance", *self.item_keys], self.k, "hit_rank")
 
     def _if_small(self, queries: DataFrame) -> pa.Table | None:
+        """The queries, unless they are too many to broadcast or one of them lists too many groups."""
         if not self.max_broadcast_queries:
             return None
-        batch = queries.limit(self.max_broadcast_queries + 1).toArrow()
-        return batch if len(batch) <= self.max_broadcast_queries else None
+        bounded = queries.withColumn(GROUPS, F.when(F.array_size(GROUPS) <= MAX_BROADCAST_GROUPS, F.col(GROUPS)))
+        batch = bounded.limit(self.max_broadcast_queries + 1).toArrow()
+        return None if len(batch) > self.max_broadcast_queries or batch[GROUPS].null_count else batch
 
     def _scan(self, queries: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
         askers = defaultdict(list)
@@ -91,10 +93,12 @@ class Search:
                 runs = pc.run_end_encode(batch[GROUP])
                 ends = runs.run_ends.to_pylist()
                 for group, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                    rows = rows_of[group]
-                    yield from self._hits(query_ids.take(rows), matrix[rows], batch[start:end]).to_batches()
+                    if rows := rows_of.get(group):
+                        yield from self._hits(query_ids.take(rows), matrix[rows], batch[start:end]).to_batches()
 
-        return items.where(F.col(GROUP).isin(list(askers))).mapInArrow(search, schema)
+        if len(askers) <= MAX_BROADCAST_GROUPS:
+            items = items.where(F.col(GROUP).isin(list(askers)))
+        return items.mapInArrow(search, schema)
 
     def _tiled(self, queries: DataFrame, items: DataFrame, schema: StructType) -> DataFrame:
         queries = queries.select(self.query_key, F.explode(GROUPS).alias(GROUP), "embedding")

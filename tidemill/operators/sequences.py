@@ -35,7 +35,6 @@ def running(
     """
     previous, totals = previous or {}, totals or {}
     sliced = _sliced(rows, keys, order, rows if spread_like is None else spread_like)
-    sequence = ["_key"] if keys else []
 
     def last_before(window, value):
         return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -43,24 +42,24 @@ def running(
     def sum_through(window, value, end):
         return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)), F.lit(0))
 
-    slices = Window.partitionBy(*sequence).orderBy("_slice")
+    slices = Window.partitionBy(*keys).orderBy("_slice")
     handed_on = (
         sliced.where("_is_cut")
-        .groupBy(*sequence, "_slice")
+        .groupBy(*keys, "_slice")
         .agg(
             *[F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(name) for name, v in previous.items()],
             *[F.sum(value).alias(name) for name, value in totals.items()],
         )
         .select(
-            *sequence,
+            *keys,
             "_slice",
             *[last_before(slices, name).alias(f"_earlier_{name}") for name in previous],
             *[sum_through(slices, name, -1).alias(f"_earlier_{name}") for name in totals],
         )
     )
-    within = Window.partitionBy(*sequence, "_slice").orderBy(*order)
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     # Only keys with a landmark have several slices, so the summary has at most two rows per landmark.
-    return sliced.join(F.broadcast(handed_on), [*sequence, "_slice"], "left").select(
+    return _attach(sliced, handed_on, [*keys, "_slice"]).select(
         *rows.columns,
         *[F.coalesce(last_before(within, value), f"_earlier_{name}").alias(name) for name, value in previous.items()],
         *[
@@ -83,9 +82,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_f
     marks = landmarks(sample_from.select(*keys, *order), [*keys, *order], limit)
     cuts = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
     if keys:
-        # Structs compare null fields as equal, so a null key is sliced like any other.
-        key = F.struct(*keys).alias("_key")
-        rows = rows.select("*", key).join(F.broadcast(marks.groupBy(key).agg(cuts)), "_key", "left")
+        rows = _attach(rows, marks.groupBy(*keys).agg(cuts), keys)
     else:
         rows = rows.withColumn("_cuts", marks.select(cuts).scalar())
     rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
@@ -94,3 +91,9 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_f
         step = 1 << bit
         rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"))
     return rows.drop("_cuts", "_place")
+
+
+def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a table of bounded size. As fields of a struct, null keys match each other."""
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(F.broadcast(bounded.select("*", key).drop(*keys)), "_key", "left").drop("_key")

@@ -35,9 +35,9 @@ def file_list(with_checksums: bool = False) -> Column:
 
 
 def contents(log: DataFrame) -> DataFrame:
-    """The bytes of each uploaded file, once, by ``event_id`` and ``file_no``."""
+    """The bytes of each uploaded file, by ``event_id`` and ``file_no``. A repeated event repeats its files."""
     files = log.where("kind = 'upload'").selectExpr("event_id", "posexplode(files.content) AS (file_no, content)")
-    return files.where("content IS NOT NULL").dropDuplicates(["event_id", "file_no"])
+    return files.where("content IS NOT NULL")
 
 
 def attempts(requests: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from tidemill.functions.binding import let, once
 from tidemill.functions.strict_json import parse_object
 from tidemill.operators.enrolments import ORDER
 from tidemill.operators.joins import lookup
+from tidemill.operators.sequences import numbered
+from tidemill.workspace import task_count
 
 # The layout of a vault document. The salt and the secrets are base64.
 DOCUMENT = "salt string, accounts array<struct<issuer: string, account_name: string, encrypted_secret: string>>"
@@ -21,6 +23,9 @@ DOCUMENT = "salt string, accounts array<struct<issuer: string, account_name: str
 # The statuses of vaults that accept new accounts, provided that the key has the right size.
 WRITABLE = ("open", "unverified", "no_file")
 
+# A document is a single value in one task. This many new accounts add about 50 MB to it.
+MAX_ADDS_PER_DOCUMENT = 250_000
+
 
 def parse(files: DataFrame) -> DataFrame:
     """Add ``salt`` and ``accounts`` from each ``body``. ``accounts`` is null only if the body cannot be read."""
@@ -39,6 +44,13 @@ def parse(files: DataFrame) -> DataFrame:
     return files.withColumn("_content", content).select(*files.columns, "_content.*")
 
 
+def with_derived_keys(files: DataFrame) -> DataFrame:
+    """Replace each vault's ``password`` by the ``vault_key`` that it gives with the document's salt."""
+    salted = parse(files).repartition(task_count(files.sparkSession), "vault_id")
+    key = crypto.derive_key(F.col("password"), F.col("salt"))
+    return salted.select(*files.columns, key.alias("vault_key")).drop("password")
+
+
 def unlock(files: DataFrame) -> DataFrame:
     """Parse each vault and try its ``vault_key`` on all its secrets; one failure locks the whole vault.
 
@@ -107,34 +119,50 @@ def rotate(files: DataFrame, new_key: Column) -> DataFrame:
 
 def admit(adds: DataFrame, unlocked: DataFrame) -> DataFrame:
     """Give each parsed enrolment either a ``reason`` for refusing it or an ``account`` sealed for its vault."""
-    matched = lookup(adds, unlocked.select("vault_id", "vault_key", "writable"), ["vault_id"])
+    matched = lookup(adds, unlocked.select("vault_id", "vault_key", "writable", "account_count"), ["vault_id"])
     reason = """CASE WHEN status != 'accepted' THEN status
                      WHEN writable IS NULL THEN 'unknown_vault'
                      WHEN NOT writable THEN 'vault_not_writable' END"""
     account = _account(F.col("issuer"), F.col("account_name"), crypto.seal(F.col("secret"), F.col("vault_key")))
     return matched.withColumn("reason", F.expr(reason)).select(
-        *ORDER, "vault_id", "reason", F.when(F.isnull("reason"), account).alias("account")
+        *ORDER, "vault_id", "account_count", "reason", F.when(F.isnull("reason"), account).alias("account")
     )
 
 
-def enrol(unlocked: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Every vault's ``body`` after appending its admitted accounts in order. A first file gets a fresh salt."""
-    new_accounts = _in_order(F.struct(*ORDER, "account")).alias("_new")
-    added = admitted.where("reason IS NULL").groupBy("vault_id").agg(new_accounts)
+def enrol(unlocked: DataFrame, admitted: DataFrame, max_adds: int = MAX_ADDS_PER_DOCUMENT) -> DataFrame:
+    """Every vault's ``body`` after appending its admitted accounts in order. A first file gets a fresh salt.
+
+    A vault is one document, with ``first_account_no`` 0. Only if it gains more than ``max_adds``
+    accounts do the rest continue in further documents, so that no task gathers an unbounded list.
+    """
+    placed = _placed(admitted.where("reason IS NULL"), max_adds)
+    added = placed.groupBy("vault_id", "first_account_no").agg(_in_order(F.struct(*ORDER, "account")).alias("_new"))
+
     salt = F.when(F.isnull("body"), crypto.fresh_salt(F.col("vault_key"))).otherwise(F.col("salt"))
-    body = _document(salt, F.expr("concat(coalesce(accounts, array()), coalesce(_new, array()))"))
-    return unlocked.join(added, "vault_id", "left").select(
-        "vault_id", F.when(F.col("writable"), body).otherwise(F.col("body")).alias("body")
+    extended = _document(salt, F.expr("concat(coalesce(accounts, array()), coalesce(_new, array()))"))
+    body = F.when(F.col("writable"), extended).otherwise(F.col("body"))
+    first = unlocked.join(added.where("first_account_no = 0"), "vault_id", "left")
+    further = added.where("first_account_no > 0")
+    return first.select("vault_id", F.lit(0).alias("first_account_no"), body.alias("body")).union(
+        further.select("vault_id", "first_account_no", _document(F.lit(None), F.col("_new")))
     )
 
 
+def _placed(adds: DataFrame, max_adds: int) -> DataFrame:
+    """Add the ``first_account_no`` of the document that each new account goes into."""
+    if adds.groupBy("vault_id").count().where(F.col("count") > max_adds).isEmpty():
+        return adds.withColumn("first_account_no", F.lit(0))
+    start = f"if(_turn <= {max_adds}, 0, int(coalesce(account_count, 0) + (_turn - 1) div {max_adds} * {max_adds}))"
+    return numbered(adds, ORDER, "_turn", keys=["vault_id"]).withColumn("first_account_no", F.expr(start))
+
+
 def _account(issuer: Column, account_name: Column, encrypted_secret: Column) -> Column:
     fields = issuer.alias("issuer"), account_name.alias("account_name"), encrypted_secret.alias("encrypted_secret")
     return F.struct(*fields).alias("account")
 
 
 def _in_order(entry: Column) -> Column:
-    """Gather one vault's accounts. The group is as large as the single document that it becomes."""
+    """Gather the accounts of one document."""
     return F.sort_array(F.collect_list(entry))["account"]
 
 

@@ -86,7 +86,7 @@ def vector_cells_train(spark: SparkSession, data_dir: str, work_dir: str | None
     centres.save(cells.to_table())
     located = passages.withColumn("_cell", cells.locate("embedding")).select(*passages.columns, "_cell.*")
     by_cell.save(located, partition_by="cell_no")
-    return by_cell.read().join(F.broadcast(centres.read()), "cell_no").select("passage_id", "cell_no", "centre", "distance")
+    return by_cell.read().join(centres.read(), "cell_no").select("passage_id", "cell_no", "centre", "distance")
 
 
 def _not_indexed(rows: DataFrame, index: Table, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     def observe(stage: str) -> None:
         exists = spark.catalog.tableExists(table)
-        report.append((stage, exists, spark.table(table).count() if exists else None))
+        row_count = spark.table(table).count() if exists else None
+        report.append({"stage": stage, "table_exists": exists, "row_count": row_count})
 
     spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{location}'")
@@ -88,7 +90,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
     finally:
         spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
     observe("dropped")
-    return spark.createDataFrame(report, "stage string, table_exists boolean, row_count bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def partitioned_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

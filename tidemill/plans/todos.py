@@ -30,8 +30,7 @@ def todo_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     requests = log.where("todo_id IS NOT NULL").unionByName(spooled(new))
 
     Table(spark, f"{work_dir}/invalid_requests").save(todos.invalid_requests(log))
-    missed = todos.outcomes(requests).where("outcome = 'not_found'").select("request_id", "todo_id")
-    Table(spark, f"{work_dir}/missing_todos").save(missed)
+    Table(spark, f"{work_dir}/missing_todos").save(todos.misses(requests))
 
     live = spooled(todos.live_todos(todos.marks(requests)))
     table = Table(spark, f"{work_dir}/todos")

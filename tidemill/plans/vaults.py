@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import crypto
 from tidemill.operators import codes, enrolments, vaults
+from tidemill.operators.joins import lookup
 from tidemill.sources import datasets
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.table import Table
@@ -21,18 +22,22 @@ from tidemill.streaming.codes import code_window_stream
 from tidemill.workspace import spooled, work_folder
 
 
-def vault_enrolment_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def vault_enrolment_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_adds: int = vaults.MAX_ADDS_PER_DOCUMENT
+) -> DataFrame:
     """Append the pasted accounts to their vaults, save all documents in one commit, and list what they hold."""
     work_dir = work_folder(spark, work_dir)
     files = _files(spark, data_dir)
     unlocked = vaults.unlock(files)
     admitted = spooled(vaults.admit(enrolments.parse(_events(spark, data_dir)), unlocked))
-    Table(spark, f"{work_dir}/refused_adds").save(admitted.where("reason IS NOT NULL").drop("account"))
+    Table(spark, f"{work_dir}/refused_adds").save(admitted.select("event_id", "vault_id", "reason").dropna())
     saved = Table(spark, f"{work_dir}/vaults")
-    saved.save(vaults.enrol(unlocked, admitted))
+    saved.save(vaults.enrol(unlocked, admitted, max_adds))
 
-    reopened = vaults.unlock(saved.read().join(files.select("vault_id", "vault_key"), "vault_id")).where("writable")
-    return vaults.accounts(reopened).select("vault_id", "account_no", "issuer", "account_name", _secret_sha256())
+    reopened = vaults.unlock(lookup(saved.read(), files.select("vault_id", "vault_key"), ["vault_id"]))
+    number = (F.col("first_account_no") + F.col("account_no")).alias("account_no")
+    listed = vaults.accounts(reopened.where("writable"))
+    return listed.select("vault_id", number, "issuer", "account_name", _secret_sha256())
 
 
 def vault_unlock(spark: SparkSession, data_dir: str) -> DataFrame:

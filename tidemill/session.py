@@ -20,10 +20,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing folders in a job and fetching generated classes by RPC only cost time.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster given to ``spark-submit``, or on ``local_cores`` local threads."""
     builder = SparkSession.builder.appName("tidemill").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -57,12 +57,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset for work that is costly per row.
 
-    A dataset too small to give every core a row group is dealt out to all cores. A larger one is
-    parallel as it lies, and is not shuffled.
+    A dataset that cannot give every core a file or a row group is dealt out to all cores. Any other
+    is parallel as it lies, and is not shuffled.
     """
     rows = read(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, str(data_dir)).size(f"{name}.parquet") < cores * ROW_GROUP_BYTES:
+    is_small = Folder(spark, str(data_dir)).size(f"{name}.parquet") < cores * ROW_GROUP_BYTES
+    if is_small and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

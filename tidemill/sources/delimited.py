@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Spark reads any field equal to its null marker as null, and the default marker is the empty string.
-UNUSED_NULL_MARKER = "￿￿"
 UNFIT_LINE = "unfit_line"
 
 
@@ -33,7 +33,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str, line_end: str =
         path,
         schema=f"{schema}, {UNFIT_LINE} string",
         columnNameOfCorruptRecord=UNFIT_LINE,
-        nullValue=UNUSED_NULL_MARKER,
+        # With the default marker, a quoted empty field would be null too. This one occurs in no file.
+        nullValue=uuid.uuid4().hex,
         multiLine=True,
         lineSep=line_end,
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,31 +21,16 @@ class KeyedTable(Table):
 
     ``fold`` reduces rows to one per key and keeps their columns. It must give the same result however
     the rows are grouped and ordered, as "the latest wins" or a sum does; late rows then need no
-    special care. Beyond ``max_batches``, the newer batches are folded into one.
+    special care. A table of a single batch, as after ``compact()``, is read without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, max_batches: int = 16):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_batches)
         self._fold = fold
-        self._max_batches = max_batches
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
-        self.append(rows, step)
-        head = self.head()
-        if len(head.batches) <= self._max_batches:
-            return head.number
-        # A batch larger than all newer ones together is left alone, so old rows are seldom rewritten.
-        sizes = [self._folder.size(batch.path) for batch in head.batches]
-        untouched = 0
-        while untouched < self._max_batches - 1 and sizes[untouched] > sum(sizes[untouched + 1 :]):
-            untouched += 1
-        return self.compact(untouched)
-
-    def compact(self, untouched: int = 0) -> int:
-        """Fold all but the oldest ``untouched`` batches into one. A single batch reads without a shuffle."""
-        base = self._existing_head()
-        newer = super()._scan(replace(base, batches=base.batches[untouched:]))
-        return self._commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
+        """Fold rows into the table. Nothing that is stored has to be read for it."""
+        return self.append(rows, step)
 
     def _scan(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
         rows = super()._scan(version, partitions)

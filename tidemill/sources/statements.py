@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators import mutations
 from tidemill.sources.table import Table
+from tidemill.workspace import spooled
 
 
 def update(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
@@ -28,22 +29,23 @@ def delete(table: Table, condition: Column) -> int:
 def merge(
     table: Table, updates: DataFrame, on: Sequence[str], assign: Sequence[str], sequence: str, superseded: Table | None
 ) -> int:
-    """Merge distinct ``updates`` by the rules of :func:`tidemill.operators.mutations.merge`.
+    """Merge distinct ``updates`` by the rules of :func:`tidemill.operators.mutations.classify_updates`.
 
     Updates that lose to a newer one for the same rows are set aside in ``superseded``. Without that
     table the merge is strict: such updates are an error, and nothing is committed. If the table has
     a column ``outcome``, each rewritten row records there what the merge did to it.
     """
-    losers = mutations.superseded_updates(table.read(), updates, on, sequence)
+    classified = spooled(mutations.classify_updates(table.read(), updates, on, sequence))
+    losers = classified.where("action = 'superseded'").drop("action")
     if superseded is not None:
         superseded.save(losers)
     elif not losers.isEmpty():
         raise ValueError("Several updates match the same rows of the table")
 
     def change(rows: DataFrame) -> DataFrame:
-        return mutations.merge(rows.drop("outcome"), updates, on, assign, sequence).select(*rows.columns)
+        return mutations.merge(rows.drop("outcome"), classified, on, assign).select(*rows.columns)
 
-    return table.rewrite("merge", change, touching=merge_scope(table, updates, on))
+    return table.rewrite("merge", change, touching=merge_scope(table, classified, on))
 
 
 def merge_scope(table: Table, updates: DataFrame, on: Sequence[str]) -> DataFrame | None:

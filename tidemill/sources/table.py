@@ -15,7 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import NamedTuple, Self
@@ -101,9 +101,10 @@ class Version:
 class Table:
     """One branch of a stored table. Methods that commit return the number of the resulting version."""
 
-    def __init__(self, spark: SparkSession, path: str, branch: str = MAIN):
+    def __init__(self, spark: SparkSession, path: str, max_batches: int = 64):
         self.spark = spark
-        self.branch = branch
+        self.branch = MAIN
+        self._max_batches = max_batches
         self._folder = Folder(spark, path)
         self._versions: dict[int, Version] = {}
         self._latest = self._folder.count("log/*.json")
@@ -168,13 +169,24 @@ class Table:
         return self._commit(self.head(), "adopt", **layout.content)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Add rows, matching columns by name. The first append creates a missing table."""
+        """Add rows, matching columns by name. The first append creates a missing table.
+
+        Once there are more than ``max_batches`` batches, the small ones are compacted.
+        """
         base = self.head()
         if not base.number:
             return self.save(rows, step=step)
         if self.has_applied(step):
             return base.number
-        return self._commit(base, "append", step, batches=(*base.batches, self._write(rows, base)))
+        batches = (*base.batches, self._write(rows, base))
+        number = self._commit(base, "append", step, batches=batches)
+        return number if len(batches) <= self._max_batches else self.compact(self._settled(batches))
+
+    def compact(self, untouched: int = 0) -> int:
+        """Rewrite all but the oldest ``untouched`` batches as one."""
+        base = self._existing_head()
+        newer = self._stored_rows(replace(base, batches=base.batches[untouched:]))
+        return self._commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
 
     def rewrite(
         self,
@@ -230,8 +242,9 @@ class Table:
 
     def fork(self, branch: str) -> Self:
         """Start ``branch`` at this branch's head, without copying data. An older one of that name is left behind."""
-        other = self.on_branch(branch)
-        other._publish(self._existing_head(), f"fork from {self.branch}")
+        other, start = self.on_branch(branch), self._existing_head()
+        taken = {**start.content, "progress": start.progress}
+        other._commit(other.head(), f"fork from {self.branch}", parent=start.number, **taken)
         return other
 
     def merge_branch(self, branch: str) -> int:
@@ -243,7 +256,15 @@ class Table:
             return ours.number
         if ours.content != base.content:
             raise CommitConflict(f"{self.branch} and {branch} have both changed since version {base.number}")
-        return self._commit(ours, f"merge branch {branch}", merged_from=theirs.number, **theirs.content)
+        taken = {**theirs.content, "progress": ours.progress | theirs.progress}
+        return self._commit(ours, f"merge branch {branch}", merged_from=theirs.number, **taken)
+
+    def _settled(self, batches: Sequence[Batch]) -> int:
+        """How many old batches are each larger than all newer ones together, and so not worth rewriting."""
+        sizes, count = [self._folder.size(batch.path) for batch in batches], 0
+        while count < self._max_batches - 1 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        return count
 
     def _ancestors(self, version: Version) -> set[int]:
         found = {version.number}
@@ -264,6 +285,10 @@ class Table:
         return head
 
     def _scan(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
+        """What a reader sees of the stored rows."""
+        return self._stored_rows(version, partitions)
+
+    def _stored_rows(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
         if not version.batches:
             nulls = [F.lit(None).cast(column.data_type).alias(column.name) for column in version.columns]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -300,23 +325,13 @@ class Table:
         return batch
 
     def _commit(self, base: Version, operation: str, step: Step | None = None, **changes) -> int:
+        number = self._latest_number() + 1
         if self.head().number != base.number:
             raise CommitConflict(f"Another writer changed {self._folder.path} after version {base.number}")
-        if step is not None:
-            changes["progress"] = {**base.progress, step.writer: step.number}
-        return self._publish(base, operation, **changes)
-
-    def _publish(self, base: Version, operation: str, merged_from: int | None = None, **changes) -> int:
-        version = replace(
-            base,
-            number=self._latest_number() + 1,
-            parent=base.number or None,
-            merged_from=merged_from,
-            branch=self.branch,
-            operation=operation,
-            committed_at=datetime.now(timezone.utc).isoformat(),
-            **changes,
-        )
+        progress = {**base.progress, step.writer: step.number} if step else base.progress
+        now = datetime.now(timezone.utc).isoformat()
+        unchanged = Version(number, base.number or None, self.branch, operation, now, progress=progress, **base.content)
+        version = replace(unchanged, **changes)
         self._folder.publish_text(_log_entry(version.number), json.dumps(asdict(version)))
         self._versions[version.number] = version
         return version.number

@@ -11,6 +11,7 @@ from tidemill.sources import objects
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.workspace import spooled
 
+FILE = ["event_id", "file_no"]
 MANIFEST_SCHEMA = "object_key string, logged_at timestamp, event_id bigint, file_no int"
 
 
@@ -33,7 +34,8 @@ class UploadStore:
         newer = offered.join(stored.select("object_key", position.alias("_stored")), "object_key", "left").where(
             F.isnull("_stored") | (position > F.col("_stored"))
         )
-        files = contents.join(newer.drop("_stored"), ["event_id", "file_no"])
+        # With the winners stored first their size is known, and if they are few no other content is shuffled.
+        files = contents.join(spooled(newer.drop("_stored")), FILE).dropDuplicates(FILE)
         receipts = spooled(objects.write_objects(files, self.bucket))
         self.manifest.upsert(receipts.where("error IS NULL").drop("error"))
         return receipts.where("error IS NOT NULL").select("object_key", "error")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemill.operators.cells import DEFAULT_REACH, Cells
 from tidemill.operators.search import GROUP, Search
-from tidemill.sources.table import Table
+from tidemill.sources.table import Step, Table
+
+# The vectors record under this name which version of the centres they were placed by.
+_PLACED_BY = "centres"
 
 
 class VectorIndex:
@@ -19,18 +21,28 @@ class VectorIndex:
         self._search = search
 
     def exists(self) -> bool:
-        return self._centres.exists()
+        return self._vectors.exists()
 
     def build(self, items: DataFrame) -> None:
         """Index ``items`` in place of what was there. Searches use the old index until the new one is whole."""
-        items = items.select(*self._search.item_keys, "embedding")
         cells = Cells.for_search(items, self._search)
-        placed = items.withColumn(GROUP, cells.locate("embedding")["cell_no"])
-        # With the rows of a cell together, Parquet skips the cells that no query asks for.
-        version = self._vectors.save(placed.hint("rebalance", GROUP).sortWithinPartitions(GROUP))
-        self._centres.save(cells.to_table().withColumn("vectors_version", F.lit(version)))
+        version = self._centres.save(cells.to_table())
+        self._vectors.save(self._clustered(items, cells), step=Step(_PLACED_BY, version))
+
+    def add(self, items: DataFrame, step: Step | None = None) -> None:
+        """Put new items into the existing cells. Build again once they outnumber the old ones."""
+        self._vectors.append(self._clustered(items, self._open()[0]), step)
 
     def search(self, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
-        centres = self._centres.read()
-        vectors = self._vectors.read(centres.agg(F.max("vectors_version")).first()[0])
-        return Cells.from_table(centres).search(self._search, queries, vectors, reach)
+        cells, version = self._open()
+        return cells.search(self._search, cells.place(queries), self._vectors.read(version), reach)
+
+    def _open(self) -> tuple[Cells, int]:
+        """The cells in use, and the version of the vectors that goes with them."""
+        head = self._vectors.head()
+        return Cells.from_table(self._centres.read(head.progress.get(_PLACED_BY))), head.number
+
+    def _clustered(self, items: DataFrame, cells: Cells) -> DataFrame:
+        """With the rows of a cell together, Parquet skips the cells that no query asks for."""
+        placed = cells.place(items.select(*self._search.item_keys, "embedding"))
+        return placed.hint("rebalance", GROUP).sortWithinPartitions(GROUP)

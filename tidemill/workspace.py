@@ -39,7 +39,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def spooled(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: later steps see the true size and can prune columns."""
-    path = work_folder(rows.sparkSession)
+    path = f"{shared_folder(rows.sparkSession)}/spool/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
