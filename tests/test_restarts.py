@@ -81,3 +81,8 @@ def test_later_records_are_numbered_above_the_stored_ones(spark, awkward_rows, t
         records = todos.append_with_ids(spark, write_dataset(tmp_path, "todo_requests", rows), tmp_path / "work")
     assert_rows(records, [(5, 8, "a", False), (1, 9, "", False)])
     assert_rows(Table(spark, f"{tmp_path}/work/highest_id").read(), [(9,)])
+
+
+def test_a_stream_refuses_a_missing_dataset(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="employee_writes"):
+        employees.stream_keyed_upsert(spark, tmp_path)

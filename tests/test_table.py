@@ -70,6 +70,13 @@ def test_a_change_based_on_an_outdated_version_is_refused(spark, table, tmp_path
     assert_rows(table.read(), [*ROWS, (6, "b")])
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    path = f"{tmp_path}/work [1] {{a,b}} 100%"
+    Table(spark, path).save(frame(spark, ROWS, SCHEMA), partition_by="kind")
+    assert_rows(Table(spark, path).read(), ROWS)
+    assert Table(spark, path).history().count() == 1
+
+
 def test_a_step_is_taken_once(spark, table):
     for step in Step("feed", 0), Step("feed", 1), Step("feed", 1), Step("feed", 0), Step("other", 0):
         table.append(frame(spark, [(step.number, step.writer)], SCHEMA), step)

@@ -15,6 +15,7 @@ from tidemill.functions import crypto
 from tidemill.operators import codes, enrolments, vaults
 from tidemill.operators.joins import lookup
 from tidemill.sources import datasets
+from tidemill.sources.folder import literally
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
@@ -82,7 +83,7 @@ def nested_json_write(spark: SparkSession, data_dir: str, work_dir: str | None =
     documents = vaults.nest(vaults.accounts(vaults.parse(_files(spark, data_dir).select("vault_id", "body"))))
     export = f"{work_folder(spark, work_dir)}/export-{uuid.uuid4().hex}"
     documents.write.json(export)
-    return spark.read.json(export, schema=documents.schema).selectExpr(
+    return spark.read.json(literally(export), schema=documents.schema).selectExpr(
         "vault_id", "salt", "array_size(accounts) AS account_count", "accounts.account_name AS account_names"
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sources.folder import Folder
+from tidemill.sources.folder import Folder, literally
 
 _MEASUREMENTS = "sepal_length double, sepal_width double, petal_length double, petal_width double, species string"
 
@@ -51,7 +51,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literally(dataset_path(data_dir, name)))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,9 +73,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_core: i
 
     A backlog is worked off in micro-batches of about ``bytes_per_core`` for each core.
     """
+    if not Folder(spark, str(data_dir)).has(f"{name}.parquet"):
+        raise FileNotFoundError(dataset_path(data_dir, name))
     # The braces make the path a pattern, which a file stream accepts for a folder and a single file alike.
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .parquet(f"{literally(str(data_dir))}/{{{name}.parquet}}")
     )

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that Spark can read."""
 
@@ -26,7 +32,7 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
+        return len(self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}")) or ())
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.sources.folder import Folder
+from tidemill.sources.folder import Folder, literally
 
 MAIN = "main"
 
@@ -52,7 +52,10 @@ class TableColumn(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """One write's folder, less the partitions that later writes replaced."""
+    """One write's folder, less the partitions that later writes replaced.
+
+    The path is relative to the table, or a full URI for adopted data.
+    """
 
     path: str
     replaced_partitions: tuple[int, ...] = ()
@@ -143,7 +146,7 @@ class Table:
     def history(self) -> DataFrame:
         """One row for each version, on all branches."""
         schema = "number int, parent int, merged_from int, branch string, operation string, committed_at timestamp"
-        log = self.spark.read.schema(schema).json(f"{self._folder.path}/log", pathGlobFilter="*.json")
+        log = self.spark.read.schema(schema).json(f"{literally(self._folder.path)}/log", pathGlobFilter="*.json")
         return log.withColumnRenamed("number", "version")
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> int:
@@ -292,7 +295,7 @@ class Table:
         if not version.batches:
             nulls = [F.lit(None).cast(column.data_type).alias(column.name) for column in version.columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        paths = [path if ":" in path else f"{self._folder.path}/{path}" for path, _ in version.batches]
+        paths = [literally(path if ":" in path else f"{self._folder.path}/{path}") for path, _ in version.batches]
         schema = ", ".join(f"`{column.stored_as}` {column.data_type}" for column in version.columns)
         if version.partition_by is None:
             stored = self.spark.read.schema(schema).parquet(*paths)
