@@ -87,6 +87,30 @@ def test_items_added_to_a_rebuilt_index_are_found(spark, awkward_dir, tmp_path):
     assert_matches_sql(hits.select(*retrieval.HIT), retrieval_sql.NEAREST_PASSAGES, awkward_dir)
 
 
+def test_a_deep_tree_with_levels_too_large_to_broadcast_is_exact_at_full_reach(spark, awkward_dir, tmp_path):
+    shape = cells.TreeShape(leaf_size=16, max_children=2, max_broadcast_centres=2, block_rows=100)
+    passages = collection.searchable(datasets.read(spark, awkward_dir, "passages"))
+    VectorIndex(spark, str(tmp_path), retrieval.PASSAGE_SEARCH, shape).build(passages)
+
+    index = VectorIndex(spark, str(tmp_path), retrieval.PASSAGE_SEARCH, shape)
+    assert index.centres.read().agg(F.max("level")).first()[0] >= 3
+    leaf_sizes = [size for _, size in rows_of(index.vectors.read().groupBy("group").count())]
+    assert sum(leaf_sizes) == passages.count() and min(leaf_sizes) >= 4
+    hits = index.search(collection.usable(datasets.read(spark, awkward_dir, "questions")).distinct(), reach=1.0)
+    assert_matches_sql(hits.select(*retrieval.HIT), retrieval_sql.NEAREST_PASSAGES, awkward_dir)
+
+
+def test_a_tight_knot_of_vectors_is_divided_but_copies_are_not(spark):
+    random = np.random.default_rng(1)
+    knot, copies = 5 + random.normal(0, 1e-3, (1000, 8)), np.full((1000, 8), -5.0)
+    vectors = np.vstack([random.normal(0, 1, (1000, 8)), knot, copies])
+    items = frame(spark, enumerate(vectors.tolist()), "id bigint, embedding array<double>")
+    tree = cells.CellTree.train(items, Search("asker", ["id"]), cells.TreeShape(leaf_size=32, block_rows=500))
+    distinct = tree.place(items).groupBy("group").agg(F.count_distinct("embedding").alias("vectors"))
+    assert distinct.agg(F.max("vectors")).first()[0] <= cells.CROWDED_LEAVES * 32
+    assert tree.to_table().agg(F.max("level")).first()[0] == 2
+
+
 @pytest.mark.parametrize(("reach", "share"), [(cells.DEFAULT_REACH, 0.95), (1.0, 1.0)])
 def test_neighbours_of_every_passage(spark, data_dir, reach, share):
     passages = candidates(data_dir)

@@ -1,156 +1,138 @@
-"""Dividing a vector collection into cells around learned centres, so that a search can skip most of it."""
+"""Dividing a vector collection into cells around learned centres, so that a search can skip most of it.
+
+Crowded cells are divided again, which gives a tree whose leaves have about the same size however
+large the collection is. Finding a vector's leaf takes one small matrix product on each level. Levels
+are learned in tasks and kept as tables, so no machine ever has to hold all the centres.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tidemill.functions.vectors import from_matrix, nearest_rows, row_ranges, squared_norms, sum_by_row, to_matrix
+from tidemill.functions.clusters import cells_within, find_centres, nearest_centre
+from tidemill.functions.vectors import from_matrix, to_matrix
+from tidemill.operators.blocks import BLOCK_ROWS, GROUP, GROUPS, MAX_BROADCAST_ENTRIES, BlockJoin
 from tidemill.operators.joins import lookup
-from tidemill.operators.landmarks import landmarks
-from tidemill.operators.matrices import sum_over_batches
+from tidemill.operators.landmarks import lot
 from tidemill.operators.ranking import top_per_key
-from tidemill.operators.search import GROUP, GROUPS, HITS_PER_QUERY, Search
-from tidemill.workspace import spooled
+from tidemill.operators.search import HITS_PER_QUERY, MAX_DISTANCE, Search
+from tidemill.workspace import spooled, task_count
+
+# The children of cell n are numbered from n * MAX_CHILDREN. Six levels of such numbers fit into 64 bits.
+ROOT = 1
+MAX_CHILDREN = 1024
+MAX_LEVELS = 6
 
-# The centres go to every task. This many of 64 numbers take 16 MB.
-MAX_CELLS = 1 << 15
-SEEDING_ROWS_PER_CELL = 8
-MIN_SEEDING_ROWS = 1024
+# Centres are learned from about this many vectors each.
+SAMPLE_PER_CELL = 16
+# A cell is divided again if it holds more than this many leaves' worth of distinct vectors.
+CROWDED_LEAVES = 8
 
 # The share of a query's search radius within which other cells are searched too. 1.0 is exact.
 DEFAULT_REACH = 0.5
 
 
-class Cells:
-    """A set of centres. A vector's cell is the number of the centre nearest to it."""
+@dataclass(frozen=True)
+class TreeShape:
+    """The sizes that a tree aims for, and those at which its levels stop being broadcast or are cut into blocks."""
 
-    def __init__(self, spark: SparkSession, centres: np.ndarray):
-        if len(centres) > MAX_CELLS:
-            raise ValueError(f"There can be {MAX_CELLS} cells at most")
-        self.centres = centres
-        self._spark = spark
-        self._shared = spark.sparkContext.broadcast(centres)
+    leaf_size: int = 512
+    max_children: int = MAX_CHILDREN
+    max_broadcast_centres: int = MAX_BROADCAST_ENTRIES
+    block_rows: int = BLOCK_ROWS
 
-    @classmethod
-    def train(
-        cls,
-        items: DataFrame,
-        keys: Sequence[str],
-        count: int,
-        tolerance: float = 0.005,
-        max_passes: int = 100,
-        min_size: int = 1,
-    ) -> Cells:
-        """Learn up to ``count`` centres by k-means over all of ``items``.
-
-        Training stops when moving the centres to the means of their cells would remove at most
-        ``tolerance`` of the collection's total variance. Cells below ``min_size`` are given up.
-        """
-        spark = items.sparkSession
-        limit = max(MIN_SEEDING_ROWS, SEEDING_ROWS_PER_CELL * min(count, MAX_CELLS))
-        pool = to_matrix(landmarks(items.select(*keys, "embedding"), keys, limit).toArrow()["embedding"])
-        if not len(pool):
-            return cls(spark, pool)
-        centres = _seed(pool, count)
-        for _ in range(max_passes):
-            cells = cls(spark, centres)
-            sizes, squares, offsets = cells._residuals(items)
-            centres = centres + offsets / np.maximum(sizes, 1)[:, None]
-            gain = sizes @ squared_norms(centres - cells.centres)
-            variance = squares.sum() - gain + sizes @ squared_norms(centres - sizes @ centres / sizes.sum())
-            if gain <= tolerance * variance:
-                break
-        return cls(spark, cells.centres[sizes >= min(min_size, sizes.max())])
+
+class CellTree:
+    """Levels of centres, each a table of ``parent``, ``cell`` and ``centre``. A cell without children is a leaf."""
+
+    def __init__(self, levels: Sequence[DataFrame], shape: TreeShape = TreeShape()):
+        self._shape = shape
+        self._tables: list[DataFrame] = []
+        self._levels: list[BlockJoin] = []
+        for centres in levels:
+            self._add_level(centres)
 
     @classmethod
-    def for_search(cls, items: DataFrame, search: Search) -> Cells:
-        """As many cells as each has items, which balances choosing cells against searching them."""
-        count = min(MAX_CELLS, math.isqrt(items.count()))
-        return cls.train(items, search.item_keys, count, tolerance=0.02, max_passes=4, min_size=search.k)
+    def train(cls, items: DataFrame, search: Search, shape: TreeShape = TreeShape()) -> CellTree:
+        """Learn a tree from a sample of ``items``. Every leaf gets at least as many items as a query wants hits."""
+        size = items.count()
+        # In a small collection, as many cells as each has items balances choosing cells against searching them.
+        leaf_size = max(SAMPLE_PER_CELL, min(shape.leaf_size, math.isqrt(size)))
+        drawn = (lot(*search.item_keys) * leaf_size / SAMPLE_PER_CELL).alias("_lot")
+        sample = items.select("embedding", drawn, F.lit(ROOT).cast("bigint").alias(GROUP)).where("_lot < 1")
+        tree = cls([_divided(sample.withColumn("_leaves", F.lit(size / leaf_size)), search.k, shape)], shape)
+        if size > shape.block_rows:
+            # No centre can part the copies of a vector, so they must not make a cell look crowded.
+            tree._divide_crowded(sample.groupBy("embedding", GROUP).agg(F.min("_lot").alias("_lot")), search.k)
+        return tree
 
     @classmethod
-    def from_table(cls, centres: DataFrame) -> Cells:
-        stored = centres.limit(MAX_CELLS + 1).toArrow().sort_by("cell_no")
-        return cls(centres.sparkSession, to_matrix(stored["centre"]))
+    def from_table(cls, centres: DataFrame, shape: TreeShape = TreeShape()) -> CellTree:
+        depth = centres.agg(F.max("level")).first()[0] or 1
+        return cls([centres.where(F.col("level") == level).drop("level") for level in range(1, depth + 1)], shape)
 
     def to_table(self) -> DataFrame:
-        columns = {"cell_no": np.arange(len(self.centres), dtype=np.int32), "centre": from_matrix(self.centres)}
-        return self._spark.createDataFrame(pa.table(columns)).coalesce(1)
-
-    def locate(self, vector: Column | str) -> Column:
-        """A struct of the vector's ``cell_no`` and its squared ``distance`` from that cell's centre."""
-        shared = self._shared
-
-        def nearest_centre(vectors: pa.Array) -> pa.Array:
-            _, cell_no, distance = nearest_rows(to_matrix(vectors), shared.value, 1)
-            return pa.StructArray.from_arrays([cell_no.astype(np.int32), distance], ["cell_no", "distance"])
-
-        # Marked so that the optimizer does not copy the call into filters on its result.
-        return F.arrow_udf(nearest_centre, "cell_no int, distance double").asNondeterministic()(vector)
+        levels = (centres.withColumn("level", F.lit(level)) for level, centres in enumerate(self._tables, 1))
+        return reduce(DataFrame.union, levels)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the cell of each row's ``embedding`` as its search group."""
-        return rows.withColumn(GROUP, self.locate("embedding")["cell_no"])
+        """Add the leaf of each row's ``embedding`` as its search group."""
+        return _one_group_per_row(self._route(rows))
 
     def search(self, search: Search, queries: DataFrame, items: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
         """Near items for each query. Both sides have been through :meth:`place`.
 
-        A query searches its own cell first, and the last hit there sets its search radius. It then
-        searches every cell that comes within ``reach`` times that radius. There is no fixed number of
-        cells: a query deep inside a dense cell needs no others, and one far from everything gets many.
+        A query searches its own leaf first, and the last hit there sets its search radius. It then
+        searches every leaf that comes within ``reach`` times that radius. There is no fixed number of
+        leaves: a query deep inside a dense one needs no others, and one far from everything gets many.
         """
-        if not len(self.centres):
-            queries = queries.limit(0)
         key = search.query_key
-        first = spooled(search.nearest(queries.withColumn(GROUPS, F.array(GROUP)), items))
-        last_hits = first.where(F.col("hit_rank") == search.k).select(key, "distance")
-        radius = F.coalesce(F.sqrt("distance") * reach, F.lit(math.inf))
-        nearby = self._within("embedding", radius).alias(GROUPS)
-        abroad = queries.select(key, "embedding").join(last_hits, key, "left").select(key, "embedding", nearby)
-        second = search.nearest(spooled(abroad.where(F.array_size(GROUPS) > 0)), items)
-        return search.best(first.union(second).drop("hit_rank"))
-
-    def _within(self, vector: Column | str, radius: Column) -> Column:
-        """The other cells that may hold a point within ``radius``: those whose bisector with the own cell does."""
-        shared = self._shared
-
-        def nearby_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            centres, points, radii = shared.value, to_matrix(vectors), np.asarray(radii)
-            norms, homes, found = squared_norms(centres), nearest_rows(points, centres, 1)[1], []
-            for part in row_ranges(len(points), len(centres)):
-                home = homes[part, None]
-                scores = norms - 2 * points[part] @ centres.T
-                extra = scores - np.take_along_axis(scores, home, axis=1)
-                gaps = np.sqrt(np.maximum(norms + norms[home] - 2 * centres[homes[part]] @ centres.T, 1e-300))
-                near = extra <= 2 * radii[part, None] * gaps + 1e-9 * np.abs(scores)
-                np.put_along_axis(near, home, False, axis=1)
-                found.extend(map(np.flatnonzero, near))
-            return pa.array(found, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
-
-        return F.arrow_udf(nearby_cells, "array<int>").asNondeterministic()(vector, radius)
-
-    def _residuals(self, items: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each cell: its size, and the sums of its items' squared distances and offsets from the centre."""
-        shared = self._shared
-
-        def term(batch: pa.RecordBatch) -> np.ndarray:
-            points, centres = to_matrix(batch["embedding"]), shared.value
-            _, cell_no, distance = nearest_rows(points, centres, 1)
-            columns = np.column_stack([np.ones(len(points)), distance, points - centres[cell_no]])
-            return sum_by_row(cell_no, columns, len(centres))
-
-        count, width = self.centres.shape
-        sums = sum_over_batches(items.select("embedding"), term, (count, width + 2))
-        return sums[:, 0], sums[:, 1], sums[:, 2:]
-
-
-def neighbours(items: DataFrame, key: str, k: int = HITS_PER_QUERY, reach: float = DEFAULT_REACH) -> DataFrame:
+        at_home = spooled(search.nearest(queries.withColumn(GROUPS, F.array(GROUP)), items))
+        last_hits = at_home.where(F.col("hit_rank") == search.k).select(key, "distance")
+        to_beat = F.coalesce("distance", F.lit(math.inf))
+        travellers = queries.select(key, "embedding", F.col(GROUP).alias("_home")).join(last_hits, key, "left")
+        routed = self._route(travellers.withColumns({MAX_DISTANCE: to_beat, "_radius": F.sqrt(to_beat) * reach}))
+        elsewhere = routed.select(key, "embedding", MAX_DISTANCE, F.array_remove(GROUPS, F.col("_home")).alias(GROUPS))
+        abroad = search.candidates(spooled(elsewhere.where(F.array_size(GROUPS) > 0)), items)
+        return search.best(at_home.drop("hit_rank").union(abroad))
+
+    def _add_level(self, centres: DataFrame) -> None:
+        entries = centres.select(F.array("parent").alias(GROUPS), "cell", F.col("centre").alias("embedding"))
+        self._tables.append(centres)
+        limits = self._shape.max_broadcast_centres, self._shape.block_rows
+        self._levels.append(BlockJoin(entries, *limits, whole_groups=True))
+
+    def _divide_crowded(self, sample: DataFrame, min_size: int) -> None:
+        while len(self._levels) < MAX_LEVELS:
+            sample = spooled(_one_group_per_row(_descend(sample, self._levels[-1])))
+            sizes = sample.groupBy(GROUP).agg((F.count("*") / SAMPLE_PER_CELL).alias("_leaves"))
+            crowded = spooled(sizes.where(F.col("_leaves") > CROWDED_LEAVES))
+            if crowded.isEmpty():
+                break
+            sample = lookup(sample, crowded, [GROUP], "inner")
+            self._add_level(_divided(sample, min_size, self._shape))
+            sample = sample.drop("_leaves")
+
+    def _route(self, rows: DataFrame) -> DataFrame:
+        """Add the leaves of each row as its groups. A row that reaches into several branches comes back as several."""
+        rows = rows.withColumn(GROUPS, F.array(F.lit(ROOT).cast("bigint")))
+        for level in self._levels:
+            rows = _descend(_one_group_per_row(rows if level.is_broadcast else spooled(rows)), level)
+        return rows
+
+
+def neighbours(
+    items: DataFrame, key: str, k: int = HITS_PER_QUERY, reach: float = DEFAULT_REACH, shape: TreeShape = TreeShape()
+) -> DataFrame:
     """``k`` near other items for every item, as ``hit_rank``, ``neighbor_id`` and ``distance``.
 
     Copies of a vector ask once and share the answer, and only the first ``k + 1`` of them can be
@@ -159,29 +141,58 @@ def neighbours(items: DataFrame, key: str, k: int = HITS_PER_QUERY, reach: float
     # Spark sorts and joins on a 128-bit digest much faster than on an array.
     digest = {"_high": F.xxhash64("embedding"), "_low": F.xxhash64(F.lit(1), "embedding")}
     items = items.select(key, "embedding").withColumns(digest)
-    search = Search("_asker", ["neighbor_id"], k + 1, max_broadcast_queries=0)
+    search = Search("_asker", ["neighbor_id"], k + 1, max_broadcast_queries=0, block_rows=shape.block_rows)
     offered = spooled(top_per_key(items, list(digest), [key], search.k, "_copy").withColumnRenamed(key, "neighbor_id"))
-    cells = Cells.for_search(offered, search)
-    placed = spooled(cells.place(offered))
+    tree = CellTree.train(offered, search, shape)
+    placed = spooled(tree.place(offered))
     askers = placed.where("_copy = 1").withColumnRenamed("neighbor_id", "_asker")
 
     hits = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("_hits")
-    answers = cells.search(search, askers, placed, reach).groupBy("_asker").agg(hits).join(askers, "_asker")
+    answers = tree.search(search, askers, placed, reach).groupBy("_asker").agg(hits).join(askers, "_asker")
     others = F.slice(F.filter("_hits", lambda hit: hit["neighbor_id"] != F.col(key)), 1, k)
     shared = lookup(items, answers, list(digest), "inner").select(key, F.posexplode(others))
     return shared.select(key, (F.col("pos") + 1).alias("hit_rank"), "col.neighbor_id", "col.distance")
 
 
-def _seed(pool: np.ndarray, count: int, refinements: int = 5) -> np.ndarray:
-    """First centres from a bounded sample: k-means++ (Arthur and Vassilvitskii, 2007), briefly refined."""
-    random = np.random.default_rng(0)
-    chosen = [0]
-    distances = squared_norms(pool - pool[0])
-    while len(chosen) < count and distances.any():
-        chosen.append(random.choice(len(pool), p=distances / distances.sum()))
-        distances = np.minimum(distances, squared_norms(pool - pool[chosen[-1]]))
-    centres = pool[chosen]
-    for _ in range(refinements):
-        used, cell_no, sizes = np.unique(nearest_rows(pool, centres, 1)[1], return_inverse=True, return_counts=True)
-        centres = sum_by_row(cell_no, pool, len(used)) / sizes[:, None]
-    return centres
+def _divided(sample: DataFrame, min_size: int, shape: TreeShape) -> DataFrame:
+    """The children of each group of the sample, given the number of ``_leaves`` that it should end up with.
+
+    A group that needs more leaves than it may have children gets the same number on each coming
+    level. Only the sample rows needed for these children reach its task.
+    """
+    most = min(shape.max_children, MAX_CHILDREN)
+    levels = F.greatest(F.ceil(F.log(float(most), "_leaves")), F.lit(1))
+    children = F.least(F.ceil(F.pow("_leaves", 1 / levels)), F.lit(most))
+    needed = sample.withColumn("_children", children).where("_lot * _leaves < _children")
+
+    def divide(group: pa.Table) -> pa.Table:
+        parent, wanted = group[GROUP][0].as_py(), group["_children"][0].as_py()
+        centres = find_centres(to_matrix(group.sort_by("_lot")["embedding"]), wanted, min_size)
+        cells = parent * MAX_CHILDREN + np.arange(len(centres))
+        return pa.table({"parent": np.full(len(cells), parent), "cell": cells, "centre": from_matrix(centres)})
+
+    groups = needed.repartition(task_count(sample.sparkSession), GROUP).groupBy(GROUP)
+    return spooled(groups.applyInArrow(divide, "parent bigint, cell bigint, centre array<double>"))
+
+
+def _descend(rows: DataFrame, level: BlockJoin) -> DataFrame:
+    """Replace each row's group by a list of children: the nearest, or all within its ``_radius`` if it has one."""
+
+    def choose(children: pa.Table, block: pa.Table) -> pa.Table:
+        points, centres = to_matrix(block["embedding"]), to_matrix(children["embedding"])
+        counts, cells = np.ones(len(block), np.int32), np.asarray(children["cell"])
+        if not len(children) or not len(block):
+            chosen = np.asarray(block[GROUP])
+        elif "_radius" in block.column_names:
+            near = cells_within(points, np.asarray(block["_radius"]), centres)
+            counts, chosen = near.sum(axis=1), cells[np.nonzero(near)[1]]
+        else:
+            chosen = cells[nearest_centre(points, centres)]
+        groups = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), chosen)
+        return block.drop_columns(GROUP).append_column(GROUPS, groups)
+
+    return level.apply(rows, choose, StructType([*rows.drop(GROUP).schema, StructField(GROUPS, ArrayType(LongType()))]))
+
+
+def _one_group_per_row(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.landmarks import landmark_limit, landmarks
+from tidemill.operators.landmarks import landmarks
 from tidemill.workspace import task_count
 
 
@@ -31,8 +31,7 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: st
     and only such keys have their members copied. The result is partitioned by ``keys`` and
     ``shard``, and all pairs of one row lie in one shard.
     """
-    marks = landmarks(rows.select(*keys, row_id), [*keys, row_id], landmark_limit(rows.sparkSession))
-    hot = F.broadcast(marks.groupBy(*keys).agg(F.count("*").alias("_shards")))
+    hot = F.broadcast(landmarks(rows.select(*keys, row_id)).groupBy(*keys).agg(F.count("*").alias("_shards")))
     shards = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("shard", F.pmod(F.hash(row_id), shards))
     copied = members.join(hot, list(keys), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.workspace import task_count
@@ -18,11 +16,17 @@ def landmark_limit(spark: SparkSession) -> int:
     return min(LANDMARKS_PER_TASK * task_count(spark), MAX_LANDMARKS) - 1
 
 
-def landmarks(rows: DataFrame, identity: Sequence[str], limit: int) -> DataFrame:
-    """Never more than ``limit`` rows, and about half as many; all rows of a table smaller than that.
+def landmarks(rows: DataFrame) -> DataFrame:
+    """At most :func:`landmark_limit` of the rows, chosen by their hash so that a retry picks the same.
 
-    They are chosen by a hash of the ``identity`` columns, so a retry picks the same.
+    The rows are thinned before they are ranked. The task that ranks them thus gets a fraction of an
+    ordinary task's share, and the table need not be counted first.
     """
-    spacing = rows.select(F.expr(f"2 * count(*) div {limit} + 1")).scalar()
-    draw = F.xxhash64(*identity)
-    return rows.where(F.pmod(draw, spacing) == 0).distinct().orderBy(draw, *identity).limit(limit)
+    spark, draw = rows.sparkSession, F.xxhash64(*rows.columns)
+    thinned = rows.where(F.pmod(draw, LANDMARKS_PER_TASK * task_count(spark)) == 0)
+    return thinned.orderBy(draw, *rows.columns).limit(landmark_limit(spark))
+
+
+def lot(*identity: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever it is drawn for the same identity."""
+    return F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(1 << 53)

@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from tidemill.workspace import task_count
+
 BLOCK_SIZE = 1 << 15
 
 
@@ -19,8 +21,8 @@ def sum_over_batches(
 ) -> np.ndarray:
     """The sum of ``term(batch)`` over all rows.
 
-    Each task adds up its own batches, and a shuffle adds the tasks' sums block by block. Only the
-    one resulting matrix is collected, however many tasks there are.
+    Each task adds up the batches of several input splits, and a shuffle adds the tasks' sums block by
+    block. Only the one resulting matrix is collected, however many tasks there are.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,7 +30,7 @@ def sum_over_batches(
         blocks = pa.ListArray.from_arrays([*range(0, len(total), BLOCK_SIZE), len(total)], total)
         yield pa.record_batch({"block": np.arange(len(blocks)), "values": blocks})
 
-    sums = rows.mapInArrow(task_sum, "block bigint, values array<double>")
+    sums = rows.coalesce(task_count(rows.sparkSession)).mapInArrow(task_sum, "block bigint, values array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector(sums["values"]))).alias("values")
     blocks = sums.groupBy("block").agg(total).toArrow().sort_by("block")
     return np.asarray(pc.list_flatten(blocks["values"])).reshape(shape) if len(blocks) else np.zeros(shape)

@@ -1,33 +1,29 @@
 """Exact nearest neighbours by squared Euclidean distance, without forming pairs of rows.
 
 A task multiplies a block of queries by a block of items and emits only each query's best few.
-A small batch of queries is broadcast, and the items are then scanned where they lie. Otherwise both
-sides are cut into blocks of bounded size, and each task works through pairs of blocks.
+These are then ranked against those of the other blocks.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.vectors import nearest_rows, to_matrix
+from tidemill.operators.blocks import BLOCK_ROWS, GROUP, GROUPS, MAX_BROADCAST_ENTRIES, BlockJoin
 from tidemill.operators.joins import lookup
 from tidemill.operators.ranking import top_per_key
-from tidemill.workspace import task_count
 
 HITS_PER_QUERY = 4
 
-# An item may belong to a GROUP, and a query then searches only the GROUPS that it lists.
-GROUP, GROUPS = "group", "groups"
-MAX_BROADCAST_GROUPS = 1024
+# A query may have this column. It then gets no hit at a greater distance.
+MAX_DISTANCE = "max_distance"
 
 
 @dataclass(frozen=True)
@@ -36,98 +32,52 @@ class Search:
 
     Keys must be unique on their side and named differently on the two. Hits have the keys, a
     ``distance`` and a ``hit_rank`` from 1; at equal distance the lower item key comes first.
+    If the items have a ``group``, a query searches only the ``groups`` that it lists.
     """
 
     query_key: str
     item_keys: Sequence[str]
     k: int = HITS_PER_QUERY
     decimals: int | None = None
-    max_broadcast_queries: int = 10_000
-    block_rows: int = 20_000
+    max_broadcast_queries: int = MAX_BROADCAST_ENTRIES
+    block_rows: int = BLOCK_ROWS
 
     def nearest(self, queries: DataFrame, items: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Each query's ``k`` nearest items, with the item columns named in ``carry``."""
         if GROUP not in items.columns:
             queries, items = queries.withColumn(GROUPS, F.array(F.lit(0))), items.withColumn(GROUP, F.lit(0))
-        queries = queries.select(self.query_key, GROUPS, "embedding")
-        vectors = items.select(*self.item_keys, GROUP, "embedding")
-        keys = [queries.schema[self.query_key], *(items.schema[key] for key in self.item_keys)]
-        schema = StructType(keys).toNullable().add("distance", "double")
-
-        batch = self._if_small(queries)
-        hits = self.best(self._tiled(queries, vectors, schema) if batch is None else self._scan(batch, vectors, schema))
+        askers = self._askers(queries)
+        hits = self.best(self._measure(askers, items))
         if not carry:
             return hits
         details = items.select(*self.item_keys, *carry)
-        if batch is None:
-            return lookup(hits, details, self.item_keys, "inner")
-        # There are at most k hits for each query of the small batch.
-        return details.join(F.broadcast(hits), list(self.item_keys))
+        if askers.is_broadcast:
+            # There are at most k hits for each of the few queries.
+            return details.join(F.broadcast(hits), list(self.item_keys))
+        return lookup(hits, details, self.item_keys, "inner")
+
+    def candidates(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """The best hits in each block of the groups that a query lists, not yet ranked against each other."""
+        return self._measure(self._askers(queries), items)
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Rank distinct candidate hits and keep each query's first ``k``."""
         return top_per_key(candidates, [self.query_key], ["distance", *self.item_keys], self.k, "hit_rank")
 
-    def _if_small(self, queries: DataFrame) -> pa.Table | None:
-        """The queries, unless they are too many to broadcast or one of them lists too many groups."""
-        if not self.max_broadcast_queries:
-            return None
-        bounded = queries.withColumn(GROUPS, F.when(F.array_size(GROUPS) <= MAX_BROADCAST_GROUPS, F.col(GROUPS)))
-        batch = bounded.limit(self.max_broadcast_queries + 1).toArrow()
-        return None if len(batch) > self.max_broadcast_queries or batch[GROUPS].null_count else batch
-
-    def _scan(self, queries: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
-        askers = defaultdict(list)
-        for row, groups in enumerate(queries[GROUPS].to_pylist()):
-            for group in groups:
-                askers[group].append(row)
-        if not askers:
-            return items.sparkSession.createDataFrame([], schema)
-        ids = queries[self.query_key].combine_chunks()
-        shared = items.sparkSession.sparkContext.broadcast((ids, to_matrix(queries["embedding"]), askers))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_ids, matrix, rows_of = shared.value
-            for batch in batches:
-                batch = batch.sort_by([(name, "ascending") for name in (GROUP, *self.item_keys)])
-                runs = pc.run_end_encode(batch[GROUP])
-                ends = runs.run_ends.to_pylist()
-                for group, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                    if rows := rows_of.get(group):
-                        yield from self._hits(query_ids.take(rows), matrix[rows], batch[start:end]).to_batches()
-
-        if len(askers) <= MAX_BROADCAST_GROUPS:
-            items = items.where(F.col(GROUP).isin(list(askers)))
-        return items.mapInArrow(search, schema)
-
-    def _tiled(self, queries: DataFrame, items: DataFrame, schema: StructType) -> DataFrame:
-        queries = queries.select(self.query_key, F.explode(GROUPS).alias(GROUP), "embedding")
-
-        def blocks(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy(GROUP).agg(F.ceil(F.count("*") / self.block_rows).alias(f"{name}s"))
-
-        grid = blocks(queries, "_query_block").join(blocks(items, "_item_block"), GROUP)
-        tile = [GROUP, "_query_block", "_item_block"]
-
-        def dealt(side: DataFrame, keys: Sequence[str], own: str, other: str):
-            placed = lookup(side, grid, [GROUP], "inner").select(
-                *side.columns,
-                F.pmod(F.xxhash64(*keys), F.col(f"{own}s")).alias(own),
-                F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}"),
-            )
-            # Fresh column identities, since both sides may come from one table.
-            return placed.toDF(*placed.columns).repartition(task_count(side.sparkSession), *tile).groupBy(*tile)
-
-        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            offered = offered.sort_by([(key, "ascending") for key in self.item_keys])
-            return self._hits(asking[self.query_key], to_matrix(asking["embedding"]), offered)
-
-        asking = dealt(queries, [self.query_key], "_query_block", "_item_block")
-        offered = dealt(items, self.item_keys, "_item_block", "_query_block")
-        return asking.cogroup(offered).applyInArrow(search, schema)
-
-    def _hits(self, query_ids: pa.Array, queries: np.ndarray, items: pa.Table | pa.RecordBatch) -> pa.Table:
-        """The best hits within one block of items, which is sorted by key."""
-        query_rows, item_rows, distances = nearest_rows(queries, to_matrix(items["embedding"]), self.k, self.decimals)
+    def _askers(self, queries: DataFrame) -> BlockJoin:
+        limit = F.col(MAX_DISTANCE) if MAX_DISTANCE in queries.columns else F.lit(np.inf).alias(MAX_DISTANCE)
+        entries = queries.select(self.query_key, GROUPS, "embedding", limit)
+        return BlockJoin(entries, self.max_broadcast_queries, self.block_rows)
+
+    def _measure(self, askers: BlockJoin, items: DataFrame) -> DataFrame:
+        keys = [askers.entries.schema[self.query_key], *(items.schema[key] for key in self.item_keys)]
+        vectors = askers.narrowed(items.select(*self.item_keys, GROUP, "embedding"))
+        return askers.apply(vectors, self._block_hits, StructType(keys).toNullable().add("distance", "double"))
+
+    def _block_hits(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by([(key, "ascending") for key in self.item_keys])
+        asking, offered = to_matrix(queries["embedding"]), to_matrix(items["embedding"])
+        query_rows, item_rows, distances = nearest_rows(asking, offered, self.k, self.decimals)
         found = {key: items[key].take(item_rows) for key in self.item_keys}
-        return pa.table({self.query_key: query_ids.take(query_rows), **found, "distance": distances})
+        hits = pa.table({self.query_key: queries[self.query_key].take(query_rows), **found, "distance": distances})
+        return hits.filter(distances <= np.asarray(queries[MAX_DISTANCE])[query_rows])

@@ -78,8 +78,7 @@ def numbered(
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame) -> DataFrame:
     """Add ``_slice``: how many landmarks of the row's key lie at or before it."""
-    limit = landmark_limit(rows.sparkSession)
-    marks = landmarks(sample_from.select(*keys, *order), [*keys, *order], limit)
+    marks = landmarks(sample_from.select(*keys, *order))
     cuts = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
     if keys:
         rows = _attach(rows, marks.groupBy(*keys).agg(cuts), keys)
@@ -87,7 +86,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_f
         rows = rows.withColumn("_cuts", marks.select(cuts).scalar())
     rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
     # A binary search, unrolled so that it stays in generated code.
-    for bit in reversed(range(limit.bit_length())):
+    for bit in reversed(range(landmark_limit(rows.sparkSession).bit_length())):
         step = 1 << bit
         rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"))
     return rows.drop("_cuts", "_place")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import collection, documents
-from tidemill.operators.cells import Cells
 from tidemill.operators.embedding import EmbedderLoader, embed, hashed_words
+from tidemill.operators.kmeans import Centres
 from tidemill.sources import datasets
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
@@ -81,10 +81,10 @@ def vector_cells_train(spark: SparkSession, data_dir: str, work_dir: str | None
     """Learn and store ``count`` centres, and write the passages partitioned by their nearest one."""
     work_dir = work_folder(spark, work_dir)
     passages = collection.usable(datasets.read(spark, data_dir, "passages"))
-    cells = Cells.train(passages, ["passage_id"], count)
+    learned = Centres.train(passages, ["passage_id"], count)
     centres, by_cell = Table(spark, f"{work_dir}/centres"), Table(spark, f"{work_dir}/passages_by_cell")
-    centres.save(cells.to_table())
-    located = passages.withColumn("_cell", cells.locate("embedding")).select(*passages.columns, "_cell.*")
+    centres.save(learned.to_table())
+    located = passages.withColumn("_cell", learned.locate("embedding")).select(*passages.columns, "_cell.*")
     by_cell.save(located, partition_by="cell_no")
     return by_cell.read().join(centres.read(), "cell_no").select("passage_id", "cell_no", "centre", "distance")
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import has_word
 from tidemill.operators import answering, cells, collection, word_vectors
 from tidemill.operators.answering import TEMPLATE, best_sentence
+from tidemill.operators.blocks import GROUP, GROUPS
 from tidemill.operators.embedding import EmbedderLoader, embed, hashed_words
 from tidemill.operators.models import ModelLoader
-from tidemill.operators.search import GROUP, GROUPS, Search
+from tidemill.operators.search import Search
 from tidemill.plans.indexing import page_index_build
 from tidemill.sources import datasets
 from tidemill.sources.statements import unseen

@@ -1,12 +1,14 @@
-"""A stored index for approximate search: centres, and vectors clustered by cell."""
+"""A stored index for approximate search: a tree of centres, and the vectors clustered by leaf."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.operators.cells import DEFAULT_REACH, Cells
-from tidemill.operators.search import GROUP, Search
+from tidemill.operators.blocks import GROUP
+from tidemill.operators.cells import DEFAULT_REACH, CellTree, TreeShape
+from tidemill.operators.search import Search
 from tidemill.sources.table import Step, Table
+from tidemill.workspace import spooled
 
 # The vectors record under this name which version of the centres they were placed by.
 _PLACED_BY = "centres"
@@ -15,34 +17,41 @@ _PLACED_BY = "centres"
 class VectorIndex:
     """Build it once, then search it with any number of query batches."""
 
-    def __init__(self, spark: SparkSession, path: str, search: Search):
-        self._centres = Table(spark, f"{path}/centres")
-        self._vectors = Table(spark, f"{path}/vectors")
+    def __init__(self, spark: SparkSession, path: str, search: Search, shape: TreeShape = TreeShape()):
+        self.centres = Table(spark, f"{path}/centres")
+        self.vectors = Table(spark, f"{path}/vectors")
         self._search = search
+        self._shape = shape
+        self._trees: dict[int, CellTree] = {}
 
     def exists(self) -> bool:
-        return self._vectors.exists()
+        return self.vectors.exists()
 
     def build(self, items: DataFrame) -> None:
         """Index ``items`` in place of what was there. Searches use the old index until the new one is whole."""
-        cells = Cells.for_search(items, self._search)
-        version = self._centres.save(cells.to_table())
-        self._vectors.save(self._clustered(items, cells), step=Step(_PLACED_BY, version))
+        tree = CellTree.train(items, self._search, self._shape)
+        version = self.centres.save(tree.to_table())
+        self.vectors.save(self._clustered(items, tree), step=Step(_PLACED_BY, version))
+        self._trees = {version: tree}
 
     def add(self, items: DataFrame, step: Step | None = None) -> None:
-        """Put new items into the existing cells. Build again once they outnumber the old ones."""
-        self._vectors.append(self._clustered(items, self._open()[0]), step)
+        """Put new items into the existing leaves. Build again once they outnumber the old ones."""
+        self.vectors.append(self._clustered(items, self._open()[0]), step)
 
     def search(self, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
-        cells, version = self._open()
-        return cells.search(self._search, cells.place(queries), self._vectors.read(version), reach)
-
-    def _open(self) -> tuple[Cells, int]:
-        """The cells in use, and the version of the vectors that goes with them."""
-        head = self._vectors.head()
-        return Cells.from_table(self._centres.read(head.progress.get(_PLACED_BY))), head.number
-
-    def _clustered(self, items: DataFrame, cells: Cells) -> DataFrame:
-        """With the rows of a cell together, Parquet skips the cells that no query asks for."""
-        placed = cells.place(items.select(*self._search.item_keys, "embedding"))
+        tree, version = self._open()
+        placed = spooled(tree.place(queries.select(self._search.query_key, "embedding")))
+        return tree.search(self._search, placed, self.vectors.read(version), reach)
+
+    def _open(self) -> tuple[CellTree, int]:
+        """The tree in use, and the version of the vectors that goes with it."""
+        head = self.vectors.head()
+        placed_by = head.progress.get(_PLACED_BY)
+        if placed_by not in self._trees:
+            self._trees = {placed_by: CellTree.from_table(self.centres.read(placed_by), self._shape)}
+        return self._trees[placed_by], head.number
+
+    def _clustered(self, items: DataFrame, tree: CellTree) -> DataFrame:
+        """With the rows of a leaf together, Parquet skips the leaves that no query asks for."""
+        placed = tree.place(items.select(*self._search.item_keys, "embedding"))
         return placed.hint("rebalance", GROUP).sortWithinPartitions(GROUP)
