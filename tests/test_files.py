@@ -15,7 +15,9 @@ from tidemill.sources.table import Table
 NOW = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
-def test_files_of_any_name_and_size_come_back(spark, tmp_path):
+@pytest.mark.parametrize("local_stores", [objects.LOCAL_STORES, ()], ids=["one by one", "in parallel"])
+def test_files_of_any_name_and_size_come_back(spark, tmp_path, monkeypatch, local_stores):
+    monkeypatch.setattr(objects, "LOCAL_STORES", local_stores)
     files = {"empty": b"", "_hidden": b"1", ".dot": b"2", "not compressed.gz": b"3", "a/b/é%20*": bytes(3 << 20)}
     folder = tmp_path / "100% a folder"
     written = objects.write_objects(frame(spark, files.items(), "object_key string, content binary"), str(folder))

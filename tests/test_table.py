@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows, executed_plan, frame, rows_of, write_dataset
+from tidemill.operators.mutations import MergeRules
 from tidemill.plans import specimens
 from tidemill.sources import statements
 from tidemill.sources import table as table_module
 from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.merge_target import MergeTarget
 from tidemill.sources.table import CommitConflict, Step, Table
 
 SCHEMA = "n bigint, kind string"
 ROWS = [(1, "a"), (2, "a"), (3, "A"), (4, ""), (5, None)]
+RULES = MergeRules(on=["n"], assign=["kind"], sequence="id")
 
 
 @pytest.fixture
@@ -136,9 +139,9 @@ def test_a_merge_is_refused_when_both_branches_changed(table):
 def test_a_merge_off_the_partition_column_is_strict_unless_losers_are_set_aside(spark, table, tmp_path):
     updates = frame(spark, [(1, 3, "old"), (2, 3, "new"), (3, 9, "x"), (4, 9, "y")], f"id int, {SCHEMA}")
     with pytest.raises(ValueError, match="same rows"):
-        statements.merge(table, updates, ["n"], ["kind"], "id", None)
+        statements.merge(table, updates, RULES, None)
     losers = Table(spark, f"{tmp_path}/losers")
-    statements.merge(table, updates, ["n"], ["kind"], "id", losers)
+    statements.merge(table, updates, RULES, losers)
     assert_rows(table.read(), [*ROWS[:2], (3, "new"), *ROWS[3:], (9, "x"), (9, "y")])
     assert_rows(losers.read(), [(1, 3, "old")])
 
@@ -156,6 +159,32 @@ def test_a_keyed_table_compacts_small_batches_and_leaves_the_large_one(spark, tm
     assert_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_000, 20_010)])
 
 
+def test_batches_whose_partitions_were_all_rewritten_fall_away(table):
+    for _ in range(3):
+        statements.update(table, F.col("kind") == "a", {"n": F.col("n") + 10})
+    assert len(table.head().batches) == 2
+    assert_rows(table.read(), [(31, "a"), (32, "a"), *ROWS[2:]])
+
+
+def test_a_feed_of_merges_rewrites_nothing_until_it_is_settled(spark, tmp_path):
+    rules = MergeRules(on=["kind"], assign=["n"], sequence="id")
+    target = MergeTarget(spark, str(tmp_path), rules, max_delta_share=100)
+    target.load_once(frame(spark, ROWS, SCHEMA), partition_by="kind")
+    first = frame(spark, [(5, 50, "a"), (6, 60, "b"), (7, 70, None)], f"id bigint, {SCHEMA}")
+    late = frame(spark, [(1, 10, "a"), (2, 20, "b"), (7, 70, None), (3, 30, "A")], f"id bigint, {SCHEMA}")
+    expected = [(50, "a"), (50, "a"), (30, "A"), (4, ""), (5, None), (60, "b"), (70, None)]
+
+    target.merge(first)
+    target.merge(late)
+    assert target.rows.head().number == 1
+    assert_rows(target.read(), expected)
+    target.settle()
+    assert "Join" not in executed_plan(target.read())
+    assert_rows(target.read(), expected)
+    target.merge(late)
+    assert_rows(target.read(), expected)
+
+
 def test_the_worked_example(spark, tmp_path):
     loaded = [(5.1, 3.5, 1.4, 0.2, "setosa"), (5.0, 3.5, 1.3, 0.3, "setosa"), (4.9, 3.0, 1.4, 0.2, "setosa")]
     loaded += [(6.1, 2.9, 4.7, 1.4, "versicolor"), (6.3, 2.8, 4.7, 1.8, "virginica"), (6.5, 3.0, 5.8, 2.2, "virginica")]

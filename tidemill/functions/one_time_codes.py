@@ -37,7 +37,8 @@ def unbase32(text: Column) -> Column:
         return F.lpad(F.conv(F.rpad(digits, 8, "0"), 32, 16), 10, "0")
 
     def decode(letters: Column) -> Column:
-        groups = F.regexp_extract_all(F.translate(F.upper(letters), BASE32_LETTERS, BASE32_DIGITS), F.lit(".{1,8}"), 0)
+        digits = F.translate(letters, BASE32_LETTERS + BASE32_LETTERS.lower(), 2 * BASE32_DIGITS)
+        groups = F.regexp_extract_all(digits, F.lit(".{1,8}"), 0)
         padded = F.unhex(F.array_join(F.transform(groups, as_hex), ""))
         length = F.length(letters)
         whole_bytes = (length > 0) & ~(length % 8).isin(1, 3, 6)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
+def translated(term: Column, glossary: Mapping[str, str]) -> Column:
+    """The glossary's entry for a term, or null if it has none."""
+    return F.create_map(*[F.lit(text) for entry in glossary.items() for text in entry])[term]
+
+
 def fill_template(template: str, **values: Column) -> Column:
     """Put values into the ``{name}`` fields of a template. Null is empty, and marks inside values stay as they are."""
     parts = []

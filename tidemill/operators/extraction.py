@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.binding import once
 from tidemill.functions.strict_json import parse_object
-from tidemill.functions.text import fill_template, is_blank
+from tidemill.functions.text import fill_template, is_blank, translated
 from tidemill.operators.models import Model, ModelLoader, ask
 from tidemill.workspace import task_count
 
@@ -34,18 +34,18 @@ PROMPT = (
     "Text: {text}"
 )
 
-# The verbs that the offline extractor knows, with the type of their object. The subject is a person.
-OBJECT_TYPES = {"reports to": "Person", "works on": "Product", "manages": "Product"}
+# What the offline extractor knows: the relationship that each verb states, and the types at its two ends.
+RELATIONSHIPS = {"reports to": "REPORTS_TO", "works on": "WORKS_ON", "manages": "MANAGES"}
 SUBJECT_TYPE = "Person"
+OBJECT_TYPES = {"REPORTS_TO": "Person", "WORKS_ON": "Product", "MANAGES": "Product"}
 
 _NAME = r"\p{Lu}[\p{L}-]*+(?: \p{Lu}[\p{L}-]*+)*+"
-_STATEMENT = rf"\A ?({_NAME}) ({'|'.join(OBJECT_TYPES)}) ({_NAME}) ?\z"
+_STATEMENT = rf"\A ?({_NAME}) ({'|'.join(RELATIONSHIPS)}) ({_NAME}) ?\z"
 _CODE_FENCE = r"\A\s*```(?:json)?|```\s*\z"
 
 
 def object_type(rel: Column) -> Column:
-    types = [F.lit(text) for verb, kind in OBJECT_TYPES.items() for text in (verb.upper().replace(" ", "_"), kind)]
-    return F.create_map(*types)[rel]
+    return translated(rel, OBJECT_TYPES)
 
 
 def by_patterns(texts: DataFrame, key: str) -> DataFrame:
@@ -53,7 +53,7 @@ def by_patterns(texts: DataFrame, key: str) -> DataFrame:
 
     def relationship(sentence: Column) -> Column:
         src, verb, dst = (F.regexp_extract(sentence, _STATEMENT, group) for group in (1, 2, 3))
-        return F.struct(src.alias("src"), F.upper(F.translate(verb, " ", "_")).alias("rel"), dst.alias("dst"))
+        return F.struct(src.alias("src"), translated(verb, RELATIONSHIPS).alias("rel"), dst.alias("dst"))
 
     def endpoints(edge: Column) -> Column:
         typed = (edge["src"], F.lit(SUBJECT_TYPE)), (edge["dst"], object_type(edge["rel"]))

@@ -60,18 +60,16 @@ def at_both_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 def growth(old_nodes: DataFrame, old_edges: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """What happened to each node between two states of a graph from which nothing is removed."""
-    before = with_degrees(old_nodes, old_edges).selectExpr("node_id", "labels AS _labels", "out_edges AS _out_edges")
+    sources = links.selectExpr("src AS node_id", "1 AS _change").union(old_edges.selectExpr("src", "-1"))
+    degrees = sources.groupBy("node_id").agg(
+        F.count_if(F.col("_change") > 0).alias("out_edges"), F.sum("_change").alias("new_out_edges")
+    )
+    outcome = "CASE WHEN _labels IS NULL THEN 'created' WHEN _labels != labels THEN 'relabelled' ELSE 'unchanged' END"
     return (
-        with_degrees(nodes, links)
-        .join(before, "node_id", "left")
-        .selectExpr(
-            "node_id",
-            "labels",
-            "CASE WHEN _labels IS NULL THEN 'created' WHEN _labels != labels THEN 'relabelled' ELSE 'unchanged' END"
-            " AS outcome",
-            "out_edges",
-            "out_edges - coalesce(_out_edges, 0) AS new_out_edges",
-        )
+        nodes.join(old_nodes.withColumnRenamed("labels", "_labels"), "node_id", "left")
+        .join(degrees, "node_id", "left")
+        .selectExpr("node_id", "labels", f"{outcome} AS outcome", "out_edges", "new_out_edges")
+        .fillna(0, ["out_edges", "new_out_edges"])
     )
 
 

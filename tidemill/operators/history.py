@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup
 from tidemill.operators.ranking import latest_per_key
+from tidemill.workspace import spooled
 
 MAIN = "main"
 BOOKKEEPING = ("row_id", "version_no", "branch_name", "committed_at", "op")
@@ -179,7 +180,8 @@ def _state(changes: DataFrame) -> Column:
 
 
 def _forks(changes: DataFrame) -> DataFrame:
-    return changes.where(~_on_main()).groupBy("branch_name").agg(F.min("version_no").alias("_fork"))
+    """Each branch's first version. Once stored it is seen to be small, and the history is not shuffled to meet it."""
+    return spooled(changes.where(~_on_main()).groupBy("branch_name").agg(F.min("version_no").alias("_fork")))
 
 
 def _transitions(changes: DataFrame, value: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -17,6 +18,15 @@ from tidemill.operators.ranking import latest_per_key
 APPLIED, ADDED = "applied_update", "added_by_update"
 
 
+@dataclass(frozen=True)
+class MergeRules:
+    """Rows match ``on`` a key, a match takes the ``assign`` columns, and the highest ``sequence`` wins."""
+
+    on: Sequence[str]
+    assign: Sequence[str]
+    sequence: str
+
+
 def holds(condition: Column) -> Column:
     """The condition as SQL's WHERE reads it: unknown is false."""
     return F.coalesce(condition, F.lit(False))
@@ -32,37 +42,41 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
-    return rows.where(~holds(condition))
+    """The rows where the condition is false or unknown, in a form that the scan can filter by."""
+    return rows.where(~condition | condition.isNull())
 
 
-def classify_updates(target: DataFrame, updates: DataFrame, on: Sequence[str], sequence: str) -> DataFrame:
+def classify_updates(target: DataFrame, updates: DataFrame, rules: MergeRules) -> DataFrame:
     """Give each distinct update its ``action`` in a merge on a key that need not be unique on either side.
 
     It is 'insert' if the update matches no row, as with a null key. Among the updates that match the
-    same rows, it is 'update' for the one with the highest ``sequence`` and 'superseded' for the others.
+    same rows, it is 'update' for the newest and 'superseded' for the others.
     """
-    newest = updates.groupBy(*on).agg(F.max(sequence).alias("_newest"))
+    newest = updates.groupBy(*rules.on).agg(F.max(rules.sequence).alias("_newest"))
     # A small batch filters the target before anything is shuffled.
-    matched = lookup(target.select(*on), newest, on, "inner").distinct()
-    action = F.when(F.isnull("_newest"), "insert").when(F.col("_newest") == F.col(sequence), "update")
-    return lookup(updates, matched, on).select(*updates.columns, action.otherwise("superseded").alias("action"))
+    matched = lookup(target.select(*rules.on), newest, rules.on, "inner").distinct()
+    action = F.when(F.isnull("_newest"), "insert").when(F.col("_newest") == F.col(rules.sequence), "update")
+    return lookup(updates, matched, rules.on).select(*updates.columns, action.otherwise("superseded").alias("action"))
 
 
-def merge(target: DataFrame, classified: DataFrame, on: Sequence[str], assign: Sequence[str]) -> DataFrame:
-    """Carry out :func:`classify_updates`. A matched row takes only the ``assign`` columns; inserts are whole.
+def merge(target: DataFrame, classified: DataFrame, rules: MergeRules) -> DataFrame:
+    """Carry out :func:`classify_updates`. A matched row takes only the assigned columns; inserts are whole.
 
     The added column ``outcome`` is 'updated', 'kept' or 'inserted'.
     """
-    winners = classified.where("action = 'update'").select(*on, F.struct(*assign).alias("_update"))
+    winners = classified.where("action = 'update'").select(*rules.on, F.struct(*rules.assign).alias("_update"))
     matched = F.col("_update").isNotNull()
-    changed = update_where(lookup(target, winners, on), matched, {name: F.col("_update")[name] for name in assign})
+    assignments = {name: F.col("_update")[name] for name in rules.assign}
+    changed = update_where(lookup(target, winners, rules.on), matched, assignments)
     outcome = F.when(matched, "updated").otherwise("kept").alias("outcome")
     inserted = classified.where("action = 'insert'").select(*target.columns, F.lit("inserted"))
     return changed.select(*target.columns, outcome).union(inserted)
 
 
-def check_merge_source(target: DataFrame, updates: DataFrame, on: Sequence[str], sequence: str) -> DataFrame:
-    """For each distinct update: the rows it would hit, the other updates with its key, and a verdict."""
+def check_merge_source(target: DataFrame, updates: DataFrame, rules: MergeRules) -> DataFrame:
+    """For each update, once: the rows it would hit, the other updates with its key, and a verdict."""
+    on = rules.on
+    updates = updates.select(rules.sequence, *on).distinct()
     # One pass over both tables counts each key on the two sides, before any row is joined.
     sides = target.select(*on, F.lit(True).alias("_stored")).union(updates.select(*on, F.lit(False)))
     counts = sides.groupBy(*on).agg(
@@ -75,9 +89,9 @@ def check_merge_source(target: DataFrame, updates: DataFrame, on: Sequence[str],
         .otherwise("update")
     )
     return (
-        lookup(updates.select(sequence, *on), counts.where("rival_updates >= 0"), on)
+        lookup(updates, counts.where("rival_updates >= 0"), on)
         .fillna(0, ["target_rows", "rival_updates"])
-        .select(sequence, "target_rows", "rival_updates", verdict.alias("verdict"))
+        .select(rules.sequence, "target_rows", "rival_updates", verdict.alias("verdict"))
     )
 
 
@@ -86,27 +100,31 @@ def with_merge_marks(rows: DataFrame) -> DataFrame:
     return rows.withColumns({APPLIED: F.lit(None).cast("bigint"), ADDED: F.lit(False)})
 
 
-def merge_in_any_order(
-    target: DataFrame, updates: DataFrame, on: Sequence[str], assign: Sequence[str], sequence: str
-) -> DataFrame:
-    """Merge one batch of a feed so that late and repeated updates cannot alter the end state.
+def deciding_updates(updates: DataFrame, rules: MergeRules) -> DataFrame:
+    """The newest update of each key. One with a null in its key has no rivals, and is kept once."""
+    apart = updates.withColumn("_alone", F.when(any_null(rules.on), F.col(rules.sequence)))
+    return latest_per_key(apart, [*rules.on, "_alone"], [rules.sequence]).drop("_alone")
+
+
+def merge_in_any_order(target: DataFrame, deciding: DataFrame, rules: MergeRules) -> DataFrame:
+    """Merge the :func:`deciding_updates` of part of a feed, so that late and repeated ones cannot alter the end state.
 
-    For each key the highest ``sequence`` ever seen decides. Starting rows take its ``assign``
-    columns; a row that an update added is replaced whole. An update with a null key adds one row, once.
+    For each key the newest update ever seen decides. Starting rows take its assigned columns; a row
+    that an update added is replaced whole. An update with a null key adds one row, once.
     """
+    on = list(rules.on)
     values = [name for name in target.columns if name not in (*on, APPLIED, ADDED)]
-    updates = updates.withColumns({APPLIED: F.col(sequence), ADDED: F.lit(True)}).select(*target.columns)
-    winners = latest_per_key(updates.where(~any_null(on)), on, [APPLIED])
+    updates = deciding.withColumns({APPLIED: F.col(rules.sequence), ADDED: F.lit(True)}).select(*target.columns)
+    keyed, keyless = updates.where(~any_null(on)), updates.where(any_null(on))
 
     update = F.col("_update")
     newer = update.isNotNull() & ~holds(F.col(APPLIED) >= update[APPLIED])
     assignments = {name: F.when(F.col(ADDED), update[name]).otherwise(F.col(name)) for name in values}
-    assignments |= {name: update[name] for name in (*assign, APPLIED)}
-    joined = lookup(target, winners.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
+    assignments |= {name: update[name] for name in (*rules.assign, APPLIED)}
+    joined = lookup(target, keyed.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
     changed = update_where(joined, newer, assignments).select(*target.columns)
 
-    stored_keys = lookup(target.select(*on), updates.select(*on).distinct(), on, "left_semi").distinct()
-    new_keys = winners.join(stored_keys, list(on), "left_anti")
-    known = target.where(any_null(on) & F.col(ADDED)).select(APPLIED)
-    keyless = updates.where(any_null(on)).distinct().join(known, APPLIED, "left_anti")
-    return changed.unionByName(new_keys).unionByName(keyless)
+    stored_keys = lookup(target.select(*on), keyed.select(*on), on, "left_semi").distinct()
+    stored_keyless = target.where(any_null(on) & F.col(ADDED)).select(APPLIED)
+    new_rows = keyed.join(stored_keys, on, "left_anti").unionByName(keyless.join(stored_keyless, APPLIED, "left_anti"))
+    return changed.unionByName(new_rows)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.binding import let
+from tidemill.functions.text import translated
 from tidemill.functions.time import utc_date
 from tidemill.operators import sessions
 from tidemill.operators.joins import lookup
@@ -28,7 +30,7 @@ SKETCH_PRECISION = 14
 
 
 def file_list(with_checksums: bool = False) -> Column:
-    """``files`` with each content reduced to its size, which is null if the file could not be opened."""
+    """``files`` with each content reduced to its ``size``, which is null if the file could not be opened."""
     checksum = ", unhex(sha2(file.content, 256)) AS checksum" if with_checksums else ""
     entry = f"struct(file.file_name AS file_name, length(file.content) AS size{checksum})"
     return F.expr(f"transform(files, file -> {entry}) AS files")
@@ -40,51 +42,67 @@ def contents(log: DataFrame) -> DataFrame:
     return files.where("content IS NOT NULL")
 
 
-def attempts(requests: DataFrame) -> DataFrame:
-    """One row per entry of a :func:`file_list`, with its ``status`` and, on success, its ``object_key``.
+def with_statuses(requests: DataFrame) -> DataFrame:
+    """Give each entry of a :func:`file_list` the ``status`` that it will have if the store takes it.
 
     A name is refused if it could leave the uploads folder or no file system would take it.
     """
+
+    def checked(file: Column) -> Column:
+        name = file["file_name"]
+        usable = F.octet_length(name).between(1, MAX_NAME_BYTES) & ~name.isin(".", "..") & ~name.rlike(r"[/\x00]")
+        status = F.when(file["size"].isNull(), "open_error").when(usable, "success").otherwise("error")
+        return file.withField("status", status)
+
+    return requests.withColumn("files", F.transform("files", checked))
+
+
+def with_failures(requests: DataFrame, failed_keys: DataFrame) -> DataFrame:
+    """Turn the status to 'error' for the files whose ``object_key`` the store could not write."""
+    if failed_keys.isEmpty():
+        return requests
+    # The files of a request arrived in one row, so gathering some of them again is bounded.
+    failed = lookup(attempts(requests), failed_keys, ["object_key"], "left_semi")
+    per_request = failed.groupBy("event_id").agg(F.collect_list("file_no").alias("_failed"))
+
+    def marked(file: Column, file_no: Column) -> Column:
+        return F.when(F.array_contains("_failed", file_no), file.withField("status", F.lit("error"))).otherwise(file)
+
+    joined = requests.join(per_request, "event_id", "left")
+    return joined.withColumn("files", F.transform("files", marked)).select(*requests.columns)
+
+
+def attempts(requests: DataFrame) -> DataFrame:
+    """One row per file of requests :func:`with_statuses`. A successful one has an ``object_key``."""
     files = requests.selectExpr("event_id", "logged_at", "client_id", "posexplode(files) AS (file_no, _file)")
-    name = F.col("file_name")
-    usable = F.octet_length(name).between(1, MAX_NAME_BYTES) & ~name.isin(".", "..") & ~name.rlike(r"[/\x00]")
-    status = F.when(F.isnull("size"), "open_error").when(usable, "success").otherwise("error")
-    key = F.when(F.col("status") == "success", F.concat(F.lit(OBJECT_PREFIX), name))
-    return files.select("*", "_file.*").drop("_file").withColumn("status", status).withColumn("object_key", key)
+    key = F.when(F.col("status") == "success", F.concat(F.lit(OBJECT_PREFIX), "file_name"))
+    return files.select("*", "_file.*").drop("_file").withColumn("object_key", key)
 
 
-def statuses(tried: DataFrame, failed_keys: DataFrame) -> DataFrame:
-    """The status message for each attempt, given the objects that the store could not write."""
-    known = lookup(tried, failed_keys.select("object_key", F.lit(True).alias("_failed")), ["object_key"])
-    return known.selectExpr(
-        "event_id",
-        "file_no",
-        "client_id",
-        "file_name",
-        "if(_failed, 'error', status) AS status",
-        "if(_failed, NULL, object_key) AS object_key",
-    )
+def messages(requests: DataFrame) -> DataFrame:
+    """The status message that the client gets for each file."""
+    return attempts(requests).select("event_id", "file_no", "client_id", "file_name", "status", "object_key")
 
 
-def responses(requests: DataFrame, messages: DataFrame) -> DataFrame:
+def responses(requests: DataFrame) -> DataFrame:
     """The reply to each gated request: a refusal, or the last outcome for each of its file names."""
-    wording = F.create_map(*[F.lit(text) for pair in OUTCOMES.items() for text in pair])
-    # The files of a request arrived in one row, so gathering them again is bounded.
-    results = (
-        messages.repartition("event_id")
-        .groupBy("event_id", F.coalesce("file_name", F.lit("")).alias("file_name"))
-        .agg(wording[F.max_by("status", "file_no")].alias("outcome"))
-        .groupBy("event_id")
-        .agg(F.sort_array(F.collect_list(F.struct("file_name", "outcome"))).alias("result"))
-    )
+
+    def entry(file: Column, file_no: Column) -> Column:
+        name, outcome = F.coalesce(file["file_name"], F.lit("")), translated(file["status"], OUTCOMES)
+        return F.struct(name.alias("file_name"), file_no.alias("file_no"), outcome.alias("outcome"))
+
+    def last_of_each_name(entries: Column) -> Column:
+        last = F.filter(entries, lambda this, at: ~this["file_name"].eqNullSafe(F.get(entries, at + 1)["file_name"]))
+        return F.transform(last, lambda this: this.dropFields("file_no"))
+
     error = F.when(~F.col("admitted"), NOT_CONNECTED).when(F.isnull("files"), INVALID_FORM)
-    replies = requests.select("event_id", "client_id", error.alias("error")).join(results, "event_id", "left")
-    return replies.selectExpr(
+    result = let(F.sort_array(F.transform("files", entry)), last_of_each_name)
+    return requests.select(
         "event_id",
         "client_id",
-        "if(error IS NULL, 200, 400) AS http_status",
-        "error",
-        "if(error IS NULL, coalesce(result, array()), NULL) AS result",
+        F.when(error.isNull(), 200).otherwise(400).alias("http_status"),
+        error.alias("error"),
+        F.when(error.isNull(), result).alias("result"),
     )
 
 
@@ -95,7 +113,7 @@ def result_json() -> Column:
 
 def overwrites(log: DataFrame) -> DataFrame:
     """Each object written more than once, and how often a client replaced another's file with other bytes."""
-    admitted = sessions.gate(log, file_list(with_checksums=True)).where("admitted")
+    admitted = with_statuses(sessions.gate(log, file_list(with_checksums=True)).where("admitted"))
     writes = attempts(admitted).where("status = 'success'").select("object_key", *WRITE_ORDER, "client_id", "checksum")
     names = log.selectExpr("logged_at", "event_id", "posexplode(files.file_name) AS (file_no, _name)")
     turns = running(

@@ -59,7 +59,8 @@ def drop_and_readd_column(
     """Load the earlier writes, drop the email column and add it again, then upsert the later writes."""
     writes = upserts.accepted_writes(_writes(spark, data_dir), KEY)
     table = employee_table(spark, work_folder(spark, work_dir))
-    table.save(writes.where(F.col("written_at") < reset_at))
+    table.create(writes.schema)
+    table.upsert(writes.where(F.col("written_at") < reset_at))
     _reset_emails(table)
     table.upsert(writes.where(F.col("written_at") >= reset_at))
     return table.read().select(*COLUMNS)

@@ -9,7 +9,7 @@ from tidemill.operators import history
 from tidemill.plans.specimens import WORK_BRANCH, needs_correction
 from tidemill.sources import datasets
 from tidemill.sources.table import Table
-from tidemill.workspace import checkpointed, work_folder
+from tidemill.workspace import spooled, work_folder
 
 VALUES = ["sepal_length", "sepal_width", "petal_length", "petal_width", "species"]
 
@@ -67,7 +67,7 @@ def merge_into_main(table: Table, branch: str, conflicts: Table) -> bool:
     False. A branch that has nothing new, such as one just merged, commits nothing either.
     """
     changes = table.read()
-    pending = checkpointed(history.pending_changes(changes.where(F.col("branch_name").isin(history.MAIN, branch))))
+    pending = spooled(history.pending_changes(changes.where(F.col("branch_name").isin(history.MAIN, branch))))
     change_count, conflict_count = pending.agg(F.count("*"), F.count("conflict")).first()
     if conflict_count or conflicts.exists():
         conflicts.save(history.conflicts(pending))

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import mutations, ranking
+from tidemill.operators.mutations import MergeRules
 from tidemill.sources import datasets, statements
 from tidemill.sources.folder import Folder
-from tidemill.sources.table import Step, Table
+from tidemill.sources.merge_target import MergeTarget
+from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.tables import merge_stream
 from tidemill.workspace import work_folder
@@ -23,8 +25,7 @@ WORK_BRANCH = "etl_dev"
 
 # The correction that the jobs apply: specimens of this species and sepal width get this sepal length.
 SPECIES, SEPAL_WIDTH, CORRECTED_LENGTH = "setosa", 3.5, 5.55
-# How a batch of updates is merged: the key, the columns that a match takes, and the order of updates.
-MERGE_RULES = {"on": ["species", "petal_length"], "assign": ["sepal_length", "source"], "sequence": "update_id"}
+MERGE_RULES = MergeRules(on=["species", "petal_length"], assign=["sepal_length", "source"], sequence="update_id")
 
 
 def needs_correction() -> Column:
@@ -154,9 +155,8 @@ def merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a merge: how many rows each update would change, and which updates compete for the same rows."""
-    on, sequence = MERGE_RULES["on"], MERGE_RULES["sequence"]
-    updates = datasets.read(spark, data_dir, "specimen_updates").select(sequence, *on).distinct()
-    return mutations.check_merge_source(datasets.read(spark, data_dir, "specimens"), updates, on, sequence)
+    updates = datasets.read(spark, data_dir, "specimen_updates")
+    return mutations.check_merge_source(datasets.read(spark, data_dir, "specimens"), updates, MERGE_RULES)
 
 
 def add_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -189,14 +189,14 @@ def schema_evolution_read(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the updates into the partitioned table as a stream; how they are batched does not matter."""
     work_dir = work_folder(spark, work_dir)
-    table = Table(spark, f"{work_dir}/{TABLE}")
+    table = MergeTarget(spark, f"{work_dir}/{TABLE}", MERGE_RULES)
     evolved = datasets.read(spark, data_dir, "specimens").selectExpr(
         "sepal_length", "sepal_width AS sepal_width_cm", "petal_length", "species", "string(NULL) AS source"
     )
-    table.save(mutations.with_merge_marks(evolved), partition_by="species", step=Step("first load"))
+    table.load_once(evolved, partition_by="species")
     updates = datasets.read_stream(spark, data_dir, "specimen_updates")
-    merge_stream(updates, table, schedule=Schedule(f"{work_dir}/progress"), **MERGE_RULES).awaitTermination()
-    return table.read().drop(mutations.APPLIED, mutations.ADDED)
+    merge_stream(updates, table, Schedule(f"{work_dir}/progress")).awaitTermination()
+    return table.read()
 
 
 def _adopted(spark: SparkSession, data_dir: str, work_dir: str | None) -> Table:
@@ -221,7 +221,7 @@ def _evolve(table: Table) -> int:
 
 def _merge(table: Table, data_dir: str, work_dir: str) -> int:
     superseded = Table(table.spark, f"{work_dir}/superseded_updates")
-    return statements.merge(table, _updates(table.spark, data_dir), superseded=superseded, **MERGE_RULES)
+    return statements.merge(table, _updates(table.spark, data_dir), MERGE_RULES, superseded)
 
 
 def _describe(stage: str, rows: DataFrame) -> DataFrame:

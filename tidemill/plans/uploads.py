@@ -19,23 +19,22 @@ from tidemill.workspace import spooled, work_folder
 def upload_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Admit or refuse every request, store its files, and record each file's status and each request's reply."""
     work_dir = work_folder(spark, work_dir)
-    requests, statuses = _store_admitted(_log(spark, data_dir), work_dir)
+    requests = _store_admitted(spark, data_dir, work_dir)
     replies = Table(spark, f"{work_dir}/replies")
-    replies.save(uploads.responses(requests, statuses).withColumn("result_json", uploads.result_json()))
+    replies.save(uploads.responses(requests).withColumn("result_json", uploads.result_json()))
     return replies.read().drop("result_json")
 
 
 def upload_result_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: for each accepted request, the JSON object from file name to outcome. Nothing is stored."""
-    requests = spooled(sessions.gate(_log(spark, data_dir), uploads.file_list()).where("admitted"))
-    replies = uploads.responses(requests, uploads.attempts(requests)).where("error IS NULL")
+    replies = uploads.responses(_gated(spark, data_dir).where("admitted")).where("error IS NULL")
     return replies.select("event_id", "client_id", uploads.result_json().alias("result_json"))
 
 
 def object_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the files of admitted uploads, and list the objects with the size and checksum of their bytes."""
     work_dir = work_folder(spark, work_dir)
-    _store_admitted(_log(spark, data_dir), work_dir)
+    _store_admitted(spark, data_dir, work_dir)
     return UploadStore(spark, work_dir).inventory().select("object_key", "size_bytes", "sha256", "event_id")
 
 
@@ -80,14 +79,18 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read(spark, data_dir, "upload_log")
 
 
-def _store_admitted(log: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Store the files of admitted uploads. Returns the gated requests and the recorded status of each file."""
-    requests = spooled(sessions.gate(log, uploads.file_list()))
-    tried = uploads.attempts(requests.where("admitted"))
-    failed = UploadStore(log.sparkSession, work_dir).put(tried, uploads.contents(log))
-    statuses = Table(log.sparkSession, f"{work_dir}/statuses")
-    statuses.save(uploads.statuses(tried, failed))
-    return requests, statuses.read()
+def _gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.with_statuses(sessions.gate(_log(spark, data_dir), uploads.file_list()))
+
+
+def _store_admitted(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Store the files of admitted uploads and record the status of each. Returns all requests with these statuses."""
+    requests = spooled(_gated(spark, data_dir))
+    contents = uploads.contents(datasets.read_spread(spark, data_dir, "upload_log"))
+    failed = UploadStore(spark, work_dir).put(uploads.attempts(requests.where("admitted")), contents)
+    requests = uploads.with_failures(requests, failed)
+    Table(spark, f"{work_dir}/statuses").save(uploads.messages(requests.where("admitted")))
+    return requests
 
 
 def _latest_per_client(registry: DataFrame) -> DataFrame:

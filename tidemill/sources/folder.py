@@ -32,7 +32,11 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}")) or ())
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last part of the path of each entry that matches a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
@@ -59,3 +63,6 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_of(self.path, name)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}")) or ()

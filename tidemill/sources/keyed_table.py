@@ -22,6 +22,8 @@ class KeyedTable(Table):
     ``fold`` reduces rows to one per key and keeps their columns. It must give the same result however
     the rows are grouped and ordered, as "the latest wins" or a sum does; late rows then need no
     special care. A table of a single batch, as after ``compact()``, is read without a shuffle.
+
+    Write with ``upsert``. ``append`` saves its shuffle, but is only for rows that are one per key already.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, max_batches: int = 16):
@@ -30,11 +32,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
         """Fold rows into the table. Nothing that is stored has to be read for it."""
-        return self.append(rows, step)
+        return self.append(self._fold(rows), step)
 
-    def _scan(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
-        rows = super()._scan(version, partitions)
+    def _scan(self, version: Version) -> DataFrame:
+        rows = super()._scan(version)
         return self._fold(rows).select(*rows.columns) if len(version.batches) > 1 else rows
-
-    def _write(self, rows: DataFrame, layout: Version) -> Batch:
-        return super()._write(self._fold(rows), layout)

@@ -9,9 +9,11 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,10 +28,13 @@ from tidemill.workspace import spooled, task_count
 READ_BYTES = 1 << 20
 KEYS_PER_BATCH = 10_000
 DRAFT_PREFIX = ".draft-"
+# A remote store takes far longer to answer than to move a small file, so a task keeps several requests open.
+REMOTE_REQUESTS = 16
+LOCAL_STORES = ("local",)
 
 
 def write_objects(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to ``<folder>/<object_key>``. Keys must be distinct.
+    """Write each row's ``content`` to ``<folder>/<object_key>``. Rows with the same key must be copies.
 
     Returns the rows without their content and with an ``error``, null on success. The files are
     written when that result is computed. Each appears whole or not at all, so a task may be retried.
@@ -37,11 +42,14 @@ def write_objects(files: DataFrame, folder: str) -> DataFrame:
     uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _Writer(uri) as writer:
+        store, root = fs.FileSystem.from_uri(uri)
+        with _Writer(store, root) as writer, _requests(store) as for_each:
             for batch in batches:
-                pairs = zip(batch["object_key"].to_pylist(), batch["content"])
-                errors = [writer.put(key, content.as_buffer()) for key, content in pairs]
-                yield batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
+                keys = batch["object_key"].to_pylist()
+                distinct = dict(zip(keys, batch["content"]))
+                errors = dict(zip(distinct, for_each(writer.put, distinct, distinct.values())))
+                error_column = pa.array([errors[key] for key in keys], pa.string())
+                yield batch.drop_columns("content").append_column("error", error_column)
 
     return files.mapInArrow(write, files.drop("content").schema.add("error", "string"))
 
@@ -79,9 +87,11 @@ def describe_objects(keys: DataFrame, folder: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            found = pa.array([_measure(store, f"{root}/{key}") for key in batch["object_key"].to_pylist()], findings)
-            yield pa.record_batch(batch.columns + found.flatten(), names=batch.schema.names + findings.names)
+        with _requests(store) as for_each:
+            for batch in batches:
+                measured = for_each(lambda key: _measure(store, f"{root}/{key}"), batch["object_key"].to_pylist())
+                found = pa.array(list(measured), findings)
+                yield pa.record_batch(batch.columns + found.flatten(), names=batch.schema.names + findings.names)
 
     schema = f"{keys.schema.toDDL()}, size_bytes bigint, sha256 string, error string"
     return keys.repartition(task_count(keys.sparkSession), "object_key").mapInArrow(describe, schema)
@@ -94,6 +104,13 @@ def scan_folder(folder: str, unreadable: Table) -> DataFrame:
     return files.where("error IS NULL").drop("error").withColumn("file_name", F.substring_index("object_key", "/", -1))
 
 
+@contextmanager
+def _requests(store: fs.FileSystem) -> Iterator[Callable]:
+    """A ``map`` for calls to the store."""
+    with ThreadPoolExecutor(REMOTE_REQUESTS) as pool:
+        yield map if store.type_name in LOCAL_STORES else pool.map
+
+
 def _measure(store: fs.FileSystem, path: str) -> tuple[int | None, str | None, str | None]:
     digest, size = hashlib.sha256(), 0
     try:
@@ -109,35 +126,36 @@ def _measure(store: fs.FileSystem, path: str) -> tuple[int | None, str | None, s
 class _Writer:
     """Writes each file into a draft folder of this task's own, beside its target, and then moves it in place."""
 
-    def __init__(self, uri: str):
-        self._store, self._root = fs.FileSystem.from_uri(uri)
-        self._drafts: dict[str, str] = {}
+    def __init__(self, store: fs.FileSystem, root: str):
+        self._store, self._root = store, root
+        self._draft_name = f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
+        self._draft_folders: set[str] = set()
 
     def __enter__(self) -> _Writer:
         return self
 
     def __exit__(self, *_) -> None:
-        for folder in self._drafts.values():
+        for folder in self._draft_folders:
             with suppress(OSError):
                 self._store.delete_dir(folder)
 
-    def put(self, key: str, content: pa.Buffer) -> str | None:
+    def put(self, key: str, content: pa.BinaryScalar) -> str | None:
         """Returns what went wrong, or None."""
         if "\0" in key or {"", ".", ".."} & set(key.split("/")):
             return "The key does not name a file inside the folder"
         target = f"{self._root}/{key}"
         try:
-            draft = f"{self._draft_folder(posixpath.dirname(target))}/draft"
+            draft = f"{self._draft_folder(posixpath.dirname(target))}/{threading.get_ident()}"
             with self._store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
+                stream.write(content.as_buffer())
             self._store.move(draft, target)
         except OSError as error:
             return str(error)
         return None
 
     def _draft_folder(self, parent: str) -> str:
-        if parent not in self._drafts:
-            folder = f"{parent}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
+        folder = f"{parent}/{self._draft_name}"
+        if folder not in self._draft_folders:
             self._store.create_dir(folder)
-            self._drafts[parent] = folder
-        return self._drafts[parent]
+            self._draft_folders.add(folder)
+        return folder

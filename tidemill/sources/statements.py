@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators import mutations
+from tidemill.operators.mutations import MergeRules
 from tidemill.sources.table import Table
 from tidemill.workspace import spooled
 
@@ -16,26 +17,24 @@ def update(table: Table, condition: Column, assignments: Mapping[str, Column]) -
     def change(rows: DataFrame) -> DataFrame:
         return mutations.update_where(rows, condition, assignments)
 
-    return table.rewrite("update", change, touching=table.read().where(condition))
+    return table.rewrite("update", change, touching=table.read().where(condition), regroup=False)
 
 
 def delete(table: Table, condition: Column) -> int:
     def change(rows: DataFrame) -> DataFrame:
         return mutations.delete_where(rows, condition)
 
-    return table.rewrite("delete", change, touching=table.read().where(condition))
+    return table.rewrite("delete", change, touching=table.read().where(condition), regroup=False)
 
 
-def merge(
-    table: Table, updates: DataFrame, on: Sequence[str], assign: Sequence[str], sequence: str, superseded: Table | None
-) -> int:
-    """Merge distinct ``updates`` by the rules of :func:`tidemill.operators.mutations.classify_updates`.
+def merge(table: Table, updates: DataFrame, rules: MergeRules, superseded: Table | None) -> int:
+    """Merge distinct ``updates`` as :func:`tidemill.operators.mutations.classify_updates` decides.
 
     Updates that lose to a newer one for the same rows are set aside in ``superseded``. Without that
     table the merge is strict: such updates are an error, and nothing is committed. If the table has
     a column ``outcome``, each rewritten row records there what the merge did to it.
     """
-    classified = spooled(mutations.classify_updates(table.read(), updates, on, sequence))
+    classified = spooled(mutations.classify_updates(table.read(), updates, rules))
     losers = classified.where("action = 'superseded'").drop("action")
     if superseded is not None:
         superseded.save(losers)
@@ -43,14 +42,14 @@ def merge(
         raise ValueError("Several updates match the same rows of the table")
 
     def change(rows: DataFrame) -> DataFrame:
-        return mutations.merge(rows.drop("outcome"), classified, on, assign).select(*rows.columns)
+        return mutations.merge(rows.drop("outcome"), classified, rules).select(*rows.columns)
 
-    return table.rewrite("merge", change, touching=merge_scope(table, classified, on))
+    return table.rewrite("merge", change, touching=merge_scope(table, classified, rules))
 
 
-def merge_scope(table: Table, updates: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def merge_scope(table: Table, updates: DataFrame, rules: MergeRules) -> DataFrame | None:
     """An update stays within its own partition only if the partition column is part of the key."""
-    return updates if table.head().partition_column in on else None
+    return updates if table.head().partition_column in rules.on else None
 
 
 def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
@@ -60,7 +59,7 @@ def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
     arrival, Parquet statistics then skip nearly all of the table.
     """
     fresh = rows.dropDuplicates([id_column])
-    if not table.exists():
+    if table.is_empty():
         return fresh
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
     known = table.read().select(id_column).where(F.col(id_column).between(lowest, highest))

@@ -30,6 +30,7 @@ MAIN = "main"
 
 # A change that touches more partitions than this rewrites the whole table instead of listing them.
 MAX_LISTED_PARTITIONS = 10_000
+KEPT_SCANS = 8
 
 
 class CommitConflict(RuntimeError):
@@ -52,13 +53,13 @@ class TableColumn(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """One write's folder, less the partitions that later writes replaced.
+    """One write's folder and, in a partitioned table, those of its partitions that are still current.
 
     The path is relative to the table, or a full URI for adopted data.
     """
 
     path: str
-    replaced_partitions: tuple[int, ...] = ()
+    partitions: tuple[int, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class Version:
     def from_json(cls, text: str) -> Version:
         values = json.loads(text)
         values["columns"] = tuple(TableColumn(*column) for column in values["columns"])
-        values["batches"] = tuple(Batch(path, tuple(replaced)) for path, replaced in values["batches"])
+        values["batches"] = tuple(Batch(path, tuple(partitions)) for path, partitions in values["batches"])
         return cls(**values)
 
     def includes(self, step: Step) -> bool:
@@ -100,6 +101,11 @@ class Version:
         """Partition folders are named by a hash, which keeps null, empty and case variants apart."""
         return f"{self.partition_by}_hash"
 
+    def restricted(self, keep: Callable[[int], bool]) -> Version:
+        """This state with only some of its partitions. Batches that have none of them fall away."""
+        batches = (Batch(path, tuple(filter(keep, partitions))) for path, partitions in self.batches)
+        return replace(self, batches=tuple(batch for batch in batches if batch.partitions))
+
 
 class Table:
     """One branch of a stored table. Methods that commit return the number of the resulting version."""
@@ -110,11 +116,20 @@ class Table:
         self._max_batches = max_batches
         self._folder = Folder(spark, path)
         self._versions: dict[int, Version] = {}
+        self._scans: dict[tuple, DataFrame] = {}
         self._latest = self._folder.count("log/*.json")
 
     def exists(self) -> bool:
         return self.head().number > 0
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written since the table was created, if it was."""
+        return not self.head().batches
+
+    def size(self) -> int:
+        """The bytes that a full read would scan."""
+        return sum(map(self._folder.size, self._paths(self.head())))
+
     def has_applied(self, step: Step | None) -> bool:
         return step is not None and self.head().includes(step)
 
@@ -188,32 +203,37 @@ class Table:
     def compact(self, untouched: int = 0) -> int:
         """Rewrite all but the oldest ``untouched`` batches as one."""
         base = self._existing_head()
-        newer = self._stored_rows(replace(base, batches=base.batches[untouched:]))
+        newer = self._scan(replace(base, batches=base.batches[untouched:]))
         return self._commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
 
+    def truncate(self) -> int:
+        """Remove all rows. Earlier versions keep theirs."""
+        return self._commit(self._existing_head(), "truncate", batches=())
+
     def rewrite(
         self,
         operation: str,
         change: Callable[[DataFrame], DataFrame],
         touching: DataFrame | None = None,
-        step: Step | None = None,
+        regroup: bool = True,
     ) -> int:
         """Replace the table's rows by ``change(rows)`` in one commit.
 
         With ``touching``, only the partitions that its rows belong to are read and written again.
+        A change that works row by row leaves each partition's rows together; ``regroup=False`` then
+        saves the shuffle that would gather them.
         """
         base = self._existing_head()
-        if self.has_applied(step):
-            return base.number
-        partitions = _partitions_of(touching, base)
-        if partitions is None:
-            kept = []
-        elif partitions:
-            kept = [Batch(path, tuple(sorted({*replaced, *partitions}))) for path, replaced in base.batches]
+        touched = _partitions_of(touching, base)
+        if touched is None:
+            affected, kept = base, ()
+        elif touched:
+            affected = base.restricted(lambda partition: partition in touched)
+            kept = base.restricted(lambda partition: partition not in touched).batches
         else:
-            return self._commit(base, operation, step)
-        written = self._write(change(self._scan(base, partitions)), base)
-        return self._commit(base, operation, step, batches=(*kept, written))
+            return self._commit(base, operation)
+        written = self._write(change(self._scan(affected)), base, regroup)
+        return self._commit(base, operation, batches=(*kept, written))
 
     def add_column(self, name: str, data_type: str) -> int:
         """Add a column that is null in older rows, even if a dropped column had the same name."""
@@ -287,45 +307,50 @@ class Table:
             raise LookupError(f"{self._folder.path} has no table on branch {self.branch}")
         return head
 
-    def _scan(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
-        """What a reader sees of the stored rows."""
-        return self._stored_rows(version, partitions)
-
-    def _stored_rows(self, version: Version, partitions: list[int] | None = None) -> DataFrame:
-        if not version.batches:
+    def _paths(self, version: Version) -> list[str]:
+        """The folders that hold a version's rows."""
+        if version.partition_by is None:
+            return [batch.path for batch in version.batches]
+        return [f"{path}/{version.folder_column}={number}" for path, numbers in version.batches for number in numbers]
+
+    def _scan(self, version: Version) -> DataFrame:
+        """A version's rows. Files never change, so the last few scans are kept and not listed again."""
+        content = tuple(version.content.values())
+        if content not in self._scans:
+            self._scans = dict(list(self._scans.items())[-KEPT_SCANS:]) | {content: self._list_and_scan(version)}
+        return self._scans[content]
+
+    def _list_and_scan(self, version: Version) -> DataFrame:
+        paths = [literally(path if ":" in path else f"{self._folder.path}/{path}") for path in self._paths(version)]
+        if not paths:
             nulls = [F.lit(None).cast(column.data_type).alias(column.name) for column in version.columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        paths = [literally(path if ":" in path else f"{self._folder.path}/{path}") for path, _ in version.batches]
         schema = ", ".join(f"`{column.stored_as}` {column.data_type}" for column in version.columns)
         if version.partition_by is None:
             stored = self.spark.read.schema(schema).parquet(*paths)
         else:
-            folder = F.col(version.folder_column)
             reader = self.spark.read.schema(f"{schema}, _batch string, `{version.folder_column}` bigint")
             stored = reader.option("basePath", f"{self._folder.path}/data").parquet(*paths)
             # Always true, but it lets the optimizer turn `column = value` into a choice of folder.
-            stored = stored.where(folder == F.xxhash64(version.partition_by))
-            for path, replaced in version.batches:
-                if replaced:
-                    stored = stored.where((F.col("_batch") != path.rpartition("=")[2]) | ~folder.isin(*replaced))
-            if partitions is not None:
-                stored = stored.where(folder.isin(partitions))
+            stored = stored.where(F.col(version.folder_column) == F.xxhash64(version.partition_by))
         return stored.selectExpr(*[f"`{column.stored_as}` AS `{column.name}`" for column in version.columns])
 
-    def _write(self, rows: DataFrame, layout: Version) -> Batch:
+    def _write(self, rows: DataFrame, layout: Version, regroup: bool = True) -> Batch:
         names = [column.name for column in layout.columns]
         if sorted(rows.columns) != sorted(names):
             raise ValueError(f"The table has the columns {names}, not {rows.columns}")
         stored = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{alias}`" for name, alias, kind in layout.columns])
+        path = f"data/_batch={uuid.uuid4().hex}"
         if layout.partition_by is None:
-            writer = stored.write
-        else:
+            stored.write.parquet(f"{self._folder.path}/{path}")
+            return Batch(path)
+        stored = stored.withColumn(layout.folder_column, F.xxhash64(layout.partition_by))
+        if regroup:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            stored = stored.withColumn(layout.folder_column, F.xxhash64(layout.partition_by))
-            writer = stored.hint("rebalance", layout.folder_column).write.partitionBy(layout.folder_column)
-        batch = Batch(f"data/_batch={uuid.uuid4().hex}")
-        writer.parquet(f"{self._folder.path}/{batch.path}")
-        return batch
+            stored = stored.hint("rebalance", layout.folder_column)
+        stored.write.partitionBy(layout.folder_column).parquet(f"{self._folder.path}/{path}")
+        folders = self._folder.names(f"{path}/*=*")
+        return Batch(path, tuple(sorted(int(name.rpartition("=")[2]) for name in folders)))
 
     def _commit(self, base: Version, operation: str, step: Step | None = None, **changes) -> int:
         number = self._latest_number() + 1
@@ -358,9 +383,9 @@ def _require_column(version: Version, name: str, present: bool) -> None:
         raise ValueError(f"The table has no column {name}" if present else f"The table already has a column {name}")
 
 
-def _partitions_of(rows: DataFrame | None, version: Version) -> list[int] | None:
+def _partitions_of(rows: DataFrame | None, version: Version) -> set[int] | None:
     """The partitions that ``rows`` belong to, or None for all."""
     if rows is None or version.partition_by is None:
         return None
     found = rows.select(F.xxhash64(version.partition_column)).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    return [partition for (partition,) in found] if len(found) <= MAX_LISTED_PARTITIONS else None
+    return {partition for (partition,) in found} if len(found) <= MAX_LISTED_PARTITIONS else None

@@ -28,22 +28,23 @@ class UploadStore:
         Only the latest file of a name is written, and only if it is newer than the stored one. The
         manifest follows the objects, so after a stop the same call finishes the work.
         """
-        offered = _latest(attempts.where("status = 'success'").select("object_key", *WRITE_ORDER))
-        stored = self.manifest.read().join(attempts, "object_key", "left_semi")
-        position = F.struct(*WRITE_ORDER)
-        newer = offered.join(stored.select("object_key", position.alias("_stored")), "object_key", "left").where(
-            F.isnull("_stored") | (position > F.col("_stored"))
-        )
-        # With the winners stored first their size is known, and if they are few no other content is shuffled.
-        files = contents.join(spooled(newer.drop("_stored")), FILE).dropDuplicates(FILE)
-        receipts = spooled(objects.write_objects(files, self.bucket))
-        self.manifest.upsert(receipts.where("error IS NULL").drop("error"))
-        return receipts.where("error IS NOT NULL").select("object_key", "error")
+        # With the winners stored first their size is known, and if they are few no content is shuffled at all.
+        winners = spooled(self._winners(attempts.where("status = 'success'").select("object_key", *WRITE_ORDER)))
+        files = contents.join(winners, FILE).select("object_key", "content")
+        failed = spooled(objects.write_objects(files, self.bucket).where("error IS NOT NULL"))
+        self.manifest.append(winners.join(failed, "object_key", "left_anti"))
+        return failed
 
     def inventory(self) -> DataFrame:
         """The manifest with the size and checksum of each object, taken from its stored bytes."""
         return objects.describe_objects(self.manifest.read().select("object_key", "event_id"), self.bucket)
 
+    def _winners(self, writes: DataFrame) -> DataFrame:
+        position = F.struct(*WRITE_ORDER)
+        stored = self.manifest.read().join(writes.select("object_key").distinct(), "object_key", "left_semi")
+        compared = _latest(writes).join(stored.select("object_key", position.alias("_stored")), "object_key", "left")
+        return compared.where(F.isnull("_stored") | (position > F.col("_stored"))).drop("_stored")
+
 
 def _latest(writes: DataFrame) -> DataFrame:
     return latest_per_key(writes, ["object_key"], WRITE_ORDER)

@@ -27,7 +27,7 @@ def code_window_stream(
 
     def apply(batch: DataFrame, step: Step) -> None:
         fresh = spooled(unseen(batch, counted, "event_id"))
-        windows.upsert(codes.codes_per_period(fresh, files), step)
+        windows.append(codes.codes_per_period(fresh, files), step)
         counted.append(fresh.select("event_id"), step)
 
     return for_each_batch(codes.views(events), schedule, apply)

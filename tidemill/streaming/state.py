@@ -27,5 +27,5 @@ def registry_stream(log: DataFrame, table: KeyedTable, schedule: Schedule) -> St
 def _mirror(aggregate: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     table.create_if_missing(aggregate.schema)
     # A batch that Spark repeats must not be skipped, because only computing it saves its state.
-    # Upserting the same maxima again is harmless.
-    return for_each_batch(aggregate, schedule, lambda changed, _: table.upsert(changed), output_mode="update")
+    # Storing the same maxima again is harmless.
+    return for_each_batch(aggregate, schedule, lambda changed, _: table.append(changed), output_mode="update")

@@ -7,25 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators import mutations, upserts
+from tidemill.operators import upserts
 from tidemill.sources.keyed_table import KeyedTable
-from tidemill.sources.statements import merge_scope
+from tidemill.sources.merge_target import MergeTarget
 from tidemill.sources.table import Step, Table
 from tidemill.streaming.batches import Schedule, for_each_batch
 
 
-def merge_stream(
-    updates: DataFrame, table: Table, on: Sequence[str], assign: Sequence[str], sequence: str, schedule: Schedule
-) -> StreamingQuery:
-    """Merge every batch into a table prepared by ``with_merge_marks``, rewriting the partitions it touches."""
-
-    def apply(batch: DataFrame, step: Step) -> None:
-        def change(rows: DataFrame) -> DataFrame:
-            return mutations.merge_in_any_order(rows, batch, on, assign, sequence)
-
-        table.rewrite("merge", change, touching=merge_scope(table, batch, on), step=step)
-
-    return for_each_batch(updates, schedule, apply)
+def merge_stream(updates: DataFrame, table: MergeTarget, schedule: Schedule) -> StreamingQuery:
+    """Commit every batch to the table. The newest update of a key decides, whichever batch it comes in."""
+    return for_each_batch(updates, schedule, table.merge)
 
 
 def upsert_stream(

@@ -20,9 +20,9 @@ def file_status_stream(log: DataFrame, store: UploadStore, statuses: Table, sche
     statuses.create_if_missing(STATUS_SCHEMA)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        requests = batch.select("event_id", "logged_at", "client_id", uploads.file_list())
-        tried = spooled(uploads.attempts(unseen(requests, statuses, "event_id")))
-        failed = store.put(tried, uploads.contents(batch))
-        statuses.append(uploads.statuses(tried, failed), step)
+        listed = batch.select("event_id", "logged_at", "client_id", uploads.file_list())
+        requests = spooled(uploads.with_statuses(unseen(listed, statuses, "event_id")))
+        failed = store.put(uploads.attempts(requests), uploads.contents(batch))
+        statuses.append(uploads.messages(uploads.with_failures(requests, failed)), step)
 
     return for_each_batch(log.where("kind = 'upload'"), schedule, apply)

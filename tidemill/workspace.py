@@ -31,14 +31,11 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that a lost executor never recomputes them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def spooled(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: later steps see the true size and can prune columns."""
+    """Compute ``rows`` once into the shared folder, so that a lost executor never recomputes them.
+
+    Unlike after a checkpoint, later steps see their true size and can prune their columns.
+    """
     path = f"{shared_folder(rows.sparkSession)}/spool/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
