@@ -48,6 +48,7 @@ CASES = {
     history.branch_merge_conflicts: history_sql.MERGE_CONFLICTS,
     history.branch_merge: history_sql.MAIN_AFTER_MERGE,
     history.version_diff: history_sql.NET_CHANGES,
+    history.version_rollback: history_sql.MAIN_AFTER_ROLLBACK,
     history.history_compaction: history_sql.COMPACTED_HISTORY,
     employees.keyed_table_load: employees_sql.ALL_EMPLOYEES,
     employees.keyed_upsert: employees_sql.DAILY_UPSERTS,

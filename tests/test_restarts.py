@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.tables import assert_matches_sql, assert_rows, rows_of, write_dataset
 from tidemill.plans import employees, graph, indexing, retrieval, specimens, todos, uploads, uploads_sql, vaults
+from tidemill.sources.model_results import ModelResults
 from tidemill.sources.table import Table
 from tidemill.sources.upload_store import UploadStore
 
@@ -83,6 +84,18 @@ def test_later_records_are_numbered_above_the_stored_ones(spark, awkward_rows, t
     assert_rows(Table(spark, f"{tmp_path}/work/highest_id").read(), [(9,)])
 
 
+def test_a_rerun_asks_the_model_only_about_new_and_failed_rows(spark, tmp_path):
+    def run(size, name, failing):
+        def work(rows):
+            return rows.selectExpr("id", f"'{name}' AS reply", f"if({failing}, 'timeout', NULL) AS error")
+
+        return ModelResults(spark, str(tmp_path), "id").fill_in(spark.range(size), work)
+
+    run(3, "first", failing="id > 0")
+    expected = [(0, "first", None), (1, "second", None), (2, "second", "timeout"), (3, "second", None)]
+    assert_rows(run(4, "second", failing="id = 2"), expected)
+
+
 def test_a_stream_refuses_a_missing_dataset(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="employee_writes"):
         employees.stream_keyed_upsert(spark, tmp_path)

@@ -87,8 +87,25 @@ def test_items_added_to_a_rebuilt_index_are_found(spark, awkward_dir, tmp_path):
     assert_matches_sql(hits.select(*retrieval.HIT), retrieval_sql.NEAREST_PASSAGES, awkward_dir)
 
 
+def test_an_update_adds_new_passages_and_trains_again_only_after_much_growth(spark, awkward_rows, tmp_path):
+    passages, trainings = awkward_rows["passages"], []
+    for arrived in passages[:200], passages[200:300], passages[300:]:
+        leaves = retrieval.vector_index_update(spark, write_dataset(tmp_path, "passages", arrived), tmp_path / "work")
+        assert sum(size for _, size in rows_of(leaves)) == len(candidates(tmp_path))
+        trainings.append(Table(spark, f"{tmp_path}/work/passage_index/centres").head().number)
+    assert trainings == [1, 1, 2]
+
+
+def test_the_recall_report_counts_the_good_hits(spark, awkward_dir, tmp_path):
+    questions, passages = usable(awkward_dir, "questions"), candidates(awkward_dir)
+    ids = [row["question_id"] for row in questions], [row["passage_id"] for row in passages]
+    _, hits, good = zip(*rows_of(retrieval.retrieval_recall(spark, awkward_dir, tmp_path, reach=0.0)))
+    found = retrieval.vector_top_k_approx(spark, awkward_dir, tmp_path, reach=0.0)
+    assert sum(good) / sum(hits) == share_of_good_hits(found, *ids, distances(matrix(questions), matrix(passages))) < 1
+
+
 def test_a_deep_tree_with_levels_too_large_to_broadcast_is_exact_at_full_reach(spark, awkward_dir, tmp_path):
-    shape = cells.TreeShape(leaf_size=16, max_children=2, max_broadcast_centres=2, block_rows=100)
+    shape = cells.TreeShape(leaf_size=16, crowded_leaves=8, max_children=2, max_broadcast_centres=2, block_rows=100)
     passages = collection.searchable(datasets.read(spark, awkward_dir, "passages"))
     VectorIndex(spark, str(tmp_path), retrieval.PASSAGE_SEARCH, shape).build(passages)
 
@@ -105,9 +122,10 @@ def test_a_tight_knot_of_vectors_is_divided_but_copies_are_not(spark):
     knot, copies = 5 + random.normal(0, 1e-3, (1000, 8)), np.full((1000, 8), -5.0)
     vectors = np.vstack([random.normal(0, 1, (1000, 8)), knot, copies])
     items = frame(spark, enumerate(vectors.tolist()), "id bigint, embedding array<double>")
-    tree = cells.CellTree.train(items, Search("asker", ["id"]), cells.TreeShape(leaf_size=32, block_rows=500))
+    shape = cells.TreeShape(leaf_size=32, crowded_leaves=8, block_rows=500)
+    tree = cells.CellTree.train(items, Search("asker", ["id"]), shape)
     distinct = tree.place(items).groupBy("group").agg(F.count_distinct("embedding").alias("vectors"))
-    assert distinct.agg(F.max("vectors")).first()[0] <= cells.CROWDED_LEAVES * 32
+    assert distinct.agg(F.max("vectors")).first()[0] <= 8 * 32
     assert tree.to_table().agg(F.max("level")).first()[0] == 2
 
 

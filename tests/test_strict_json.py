@@ -10,11 +10,13 @@ from tidemill.functions.strict_json import parse_object
 def test_only_one_whole_object_of_the_declared_shape_is_read(spark):
     accepted = {
         " {} \n": (None, None),
+        '{"items": [' + '{"id": "a:1"},' * 50_000 + "{}]}": (None, [("a:1",)] * 50_000 + [(None,)]),
         '{"name": null, "items": [null, {}], "unknown": [1, {"id": 2}]}': (None, [None, (None,)]),
         r'{"name": "\"id\": 5", "items": [{"id": "5"}]}': ('"id": 5', [("5",)]),
     }
     misshapen = ['{"name": 5}', '{"name" :\n true}', '{"name": {}}', '{"items": [{"id": ["a"]}]}', r'{"\u006eame": 5}']
     misshapen += ['{"items": {}}', '{"items": ""}', '{"items": ["a"]}', '{"items": [[]]}', '{"name": "raw\ttab"}']
+    misshapen += ['{},"more":1', "{},{}", '{"name": "a:b", "items": [{"id" : 1}]}']
     expected = accepted | dict.fromkeys(NOT_OBJECTS + misshapen)
     texts = frame(spark, [(text,) for text in expected], "text string")
     parsed = parse_object(F.col("text"), "name string, items array<struct<id: string>>")

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.secrets import Gcm, one_time_code
-from tests.support.tables import assert_rows, executed_plan, frame, read_dataset, rows_of
+from tests.support.tables import assert_rows, executed_plan, frame, read_dataset, rows_of, write_dataset
 from tests.support.vaults import open_vault, open_vaults, parse_uri
 from tidemill.functions import crypto, one_time_codes
 from tidemill.operators import encryption, enrolments
@@ -92,9 +92,33 @@ def test_flattening(spark, data_dir, opened, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/unreadable_vaults").read(), unreadable)
 
 
-def test_export_round_trip(spark, data_dir, opened):
+def test_export_round_trip(spark, opened):
+    schema = "vault_id bigint, account_no int, issuer string, account_name string, salt binary, encrypted_secret binary"
+    accounts = [(id_, no, a.issuer, a.name, vault.salt, a.sealed) for id_, no, vault, a in stored_accounts(opened)]
     expected = [(id_, v.salt, len(v.accounts), [a.name for a in v.accounts]) for id_, v in opened.items() if v.accounts]
-    assert_rows(vaults.nested_json_write(spark, data_dir), expected)
+    assert_rows(vaults.export_vaults(frame(spark, accounts[::-1], schema)), expected)
+
+
+def test_health_counts_the_accounts_that_show_no_code_or_a_wrong_one(spark, data_dir, opened):
+    def codes(account):
+        return [one_time_code(account.secret, at) for at in (0, 30)]
+
+    expected = []
+    for vault_id, vault in opened.items():
+        if vault.status == "open":
+            shown = {account.key: codes(account) for account in vault.accounts}
+            unusable = sum(None in codes(account) for account in vault.accounts)
+            shadowed = sum(codes(account) != shown[account.key] for account in vault.accounts)
+            reused = len(vault.accounts) - len({account.sealed[:12] for account in vault.accounts})
+            expected.append((vault_id, len(vault.accounts), unusable, shadowed, reused))
+    assert_rows(vaults.vault_health(spark, data_dir), expected)
+
+
+def test_health_finds_a_reused_nonce(spark, gcm, tmp_path):
+    sealed = {name: b64encode(gcm.seal(name.encode(), KEY, bytes(12))).decode() for name in ("MFRA", "MFRQ")}
+    accounts = [{"account_name": name, "encrypted_secret": secret} for name, secret in sealed.items()]
+    write_dataset(tmp_path, "vault_files", [(1, KEY, json.dumps({"accounts": accounts}))])
+    assert_rows(vaults.vault_health(spark, tmp_path), [(1, 2, 0, 0, 1)])
 
 
 def test_each_secret_is_judged_alone(spark, data_dir, opened):

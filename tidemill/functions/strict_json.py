@@ -21,25 +21,36 @@ def parse_object(text: Column, schema: str) -> Column:
     allowed. Single quotes, cut-off documents, text after the object and numbers for strings are not.
     """
     shape = StructType.fromDDL(schema)
-    # The parser stops after the first value. Inside an envelope, whatever follows the object keeps it
-    # from reaching the closing seal.
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"document {shape.simpleString()}, seal bigint, unfit string", _OPTIONS)
-
-    # The parser also turns any value into a string. Telling the types apart takes a second, slower
-    # parse. It is needed only if a leaf's name precedes something else, or if a name may hide in escapes.
-    leaves = "|".join(_leaf_names(shape))
-    suspect = text.rlike(rf'"(?:{leaves})"\s*+:\s*+[^"n]') | text.rlike(r"\\u00[3-7]")
+    # The parser stops after the first value. In a list that must end with a seal in second place,
+    # whatever follows the object is noticed.
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"_parts":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(envelope, f"_parts array<struct<{schema}, _seal string>>, unfit string", _OPTIONS)
+
+    # The parser also turns any value into a string. Telling the types apart takes a second, slower parse.
     typed = F.from_json(text, _untyped(shape))
-    only_strings = F.when(suspect, let(typed, lambda found: _holds_only_strings(found, shape))).otherwise(True)
+    second_look = let(typed, lambda found: _holds_only_strings(found, shape))
+    only_strings = F.when(_plainly_only_strings(text, shape), True).otherwise(second_look)
 
     def checked(found: Column) -> Column:
-        return F.when(found["unfit"].isNull() & (found["seal"] == seal) & only_strings, found["document"])
+        document, closing = F.get(found["_parts"], 0), F.get(found["_parts"], 1)
+        return F.when(found["unfit"].isNull() & (closing["_seal"] == seal) & only_strings, document.dropFields("_seal"))
 
     return let(parsed, checked)
 
 
+def _plainly_only_strings(text: Column, shape: DataType) -> Column:
+    """A quick test that nearly all documents pass.
+
+    Every colon either leads to a string or null, or does not follow the name of a leaf. And no such
+    name can be hiding in escapes.
+    """
+    names = "|".join(f'"{name}"' for name in _leaf_names(shape))
+    harmless_colon = rf':(?:\s*+["n]|(?<!(?:{names}|\s):))'
+    escaped_letter = text.contains(r"\u00") & text.rlike(r"\\u00[3-7]")
+    return text.rlike(rf"\A(?:[^:]*+{harmless_colon})*+[^:]*+\z") & ~escaped_letter
+
+
 def _leaf_names(shape: DataType, name: str = "") -> list[str]:
     if isinstance(shape, StructType):
         return [leaf for field in shape for leaf in _leaf_names(field.dataType, field.name)]

@@ -20,11 +20,6 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[{WORD_CHARACTERS}]")
 
 
-def words(text: Column) -> Column:
-    """The lower-case words of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
-
-
 def translated(term: Column, glossary: Mapping[str, str]) -> Column:
     """The glossary's entry for a term, or null if it has none."""
     return F.create_map(*[F.lit(text) for entry in glossary.items() for text in entry])[term]

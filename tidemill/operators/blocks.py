@@ -63,6 +63,9 @@ class BlockJoin:
         """``rows`` less some that no entry asks for, so that Parquet can skip them."""
         if self._groups is None or len(self._groups) > MAX_FILTER_GROUPS:
             return rows
+        if self._groups and all(isinstance(group, int) for group in self._groups):
+            # As text, a long list reaches the JVM in one call and not in several for each value.
+            return rows.where(f"`{GROUP}` IN ({', '.join(map(str, self._groups))})")
         return rows.where(F.col(GROUP).isin(self._groups))
 
     def apply(self, rows: DataFrame, function: BlockFunction, schema: StructType) -> DataFrame:

@@ -34,8 +34,6 @@ MAX_LEVELS = 6
 
 # Centres are learned from about this many vectors each.
 SAMPLE_PER_CELL = 16
-# A cell is divided again if it holds more than this many leaves' worth of distinct vectors.
-CROWDED_LEAVES = 8
 
 # The share of a query's search radius within which other cells are searched too. 1.0 is exact.
 DEFAULT_REACH = 0.5
@@ -43,9 +41,13 @@ DEFAULT_REACH = 0.5
 
 @dataclass(frozen=True)
 class TreeShape:
-    """The sizes that a tree aims for, and those at which its levels stop being broadcast or are cut into blocks."""
+    """The sizes that a tree aims for, and those at which its levels stop being broadcast or are cut into blocks.
+
+    A cell is divided again if its distinct vectors would fill more than ``crowded_leaves`` leaves.
+    """
 
     leaf_size: int = 512
+    crowded_leaves: int = 16
     max_children: int = MAX_CHILDREN
     max_broadcast_centres: int = MAX_BROADCAST_ENTRIES
     block_rows: int = BLOCK_ROWS
@@ -69,10 +71,13 @@ class CellTree:
         leaf_size = max(SAMPLE_PER_CELL, min(shape.leaf_size, math.isqrt(size)))
         drawn = (lot(*search.item_keys) * leaf_size / SAMPLE_PER_CELL).alias("_lot")
         sample = items.select("embedding", drawn, F.lit(ROOT).cast("bigint").alias(GROUP)).where("_lot < 1")
-        tree = cls([_divided(sample.withColumn("_leaves", F.lit(size / leaf_size)), search.k, shape)], shape)
-        if size > shape.block_rows:
+        fits_one_block = size <= shape.block_rows
+        if not fits_one_block:
             # No centre can part the copies of a vector, so they must not make a cell look crowded.
-            tree._divide_crowded(sample.groupBy("embedding", GROUP).agg(F.min("_lot").alias("_lot")), search.k)
+            sample = spooled(sample.groupBy("embedding", GROUP).agg(F.min("_lot").alias("_lot")))
+        tree = cls([_divided(sample.withColumn("_leaves", F.lit(size / leaf_size)), search.k, shape)], shape)
+        if not fits_one_block:
+            tree._divide_crowded(sample, search.k)
         return tree
 
     @classmethod
@@ -115,7 +120,7 @@ class CellTree:
         while len(self._levels) < MAX_LEVELS:
             sample = spooled(_one_group_per_row(_descend(sample, self._levels[-1])))
             sizes = sample.groupBy(GROUP).agg((F.count("*") / SAMPLE_PER_CELL).alias("_leaves"))
-            crowded = spooled(sizes.where(F.col("_leaves") > CROWDED_LEAVES))
+            crowded = spooled(sizes.where(F.col("_leaves") > self._shape.crowded_leaves))
             if crowded.isEmpty():
                 break
             sample = lookup(sample, crowded, [GROUP], "inner")

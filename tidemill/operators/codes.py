@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.functions import crypto
 from tidemill.functions import one_time_codes as otp
 from tidemill.operators import enrolments, vaults
 from tidemill.operators.enrolments import ORDER
@@ -100,6 +101,31 @@ def screens(events: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def defects(files: DataFrame) -> DataFrame:
+    """What is wrong inside each vault that opens, as numbers of accounts.
+
+    ``unusable`` ones have a secret that gives no code. ``shadowed`` ones share their key with a later
+    account of another secret, whose code they show. ``reused_nonces`` counts secrets sealed with the
+    nonce of another, which breaks the encryption of both.
+    """
+    stored = vaults.accounts(vaults.unlock(files).where("status = 'open'")).select(
+        "vault_id",
+        "account_no",
+        enrolments.account_key().alias("_key"),
+        crypto.fingerprint(otp.unbase32(F.col("secret").cast("string"))).alias("_secret"),
+        F.substring("encrypted_secret", 1, crypto.NONCE_SIZE).alias("_nonce"),
+    )
+    # The accounts of a vault arrived in one row, so one task can hold them.
+    namesakes = Window.partitionBy("vault_id", "_key").orderBy(F.desc("account_no"))
+    shown = stored.repartition("vault_id").withColumn("_shown", F.first("_secret").over(namesakes))
+    return shown.groupBy("vault_id").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(F.isnull("_secret")).alias("unusable"),
+        F.count_if(~F.col("_secret").eqNullSafe(F.col("_shown"))).alias("shadowed"),
+        (F.count("*") - F.count_distinct("_nonce")).alias("reused_nonces"),
+    )
+
+
 def _timeline(events: DataFrame, adds: DataFrame, writable: DataFrame) -> DataFrame:
     """Each view and accepted add, with ``last_no``: the number of its vault's last account after it."""
     turns = views(events).distinct().withColumn("is_add", F.lit(False))

@@ -1,7 +1,7 @@
 """Graph documents: the entities and relationships found in one text or one model reply.
 
 A graph document is a row with ``nodes`` (id, type) and ``relationships`` (src, rel, dst). Both hold
-only complete entries, and both are null if nothing could be read; ``error`` then says why.
+only complete entries, possibly repeated. Both are null if nothing could be read; ``error`` then says why.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ SUBJECT_TYPE = "Person"
 OBJECT_TYPES = {"REPORTS_TO": "Person", "WORKS_ON": "Product", "MANAGES": "Product"}
 
 _NAME = r"\p{Lu}[\p{L}-]*+(?: \p{Lu}[\p{L}-]*+)*+"
-_STATEMENT = rf"\A ?({_NAME}) ({'|'.join(RELATIONSHIPS)}) ({_NAME}) ?\z"
+_STATEMENT = rf"\A ?{_NAME} (?:{'|'.join(RELATIONSHIPS)}) {_NAME} ?\z"
 _CODE_FENCE = r"\A\s*```(?:json)?|```\s*\z"
 
 
@@ -52,8 +52,13 @@ def by_patterns(texts: DataFrame, key: str) -> DataFrame:
     """The offline extractor: it takes each sentence that is wholly a name, a known verb and a name."""
 
     def relationship(sentence: Column) -> Column:
-        src, verb, dst = (F.regexp_extract(sentence, _STATEMENT, group) for group in (1, 2, 3))
-        return F.struct(src.alias("src"), translated(verb, RELATIONSHIPS).alias("rel"), dst.alias("dst"))
+        # A name has no word in lower case, so the verb occurs only between the two names.
+        readings = []
+        for verb, rel in RELATIONSHIPS.items():
+            src, dst = (F.trim(F.substring_index(sentence, f" {verb} ", side)) for side in (1, -1))
+            edge = F.struct(src.alias("src"), F.lit(rel).alias("rel"), dst.alias("dst"))
+            readings.append(F.when(sentence.contains(f" {verb} "), edge))
+        return F.coalesce(*readings)
 
     def endpoints(edge: Column) -> Column:
         typed = (edge["src"], F.lit(SUBJECT_TYPE)), (edge["dst"], object_type(edge["rel"]))
@@ -63,7 +68,7 @@ def by_patterns(texts: DataFrame, key: str) -> DataFrame:
     stated = F.transform(F.filter(sentences, lambda sentence: sentence.rlike(_STATEMENT)), relationship)
     # Repeated rows are dropped after the extraction, when the texts no longer have to be shuffled.
     found = texts.select(key, stated.alias("relationships")).distinct()
-    nodes = F.array_distinct(F.flatten(F.transform("relationships", endpoints)))
+    nodes = F.flatten(F.transform("relationships", endpoints))
     return found.select(key, nodes.alias("nodes"), "relationships", F.lit(None).cast("string").alias("error"))
 
 

@@ -147,15 +147,15 @@ def conflicts(pending: DataFrame) -> DataFrame:
     )
 
 
-def as_commit(pending: DataFrame, version: int) -> DataFrame:
-    """One branch's pending changes as the history rows of a new version of main."""
-    return pending.select(
+def as_commit(rows: DataFrame, version: int, before: str = "ours", after: str = "theirs") -> DataFrame:
+    """The history rows of a new version of main, which takes each row from one state to another."""
+    return rows.select(
         "row_id",
         F.lit(version).alias("version_no"),
         F.lit(MAIN).alias("branch_name"),
         F.current_timestamp().alias("committed_at"),
-        F.when(F.isnull("theirs"), "delete").when(F.isnull("ours"), "insert").otherwise("update").alias("op"),
-        "theirs.*",
+        F.when(F.isnull(after), "delete").when(F.isnull(before), "insert").otherwise("update").alias("op"),
+        f"{after}.*",
     )
 
 

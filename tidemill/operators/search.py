@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidemill.functions.vectors import nearest_rows, to_matrix
 from tidemill.operators.blocks import BLOCK_ROWS, GROUP, GROUPS, MAX_BROADCAST_ENTRIES, BlockJoin
@@ -47,14 +48,11 @@ class Search:
         if GROUP not in items.columns:
             queries, items = queries.withColumn(GROUPS, F.array(F.lit(0))), items.withColumn(GROUP, F.lit(0))
         askers = self._askers(queries)
+        if askers.is_broadcast or not carry:
+            return self.best(self._measure(askers, items, carry))
+        # Here the items are shuffled, some of them several times, so their other columns are fetched afterwards.
         hits = self.best(self._measure(askers, items))
-        if not carry:
-            return hits
-        details = items.select(*self.item_keys, *carry)
-        if askers.is_broadcast:
-            # There are at most k hits for each of the few queries.
-            return details.join(F.broadcast(hits), list(self.item_keys))
-        return lookup(hits, details, self.item_keys, "inner")
+        return lookup(hits, items.select(*self.item_keys, *carry), self.item_keys, "inner")
 
     def candidates(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The best hits in each block of the groups that a query lists, not yet ranked against each other."""
@@ -69,15 +67,19 @@ class Search:
         entries = queries.select(self.query_key, GROUPS, "embedding", limit)
         return BlockJoin(entries, self.max_broadcast_queries, self.block_rows)
 
-    def _measure(self, askers: BlockJoin, items: DataFrame) -> DataFrame:
-        keys = [askers.entries.schema[self.query_key], *(items.schema[key] for key in self.item_keys)]
-        vectors = askers.narrowed(items.select(*self.item_keys, GROUP, "embedding"))
-        return askers.apply(vectors, self._block_hits, StructType(keys).toNullable().add("distance", "double"))
-
-    def _block_hits(self, queries: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by([(key, "ascending") for key in self.item_keys])
-        asking, offered = to_matrix(queries["embedding"]), to_matrix(items["embedding"])
-        query_rows, item_rows, distances = nearest_rows(asking, offered, self.k, self.decimals)
-        found = {key: items[key].take(item_rows) for key in self.item_keys}
-        hits = pa.table({self.query_key: queries[self.query_key].take(query_rows), **found, "distance": distances})
-        return hits.filter(distances <= np.asarray(queries[MAX_DISTANCE])[query_rows])
+    def _measure(self, askers: BlockJoin, items: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        query_key, item_keys, k, decimals = self.query_key, list(self.item_keys), self.k, self.decimals
+
+        def block_hits(queries: pa.Table, block: pa.Table) -> pa.Table:
+            by_key = np.asarray(pc.sort_indices(block, [(key, "ascending") for key in item_keys]))
+            asking, offered = to_matrix(queries["embedding"]), to_matrix(block["embedding"])[by_key]
+            query_rows, item_rows, distances = nearest_rows(asking, offered, k, decimals)
+            wanted = distances <= np.asarray(queries[MAX_DISTANCE])[query_rows]
+            hits = block.select([*item_keys, *carry]).take(by_key[item_rows[wanted]])
+            hits = hits.add_column(0, query_key, queries[query_key].take(query_rows[wanted]))
+            return hits.append_column("distance", pa.array(distances[wanted]))
+
+        found = items.select(*item_keys, *carry).schema
+        schema = StructType([StructField(query_key, askers.entries.schema[query_key].dataType), *found])
+        vectors = askers.narrowed(items.select(*found.names, GROUP, "embedding"))
+        return askers.apply(vectors, block_hits, schema.add("distance", "double"))

@@ -84,11 +84,15 @@ def components(nodes: DataFrame, links: DataFrame, finishing_links: int = FINISH
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
-    """Fewer links with the same cycles: one that nothing leads into, or that leads nowhere, is on none."""
+    """Fewer links with the same cycles: a node that nothing leads into, or that leads nowhere, is on none."""
     size = links.count()
     while size:
-        entered = lookup(links, links.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-        links = spooled(lookup(entered, links.selectExpr("src AS dst").distinct(), ["dst"], "left_semi"))
+        ends = links.selectExpr("stack(2, src, true, dst, false) AS (_node, _leaves)")
+        passed = ends.groupBy("_node").agg((F.bool_or("_leaves") & ~F.bool_and("_leaves")).alias("_through"))
+        through = passed.where("_through").select("_node")
+        for end in ("src", "dst"):
+            links = lookup(links, through.toDF(end), [end], "left_semi")
+        links = spooled(links)
         before, size = size, links.count()
         if size > WORTHWHILE_TRIM * before:
             break

@@ -6,6 +6,7 @@ Martinsson and Tropp, 2011). Each iteration is one pass over the texts, and the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import has_word, words
+from tidemill.functions.text import has_word
 from tidemill.functions.vectors import from_matrix, unit_rows
 from tidemill.operators.embedding import Embedder, EmbedderLoader, find_words
 from tidemill.operators.matrices import sum_over_batches
@@ -41,9 +42,9 @@ def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
     """Learn from the column ``text``. The model has a row per word, with its IDF ``weight`` and its ``vector``."""
     spark = texts.sparkSession
     texts = texts.select("text").where(has_word(F.col("text")))
-    # Every text also gives the empty word, whose count is then the number of texts.
-    present = texts.select(F.explode(F.array_append(F.array_distinct(words(F.col("text"))), "")).alias("word"))
-    counts = present.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY + 1).toArrow()
+    per_word = texts.mapInArrow(_count_texts, "word string, count bigint").groupBy("word")
+    counts = per_word.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+    counts = counts.limit(MAX_VOCABULARY + 1).toArrow()
     if not len(counts):
         return spark.createDataFrame([], MODEL_SCHEMA)
     vocabulary, spread = counts["word"].combine_chunks()[1:], np.asarray(counts["count"])
@@ -54,7 +55,7 @@ def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
         basis = np.linalg.svd(_gram_product(texts, vocabulary, weights, basis), full_matrices=False).U
     basis = np.pad(basis, ((0, 0), (0, DIMENSIONS)))[:, :DIMENSIONS]
     model = pa.table({"word": vocabulary, "weight": weights, "vector": from_matrix(basis)})
-    return spark.createDataFrame(model, MODEL_SCHEMA)
+    return spark.createDataFrame(model, MODEL_SCHEMA).coalesce(1)
 
 
 def loader(model: DataFrame) -> EmbedderLoader:
@@ -74,6 +75,16 @@ def loader(model: DataFrame) -> EmbedderLoader:
     return load
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word occurs. The empty word stands for all texts."""
+    for batch in filter(len, batches):
+        text_no, word_no, vocabulary = find_words(batch["text"].to_pylist())
+        present = np.unique(text_no * len(vocabulary) + word_no) % max(1, len(vocabulary))
+        found, counts = np.unique(present, return_counts=True)
+        yield pa.record_batch({"word": vocabulary.take(found).cast(pa.string()), "count": counts})
+        yield pa.record_batch({"word": [""], "count": [len(batch)]})
+
+
 def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times the basis, for the TF-IDF matrix A."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights, basis))

@@ -13,11 +13,13 @@ from tidemill.operators.encryption import encrypt_columns
 from tidemill.operators.ranking import latest_per_key
 from tidemill.sources import datasets
 from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.namespace import Namespace
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.tables import upsert_stream
 from tidemill.workspace import work_folder
 
+NAMESPACE, TABLE = "staff", "employees"
 KEY = ["emp_id", "emp_dept"]
 WRITE_ORDER = ["written_at", "write_id"]
 COLUMNS = [*KEY, "emp_name", "emp_salary", "emp_email", "emp_phone"]
@@ -25,15 +27,19 @@ SEALED_NAMES = {"emp_email": "email_sealed", "emp_phone": "phone_sealed"}
 EMAIL_RESET_AT = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 
+def staff_namespace(spark: SparkSession, work_dir: str) -> Namespace:
+    """Holds the table. Each row keeps the time and id of its write, so an older write never replaces it."""
+    return Namespace(spark, f"{work_dir}/{NAMESPACE}", folds={TABLE: _latest_writes})
+
+
 def employee_table(spark: SparkSession, work_dir: str) -> KeyedTable:
-    """The stored table. Each row keeps the time and id of its write, so an older write never replaces it."""
-    return KeyedTable(spark, f"{work_dir}/staff/employees", _latest_writes)
+    return staff_namespace(spark, work_dir).table(TABLE)
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the table anew from the whole log, set aside writes without a key, and scan it."""
     work_dir = work_folder(spark, work_dir)
-    writes, table = _writes(spark, data_dir), employee_table(spark, work_dir)
+    writes, table = _writes(spark, data_dir), staff_namespace(spark, work_dir).replace().table(TABLE)
     table.create(datasets.SCHEMAS["employee_writes"])
     _reset_emails(table)
     Table(spark, f"{work_dir}/rejected_writes").save(upserts.rejected_writes(writes, KEY))

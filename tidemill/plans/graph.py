@@ -13,7 +13,7 @@ from tidemill.operators.graph import EDGE
 from tidemill.operators.models import ModelLoader
 from tidemill.sources import datasets
 from tidemill.sources.graph_store import GraphStore
-from tidemill.sources.keyed_table import KeyedTable, distinct_rows
+from tidemill.sources.model_results import ModelResults
 from tidemill.sources.table import Step, Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.graph import reply_stream
@@ -25,15 +25,16 @@ FIRST_LOAD_UNTIL = datetime(2025, 3, 16, tzinfo=timezone.utc)
 def knowledge_graph_build(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, extractor: Extractor = extraction.by_patterns
 ) -> DataFrame:
-    """Extract the notes into the stored graph, and list its edges with their nodes' labels and their support."""
+    """Extract the notes into the stored graph, and list its edges with their nodes' labels and their support.
+
+    A rerun extracts only the notes that are new or that failed.
+    """
     work_dir = work_folder(spark, work_dir)
-    extracted = Table(spark, f"{work_dir}/graph_documents")
-    extracted.save(extractor(_notes(spark, data_dir), "note_id"))
-    store, evidence = GraphStore(spark, work_dir), KeyedTable(spark, f"{work_dir}/evidence", distinct_rows)
-    store.upsert(extracted.read())
-    evidence.upsert(graph.edges(extracted.read(), "note_id"))
+    documents = _extracted(_notes(spark, data_dir), extractor, f"{work_dir}/graph_documents")
+    store = GraphStore(spark, work_dir)
+    store.upsert(documents)
 
-    support = evidence.read().groupBy(*EDGE).agg(F.count("*").alias("note_count"))
+    support = graph.edges(documents, "note_id").groupBy(*EDGE).agg(F.count_distinct("note_id").alias("note_count"))
     labelled = graph.at_both_ends(store.edges.read().join(support, EDGE), store.nodes.read(), "labels")
     return labelled.select(*EDGE, "src_labels", "dst_labels", "note_count")
 
@@ -57,14 +58,10 @@ def model_graph_extraction(
 ) -> DataFrame:
     """Each note's entities and relationships of any type, according to a language model, or the error.
 
-    The results are stored, and a rerun asks only about notes that have none.
+    The results are stored, and a rerun asks only about notes that are new or that failed.
     """
-    extracted = Table(spark, f"{work_folder(spark, work_dir)}/model_graph_documents")
-    notes = datasets.read(spark, data_dir, "team_notes")
-    if extracted.exists():
-        notes = notes.join(extracted.read(), "note_id", "left_anti")
-    extracted.append(extraction.by_model(load_model, template)(notes, "note_id"))
-    return extracted.read()
+    path = f"{work_folder(spark, work_dir)}/model_graph_documents"
+    return _extracted(datasets.read(spark, data_dir, "team_notes"), extraction.by_model(load_model, template), path)
 
 
 def graph_reply_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -146,6 +143,10 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read_spread(spark, data_dir, "team_notes")
 
 
+def _extracted(notes: DataFrame, extractor: Extractor, path: str) -> DataFrame:
+    return ModelResults(notes.sparkSession, path, "note_id").fill_in(notes, lambda new: extractor(new, "note_id"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.from_replies(datasets.read_spread(spark, data_dir, "graph_replies"))
 

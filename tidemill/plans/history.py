@@ -83,6 +83,18 @@ def version_diff(spark: SparkSession, data_dir: str, version: int = 20) -> DataF
     )
 
 
+def version_rollback(spark: SparkSession, data_dir: str, work_dir: str | None = None, version: int = 20) -> DataFrame:
+    """Undo what main did after a version, and return main with a flag on the rows that were put back.
+
+    The undoing is one new commit of only the rows that differ, so no version is lost.
+    """
+    table = _stored_history(spark, data_dir, work_folder(spark, work_dir))
+    rollback = _last_version(table.read()) + 1
+    table.append(history.as_commit(history.diff(table.read(), version), rollback, before="new", after="old"))
+    restored = (F.col("version_no") == rollback).alias("restored")
+    return history.snapshot(table.read()).select("row_id", *VALUES, restored)
+
+
 def history_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None, up_to: int = 10) -> DataFrame:
     """Fold the oldest versions of the stored history into one, in a single commit."""
     table = _stored_history(spark, data_dir, work_folder(spark, work_dir))

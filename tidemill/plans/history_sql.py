@@ -84,6 +84,12 @@ SELECT row_id, CASE WHEN a IS NULL THEN 'inserted' WHEN b IS NULL THEN 'deleted'
        a.species AS old_species, b.species AS new_species
 FROM states WHERE a IS DISTINCT FROM b"""
 
+MAIN_AFTER_ROLLBACK = f"""{_HISTORY},
+earlier AS (FROM changes WHERE branch_name = 'main' AND version_no <= 20 {_SHOWN}),
+head AS (SELECT row_id, state FROM changes WHERE branch_name = 'main' {_SHOWN})
+SELECT row_id, {_VALUES}, earlier.state IS DISTINCT FROM head.state AS restored
+FROM earlier LEFT JOIN head USING (row_id)"""
+
 COMPACTED_HISTORY = f"""{_HISTORY},
 cut AS (SELECT least(10, min(fork) - 1) FROM forks WHERE branch != 'main'),
 folded AS (FROM changes WHERE branch_name = 'main' AND version_no <= (FROM cut) {_SHOWN})

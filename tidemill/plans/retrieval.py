@@ -16,7 +16,7 @@ from tidemill.operators.models import ModelLoader
 from tidemill.operators.search import Search
 from tidemill.plans.indexing import page_index_build
 from tidemill.sources import datasets
-from tidemill.sources.statements import unseen
+from tidemill.sources.model_results import ModelResults
 from tidemill.sources.table import Table
 from tidemill.sources.vector_index import VectorIndex
 from tidemill.streaming.batches import Schedule
@@ -48,12 +48,32 @@ def vector_top_k_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, reach: float = cells.DEFAULT_REACH
 ) -> DataFrame:
     """Near passages for every question from the stored index, which is built if ``work_dir`` has none."""
-    index = VectorIndex(spark, f"{work_folder(spark, work_dir)}/passage_index", PASSAGE_SEARCH)
+    index = _index(spark, work_dir)
     if not index.exists():
         index.build(_candidates(spark, data_dir))
     return index.search(_askers(spark, data_dir), reach).select(*HIT)
 
 
+def vector_index_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the stored index up to date with newly arrived passages, and list how many each leaf holds."""
+    index = _index(spark, work_dir)
+    index.update(_candidates(spark, data_dir))
+    return index.vectors.read().groupBy(F.col(GROUP).alias("leaf")).agg(F.count("*").alias("passages"))
+
+
+def retrieval_recall(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, reach: float = cells.DEFAULT_REACH
+) -> DataFrame:
+    """For each question, how many hits from the index are as near as those of an exact search.
+
+    Run it on typical questions to choose ``reach``: a lower one searches less and misses more.
+    """
+    exact = vector_top_k(spark, data_dir).groupBy("question_id").agg(F.max("distance").alias("_last_exact"))
+    indexed = vector_top_k_approx(spark, data_dir, work_dir, reach).join(exact, "question_id")
+    as_near = F.count_if(F.col("distance") <= F.col("_last_exact"))
+    return indexed.groupBy("question_id").agg(F.count("*").alias("hits"), as_near.alias("good_hits"))
+
+
 def passage_neighbors_approx(spark: SparkSession, data_dir: str, reach: float = cells.DEFAULT_REACH) -> DataFrame:
     """Related passages for every passage."""
     return cells.neighbours(_candidates(spark, data_dir), "passage_id", reach=reach)
@@ -72,13 +92,13 @@ def corpus_fitted_retrieval(spark: SparkSession, data_dir: str, work_dir: str |
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's retrieved texts, joined in rank order, and the passages that they come from."""
-    contexts = _with_passages(_questions(spark, data_dir).dropDuplicates(["question_id"]), data_dir)
+    contexts = _with_passages(_questions(spark, data_dir), data_dir)
     return contexts.selectExpr("question_id", "citations AS passage_ids", "context")
 
 
 def render_prompts(spark: SparkSession, data_dir: str, template: str = TEMPLATE) -> DataFrame:
     """The prompt for each question, to inspect or to hand to a model that runs elsewhere."""
-    contexts = _with_passages(_questions(spark, data_dir).dropDuplicates(["question_id"]), data_dir)
+    contexts = _with_passages(_questions(spark, data_dir), data_dir)
     return answering.with_prompt(contexts, template).select("question_id", "prompt")
 
 
@@ -116,13 +136,16 @@ def page_question_answering(
     """From raw pages to stored answers: index the pages, then retrieve, prompt and answer each open question."""
     work_dir = work_folder(spark, work_dir)
     chunks = page_index_build(spark, data_dir, work_dir, load_embedder)
-    answers = Table(spark, f"{work_dir}/page_answers")
-    asked = datasets.read(spark, data_dir, "benchmark").withColumnRenamed("text", "question")
-    questions = unseen(asked, answers, "item_id")
-    vectors = embed(questions.where("question IS NOT NULL"), load_embedder, text="question")
-    contexts = answering.with_context(questions, CHUNK_SEARCH.nearest(vectors, chunks, ["text"]), "item_id", "page_id")
-    answers.append(answering.with_answer(answering.with_prompt(contexts, template), "item_id", load_model))
-    return answers.read().select("item_id", *ANSWER)
+
+    def answer(asked: DataFrame) -> DataFrame:
+        questions = asked.withColumnRenamed("text", "question").dropDuplicates(["item_id"])
+        vectors = embed(questions.where("question IS NOT NULL"), load_embedder, text="question")
+        hits = CHUNK_SEARCH.nearest(vectors, chunks, carry=["text"])
+        prompts = answering.with_prompt(answering.with_context(questions, hits, "item_id", "page_id"), template)
+        return answering.with_answer(prompts, "item_id", load_model)
+
+    answers = ModelResults(spark, f"{work_dir}/page_answers", "item_id")
+    return answers.fill_in(datasets.read(spark, data_dir, "benchmark"), answer).select("item_id", *ANSWER)
 
 
 def stream_question_retrieval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -154,8 +177,12 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.searchable(datasets.read(spark, data_dir, "passages"))
 
 
+def _index(spark: SparkSession, work_dir: str | None) -> VectorIndex:
+    return VectorIndex(spark, f"{work_folder(spark, work_dir)}/passage_index", PASSAGE_SEARCH)
+
+
 def _with_passages(questions: DataFrame, data_dir: str) -> DataFrame:
-    candidates = _candidates(questions.sparkSession, data_dir)
+    questions, candidates = questions.dropDuplicates(["question_id"]), _candidates(questions.sparkSession, data_dir)
     hits = PASSAGE_SEARCH.nearest(collection.usable(questions), candidates, carry=["text"])
     return answering.with_context(questions.select("question_id", "question"), hits, "question_id", "passage_id")
 
@@ -163,7 +190,9 @@ def _with_passages(questions: DataFrame, data_dir: str) -> DataFrame:
 def _answer_from_passages(
     spark: SparkSession, data_dir: str, work_dir: str | None, template: str, load_model: ModelLoader
 ) -> DataFrame:
-    answers = Table(spark, f"{work_folder(spark, work_dir)}/answers")
-    contexts = _with_passages(unseen(_questions(spark, data_dir), answers, "question_id"), data_dir)
-    answers.append(answering.with_answer(answering.with_prompt(contexts, template), "question_id", load_model))
-    return answers.read()
+    def answer(questions: DataFrame) -> DataFrame:
+        prompts = answering.with_prompt(_with_passages(questions, data_dir), template)
+        return answering.with_answer(prompts, "question_id", load_model)
+
+    answers = ModelResults(spark, f"{work_folder(spark, work_dir)}/answers", "question_id")
+    return answers.fill_in(_questions(spark, data_dir), answer)

@@ -14,13 +14,14 @@ from tidemill.operators.mutations import MergeRules
 from tidemill.sources import datasets, statements
 from tidemill.sources.folder import Folder
 from tidemill.sources.merge_target import MergeTarget
+from tidemill.sources.namespace import Namespace
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.tables import merge_stream
 from tidemill.workspace import work_folder
 
 SCHEMA = datasets.SCHEMAS["specimens"]
-TABLE = "botany/specimens"
+NAMESPACE, TABLE = "botany", "specimens"
 WORK_BRANCH = "etl_dev"
 
 # The correction that the jobs apply: specimens of this species and sepal width get this sepal length.
@@ -46,7 +47,7 @@ def versioned_table_time_travel(spark: SparkSession, data_dir: str, work_dir: st
 
 def run_stages(spark: SparkSession, data_dir: str, work_dir: str) -> tuple[Table, dict[str, int]]:
     """Commit every stage of the versioned-table job. Returns main, and the version that shows each stage."""
-    main = Table(spark, f"{work_dir}/{TABLE}")
+    main = _table(spark, work_dir)
     stages = {
         "loaded": main.save(datasets.read(spark, data_dir, "specimens"), partition_by="species"),
         "updated": _correct(main),
@@ -64,8 +65,8 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     The namespace and its folder are this run's own, so no DROP can reach data that the run did not write.
     """
-    namespace = f"botany_{uuid.uuid4().hex}"
-    table = f"{namespace}.specimens"
+    namespace = f"{NAMESPACE}_{uuid.uuid4().hex}"
+    table = f"{namespace}.{TABLE}"
     location = f"{Folder(spark, work_folder(spark, work_dir)).path}/{namespace}".replace("'", r"\'")
     create = f"CREATE TABLE {table} ({SCHEMA}) USING parquet"
     specimens = datasets.read(spark, data_dir, "specimens")
@@ -96,7 +97,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def partitioned_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the specimens and then the updates to a table partitioned by species, and count each partition."""
-    table = Table(spark, f"{work_folder(spark, work_dir)}/{TABLE}")
+    table = _table(spark, work_dir)
     table.create(SCHEMA, partition_by="species")
     table.append(datasets.read(spark, data_dir, "specimens"))
     table.append(
@@ -189,7 +190,7 @@ def schema_evolution_read(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the updates into the partitioned table as a stream; how they are batched does not matter."""
     work_dir = work_folder(spark, work_dir)
-    table = MergeTarget(spark, f"{work_dir}/{TABLE}", MERGE_RULES)
+    table = MergeTarget(spark, f"{work_dir}/merged_{TABLE}", MERGE_RULES)
     evolved = datasets.read(spark, data_dir, "specimens").selectExpr(
         "sepal_length", "sepal_width AS sepal_width_cm", "petal_length", "species", "string(NULL) AS source"
     )
@@ -199,8 +200,12 @@ def stream_merge_into(spark: SparkSession, data_dir: str, work_dir: str | None =
     return table.read()
 
 
+def _table(spark: SparkSession, work_dir: str | None) -> Table:
+    return Namespace(spark, f"{work_folder(spark, work_dir)}/{NAMESPACE}").create_if_missing().table(TABLE)
+
+
 def _adopted(spark: SparkSession, data_dir: str, work_dir: str | None) -> Table:
-    table = Table(spark, f"{work_folder(spark, work_dir)}/{TABLE}")
+    table = _table(spark, work_dir)
     table.adopt(datasets.dataset_path(data_dir, "specimens"), SCHEMA)
     return table
 

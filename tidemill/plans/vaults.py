@@ -78,9 +78,9 @@ def nested_json_read(spark: SparkSession, data_dir: str, work_dir: str | None =
     return vaults.accounts(parsed).select(*columns)
 
 
-def nested_json_write(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def export_vaults(accounts: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Export account rows as JSON lines, one nested document per vault, and summarise the files as read back."""
-    documents = vaults.nest(vaults.accounts(vaults.parse(_files(spark, data_dir).select("vault_id", "body"))))
+    spark, documents = accounts.sparkSession, vaults.nest(accounts)
     export = f"{work_folder(spark, work_dir)}/export-{uuid.uuid4().hex}"
     documents.write.json(export)
     return spark.read.json(literally(export), schema=documents.schema).selectExpr(
@@ -88,6 +88,11 @@ def nested_json_write(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def vault_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vault that opens: how many accounts show no code or another's, and how many nonces are reused."""
+    return codes.defects(_files(spark, data_dir))
+
+
 def bulk_time_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every stored account at every moment that its vault was viewed."""
     return codes.codes_at_views(codes.views(_events(spark, data_dir)).distinct(), _files(spark, data_dir))

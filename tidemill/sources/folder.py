@@ -27,6 +27,9 @@ class Folder:
         """The path with special characters escaped, for file system libraries other than Hadoop's."""
         return self._path_of(self.path).toUri().toASCIIString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path_of(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

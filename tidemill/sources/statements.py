@@ -52,8 +52,8 @@ def merge_scope(table: Table, updates: DataFrame, rules: MergeRules) -> DataFram
     return updates if table.head().partition_column in rules.on else None
 
 
-def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
-    """Those of ``rows`` whose id the table does not hold yet, each id once.
+def unseen(rows: DataFrame, table: Table, id_column: str, among: Column | None = None) -> DataFrame:
+    """Those of ``rows`` whose id is not in the table yet, or not ``among`` some of its rows; each id once.
 
     Only the stored ids within the range of the new ones are read. For ids that are given out on
     arrival, Parquet statistics then skip nearly all of the table.
@@ -62,5 +62,5 @@ def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
     if table.is_empty():
         return fresh
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    known = table.read().select(id_column).where(F.col(id_column).between(lowest, highest))
-    return fresh.join(known, id_column, "left_anti")
+    stored = table.read() if among is None else table.read().where(among)
+    return fresh.join(stored.select(id_column).where(F.col(id_column).between(lowest, highest)), id_column, "left_anti")

@@ -120,7 +120,7 @@ class Table:
         self._latest = self._folder.count("log/*.json")
 
     def exists(self) -> bool:
-        return self.head().number > 0
+        return bool(self.head().columns)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written since the table was created, if it was."""
@@ -173,6 +173,10 @@ class Table:
             self.create(schema)
         return self
 
+    def drop(self) -> int:
+        """End the table on this branch. Its earlier versions stay readable."""
+        return self._commit(self.head(), "drop", progress={}, **Version().content)
+
     def save(self, rows: DataFrame, partition_by: str | None = None, step: Step | None = None) -> int:
         """Make ``rows`` the table, in place of any earlier one."""
         base = self.head()
@@ -192,7 +196,7 @@ class Table:
         Once there are more than ``max_batches`` batches, the small ones are compacted.
         """
         base = self.head()
-        if not base.number:
+        if not base.columns:
             return self.save(rows, step=step)
         if self.has_applied(step):
             return base.number
@@ -270,15 +274,22 @@ class Table:
         other._commit(other.head(), f"fork from {self.branch}", parent=start.number, **taken)
         return other
 
-    def merge_branch(self, branch: str) -> int:
-        """Take over the state of ``branch``. Refused if both branches changed since they last agreed."""
-        ours, theirs = self._existing_head(), self.on_branch(branch)._existing_head()
+    def lags_behind(self, branch: str) -> bool:
+        """Whether ``branch`` has changes to take over. It is a conflict if both changed since they last agreed."""
+        ours, theirs = self.head(), self.on_branch(branch)._existing_head()
         shared = self._ancestors(ours) & self._ancestors(theirs)
         base = self.version(max(shared)) if shared else Version()
         if theirs.content in (base.content, ours.content):
-            return ours.number
+            return False
         if ours.content != base.content:
             raise CommitConflict(f"{self.branch} and {branch} have both changed since version {base.number}")
+        return True
+
+    def merge_branch(self, branch: str) -> int:
+        """Take over the state of ``branch``, unless that is a conflict."""
+        ours, theirs = self.head(), self.on_branch(branch).head()
+        if not self.lags_behind(branch):
+            return ours.number
         taken = {**theirs.content, "progress": ours.progress | theirs.progress}
         return self._commit(ours, f"merge branch {branch}", merged_from=theirs.number, **taken)
 
@@ -303,7 +314,7 @@ class Table:
 
     def _existing_head(self) -> Version:
         head = self.head()
-        if not head.number:
+        if not head.columns:
             raise LookupError(f"{self._folder.path} has no table on branch {self.branch}")
         return head
 

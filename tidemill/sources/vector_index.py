@@ -13,6 +13,8 @@ from tidemill.workspace import spooled
 # The vectors record under this name which version of the centres they were placed by.
 _PLACED_BY = "centres"
 
+MAX_GROWTH = 2
+
 
 class VectorIndex:
     """Build it once, then search it with any number of query batches."""
@@ -35,9 +37,18 @@ class VectorIndex:
         self._trees = {version: tree}
 
     def add(self, items: DataFrame, step: Step | None = None) -> None:
-        """Put new items into the existing leaves. Build again once they outnumber the old ones."""
+        """Put new items into the existing leaves."""
         self.vectors.append(self._clustered(items, self._open()[0]), step)
 
+    def update(self, items: DataFrame) -> None:
+        """Add those of ``items`` that are missing, or build anew once they are twice as many as at the last build."""
+        if not self.exists():
+            return self.build(items)
+        last_build = self.vectors.version_after(Step(_PLACED_BY, self.vectors.head().progress[_PLACED_BY]))
+        if items.count() > MAX_GROWTH * self.vectors.read(last_build).count():
+            return self.build(items)
+        return self.add(items.join(self.vectors.read(), list(self._search.item_keys), "left_anti"))
+
     def search(self, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
         tree, version = self._open()
         placed = spooled(tree.place(queries.select(self._search.query_key, "embedding")))
