@@ -10,6 +10,7 @@ from tests.support.texts import Page, chunks, hashed_vector, page_chunks
 from tests.support.vectors import distances, usable
 from tidemill.operators import documents
 from tidemill.operators.embedding import embed
+from tidemill.operators.kmeans import Centres
 from tidemill.plans import indexing
 from tidemill.sources.table import Table
 
@@ -118,3 +119,10 @@ def test_cells_are_nearest_tight_and_settled(spark, data_dir):
 
     assert reported.sum() <= 0.7 * scatter(points)
     assert reported.sum() - sum(scatter(points[cells == cell]) for cell in set(cells)) <= 0.01 * scatter(points)
+
+
+def test_a_single_far_out_vector_gets_its_own_centre(spark):
+    points = np.vstack([np.random.default_rng(0).normal(0, 1, (5000, 4)), np.full(4, -1e30)])
+    items = frame(spark, enumerate(points.tolist()), "id bigint, embedding array<double>")
+    centres = Centres.train(items, ["id"], 3).matrix
+    assert len(centres) == 3 and distances(points, centres).min(axis=1).max() < 100

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows, executed_plan, rows_of
+from tidemill.operators import ranking
 from tidemill.operators.joins import fan_out, lookup
 from tidemill.operators.sequences import numbered, running
 from tidemill.plans import employees, graph, history, specimens, todos, uploads, vaults
@@ -77,6 +78,15 @@ def test_fanning_out_salts_the_hot_key_and_loses_no_pair(cluster_like):
     assert largest_task_share(result) < 0.15
 
 
+@pytest.mark.parametrize("limit", [3, ranking.MAX_BROADCAST_KEYS])
+def test_matching_keys_are_broadcast_only_while_they_are_few(cluster_like, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_KEYS", limit)
+    rows, condition = skewed(cluster_like, "NULL"), F.col("at") == 5
+    result = ranking.latest_matching(rows, ["key"], ["id"], condition)
+    assert_rows(result, rows_of(ranking.latest_per_key(rows, ["key"], ["id"]).where(condition)))
+    assert ("Broadcast" in executed_plan(result)) == (limit > 3)
+
+
 def test_key_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     assert "EqualTo(emp_id,2)" in executed_plan(employees.partition_key_lookup(spark, awkward_dir))
     assert "emp_email" not in executed_plan(employees.sum_by_key(spark, awkward_dir))

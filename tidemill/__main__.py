@@ -1,54 +1,6 @@
 """Run a job from the command line: ``python -m tidemill JOB --data DIR [--work DIR]``."""
 
-from __future__ import annotations
-
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
-
-from tidemill.plans import employees, graph, history, indexing, retrieval, specimens, todos, uploads, vaults
-from tidemill.session import build_session
-
-MODULES = specimens, history, employees, todos, uploads, vaults, indexing, retrieval, graph
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules that turn a session and a data folder into a DataFrame."""
-    return {
-        name: function
-        for module in MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(function.__annotations__)[:2] == ["spark", "data_dir"]
-        and function.__annotations__["return"] == "DataFrame"
-    }
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
-    listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
-    parser = argparse.ArgumentParser(
-        prog="tidemill", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=known, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--data", required=True, help="folder of the input datasets")
-    parser.add_argument("--work", help="folder for what the job stores; give the same one to rerun or resume")
-    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    options = parser.parse_args(arguments)
-
-    job = known[options.job]
-    if options.work and "work_dir" not in job.__annotations__:
-        parser.error(f"{options.job} stores nothing, so it takes no --work")
-    result = job(build_session(options.local), options.data, **({"work_dir": options.work} if options.work else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-
+from tidemill.cli import main
 
 if __name__ == "__main__":
     main()

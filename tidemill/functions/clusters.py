@@ -40,11 +40,12 @@ def cells_within(points: np.ndarray, radii: np.ndarray, centres: np.ndarray) ->
 
 def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
     """First centres, each drawn by its squared distance from the earlier ones (Arthur and Vassilvitskii, 2007)."""
-    random, offsets = np.random.default_rng(0), points - points[0]
-    distances = norms = squared_norms(offsets)
-    chosen = [0]
+    random, offsets = np.random.default_rng(0), points - np.median(points, axis=0)
+    norms, distances, chosen = squared_norms(offsets), squared_norms(offsets - offsets[0]), [0]
     while len(chosen) < count and distances.any():
         drawn = random.choice(len(points), p=distances / distances.sum())
-        distances = np.clip(norms + norms[drawn] - offsets @ (2 * offsets[drawn]), 0, distances)
+        # Erring low keeps rounding from making a far-out point seem distant from itself.
+        estimates = (1 - 1e-12) * (norms + norms[drawn]) - offsets @ (2 * offsets[drawn])
+        distances = np.clip(estimates, 0, distances)
         chosen.append(drawn)
     return points[chosen]

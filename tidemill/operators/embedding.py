@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -47,13 +46,10 @@ def find_words(texts: list[str]) -> Words:
 def hashed_words() -> Embedder:
     """An embedder for offline use: word counts, placed by the first byte of each word's MD5, at unit length."""
 
-    @lru_cache(maxsize=1 << 20)
-    def place(word: str) -> int:
-        return hashlib.md5(word.encode(), usedforsecurity=False).digest()[0]
-
     def embedder(texts: list[str]) -> np.ndarray:
         text_no, word_no, vocabulary = find_words(texts)
-        places = np.fromiter(map(place, vocabulary.to_pylist()), np.int64)
+        encoded = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        places = np.array([hashlib.md5(word, usedforsecurity=False).digest()[0] for word in encoded], np.uint8)
         counts = np.bincount(text_no * HASHED_DIMENSIONS + places[word_no], minlength=len(texts) * HASHED_DIMENSIONS)
         return unit_rows(counts.reshape(-1, HASHED_DIMENSIONS).astype(np.float64))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup
-from tidemill.operators.ranking import latest_per_key
+from tidemill.operators.ranking import latest_matching, latest_per_key
 from tidemill.workspace import spooled
 
 MAIN = "main"
@@ -28,10 +28,12 @@ def value_columns(changes: DataFrame) -> list[str]:
     return [name for name in changes.columns if name not in BOOKKEEPING]
 
 
-def snapshot(changes: DataFrame, branch: str = MAIN, version: int | None = None) -> DataFrame:
+def snapshot(
+    changes: DataFrame, branch: str = MAIN, version: int | None = None, where: Column | None = None
+) -> DataFrame:
     """The rows of a branch at a version, or at its head: each row's latest visible change, unless a delete.
 
-    Filter the result and not the history, or rows come back in a state that they have since left.
+    Filter with ``where``. Filtering the history would bring back rows in a state that they have since left.
     """
     visible = F.col("branch_name") == branch
     if branch != MAIN:
@@ -39,6 +41,8 @@ def snapshot(changes: DataFrame, branch: str = MAIN, version: int | None = None)
         visible |= _on_main() if fork is None else _on_main() & (F.col("version_no") < fork)
     if version is not None:
         visible &= F.col("version_no") <= version
+    if where is not None:
+        return latest_matching(changes.where(visible), ["row_id"], ["version_no"], where & _is_live())
     return latest_per_key(changes.where(visible), ["row_id"], ["version_no"]).where(_is_live())
 
 
@@ -114,14 +118,13 @@ def pending_changes(changes: DataFrame) -> DataFrame:
     where it is absent. ``conflict`` is set where main changed the row too.
     """
     state, version = _state(changes), F.col("version_no")
-    theirs = (
-        changes.where(~_on_main())
-        .groupBy("branch_name", "row_id")
-        .agg(F.max_by(state, version).alias("theirs"), F.max(version).alias("branch_version"))
-    )
+    # Stored, so that branches with few changes are seen to be small and pick their rows out of main where it lies.
+    first_and_last = F.min(version).alias("version_no"), F.max(version).alias("branch_version")
+    per_row = changes.where(~_on_main()).groupBy("branch_name", "row_id")
+    theirs = spooled(per_row.agg(F.max_by(state, version).alias("theirs"), *first_and_last))
     on_main = changes.where(_on_main()).select("row_id", version, state.alias("_state"))
     sides = (
-        lookup(theirs, _forks(changes), ["branch_name"])
+        lookup(theirs.drop("version_no"), _forks(theirs), ["branch_name"])
         .join(on_main.join(theirs, "row_id", "left_semi").distinct(), "row_id", "left")
         .groupBy("row_id", "branch_name", "branch_version")
         .agg(
@@ -180,8 +183,7 @@ def _state(changes: DataFrame) -> Column:
 
 
 def _forks(changes: DataFrame) -> DataFrame:
-    """Each branch's first version. Once stored it is seen to be small, and the history is not shuffled to meet it."""
-    return spooled(changes.where(~_on_main()).groupBy("branch_name").agg(F.min("version_no").alias("_fork")))
+    return changes.where(~_on_main()).groupBy("branch_name").agg(F.min("version_no").alias("_fork"))
 
 
 def _transitions(changes: DataFrame, value: Column) -> DataFrame:
@@ -189,7 +191,8 @@ def _transitions(changes: DataFrame, value: Column) -> DataFrame:
 
     ``_moment`` places a change on main's time line. All changes of a branch sit just before its fork.
     """
-    placed = lookup(changes.distinct(), _forks(changes), ["branch_name"]).withColumns(
+    # Once stored the forks are seen to be few, and the history is not shuffled to meet them.
+    placed = lookup(changes.distinct(), spooled(_forks(changes)), ["branch_name"]).withColumns(
         {"_moment": F.coalesce(F.col("_fork") - 0.5, "version_no"), "_after": F.when(_is_live(), value)}
     )
     return placed.withColumn("_before", _preceding(F.struct("_after"), ["row_id"])["_after"])

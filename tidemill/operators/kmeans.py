@@ -17,6 +17,7 @@ from tidemill.operators.matrices import sum_over_batches
 # The centres go to every task. For more cells than this, see `CellTree`.
 MAX_CENTRES = 1024
 SEEDING_ROWS_PER_CENTRE = 64
+FAR_OUT_ROWS = 8
 
 
 class Centres:
@@ -40,7 +41,10 @@ class Centres:
             raise ValueError(f"There can be {MAX_CENTRES} centres at most")
         spark, wanted = items.sparkSession, SEEDING_ROWS_PER_CENTRE * count
         drawn = items.where(lot(*keys) * items.count() < 2 * wanted).orderBy(lot(*keys)).limit(wanted)
-        pool = to_matrix(drawn.select("embedding").toArrow()["embedding"])
+        # A few far-out vectors can outweigh all others, and a sample would miss them.
+        extent = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+        farthest = items.orderBy(extent.desc(), *keys).limit(FAR_OUT_ROWS)
+        pool = to_matrix(drawn.union(farthest).select("embedding").toArrow()["embedding"])
         if not len(pool):
             return cls(spark, pool)
         means = find_centres(pool, count)

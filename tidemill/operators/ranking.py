@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
@@ -22,6 +24,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
+def latest_matching(rows: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column) -> DataFrame:
+    """Those rows of :func:`latest_per_key` that meet a condition, without shuffling all the others.
+
+    The condition cannot come first, or a row that was since overwritten would match. But only keys
+    that ever matched can match now, and if these are few, all other rows are dropped where they lie.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    ever_matched = rows.where(condition).select(key).distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(ever_matched) <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(rows.sparkSession.createDataFrame(ever_matched))
+        rows = rows.select(key, "*").join(wanted, "_key", "left_semi").drop("_key")
+    # A row that fails the condition only has to hide older ones, so it travels without its values.
+    slim = rows.select(*keys, *order, F.when(condition, F.struct(*rows.columns)).alias("_match"))
+    return latest_per_key(slim, keys, order).where("_match IS NOT NULL").select("_match.*")
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str = "row_no") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. The table is never sorted as a whole."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.time import utc_date
 from tidemill.operators import upserts
 from tidemill.operators.encryption import encrypt_columns
-from tidemill.operators.ranking import latest_per_key
+from tidemill.operators.ranking import latest_matching, latest_per_key
 from tidemill.sources import datasets
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.namespace import Namespace
@@ -37,7 +37,11 @@ def employee_table(spark: SparkSession, work_dir: str) -> KeyedTable:
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the table anew from the whole log, set aside writes without a key, and scan it."""
+    """Build the table anew from the whole log, set aside writes without a key, and scan it.
+
+    The latest write of a key supplies the whole row, nulls included. Rejected writes go to
+    ``rejected_writes`` with a reason.
+    """
     work_dir = work_folder(spark, work_dir)
     writes, table = _writes(spark, data_dir), staff_namespace(spark, work_dir).replace().table(TABLE)
     table.create(datasets.SCHEMAS["employee_writes"])
@@ -62,7 +66,10 @@ def keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def drop_and_readd_column(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, reset_at: datetime = EMAIL_RESET_AT
 ) -> DataFrame:
-    """Load the earlier writes, drop the email column and add it again, then upsert the later writes."""
+    """Load the earlier writes, drop the email column and add it again, then upsert the later writes.
+
+    Rows from before the reset keep their other values but show no email: dropped data never comes back.
+    """
     writes = upserts.accepted_writes(_writes(spark, data_dir), KEY)
     table = employee_table(spark, work_folder(spark, work_dir))
     table.create(writes.schema)
@@ -73,7 +80,10 @@ def drop_and_readd_column(
 
 
 def stream_keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the table current from the log as a stream, whose writes may come late or twice."""
+    """Keep the table current from the log as a stream, whose writes may come late or twice.
+
+    Each row shows the time and id of its winning write. Writes without a key go to ``rejected_writes``.
+    """
     work_dir = work_folder(spark, work_dir)
     writes = datasets.read_stream(spark, data_dir, "employee_writes")
     table = employee_table(spark, work_dir).create_if_missing(writes.schema)
@@ -97,7 +107,8 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, data_dir: str, name: str = "Zofemi Dravulek") -> DataFrame:
     """The rows that now carry a name; a name that was overwritten no longer matches."""
-    return _employees(spark, data_dir).where(F.col("emp_name") == name)
+    writes = upserts.accepted_writes(_writes(spark, data_dir), KEY)
+    return latest_matching(writes, KEY, WRITE_ORDER, F.col("emp_name") == name).select(*COLUMNS)
 
 
 def partition_key_lookup(spark: SparkSession, data_dir: str, emp_id: int = 2) -> DataFrame:

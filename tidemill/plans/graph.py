@@ -40,7 +40,10 @@ def knowledge_graph_build(
 
 
 def extract_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which note states which relationship, and how often, according to the offline extractor."""
+    """Which note states which relationship, and how often, according to the offline extractor.
+
+    It takes only sentences of the form 'A reports to B', 'A works on B' and 'A manages B'.
+    """
     stated = graph.edges(extraction.by_patterns(_notes(spark, data_dir), "note_id"), "note_id")
     return stated.groupBy("note_id", *EDGE).agg(
         F.lit(extraction.SUBJECT_TYPE).alias("src_type"),
@@ -65,7 +68,11 @@ def model_graph_extraction(
 
 
 def graph_reply_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Before loading: which replies are malformed, and what is incomplete in the others."""
+    """Before loading: which replies are malformed, and what is incomplete in the others.
+
+    Models answer with prose, cut-off JSON or half-filled entries. The counts show how much a load would
+    leave out, and how many endpoints it would have to create.
+    """
     unlisted = F.array_size(F.array_except(graph.endpoints(), "nodes.id"))
     checked = _documents(spark, data_dir).withColumn("unlisted_count", unlisted).selectExpr(
         "reply_id",
@@ -97,7 +104,11 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, first_load_until: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
-    """Store the graph of the earlier replies, upsert the later ones, and report what that did to each node."""
+    """Store the graph of the earlier replies, upsert the later ones, and report what that did to each node.
+
+    Nodes are merged by id and gather every type as a label. Missing endpoints are created, known edges
+    are passed over, and nothing is removed.
+    """
     replies = datasets.read_spread(spark, data_dir, "graph_replies")
     store, first_load = GraphStore(spark, work_folder(spark, work_dir)), Step("first load")
     store.load_replies(replies.where(F.col("replied_at") < first_load_until), first_load)
@@ -115,7 +126,11 @@ def stream_graph_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def entity_alias_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Map every spelling of an entity to its most used one, and store the edges between those."""
+    """Map every spelling of an entity to its most used one, and store the edges between those.
+
+    A model names the same entity differently from one document to the next. Spellings are merged if
+    they differ only in case, spaces and underscores.
+    """
     documents = spooled(_documents(spark, data_dir).select("reply_id", "nodes", "relationships"))
     canonical = spooled(graph.aliases(documents, "reply_id"))
     merged = Table(spark, f"{work_folder(spark, work_dir)}/canonical_edges")
@@ -124,17 +139,29 @@ def entity_alias_merge(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone that each person reports up to, at any depth."""
+    """Everyone that each person reports up to, at any depth.
+
+    ``hops`` is the length of the shortest line. The result grows with the number of people times the
+    depth.
+    """
     return traversal.reachable(_reporting_links(spark, data_dir)).toDF("person", "superior", "hops")
 
 
 def reporting_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people on circular reporting lines, which point to extraction errors."""
+    """The people on circular reporting lines, which point to extraction errors.
+
+    Each has the length of their shortest circle, and the lowest name and size of the group who all
+    reach each other.
+    """
     return traversal.cycles(_reporting_links(spark, data_dir)).withColumnRenamed("node", "person")
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected part of the graph that each node belongs to."""
+    """The connected part of the graph that each node belongs to.
+
+    A part is named after its lowest node. Many small parts suggest that the extraction missed links or
+    split entities.
+    """
     documents = spooled(_documents(spark, data_dir).select("nodes", "relationships"))
     return traversal.components(graph.node_ids(documents).distinct(), graph.edges(documents))
 

@@ -20,16 +20,24 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_as_of(spark: SparkSession, data_dir: str, version: int = 20) -> DataFrame:
-    """Main as it was at a version."""
+    """Main as it was at a version.
+
+    Each row shows its last change up to then, whole. Rows whose last change is a delete are absent.
+    """
     return history.snapshot(_changes(spark, data_dir), version=version).select("row_id", "version_no", *VALUES)
 
 
 def filtered_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that need the correction in main's first version, and those that do in its latest."""
+    """The rows that need the correction in main's first version, and those that do in its latest.
+
+    The filter sees only the state that a version shows, so a row that has since changed no longer
+    matches.
+    """
     changes = _changes(spark, data_dir)
-    first = history.snapshot(changes, version=history.first_version(changes)).withColumn("snapshot", F.lit("first"))
-    latest = history.snapshot(changes).withColumn("snapshot", F.lit("latest"))
-    return first.union(latest).where(needs_correction()).select("snapshot", "row_id", *VALUES)
+    first = history.snapshot(changes, version=history.first_version(changes), where=needs_correction())
+    latest = history.snapshot(changes, where=needs_correction())
+    both = first.withColumn("snapshot", F.lit("first")).union(latest.withColumn("snapshot", F.lit("latest")))
+    return both.select("snapshot", "row_id", *VALUES)
 
 
 def branch_read(spark: SparkSession, data_dir: str, branch: str = WORK_BRANCH) -> DataFrame:
@@ -44,14 +52,21 @@ def branch_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every branch, the rows that it and main changed in different ways since the fork."""
+    """For every branch, the rows that it and main changed in different ways since the fork.
+
+    Only net changes count: a change taken back, or made alike on both sides, is no conflict.
+    """
     return history.conflicts(history.pending_changes(_changes(spark, data_dir)))
 
 
 def branch_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, branch: str = WORK_BRANCH
 ) -> DataFrame:
-    """Merge a branch into main unless a row conflicts, and return main with a flag on the rows that changed."""
+    """Merge a branch into main unless a row conflicts, and return main with a flag on the rows that changed.
+
+    The branch's net changes become one new version. After a conflict main stays as it is, and the rows
+    are listed in ``merge_conflicts``.
+    """
     work_dir = work_folder(spark, work_dir)
     table = _stored_history(spark, data_dir, work_dir)
     last_given = _last_version(_changes(spark, data_dir))
@@ -77,7 +92,11 @@ def merge_into_main(table: Table, branch: str, conflicts: Table) -> bool:
 
 
 def version_diff(spark: SparkSession, data_dir: str, version: int = 20) -> DataFrame:
-    """The net row changes on main since a version."""
+    """The net row changes on main since a version.
+
+    This is what a copy made at that version has to apply. Rows that were changed and changed back do
+    not appear.
+    """
     return history.diff(_changes(spark, data_dir), version).selectExpr(
         "row_id", "change_type", "changed_columns", "old.species AS old_species", "new.species AS new_species"
     )
@@ -96,7 +115,11 @@ def version_rollback(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def history_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None, up_to: int = 10) -> DataFrame:
-    """Fold the oldest versions of the stored history into one, in a single commit."""
+    """Fold the oldest versions of the stored history into one, in a single commit.
+
+    Reads then pass over fewer changes. The fold stops short of the first fork, so that every branch and
+    every later version reads as before.
+    """
     table = _stored_history(spark, data_dir, work_folder(spark, work_dir))
     table.rewrite("compact history", lambda changes: history.compacted(changes, up_to))
     return table.read().drop("committed_at")

@@ -16,26 +16,40 @@ from tidemill.workspace import work_folder
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every stored web page, with its source, title and language."""
+    """The visible text of every stored web page, with its source, title and language.
+
+    Scripts, styles, comments and tags go. Menus, footers and white space stay.
+    """
     return documents.load_pages(datasets.read_spread(spark, data_dir, "pages"))
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlapping chunks of all documents and team notes."""
+    """The overlapping chunks of all documents and team notes.
+
+    Cuts fall between paragraphs, lines or words where possible, and the overlap keeps a sentence near a
+    cut findable.
+    """
     articles = datasets.read_spread(spark, data_dir, "documents").selectExpr("'documents' AS origin", "doc_id", "text")
     notes = datasets.read(spark, data_dir, "team_notes").select("note_id", "text").distinct()
     return documents.chunk(articles.union(notes.selectExpr("'team_notes'", "note_id", "text")))
 
 
 def embed_text(spark: SparkSession, data_dir: str, load_embedder: EmbedderLoader = hashed_words) -> DataFrame:
-    """A vector for the whole text of every document."""
+    """A vector for the whole text of every document.
+
+    The default embedder counts hashed words, so that the job runs offline. Pass your own for real use.
+    """
     return embed(datasets.read_spread(spark, data_dir, "documents"), load_embedder).select("doc_id", "embedding")
 
 
 def page_index_build(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_embedder: EmbedderLoader = hashed_words
 ) -> DataFrame:
-    """Add the pages that are not indexed yet to the stored chunk index, and return the index."""
+    """Add the pages that are not indexed yet to the stored chunk index, and return the index.
+
+    Loading, chunking and embedding are one pass without a shuffle. Each chunk carries its page's
+    source, title and language.
+    """
     index = Table(spark, f"{work_folder(spark, work_dir)}/page_chunks")
     pages = _not_indexed(datasets.read_spread(spark, data_dir, "pages"), index, "page_id")
     index.append(embed(documents.chunk(documents.load_pages(pages)), load_embedder))
@@ -71,14 +85,22 @@ def vector_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Commit the collection without the older loads of pages that were loaded again."""
+    """Commit the collection without the older loads of pages that were loaded again.
+
+    Otherwise a search would return outdated text, or the same text several times. Passages without a
+    source all stay.
+    """
     table = Table(spark, f"{work_folder(spark, work_dir)}/passages")
     table.save(collection.newest_loads(datasets.read(spark, data_dir, "passages")))
     return table.read().select("passage_id", "source", "indexed_at", "chunk_no", "text")
 
 
 def vector_cells_train(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 16) -> DataFrame:
-    """Learn and store ``count`` centres, and write the passages partitioned by their nearest one."""
+    """Learn and store ``count`` centres, and write the passages partitioned by their nearest one.
+
+    Returns each passage's cell with its centre and squared distance, which shows how well the
+    collection divides.
+    """
     work_dir = work_folder(spark, work_dir)
     passages = collection.usable(datasets.read(spark, data_dir, "passages"))
     learned = Centres.train(passages, ["passage_id"], count)

@@ -32,12 +32,20 @@ ANSWER = ["context", "prompt", "answer", "error"]
 
 
 def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact nearest passages for every question."""
+    """The exact nearest passages for every question.
+
+    Distance is squared Euclidean, and the lower passage id wins a tie. Questions and passages whose
+    vector is missing, of the wrong size or not finite take no part, nor do passages without text.
+    """
     return PASSAGE_SEARCH.nearest(_askers(spark, data_dir), _candidates(spark, data_dir)).select(*HIT)
 
 
 def filtered_vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact nearest passages in each question's language. A question without one takes any passage."""
+    """The exact nearest passages in each question's language. A question without one takes any passage.
+
+    The filter comes before the search, so nearer passages in other languages never use up a question's
+    hits.
+    """
     language = F.concat(F.lit("lang="), F.translate("lang", ascii_uppercase, ascii_lowercase))
     askers = _askers(spark, data_dir).withColumn(GROUPS, F.array(F.coalesce(language, F.lit("any"))))
     candidates = _candidates(spark, data_dir).withColumn(GROUP, F.explode(F.array(language, F.lit("any"))))
@@ -47,7 +55,11 @@ def filtered_vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_top_k_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, reach: float = cells.DEFAULT_REACH
 ) -> DataFrame:
-    """Near passages for every question from the stored index, which is built if ``work_dir`` has none."""
+    """Near passages for every question from the stored index, which is built if ``work_dir`` has none.
+
+    Only the cells near a question are read. The distances are true ones; ``reach=1`` also makes the
+    hits exact.
+    """
     index = _index(spark, work_dir)
     if not index.exists():
         index.build(_candidates(spark, data_dir))
@@ -75,12 +87,20 @@ def retrieval_recall(
 
 
 def passage_neighbors_approx(spark: SparkSession, data_dir: str, reach: float = cells.DEFAULT_REACH) -> DataFrame:
-    """Related passages for every passage."""
+    """Related passages for every passage.
+
+    Both sides are as large as the collection, so each passage is compared only with those in nearby
+    cells.
+    """
     return cells.neighbours(_candidates(spark, data_dir), "passage_id", reach=reach)
 
 
 def corpus_fitted_retrieval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn an embedding from the passages' own words, store it, and retrieve with it."""
+    """Learn an embedding from the passages' own words, store it, and retrieve with it.
+
+    This gives useful retrieval where no embedding model is at hand. The model is kept in
+    ``word_vectors``.
+    """
     model = Table(spark, f"{work_folder(spark, work_dir)}/word_vectors")
     passages = datasets.read_spread(spark, data_dir, "passages")
     model.save(word_vectors.fit(passages))
@@ -109,7 +129,11 @@ def answer_questions(
     template: str = TEMPLATE,
     load_model: ModelLoader = best_sentence,
 ) -> DataFrame:
-    """Answer the questions that have no stored answer yet, and return all answers with their prompts."""
+    """Answer the questions that have no stored answer yet, and return all answers with their prompts.
+
+    The context is the texts of the four nearest passages. A question without one, or on which the model
+    fails, gets an ``error`` instead of an answer and is tried again by the next run.
+    """
     return _answer_from_passages(spark, data_dir, work_dir, template, load_model).select("question_id", *ANSWER)
 
 
@@ -133,7 +157,10 @@ def page_question_answering(
     template: str = TEMPLATE,
     load_model: ModelLoader = best_sentence,
 ) -> DataFrame:
-    """From raw pages to stored answers: index the pages, then retrieve, prompt and answer each open question."""
+    """From raw pages to stored answers: index the pages, then retrieve, prompt and answer each open question.
+
+    A rerun indexes only new pages and keeps the answers that it has.
+    """
     work_dir = work_folder(spark, work_dir)
     chunks = page_index_build(spark, data_dir, work_dir, load_embedder)
 
@@ -149,7 +176,10 @@ def page_question_answering(
 
 
 def stream_question_retrieval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Retrieve passages for the questions as a stream, each exactly once."""
+    """Retrieve passages for the questions as a stream, each exactly once.
+
+    The hits go to ``hits``, and questions whose vector cannot be searched to ``unusable_questions``.
+    """
     work_dir = work_folder(spark, work_dir)
     schema = "question_id bigint, hit_rank int, passage_id bigint, distance double, source string, text string"
     hits = Table(spark, f"{work_dir}/hits").create_if_missing(schema)

@@ -34,13 +34,20 @@ def needs_correction() -> Column:
 
 
 def versioned_table_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load, correct, evolve and merge the table, delete a species on a branch, and return main after the merge."""
+    """Load, correct, evolve and merge the table, delete a species on a branch, and return main after the merge.
+
+    Every stage is one commit, so a reader never sees half of it and each earlier state stays readable.
+    Updates that lose to a newer one go to ``superseded_updates``. A rerun starts again from the load.
+    """
     table, _ = run_stages(spark, data_dir, work_folder(spark, work_dir))
     return table.read()
 
 
 def versioned_table_time_travel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run all stages, then read the state after each one again and report its columns and counts."""
+    """Run all stages, then read the state after each one again and report its columns and counts.
+
+    This shows that later commits, schema changes included, leave earlier versions as they were.
+    """
     table, stages = run_stages(spark, data_dir, work_folder(spark, work_dir))
     return reduce(DataFrame.union, (_describe(stage, table.read(version)) for stage, version in stages.items()))
 
@@ -96,7 +103,11 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def partitioned_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the specimens and then the updates to a table partitioned by species, and count each partition."""
+    """Append the specimens and then the updates to a table partitioned by species, and count each partition.
+
+    An append adds files and touches none. Null, empty and differently spelled species are separate
+    partitions.
+    """
     table = _table(spark, work_dir)
     table.create(SCHEMA, partition_by="species")
     table.append(datasets.read(spark, data_dir, "specimens"))
@@ -131,21 +142,33 @@ def limit_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
 
 
 def update_where(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Commit the correction, and return the table with a flag on the rows that it applied to."""
+    """Commit the correction, and return the table with a flag on the rows that it applied to.
+
+    A row whose species or width is null does not match. Equal rows are separate specimens, and all
+    stay.
+    """
     table = _adopted(spark, data_dir, work_dir)
     _correct(table)
     return table.read().withColumn("was_updated", mutations.holds(needs_correction()))
 
 
 def delete_where(spark: SparkSession, data_dir: str, work_dir: str | None = None, species: str = SPECIES) -> DataFrame:
-    """Commit the deletion of one species, and return what is left."""
+    """Commit the deletion of one species, and return what is left.
+
+    The name must match exactly, so rows with a null or differently spelled species stay.
+    """
     table = _adopted(spark, data_dir, work_dir)
     statements.delete(table, F.col("species") == species)
     return table.read()
 
 
 def merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the updates into the evolved table in one commit, recording in each row what happened to it."""
+    """Merge the updates into the evolved table in one commit, recording in each row what happened to it.
+
+    Rows match on species and petal length, and nulls match nothing. A match takes the sepal length and
+    source of its newest update; updates without a match are inserted whole. Those that lose to a newer
+    one go to ``superseded_updates``.
+    """
     work_dir = work_folder(spark, work_dir)
     table = _adopted(spark, data_dir, work_dir)
     _evolve(table)
@@ -155,7 +178,11 @@ def merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a merge: how many rows each update would change, and which updates compete for the same rows."""
+    """Before a merge: how many rows each update would change, and which updates compete for the same rows.
+
+    The verdict is 'null_key', 'insert', 'update', or 'ambiguous' for the updates that would fail a
+    strict merge.
+    """
     updates = datasets.read(spark, data_dir, "specimen_updates")
     return mutations.check_merge_source(datasets.read(spark, data_dir, "specimens"), updates, MERGE_RULES)
 
@@ -179,7 +206,11 @@ def drop_column(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def schema_evolution_read(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Read batches from before and after a schema change; a dropped column comes back empty when added again."""
+    """Read batches from before and after a schema change; a dropped column comes back empty when added again.
+
+    Schema changes only alter the table's log, so they take no longer on a large table than on a small
+    one.
+    """
     table = _adopted(spark, data_dir, work_dir)
     _evolve(table)
     table.append(_updates(spark, data_dir).drop("update_id"))
@@ -188,7 +219,11 @@ def schema_evolution_read(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def stream_merge_into(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the updates into the partitioned table as a stream; how they are batched does not matter."""
+    """Merge the updates into the partitioned table as a stream; how they are batched does not matter.
+
+    For each species and petal length the newest update decides, however late it comes. A key that no
+    specimen has becomes one new row, and so does each update with a null in its key.
+    """
     work_dir = work_folder(spark, work_dir)
     table = MergeTarget(spark, f"{work_dir}/merged_{TABLE}", MERGE_RULES)
     evolved = datasets.read(spark, data_dir, "specimens").selectExpr(

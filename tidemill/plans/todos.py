@@ -21,7 +21,12 @@ TODO = ["todo_id", "text", "completed"]
 
 
 def todo_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the log into the stored list, numbering new todos and setting aside requests that fail."""
+    """Replay the log into the stored list, numbering new todos and setting aside requests that fail.
+
+    Requests count in the order in which they were made, not in which they arrived. Creates without an
+    id are numbered above every id in the log, so none is ever reused. Malformed requests go to
+    ``invalid_requests``, and those for a todo that did not exist at the time to ``missing_todos``.
+    """
     work_dir = work_folder(spark, work_dir)
     log = _requests(spark, data_dir)
     unnumbered = log.where(todos.IS_UNNUMBERED)
@@ -39,12 +44,19 @@ def todo_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def todo_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every request: the resulting todo, a deletion, or why nothing happened."""
+    """The answer to every request: the resulting todo, a deletion, or why nothing happened.
+
+    The outcome is 'created', 'replaced', 'updated', 'deleted', 'not_found', 'invalid', or 'unnumbered'
+    for a create that still needs an id.
+    """
     return todos.outcomes(_requests(spark, data_dir))
 
 
 def append_with_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the creates that lack an id under consecutive new ids. Records that are already stored keep theirs."""
+    """Store the creates that lack an id under consecutive new ids. Records that are already stored keep theirs.
+
+    Numbering continues above the highest id ever used, which is kept in ``highest_id``.
+    """
     work_dir = work_folder(spark, work_dir)
     log, table = _requests(spark, data_dir), Table(spark, f"{work_dir}/todos")
     creates = log.where(todos.IS_UNNUMBERED).select(*ORDER, "text")
@@ -57,7 +69,10 @@ def append_with_ids(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def update_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all updates to the created todos as one bulk, store the result, and report the ids not found."""
+    """Apply all updates to the created todos as one bulk, store the result, and report the ids not found.
+
+    The last update of a todo sets whether it is completed. Deletes play no part.
+    """
     work_dir = work_folder(spark, work_dir)
     log = _requests(spark, data_dir)
     updates = log.where(todos.IS_UPDATE).select(*ORDER, "todo_id", "completed").distinct()
@@ -67,7 +82,10 @@ def update_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def delete_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all deletes to the created todos as one bulk, store the survivors, and answer each request."""
+    """Apply all deletes to the created todos as one bulk, store the survivors, and answer each request.
+
+    Only the first delete of a stored id counts as having deleted it.
+    """
     log = _requests(spark, data_dir)
     deletes = log.where("op = 'delete'").select(*ORDER, "todo_id")
     Table(spark, f"{work_folder(spark, work_dir)}/todos").save(records.delete_by_key(_created(log), deletes, "todo_id"))
@@ -76,12 +94,19 @@ def delete_by_key(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def todo_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many todos were open and completed at the end of each day."""
+    """How many todos were open and completed at the end of each day.
+
+    Days are UTC dates with at least one request. Creates that lack an id are left out.
+    """
     return todos.daily_backlog(_requests(spark, data_dir))
 
 
 def stream_apply_mutations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the stored todos current from the log as a stream, and return the live ones."""
+    """Keep the stored todos current from the log as a stream, and return the live ones.
+
+    The end state is that of a replay in request order. Deletions are remembered, so a create that
+    arrives late cannot bring a todo back.
+    """
     work_dir = work_folder(spark, work_dir)
     requests = datasets.read_stream(spark, data_dir, "todo_requests")
     table = KeyedTable(spark, f"{work_dir}/todos", todos.combine_marks)

@@ -17,7 +17,12 @@ from tidemill.workspace import spooled, work_folder
 
 
 def upload_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Admit or refuse every request, store its files, and record each file's status and each request's reply."""
+    """Admit or refuse every request, store its files, and record each file's status and each request's reply.
+
+    A request is refused unless its client is connected and its form readable. A file that cannot be
+    opened or stored fails alone. Objects go to ``bucket/uploads``, the messages to ``statuses``, and
+    the replies with their JSON to ``replies``.
+    """
     work_dir = work_folder(spark, work_dir)
     requests = _store_admitted(spark, data_dir, work_dir)
     replies = Table(spark, f"{work_dir}/replies")
@@ -32,34 +37,56 @@ def upload_result_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def object_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the files of admitted uploads, and list the objects with the size and checksum of their bytes."""
+    """Store the files of admitted uploads, and list the objects with the size and checksum of their bytes.
+
+    All clients share one folder, so the latest upload of a name wins. Names that could leave the folder
+    are refused.
+    """
     work_dir = work_folder(spark, work_dir)
     _store_admitted(spark, data_dir, work_dir)
     return UploadStore(spark, work_dir).inventory().select("object_key", "size_bytes", "sha256", "event_id")
 
 
 def session_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every upload, whether its client was connected at that moment."""
+    """For every upload, whether its client was connected at that moment.
+
+    The client's latest earlier connect or disconnect decides. Connections are not counted and never
+    time out.
+    """
     return sessions.gate(_log(spark, data_dir)).select("event_id", "client_id", "admitted", "socket_event_id")
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session from its connect to the client's next socket event, with the uploads in between."""
+    """Every session from its connect to the client's next socket event, with the uploads in between.
+
+    A session that is still open has no end. A second connect ends the first session and starts another.
+    """
     return sessions.sessions(_log(spark, data_dir))
 
 
 def upload_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects that were written more than once, and how often one client replaced another's file."""
+    """The objects that were written more than once, and how often one client replaced another's file.
+
+    As names are shared, such an overwrite with different bytes means that somebody lost a file.
+    """
     return uploads.overwrites(_log(spark, data_dir))
 
 
 def approx_upload_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures for sizing the object store."""
+    """Daily figures for sizing the object store.
+
+    Files and bytes are exact. Distinct clients, distinct names and the median and 99th percentile of
+    the file size are estimates, so that a day of any size needs only a few small sketches.
+    """
     return uploads.daily_traffic(_log(spark, data_dir))
 
 
 def stream_file_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the files of the log as a stream, and return the status event of each."""
+    """Store the files of the log as a stream, and return the status event of each.
+
+    Connections are not checked here. A request that is delivered again gets no second status, and a
+    late file never replaces a newer object.
+    """
     work_dir = work_folder(spark, work_dir)
     log, statuses = datasets.read_stream(spark, data_dir, "upload_log"), Table(spark, f"{work_dir}/statuses")
     file_status_stream(log, UploadStore(spark, work_dir), statuses, Schedule(f"{work_dir}/progress")).awaitTermination()
@@ -67,7 +94,10 @@ def stream_file_status(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_session_registry(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the stored registry of connected clients current from the log as a stream."""
+    """Keep the stored registry of connected clients current from the log as a stream.
+
+    Each client shows its latest socket event, whichever arrived last.
+    """
     work_dir = work_folder(spark, work_dir)
     log = datasets.read_stream(spark, data_dir, "upload_log")
     registry = KeyedTable(spark, f"{work_dir}/registry", _latest_per_client)

@@ -26,7 +26,13 @@ from tidemill.workspace import spooled, work_folder
 def vault_enrolment_run(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_adds: int = vaults.MAX_ADDS_PER_DOCUMENT
 ) -> DataFrame:
-    """Append the pasted accounts to their vaults, save all documents in one commit, and list what they hold."""
+    """Append the pasted accounts to their vaults, save all documents in one commit, and list what they hold.
+
+    Only a vault that opens with its key, or that is still empty, takes accounts; a new one gets a fresh
+    salt. Stored accounts keep their place and their ciphertext. The documents go to ``vaults``, and the
+    other adds to ``refused_adds`` with a reason. The input is never changed, so a rerun appends nothing
+    twice.
+    """
     work_dir = work_folder(spark, work_dir)
     files = _files(spark, data_dir)
     unlocked = vaults.unlock(files)
@@ -42,12 +48,20 @@ def vault_enrolment_run(
 
 
 def vault_unlock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each vault opens with its key, and how many of its secrets do not."""
+    """Whether each vault opens with its key, and how many of its secrets do not.
+
+    A vault holds no password check, so decrypting is the only test of a key. One failure makes it
+    'locked', and an empty one is 'unverified'. The other statuses are 'open', 'unreadable' and
+    'no_file'.
+    """
     return vaults.unlock(_files(spark, data_dir)).select("vault_id", "status", "account_count", "failed_count")
 
 
 def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every stored secret on its own: whether it decrypts, or why not."""
+    """For every stored secret on its own: whether it decrypts, or why not.
+
+    This tells a wrong key, under which all of a vault's secrets fail, from damage to a few.
+    """
     stored = vaults.accounts(vaults.unlock(_files(spark, data_dir)))
     return stored.select("vault_id", "account_no", vaults.secret_status().alias("status"), _secret_sha256())
 
@@ -60,7 +74,10 @@ def rotate_keys(files: DataFrame, work_dir: str | None = None) -> DataFrame:
 
 
 def ingest_enrolments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Parse every pasted URI into an account, and set aside the events whose URI is unusable."""
+    """Parse every pasted URI into an account, and set aside the events whose URI is unusable.
+
+    The issuer is the URI's parameter, else the part of the name before a colon, else 'Unknown'.
+    """
     adds = enrolments.parse(_events(spark, data_dir)).withColumn("account_key", enrolments.account_key())
     columns = "event_id", "vault_id", "status", "issuer", "account_name", "account_key", _secret_sha256()
     report = spooled(adds.select(*columns))
@@ -70,7 +87,11 @@ def ingest_enrolments(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def nested_json_read(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One row per stored account, still encrypted. Documents that cannot be read are set aside."""
+    """One row per stored account, still encrypted. Documents that cannot be read are set aside.
+
+    This needs no key. A document counts whole or not at all, so a cut-off one gives none of its
+    accounts.
+    """
     parsed = vaults.parse(_files(spark, data_dir).select("vault_id", "body"))
     unreadable = parsed.where("body IS NOT NULL AND accounts IS NULL").select("vault_id", "body")
     Table(spark, f"{work_folder(spark, work_dir)}/unreadable_vaults").save(unreadable)
@@ -94,17 +115,28 @@ def vault_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_time_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code of every stored account at every moment that its vault was viewed."""
+    """The code of every stored account at every moment that its vault was viewed.
+
+    Codes have six digits and last 30 seconds. A secret that is not base32 gives null, and a vault that
+    does not open gives nothing.
+    """
     return codes.codes_at_views(codes.views(_events(spark, data_dir)).distinct(), _files(spark, data_dir))
 
 
 def code_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authenticator's screen at every view, accounts added up to then included."""
+    """The authenticator's screen at every view, accounts added up to then included.
+
+    Each line has the code, the seconds it has left, how urgent that is, and labels cut to the display's
+    width. Accounts with the same issuer and name all show the code of the last one.
+    """
     return codes.screens(_events(spark, data_dir), _files(spark, data_dir))
 
 
 def stream_code_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """From the events as a stream, keep one code per account for each period in which its vault was viewed."""
+    """From the events as a stream, keep one code per account for each period in which its vault was viewed.
+
+    A late view raises the count of its own period, and a repeated one counts once.
+    """
     work_dir = work_folder(spark, work_dir)
     events, files = datasets.read_stream(spark, data_dir, "vault_events"), _files(spark, data_dir)
     windows = KeyedTable(spark, f"{work_dir}/code_windows", codes.add_up_periods)
