@@ -1,5 +1,8 @@
 """Jobs that are run again, fed in pieces, or stopped between two commits end where a single run does."""
 
+import threading
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -67,6 +70,36 @@ def test_a_job_can_be_stopped_and_rerun(spark, awkward_dir, tmp_path, monkeypatc
     assert_rows(job(spark, awkward_dir, tmp_path), expected)
 
 
+@contextmanager
+def losing_executors(spark, times):
+    """Now and then make Spark forget all shuffle output, as it does when the executor holding it is lost."""
+    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if not finished.wait(0.7):
+                tracker.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [todos.todo_replay, uploads.object_sink, vaults.vault_enrolment_run, graph.graph_components],
+    ids=lambda job: job.__name__,
+)
+def test_recomputing_lost_shuffle_output_changes_no_result(spark, awkward_dir, job):
+    with losing_executors(spark, times=10):
+        disturbed = rows_of(job(spark, awkward_dir))
+    assert_rows(job(spark, awkward_dir), disturbed)
+
+
 def test_a_late_file_never_replaces_a_newer_object(spark, awkward_dir, awkward_rows, tmp_path):
     newest_first = sorted(awkward_rows["upload_log"], key=lambda event: event[1], reverse=True)
     for part in newest_first[100:300], newest_first[:100], newest_first[300:]:

@@ -8,11 +8,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_rows, executed_plan, rows_of
-from tidemill.operators import ranking
+from tests.support.tables import assert_matches_sql, assert_rows, executed_plan, rows_of
+from tidemill.operators import joins, ranking
 from tidemill.operators.joins import fan_out, lookup
 from tidemill.operators.sequences import numbered, running
-from tidemill.plans import employees, graph, history, specimens, todos, uploads, vaults
+from tidemill.plans import (
+    employees,
+    graph,
+    history,
+    history_sql,
+    specimens,
+    specimens_sql,
+    todos,
+    uploads,
+    uploads_sql,
+    vaults,
+)
 from tidemill.workspace import shared_folder
 
 ROWS = 30_000
@@ -78,15 +89,40 @@ def test_fanning_out_salts_the_hot_key_and_loses_no_pair(cluster_like):
     assert largest_task_share(result) < 0.15
 
 
-@pytest.mark.parametrize("limit", [3, ranking.MAX_BROADCAST_KEYS])
+@pytest.mark.parametrize("limit", [3, joins.MAX_BROADCAST_ROWS])
 def test_matching_keys_are_broadcast_only_while_they_are_few(cluster_like, monkeypatch, limit):
-    monkeypatch.setattr(ranking, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     rows, condition = skewed(cluster_like, "NULL"), F.col("at") == 5
     result = ranking.latest_matching(rows, ["key"], ["id"], condition)
     assert_rows(result, rows_of(ranking.latest_per_key(rows, ["key"], ["id"]).where(condition)))
     assert ("Broadcast" in executed_plan(result)) == (limit > 3)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_identical_rows_are_spread_although_they_compress_to_nothing(cluster_like, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    rows, table = skewed(cluster_like, hot_key).select("key"), cluster_like.range(500).selectExpr("id AS key", "-id")
+    result = joins.salted_lookup(rows, table, ["key"])
+    assert_rows(result, rows_of(rows.join(table, "key", "left")))
+    assert largest_task_share(result) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (specimens.merge_into, specimens_sql.MERGED_SPECIMENS),
+        (specimens.stream_merge_into, specimens_sql.TABLE_AFTER_UPDATE_FEED),
+        (history.branch_merge_conflicts, history_sql.MERGE_CONFLICTS),
+        (uploads.object_sink, uploads_sql.STORED_OBJECTS),
+    ],
+    ids=["merge", "merge feed", "conflicts", "objects"],
+)
+def test_jobs_give_the_same_when_no_side_is_small(cluster_like, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(job(cluster_like, awkward_dir), sql, awkward_dir)
+
+
 def test_key_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     assert "EqualTo(emp_id,2)" in executed_plan(employees.partition_key_lookup(spark, awkward_dir))
     assert "emp_email" not in executed_plan(employees.sum_by_key(spark, awkward_dir))

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.landmarks import landmarks
-from tidemill.workspace import task_count
+from tidemill.workspace import spooled, task_count
+
+# Narrow tables of up to this many rows are broadcast.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of keys and short values may be broadcast. This counts its rows, but only up to the limit."""
+    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,11 +26,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``rows`` over many tasks. It can split only a join whose two sides come straight from a shuffle,
     and a table that was just grouped by ``keys`` does not. Joining on a hash of the keys as well
     gives both sides a shuffle of their own.
+
+    Spark measures skew in compressed bytes, so it underrates a mass of identical rows. Where these
+    may occur, use :func:`distinct_matches` or :func:`salted_lookup`.
     """
     spread = F.xxhash64(*keys).alias("_spread")
     return rows.select("*", spread).join(table.select("*", spread), [*keys, "_spread"], how).drop("_spread")
 
 
+def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows whose key is in ``wanted``. Few keys filter the rows first; else their copies go first."""
+    wanted = wanted.select(*keys)
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
+    return lookup(rows.distinct(), wanted.distinct(), keys, "inner")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join stored ``rows``, of which very many may be identical, to a table with few rows per key.
+
+    Unless the table is small, keys that are frequent in a sample are spread over several shards.
+    Identical rows differ only in the input split that they lie in, so that chooses their shard.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    tasks, key = task_count(rows.sparkSession), F.xxhash64(*keys).alias("_key")
+    counts = rows.select(key).sample(1 / tasks, seed=0).groupBy("_key").count()
+    frequent = spooled(counts.orderBy(F.desc("count")).limit(tasks))
+    share = F.col("count") / frequent.select(F.sum("count")).scalar()
+    hot = frequent.select("_key", F.ceil(share * tasks).alias("_shards"))
+    dealt, copied = _sharded(rows.select("*", key), table.select("*", key), hot, F.spark_partition_id())
+    return dealt.join(copied.drop("_key"), [*keys, "shard"], "left").drop("_key", "shard")
+
+
 def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Pair each of ``rows`` with every member of its key, for joins whose output far exceeds their input.
 
@@ -31,9 +67,18 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: st
     and only such keys have their members copied. The result is partitioned by ``keys`` and
     ``shard``, and all pairs of one row lie in one shard.
     """
-    hot = F.broadcast(landmarks(rows.select(*keys, row_id)).groupBy(*keys).agg(F.count("*").alias("_shards")))
-    shards = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(hot, list(keys), "left").withColumn("shard", F.pmod(F.hash(row_id), shards))
-    copied = members.join(hot, list(keys), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    hot = landmarks(rows.select(*keys, row_id)).groupBy(*keys).agg(F.count("*").alias("_shards"))
+    dealt, copied = _sharded(rows, members, hot, F.hash(row_id))
     tasks, on = task_count(rows.sparkSession), [*keys, "shard"]
-    return dealt.drop("_shards").repartition(tasks, *on).join(copied.drop("_shards").repartition(tasks, *on), on)
+    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on)
+
+
+def _sharded(rows: DataFrame, table: DataFrame, hot: DataFrame, salt: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each ``hot`` key into its ``_shards``, and copy the table's rows to all of them.
+
+    The number of hot keys is bounded by the number of tasks, so they are broadcast.
+    """
+    keys, shards = hot.drop("_shards").columns, F.coalesce("_shards", F.lit(1))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("shard", F.pmod(salt, shards))
+    copied = table.join(F.broadcast(hot), keys, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return dealt.drop("_shards"), copied.drop("_shards")

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import distinct_matches, lookup, salted_lookup
 from tidemill.operators.ranking import latest_per_key
 
 # Bookkeeping columns of a table that takes updates in any order: the sequence number of the update
@@ -47,16 +47,16 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def classify_updates(target: DataFrame, updates: DataFrame, rules: MergeRules) -> DataFrame:
-    """Give each distinct update its ``action`` in a merge on a key that need not be unique on either side.
+    """Give each update, once, its ``action`` in a merge on a key that need not be unique on either side.
 
     It is 'insert' if the update matches no row, as with a null key. Among the updates that match the
     same rows, it is 'update' for the newest and 'superseded' for the others.
     """
     newest = updates.groupBy(*rules.on).agg(F.max(rules.sequence).alias("_newest"))
-    # A small batch filters the target before anything is shuffled.
-    matched = lookup(target.select(*rules.on), newest, rules.on, "inner").distinct()
+    matched = newest.join(distinct_matches(target.select(*rules.on), updates, rules.on), list(rules.on))
     action = F.when(F.isnull("_newest"), "insert").when(F.col("_newest") == F.col(rules.sequence), "update")
-    return lookup(updates, matched, rules.on).select(*updates.columns, action.otherwise("superseded").alias("action"))
+    classified = lookup(updates.distinct(), matched, rules.on)
+    return classified.select(*updates.columns, action.otherwise("superseded").alias("action"))
 
 
 def merge(target: DataFrame, classified: DataFrame, rules: MergeRules) -> DataFrame:
@@ -67,7 +67,7 @@ def merge(target: DataFrame, classified: DataFrame, rules: MergeRules) -> DataFr
     winners = classified.where("action = 'update'").select(*rules.on, F.struct(*rules.assign).alias("_update"))
     matched = F.col("_update").isNotNull()
     assignments = {name: F.col("_update")[name] for name in rules.assign}
-    changed = update_where(lookup(target, winners, rules.on), matched, assignments)
+    changed = update_where(salted_lookup(target, winners, rules.on), matched, assignments)
     outcome = F.when(matched, "updated").otherwise("kept").alias("outcome")
     inserted = classified.where("action = 'insert'").select(*target.columns, F.lit("inserted"))
     return changed.select(*target.columns, outcome).union(inserted)
@@ -121,10 +121,10 @@ def merge_in_any_order(target: DataFrame, deciding: DataFrame, rules: MergeRules
     newer = update.isNotNull() & ~holds(F.col(APPLIED) >= update[APPLIED])
     assignments = {name: F.when(F.col(ADDED), update[name]).otherwise(F.col(name)) for name in values}
     assignments |= {name: update[name] for name in (*rules.assign, APPLIED)}
-    joined = lookup(target, keyed.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
+    joined = salted_lookup(target, keyed.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
     changed = update_where(joined, newer, assignments).select(*target.columns)
 
-    stored_keys = lookup(target.select(*on), keyed.select(*on), on, "left_semi").distinct()
+    stored_keys = distinct_matches(target.select(*on), keyed, on)
     stored_keyless = target.where(any_null(on) & F.col(ADDED)).select(APPLIED)
     new_rows = keyed.join(stored_keys, on, "left_anti").unionByName(keyless.join(stored_keyless, APPLIED, "left_anti"))
     return changed.unionByName(new_rows)

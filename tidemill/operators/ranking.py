@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 500_000
+from tidemill.operators.joins import is_small
+from tidemill.workspace import spooled
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -31,10 +32,9 @@ def latest_matching(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     that ever matched can match now, and if these are few, all other rows are dropped where they lie.
     """
     key = F.xxhash64(*keys).alias("_key")
-    ever_matched = rows.where(condition).select(key).distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if len(ever_matched) <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(rows.sparkSession.createDataFrame(ever_matched))
-        rows = rows.select(key, "*").join(wanted, "_key", "left_semi").drop("_key")
+    ever_matched = spooled(rows.where(condition).select(key))
+    if is_small(ever_matched):
+        rows = rows.select(key, "*").join(F.broadcast(ever_matched), "_key", "left_semi").drop("_key")
     # A row that fails the condition only has to hide older ones, so it travels without its values.
     slim = rows.select(*keys, *order, F.when(condition, F.struct(*rows.columns)).alias("_match"))
     return latest_per_key(slim, keys, order).where("_match IS NOT NULL").select("_match.*")

@@ -108,7 +108,8 @@ def vector_cells_train(spark: SparkSession, data_dir: str, work_dir: str | None
     centres.save(learned.to_table())
     located = passages.withColumn("_cell", learned.locate("embedding")).select(*passages.columns, "_cell.*")
     by_cell.save(located, partition_by="cell_no")
-    return by_cell.read().join(centres.read(), "cell_no").select("passage_id", "cell_no", "centre", "distance")
+    with_centres = by_cell.read().join(F.broadcast(centres.read()), "cell_no")
+    return with_centres.select("passage_id", "cell_no", "centre", "distance")
 
 
 def _not_indexed(rows: DataFrame, index: Table, key: str) -> DataFrame:

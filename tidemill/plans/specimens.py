@@ -261,7 +261,7 @@ def _evolve(table: Table) -> int:
 
 def _merge(table: Table, data_dir: str, work_dir: str) -> int:
     superseded = Table(table.spark, f"{work_dir}/superseded_updates")
-    return statements.merge(table, _updates(table.spark, data_dir), MERGE_RULES, superseded)
+    return statements.merge(table, datasets.read(table.spark, data_dir, "specimen_updates"), MERGE_RULES, superseded)
 
 
 def _describe(stage: str, rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def delete(table: Table, condition: Column) -> int:
 
 
 def merge(table: Table, updates: DataFrame, rules: MergeRules, superseded: Table | None) -> int:
-    """Merge distinct ``updates`` as :func:`tidemill.operators.mutations.classify_updates` decides.
+    """Merge ``updates`` as :func:`tidemill.operators.mutations.classify_updates` decides.
 
     Updates that lose to a newer one for the same rows are set aside in ``superseded``. Without that
     table the merge is strict: such updates are an error, and nothing is committed. If the table has

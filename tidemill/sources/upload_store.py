@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import is_small
 from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.uploads import WRITE_ORDER
 from tidemill.sources import objects
@@ -28,10 +29,14 @@ class UploadStore:
         Only the latest file of a name is written, and only if it is newer than the stored one. The
         manifest follows the objects, so after a stop the same call finishes the work.
         """
-        # With the winners stored first their size is known, and if they are few no content is shuffled at all.
         winners = spooled(self._winners(attempts.where("status = 'success'").select("object_key", *WRITE_ORDER)))
-        files = contents.join(winners, FILE).select("object_key", "content")
-        failed = spooled(objects.write_objects(files, self.bucket).where("error IS NOT NULL"))
+        if is_small(winners):
+            files = contents.join(F.broadcast(winners), FILE)
+        else:
+            # One shuffle of the contents serves both steps, and copies are dropped before it.
+            files = contents.dropDuplicates(FILE).join(winners, FILE)
+        receipts = objects.write_objects(files.select("object_key", "content"), self.bucket)
+        failed = spooled(receipts.where("error IS NOT NULL"))
         self.manifest.append(winners.join(failed, "object_key", "left_anti"))
         return failed
 
