@@ -14,6 +14,7 @@ from tidemill.functions.text import fill_template
 from tidemill.functions.vectors import nearest_rows
 from tidemill.operators import cells, collection, word_vectors
 from tidemill.operators.embedding import embed
+from tidemill.operators.models import ask
 from tidemill.operators.search import Search
 from tidemill.plans import retrieval, retrieval_sql
 from tidemill.sources import datasets
@@ -210,6 +211,23 @@ def test_a_model_failure_costs_one_answer_and_a_rerun_adds_only_missing_ones(spa
     )
 
 
+def test_a_repeated_request_is_sent_once_but_a_failed_one_again(spark):
+    def load():
+        calls = []
+
+        def model(prompt):
+            calls.append(prompt)
+            if len(calls) == 1:
+                raise TimeoutError
+            return f"call {len(calls)}"
+
+        return model
+
+    prompts = frame(spark, [("a",), ("a",), ("a",), ("b",)], "prompt string").coalesce(1)
+    replies = prompts.select("prompt", ask(load, F.struct("prompt"))["text"])
+    assert_rows(replies, [("a", None), ("a", "call 2"), ("a", "call 2"), ("b", "call 3")])
+
+
 def test_a_template_may_use_only_known_fields(spark):
     with pytest.raises(ValueError, match="contxt"):
         fill_template("{contxt}", context=F.lit(""))

@@ -57,16 +57,12 @@ def hashed_words() -> Embedder:
 
 
 def embed(rows: DataFrame, load_embedder: EmbedderLoader = hashed_words, text: str = "text") -> DataFrame:
-    """Add an ``embedding`` of the whole text. A null text gets a null vector and never reaches the model."""
+    """Add an ``embedding`` of the whole text, or null for a null text. Copies within a batch are embedded once."""
 
     def embed_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         embedder = load_embedder()
-        for texts in batches:
-            present = np.asarray(texts.is_valid())
-            if present.any():
-                vectors = from_matrix(np.asarray(embedder(texts.drop_null().to_pylist()), np.float64))
-                yield vectors.take(pa.array(np.cumsum(present) - 1, mask=~present))
-            else:
-                yield pa.nulls(len(texts), pa.list_(pa.float64()))
+        for texts in map(pc.dictionary_encode, batches):
+            vectors = embedder(texts.dictionary.to_pylist()) if len(texts.dictionary) else np.empty((0, 0))
+            yield from_matrix(np.asarray(vectors, np.float64)).take(texts.indices)
 
     return rows.withColumn("embedding", F.arrow_udf(embed_batches, "array<double>")(text))

@@ -38,8 +38,8 @@ def labelled_nodes(documents: DataFrame) -> DataFrame:
 
 def merge_nodes(nodes: DataFrame) -> DataFrame:
     """One row per node with its distinct labels, sorted. A set holds each label once, however hot the node."""
-    labels = nodes.select("node_id", F.explode("labels").alias("label"))
-    return labels.groupBy("node_id").agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    types = nodes.select("node_id", F.explode_outer(F.array_remove("labels", BASE_LABEL)).alias("type"))
+    return types.groupBy("node_id").agg(F.sort_array(F.array_append(F.collect_set("type"), BASE_LABEL)).alias("labels"))
 
 
 def with_degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -200,9 +200,10 @@ def _transitions(changes: DataFrame, value: Column) -> DataFrame:
 
 def _preceding(value: Column, keys: Sequence[str]) -> Column:
     """A non-null value at the previous version of the row's branch, or else of main before the fork."""
-    own = Window.partitionBy(*keys, "branch_name").orderBy("version_no")
-    inherited = Window.partitionBy(*keys).orderBy("_moment").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.lag(value).over(own), F.last(F.when(_on_main(), value), ignorenulls=True).over(inherited))
+    # On main's time line the versions of a branch follow each other directly, so one sort serves both cases.
+    line = Window.partitionBy(*keys).orderBy("_moment", "branch_name", "version_no")
+    on_main = F.last(F.when(_on_main(), value), ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when(F.lag("branch_name").over(line) == F.col("branch_name"), F.lag(value).over(line)).otherwise(on_main)
 
 
 def _accumulated(delta: Column, keys: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,17 +14,20 @@ from pyspark.sql import functions as F
 Model = Callable[..., str]
 ModelLoader = Callable[[], Model]
 
+REMEMBERED_REPLIES = 1024
+
 _REPLY = pa.struct({"text": pa.string(), "error": pa.string()})
 
 
 def ask(load_model: ModelLoader, request: Column) -> Column:
     """A struct of the model's ``text`` or its ``error``, for a struct of ``prompt`` and fields.
 
-    A null request is not sent. Each evaluation calls the model again, so store the result.
+    A null request is not sent, and one that the task has recently had answered is not sent again.
+    Each evaluation calls the model anew, so store the result.
     """
 
     def ask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
+        model = lru_cache(REMEMBERED_REPLIES)(load_model())
         for requests in batches:
             yield pa.array([_reply(model, fields) if fields else None for fields in requests.to_pylist()], _REPLY)
 

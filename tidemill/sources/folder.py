@@ -24,8 +24,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with special characters escaped, for file system libraries other than Hadoop's."""
-        return self._path_of(self.path).toUri().toASCIIString()
+        """The path for file system libraries other than Hadoop's: escaped, and without Hadoop's own name for S3."""
+        return re.sub(r"\As3a:", "s3:", self._path_of(self.path).toUri().toASCIIString())
 
     def create(self) -> None:
         self._files.mkdirs(self._path_of(self.path))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sources.table import Batch, Step, Table, Version
+from tidemill.sources.table import Step, Table, Version
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -23,7 +23,7 @@ class KeyedTable(Table):
     the rows are grouped and ordered, as "the latest wins" or a sum does; late rows then need no
     special care. A table of a single batch, as after ``compact()``, is read without a shuffle.
 
-    Write with ``upsert``. ``append`` saves its shuffle, but is only for rows that are one per key already.
+    Write with ``upsert``. ``append`` and ``save`` do without its shuffle, but need one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, max_batches: int = 16):

@@ -12,16 +12,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return folder.rstrip("/")
     context = spark.sparkContext
-    checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
-    if folder is None:
+    if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tidemill-")
-    if checkpoints is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
