@@ -63,12 +63,13 @@ def test_a_deep_chain_is_followed_to_its_end(spark):
     assert_rows(traversal.reachable(frame(spark, chain("n", 69), LINKS)), expected)
 
 
-def test_cycles_leave_out_whoever_only_leads_into_or_between_them(spark):
+@pytest.mark.parametrize("untrimmed_links", [0, traversal.UNTRIMMED_LINKS])
+def test_cycles_leave_out_whoever_only_leads_into_or_between_them(spark, untrimmed_links):
     links = [*chain("r", 4), ("r004", "r000"), ("r001", "r000"), ("r002", "bridge"), ("bridge", "a"), ("in", "a")]
     links += [("a", "b"), ("b", "a"), ("b", "b"), ("b", "out"), ("self", "self")]
     expected = [(f"r00{step}", 2 if step < 2 else 5, "r000", 5) for step in range(5)]
     expected += [("a", 2, "a", 2), ("b", 1, "a", 2), ("self", 1, "self", 1)]
-    assert_rows(traversal.cycles(frame(spark, links, LINKS)), expected)
+    assert_rows(traversal.cycles(frame(spark, links, LINKS), untrimmed_links), expected)
 
 
 @pytest.mark.parametrize("finishing_links", [0, 40, traversal.FINISHING_LINKS])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows
 from tidemill.sources import statements
+from tidemill.sources.commit_log import CommitConflict
 from tidemill.sources.keyed_table import distinct_rows
 from tidemill.sources.namespace import Namespace
-from tidemill.sources.table import CommitConflict
 
 SIZES = "SELECT (SELECT count(*) FROM plain), (SELECT count(*) FROM keyed)"
 

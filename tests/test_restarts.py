@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.tables import assert_matches_sql, assert_rows, rows_of, write_dataset
 from tidemill.plans import employees, graph, indexing, retrieval, specimens, todos, uploads, uploads_sql, vaults
+from tidemill.sources.commit_log import CommitLog
 from tidemill.sources.model_results import ModelResults
 from tidemill.sources.table import Table
 from tidemill.sources.upload_store import UploadStore
@@ -36,13 +37,13 @@ RERUNS = [
 
 
 def stop_after_next_commit(patch):
-    commit = Table._commit
+    commit = CommitLog.commit
 
     def commit_and_stop(*args, **kwargs):
         commit(*args, **kwargs)
         raise InterruptedError("stopped by the test")
 
-    patch.setattr(Table, "_commit", commit_and_stop)
+    patch.setattr(CommitLog, "commit", commit_and_stop)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)

@@ -99,11 +99,10 @@ def test_matching_keys_are_broadcast_only_while_they_are_few(cluster_like, monke
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_identical_rows_are_spread_although_they_compress_to_nothing(cluster_like, monkeypatch, hot_key):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+def test_identical_rows_are_spread_although_they_compress_to_nothing(cluster_like, hot_key):
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     rows, table = skewed(cluster_like, hot_key).select("key"), cluster_like.range(500).selectExpr("id AS key", "-id")
-    result = joins.salted_lookup(rows, table, ["key"])
+    result = joins.salted_lookup(rows, table, ["key"], small=False)
     assert_rows(result, rows_of(rows.join(table, "key", "left")))
     assert largest_task_share(result) < 0.2
 

@@ -8,9 +8,10 @@ from tidemill.operators.mutations import MergeRules
 from tidemill.plans import specimens
 from tidemill.sources import statements
 from tidemill.sources import table as table_module
+from tidemill.sources.commit_log import CommitConflict, Step
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.merge_target import MergeTarget
-from tidemill.sources.table import CommitConflict, Step, Table
+from tidemill.sources.table import Table
 
 SCHEMA = "n bigint, kind string"
 ROWS = [(1, "a"), (2, "a"), (3, "A"), (4, ""), (5, None)]

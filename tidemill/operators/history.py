@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import distinct_matches, lookup
+from tidemill.operators.joins import distinct_matches, is_small, lookup
 from tidemill.operators.ranking import latest_matching, latest_per_key
 from tidemill.workspace import spooled
 
@@ -125,7 +125,7 @@ def pending_changes(changes: DataFrame) -> DataFrame:
     on_main = changes.where(_on_main()).select("row_id", version, state.alias("_state"))
     sides = (
         lookup(theirs.drop("version_no"), _forks(theirs), ["branch_name"])
-        .join(distinct_matches(on_main, theirs, ["row_id"]), "row_id", "left")
+        .join(distinct_matches(on_main, theirs, ["row_id"], is_small(theirs)), "row_id", "left")
         .groupBy("row_id", "branch_name", "branch_version")
         .agg(
             F.first("theirs").alias("theirs"),

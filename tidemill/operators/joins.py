@@ -15,8 +15,8 @@ MAX_BROADCAST_ROWS = 250_000
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table of keys and short values may be broadcast. This counts its rows, but only up to the limit."""
-    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    """Whether a table of keys and short values may be broadcast. Counting stops at the limit."""
+    return not table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).take(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,21 +34,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.select("*", spread).join(table.select("*", spread), [*keys, "_spread"], how).drop("_spread")
 
 
-def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose key is in ``wanted``. Few keys filter the rows first; else their copies go first."""
+def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
+    """The distinct rows whose key is in ``wanted``. If that :func:`is_small` it filters first; else copies go first."""
     wanted = wanted.select(*keys)
-    if is_small(wanted):
+    if small:
         return rows.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
     return lookup(rows.distinct(), wanted.distinct(), keys, "inner")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     """Left join stored ``rows``, of which very many may be identical, to a table with few rows per key.
 
-    Unless the table is small, keys that are frequent in a sample are spread over several shards.
+    Unless the table :func:`is_small`, keys that are frequent in a sample are spread over several shards.
     Identical rows differ only in the input split that they lie in, so that chooses their shard.
     """
-    if is_small(table):
+    if small:
         return rows.join(F.broadcast(table), list(keys), "left")
     tasks, key = task_count(rows.sparkSession), F.xxhash64(*keys).alias("_key")
     counts = rows.select(key).sample(1 / tasks, seed=0).groupBy("_key").count()

@@ -1,4 +1,7 @@
-"""UPDATE, DELETE and MERGE as transformations of any DataFrame."""
+"""UPDATE, DELETE and MERGE as transformations of any DataFrame.
+
+The merges take ``small``: whether the updates passed ``joins.is_small``. The target is then never shuffled.
+"""
 
 from __future__ import annotations
 
@@ -46,20 +49,20 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition | condition.isNull())
 
 
-def classify_updates(target: DataFrame, updates: DataFrame, rules: MergeRules) -> DataFrame:
+def classify_updates(target: DataFrame, updates: DataFrame, rules: MergeRules, small: bool = False) -> DataFrame:
     """Give each update, once, its ``action`` in a merge on a key that need not be unique on either side.
 
     It is 'insert' if the update matches no row, as with a null key. Among the updates that match the
     same rows, it is 'update' for the newest and 'superseded' for the others.
     """
     newest = updates.groupBy(*rules.on).agg(F.max(rules.sequence).alias("_newest"))
-    matched = newest.join(distinct_matches(target.select(*rules.on), updates, rules.on), list(rules.on))
+    matched = newest.join(distinct_matches(target.select(*rules.on), updates, rules.on, small), list(rules.on))
     action = F.when(F.isnull("_newest"), "insert").when(F.col("_newest") == F.col(rules.sequence), "update")
     classified = lookup(updates.distinct(), matched, rules.on)
     return classified.select(*updates.columns, action.otherwise("superseded").alias("action"))
 
 
-def merge(target: DataFrame, classified: DataFrame, rules: MergeRules) -> DataFrame:
+def merge(target: DataFrame, classified: DataFrame, rules: MergeRules, small: bool = False) -> DataFrame:
     """Carry out :func:`classify_updates`. A matched row takes only the assigned columns; inserts are whole.
 
     The added column ``outcome`` is 'updated', 'kept' or 'inserted'.
@@ -67,7 +70,7 @@ def merge(target: DataFrame, classified: DataFrame, rules: MergeRules) -> DataFr
     winners = classified.where("action = 'update'").select(*rules.on, F.struct(*rules.assign).alias("_update"))
     matched = F.col("_update").isNotNull()
     assignments = {name: F.col("_update")[name] for name in rules.assign}
-    changed = update_where(salted_lookup(target, winners, rules.on), matched, assignments)
+    changed = update_where(salted_lookup(target, winners, rules.on, small), matched, assignments)
     outcome = F.when(matched, "updated").otherwise("kept").alias("outcome")
     inserted = classified.where("action = 'insert'").select(*target.columns, F.lit("inserted"))
     return changed.select(*target.columns, outcome).union(inserted)
@@ -106,7 +109,7 @@ def deciding_updates(updates: DataFrame, rules: MergeRules) -> DataFrame:
     return latest_per_key(apart, [*rules.on, "_alone"], [rules.sequence]).drop("_alone")
 
 
-def merge_in_any_order(target: DataFrame, deciding: DataFrame, rules: MergeRules) -> DataFrame:
+def merge_in_any_order(target: DataFrame, deciding: DataFrame, rules: MergeRules, small: bool = False) -> DataFrame:
     """Merge the :func:`deciding_updates` of part of a feed, so that late and repeated ones cannot alter the end state.
 
     For each key the newest update ever seen decides. Starting rows take its assigned columns; a row
@@ -121,10 +124,10 @@ def merge_in_any_order(target: DataFrame, deciding: DataFrame, rules: MergeRules
     newer = update.isNotNull() & ~holds(F.col(APPLIED) >= update[APPLIED])
     assignments = {name: F.when(F.col(ADDED), update[name]).otherwise(F.col(name)) for name in values}
     assignments |= {name: update[name] for name in (*rules.assign, APPLIED)}
-    joined = salted_lookup(target, keyed.select(*on, F.struct(*values, APPLIED).alias("_update")), on)
+    joined = salted_lookup(target, keyed.select(*on, F.struct(*values, APPLIED).alias("_update")), on, small)
     changed = update_where(joined, newer, assignments).select(*target.columns)
 
-    stored_keys = distinct_matches(target.select(*on), keyed, on)
+    stored_keys = distinct_matches(target.select(*on), keyed, on, small)
     stored_keyless = target.where(any_null(on) & F.col(ADDED)).select(APPLIED)
     new_rows = keyed.join(stored_keys, on, "left_anti").unionByName(keyless.join(stored_keyless, APPLIED, "left_anti"))
     return changed.unionByName(new_rows)

@@ -19,7 +19,8 @@ from tidemill.workspace import spooled
 
 # A graph that has been contracted to this few links is finished in one task.
 FINISHING_LINKS = 500_000
-# Trimming goes on while it leaves at most this share of the links.
+# Trimming goes on while there are more than this many links, and each pass leaves at most this share.
+UNTRIMMED_LINKS = 50_000
 WORTHWHILE_TRIM = 0.7
 
 
@@ -42,10 +43,15 @@ def reachable(links: DataFrame) -> DataFrame:
     return known
 
 
-def cycles(links: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle: its shortest round trip, and the lowest name and size of its strong component."""
+def cycles(links: DataFrame, untrimmed_links: int = UNTRIMMED_LINKS) -> DataFrame:
+    """Each ``node`` on a cycle: its shortest round trip, and the lowest name and size of its strong component.
+
+    A shortest round trip needs the distances to everything that a node reaches. They are found only
+    among the nodes that trimming leaves, so the work follows the size of the cyclic part of the graph,
+    but grows with the square of a strong component's size.
+    """
     links = spooled(links.select("src", "dst").distinct())
-    paths = reachable(_trimmed(links.where("src != dst")))
+    paths = reachable(_trimmed(links.where("src != dst"), untrimmed_links))
     back = paths.selectExpr("dst AS src", "src AS dst", "hops AS _hops_back")
     round_trips = paths.join(back, ["src", "dst"]).selectExpr("src", "dst", "hops + _hops_back AS hops")
     return (
@@ -83,10 +89,10 @@ def components(nodes: DataFrame, links: DataFrame, finishing_links: int = FINISH
     return lookup(roots, found, ["leader"]).drop("leader")
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
+def _trimmed(links: DataFrame, few_enough: int) -> DataFrame:
     """Fewer links with the same cycles: a node that nothing leads into, or that leads nowhere, is on none."""
     size = links.count()
-    while size:
+    while size > few_enough:
         ends = links.selectExpr("stack(2, src, true, dst, false) AS (_node, _leaves)")
         passed = ends.groupBy("_node").agg((F.bool_or("_leaves") & ~F.bool_and("_leaves")).alias("_through"))
         through = passed.where("_through").select("_node")

@@ -12,9 +12,10 @@ from tidemill.operators.extraction import Extractor
 from tidemill.operators.graph import EDGE
 from tidemill.operators.models import ModelLoader
 from tidemill.sources import datasets
+from tidemill.sources.commit_log import Step
 from tidemill.sources.graph_store import GraphStore
 from tidemill.sources.model_results import ModelResults
-from tidemill.sources.table import Step, Table
+from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.graph import reply_stream
 from tidemill.workspace import spooled, work_folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 
@@ -27,6 +28,11 @@ class Folder:
         """The path for file system libraries other than Hadoop's: escaped, and without Hadoop's own name for S3."""
         return re.sub(r"\As3a:", "s3:", self._path_of(self.path).toUri().toASCIIString())
 
+    def subfolder(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def create(self) -> None:
         self._files.mkdirs(self._path_of(self.path))
 

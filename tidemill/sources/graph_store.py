@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import graph
 from tidemill.operators.extraction import from_replies
+from tidemill.sources.commit_log import Step
 from tidemill.sources.keyed_table import KeyedTable, distinct_rows
-from tidemill.sources.table import Step
 from tidemill.workspace import spooled
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sources.table import Step, Table, Version
+from tidemill.sources.commit_log import Step, Version
+from tidemill.sources.table import Table
 
 Fold = Callable[[DataFrame], DataFrame]
 

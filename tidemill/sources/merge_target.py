@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import mutations
+from tidemill.operators.joins import is_small
 from tidemill.operators.mutations import MergeRules
+from tidemill.sources.commit_log import Step
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.statements import merge_scope
-from tidemill.sources.table import Step, Table
+from tidemill.sources.table import Table
 
 # Partitions are rewritten once the updates that wait for it reach this share of the table's bytes.
 MAX_DELTA_SHARE = 0.25
@@ -55,4 +57,5 @@ class MergeTarget:
         return rows.drop(mutations.APPLIED, mutations.ADDED)
 
     def _merged(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        return mutations.merge_in_any_order(rows, self.deltas.read(version), self._rules)
+        deciding = self.deltas.read(version)
+        return mutations.merge_in_any_order(rows, deciding, self._rules, is_small(deciding))

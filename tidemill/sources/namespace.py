@@ -6,9 +6,10 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from tidemill.sources.commit_log import MAIN
 from tidemill.sources.folder import Folder
 from tidemill.sources.keyed_table import Fold, KeyedTable
-from tidemill.sources.table import MAIN, Table
+from tidemill.sources.table import Table
 
 
 class Namespace:

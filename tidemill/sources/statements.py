@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators import mutations
+from tidemill.operators.joins import is_small
 from tidemill.operators.mutations import MergeRules
 from tidemill.sources.table import Table
 from tidemill.workspace import spooled
@@ -34,7 +35,8 @@ def merge(table: Table, updates: DataFrame, rules: MergeRules, superseded: Table
     table the merge is strict: such updates are an error, and nothing is committed. If the table has
     a column ``outcome``, each rewritten row records there what the merge did to it.
     """
-    classified = spooled(mutations.classify_updates(table.read(), updates, rules))
+    small = is_small(updates)
+    classified = spooled(mutations.classify_updates(table.read(), updates, rules, small))
     losers = classified.where("action = 'superseded'").drop("action")
     if superseded is not None:
         superseded.save(losers)
@@ -42,9 +44,9 @@ def merge(table: Table, updates: DataFrame, rules: MergeRules, superseded: Table
         raise ValueError("Several updates match the same rows of the table")
 
     def change(rows: DataFrame) -> DataFrame:
-        return mutations.merge(rows.drop("outcome"), classified, rules).select(*rows.columns)
+        return mutations.merge(rows.drop("outcome"), classified, rules, small).select(*rows.columns)
 
-    return table.rewrite("merge", change, touching=merge_scope(table, classified, rules))
+    return table.rewrite("merge", change, touching=merge_scope(table, classified, rules), regroup=not small)
 
 
 def merge_scope(table: Table, updates: DataFrame, rules: MergeRules) -> DataFrame | None:

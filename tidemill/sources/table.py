@@ -13,100 +13,23 @@ names. A read is one ordinary Parquet scan. A table has one writer at a time.
 from __future__ import annotations
 
 import copy
-import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timezone
-from typing import NamedTuple, Self
+from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.sources.commit_log import MAIN, Batch, CommitConflict, CommitLog, Step, TableColumn, Version
 from tidemill.sources.folder import Folder, literally
 
-MAIN = "main"
-
 # A change that touches more partitions than this rewrites the whole table instead of listing them.
 MAX_LISTED_PARTITIONS = 10_000
 KEPT_SCANS = 8
 
 
-class CommitConflict(RuntimeError):
-    """The table or branch has moved on since the state that a change was based on."""
-
-
-class Step(NamedTuple):
-    """A writer's numbered unit of work, such as a micro-batch. A table takes each step once."""
-
-    writer: str
-    number: int = 0
-
-
-class TableColumn(NamedTuple):
-    """A column keeps its name in the files for life, so renaming or dropping it rewrites nothing."""
-
-    name: str
-    stored_as: str
-    data_type: str
-
-
-class Batch(NamedTuple):
-    """One write's folder and, in a partitioned table, those of its partitions that are still current.
-
-    The path is relative to the table, or a full URI for adopted data.
-    """
-
-    path: str
-    partitions: tuple[int, ...] = ()
-
-
-@dataclass(frozen=True)
-class Version:
-    """Everything needed to read one state of the table."""
-
-    number: int = 0
-    parent: int | None = None
-    branch: str = MAIN
-    operation: str = ""
-    committed_at: str = ""
-    columns: tuple[TableColumn, ...] = ()
-    partition_by: str | None = None
-    batches: tuple[Batch, ...] = ()
-    progress: dict[str, int] = field(default_factory=dict)
-    merged_from: int | None = None
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        values = json.loads(text)
-        values["columns"] = tuple(TableColumn(*column) for column in values["columns"])
-        values["batches"] = tuple(Batch(path, tuple(partitions)) for path, partitions in values["batches"])
-        return cls(**values)
-
-    def includes(self, step: Step) -> bool:
-        return self.progress.get(step.writer, -1) >= step.number
-
-    @property
-    def content(self) -> dict:
-        return {"columns": self.columns, "partition_by": self.partition_by, "batches": self.batches}
-
-    @property
-    def partition_column(self) -> str | None:
-        """The current name of the column that the table is partitioned by."""
-        return next((column.name for column in self.columns if column.stored_as == self.partition_by), None)
-
-    @property
-    def folder_column(self) -> str:
-        """Partition folders are named by a hash, which keeps null, empty and case variants apart."""
-        return f"{self.partition_by}_hash"
-
-    def restricted(self, keep: Callable[[int], bool]) -> Version:
-        """This state with only some of its partitions. Batches that have none of them fall away."""
-        batches = (Batch(path, tuple(filter(keep, partitions))) for path, partitions in self.batches)
-        return replace(self, batches=tuple(batch for batch in batches if batch.partitions))
-
-
 class Table:
     """One branch of a stored table. Methods that commit return the number of the resulting version."""
 
@@ -115,9 +38,8 @@ class Table:
         self.branch = MAIN
         self._max_batches = max_batches
         self._folder = Folder(spark, path)
-        self._versions: dict[int, Version] = {}
+        self._log = CommitLog(self._folder.subfolder("log"))
         self._scans: dict[tuple, DataFrame] = {}
-        self._latest = self._folder.count("log/*.json")
 
     def exists(self) -> bool:
         return bool(self.head().columns)
@@ -138,25 +60,17 @@ class Table:
         if not self.has_applied(step):
             raise LookupError(f"{self._folder.path} has not applied {step}")
         version = self.head()
-        while version.parent and self.version(version.parent).includes(step):
-            version = self.version(version.parent)
+        while version.parent and self._log.version(version.parent).includes(step):
+            version = self._log.version(version.parent)
         return version.number
 
     def head(self) -> Version:
         """The newest version of this branch; version 0 if there is none."""
-        newest_first = (self.version(number) for number in range(self._latest_number(), 0, -1))
-        return next((version for version in newest_first if version.branch == self.branch), Version())
-
-    def version(self, number: int) -> Version:
-        if number not in self._versions:
-            if not 1 <= number <= self._latest_number():
-                raise LookupError(f"{self._folder.path} has no version {number}")
-            self._versions[number] = Version.from_json(self._folder.read_text(_log_entry(number)))
-        return self._versions[number]
+        return self._log.head(self.branch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows at the head of this branch, or at any earlier version under the schema it had then."""
-        return self._scan(self._existing_head() if version is None else self.version(version))
+        return self._scan(self._existing_head() if version is None else self._log.version(version))
 
     def history(self) -> DataFrame:
         """One row for each version, on all branches."""
@@ -166,7 +80,7 @@ class Table:
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> int:
         """Start an empty table, in place of any earlier one."""
-        return self._commit(self.head(), "create", **_layout(schema, partition_by).content)
+        return self._log.commit(self.head(), "create", **_layout(schema, partition_by).content)
 
     def create_if_missing(self, schema: StructType | str) -> Self:
         if not self.exists():
@@ -175,7 +89,7 @@ class Table:
 
     def drop(self) -> int:
         """End the table on this branch. Its earlier versions stay readable."""
-        return self._commit(self.head(), "drop", progress={}, **Version().content)
+        return self._log.commit(self.head(), "drop", progress={}, **Version().content)
 
     def save(self, rows: DataFrame, partition_by: str | None = None, step: Step | None = None) -> int:
         """Make ``rows`` the table, in place of any earlier one."""
@@ -183,12 +97,13 @@ class Table:
         if self.has_applied(step):
             return base.number
         layout = _layout(rows.schema, partition_by)
-        return self._commit(base, "save", step, **replace(layout, batches=(self._write(rows, layout),)).content)
+        filled = replace(layout, batches=(self._write(rows, layout),))
+        return self._log.commit(base, "save", step, **filled.content)
 
     def adopt(self, path: str, schema: StructType | str) -> int:
-        """Make existing Parquet data the table without copying it. The data is only ever read."""
+        """Make existing Parquet data the table without copying it. It is only ever read, and must not change."""
         layout = replace(_layout(schema, None), batches=(Batch(Folder(self.spark, path).path),))
-        return self._commit(self.head(), "adopt", **layout.content)
+        return self._log.commit(self.head(), "adopt", **layout.content)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> int:
         """Add rows, matching columns by name. The first append creates a missing table.
@@ -201,18 +116,18 @@ class Table:
         if self.has_applied(step):
             return base.number
         batches = (*base.batches, self._write(rows, base))
-        number = self._commit(base, "append", step, batches=batches)
+        number = self._log.commit(base, "append", step, batches=batches)
         return number if len(batches) <= self._max_batches else self.compact(self._settled(batches))
 
     def compact(self, untouched: int = 0) -> int:
         """Rewrite all but the oldest ``untouched`` batches as one."""
         base = self._existing_head()
         newer = self._scan(replace(base, batches=base.batches[untouched:]))
-        return self._commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
+        return self._log.commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
 
     def truncate(self) -> int:
         """Remove all rows. Earlier versions keep theirs."""
-        return self._commit(self._existing_head(), "truncate", batches=())
+        return self._log.commit(self._existing_head(), "truncate", batches=())
 
     def rewrite(
         self,
@@ -235,9 +150,9 @@ class Table:
             affected = base.restricted(lambda partition: partition in touched)
             kept = base.restricted(lambda partition: partition not in touched).batches
         else:
-            return self._commit(base, operation)
+            return self._log.commit(base, operation)
         written = self._write(change(self._scan(affected)), base, regroup)
-        return self._commit(base, operation, batches=(*kept, written))
+        return self._log.commit(base, operation, batches=(*kept, written))
 
     def add_column(self, name: str, data_type: str) -> int:
         """Add a column that is null in older rows, even if a dropped column had the same name."""
@@ -245,14 +160,14 @@ class Table:
         _require_column(base, name, present=False)
         (column,) = _layout(f"`{name}` {data_type}", None).columns
         column = column._replace(stored_as=f"{name}_{uuid.uuid4().hex[:8]}")
-        return self._commit(base, f"add column {name}", columns=(*base.columns, column))
+        return self._log.commit(base, f"add column {name}", columns=(*base.columns, column))
 
     def rename_column(self, name: str, new_name: str) -> int:
         base = self._existing_head()
         _require_column(base, name, present=True)
         _require_column(base, new_name, present=False)
         columns = tuple(column._replace(name=new_name) if column.name == name else column for column in base.columns)
-        return self._commit(base, f"rename column {name} to {new_name}", columns=columns)
+        return self._log.commit(base, f"rename column {name} to {new_name}", columns=columns)
 
     def drop_column(self, name: str) -> int:
         base = self._existing_head()
@@ -260,7 +175,7 @@ class Table:
         if name == base.partition_column:
             raise ValueError(f"The table is partitioned by {name}")
         columns = tuple(column for column in base.columns if column.name != name)
-        return self._commit(base, f"drop column {name}", columns=columns)
+        return self._log.commit(base, f"drop column {name}", columns=columns)
 
     def on_branch(self, branch: str) -> Self:
         other = copy.copy(self)
@@ -271,14 +186,13 @@ class Table:
         """Start ``branch`` at this branch's head, without copying data. An older one of that name is left behind."""
         other, start = self.on_branch(branch), self._existing_head()
         taken = {**start.content, "progress": start.progress}
-        other._commit(other.head(), f"fork from {self.branch}", parent=start.number, **taken)
+        self._log.commit(other.head(), f"fork from {self.branch}", parent=start.number, **taken)
         return other
 
     def lags_behind(self, branch: str) -> bool:
         """Whether ``branch`` has changes to take over. It is a conflict if both changed since they last agreed."""
         ours, theirs = self.head(), self.on_branch(branch)._existing_head()
-        shared = self._ancestors(ours) & self._ancestors(theirs)
-        base = self.version(max(shared)) if shared else Version()
+        base = self._log.common_ancestor(ours, theirs)
         if theirs.content in (base.content, ours.content):
             return False
         if ours.content != base.content:
@@ -291,7 +205,7 @@ class Table:
         if not self.lags_behind(branch):
             return ours.number
         taken = {**theirs.content, "progress": ours.progress | theirs.progress}
-        return self._commit(ours, f"merge branch {branch}", merged_from=theirs.number, **taken)
+        return self._log.commit(ours, f"merge branch {branch}", merged_from=theirs.number, **taken)
 
     def _settled(self, batches: Sequence[Batch]) -> int:
         """How many old batches are each larger than all newer ones together, and so not worth rewriting."""
@@ -300,18 +214,6 @@ class Table:
             count += 1
         return count
 
-    def _ancestors(self, version: Version) -> set[int]:
-        found = {version.number}
-        for number in range(version.number, 0, -1):
-            if number in found:
-                found |= {self.version(number).parent, self.version(number).merged_from} - {None}
-        return found
-
-    def _latest_number(self) -> int:
-        while self._folder.has(_log_entry(self._latest + 1)):
-            self._latest += 1
-        return self._latest
-
     def _existing_head(self) -> Version:
         head = self.head()
         if not head.columns:
@@ -363,22 +265,6 @@ class Table:
         folders = self._folder.names(f"{path}/*=*")
         return Batch(path, tuple(sorted(int(name.rpartition("=")[2]) for name in folders)))
 
-    def _commit(self, base: Version, operation: str, step: Step | None = None, **changes) -> int:
-        number = self._latest_number() + 1
-        if self.head().number != base.number:
-            raise CommitConflict(f"Another writer changed {self._folder.path} after version {base.number}")
-        progress = {**base.progress, step.writer: step.number} if step else base.progress
-        now = datetime.now(timezone.utc).isoformat()
-        unchanged = Version(number, base.number or None, self.branch, operation, now, progress=progress, **base.content)
-        version = replace(unchanged, **changes)
-        self._folder.publish_text(_log_entry(version.number), json.dumps(asdict(version)))
-        self._versions[version.number] = version
-        return version.number
-
-
-def _log_entry(number: int) -> str:
-    return f"log/{number:010}.json"
-
 
 def _layout(schema: StructType | str, partition_by: str | None) -> Version:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

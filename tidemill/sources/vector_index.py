@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.operators.blocks import GROUP
 from tidemill.operators.cells import DEFAULT_REACH, CellTree, TreeShape
 from tidemill.operators.search import Search
-from tidemill.sources.table import Step, Table
+from tidemill.sources.commit_log import Step
+from tidemill.sources.table import Table
 from tidemill.workspace import spooled
 
 # The vectors record under this name which version of the centres they were placed by.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.sources.table import Step
+from tidemill.sources.commit_log import Step
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators import codes
+from tidemill.sources.commit_log import Step
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.statements import unseen
-from tidemill.sources.table import Step, Table
+from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule, for_each_batch
 from tidemill.workspace import spooled
 

@@ -11,8 +11,9 @@ from tidemill.operators import collection
 from tidemill.operators.documents import chunk
 from tidemill.operators.embedding import EmbedderLoader, embed
 from tidemill.operators.search import Search
+from tidemill.sources.commit_log import Step
 from tidemill.sources.statements import unseen
-from tidemill.sources.table import Step, Table
+from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule, for_each_batch
 from tidemill.workspace import task_count
 
