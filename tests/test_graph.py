@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tests.support.tables import assert_rows, frame, rows_of, run_sql, write_dataset
-from tidemill.operators import extraction, traversal
+from tidemill.operators import extraction, joins, traversal
 from tidemill.operators.graph import edges
 from tidemill.plans import graph, graph_sql
 from tidemill.sources.graph_store import GraphStore
@@ -51,7 +51,9 @@ def test_the_store_holds_every_endpoint_and_sets_malformed_replies_aside(spark,
     assert_rows(store.malformed.read().select("reply_id"), malformed)
 
 
-def test_edges_are_stored_between_canonical_names(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_edges_are_stored_between_canonical_names(spark, awkward_dir, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     canonical = {row[0]: row[1] for row in rows_of(graph.entity_alias_merge(spark, awkward_dir, tmp_path))}
     found = rows_of(run_sql(graph_sql.LISTED_EDGES, awkward_dir))
     expected = {(canonical[src], rel, canonical[dst]) for src, rel, dst, *_ in found}

@@ -24,6 +24,7 @@ from tidemill.plans import (
     uploads_sql,
     vaults,
 )
+from tidemill.sources.table import Table
 from tidemill.workspace import shared_folder
 
 ROWS = 30_000
@@ -122,6 +123,15 @@ def test_jobs_give_the_same_when_no_side_is_small(cluster_like, awkward_dir, mon
     assert_matches_sql(job(cluster_like, awkward_dir), sql, awkward_dir)
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_rare_one_by_one(cluster_like, tmp_path):
+    cluster_like.conf.set("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "false")
+    table = Table(cluster_like, str(tmp_path))
+    table.save(skewed(cluster_like).selectExpr("if(key = 1, 'rare', 'hot') AS kind"), partition_by="kind")
+    files = rows_of(table.read().withColumn("file", F.input_file_name()).groupBy("kind", "file").count())
+    assert [kind for kind, _, _ in files].count("rare") == 1
+    assert max(size for _, _, size in files) < 0.5 * ROWS
+
+
 def test_key_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     assert "EqualTo(emp_id,2)" in executed_plan(employees.partition_key_lookup(spark, awkward_dir))
     assert "emp_email" not in executed_plan(employees.sum_by_key(spark, awkward_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import is_small, lookup, salted_lookup
+from tidemill.workspace import spooled
 
 EDGE = ["src", "rel", "dst"]
 
@@ -76,7 +77,7 @@ def growth(old_nodes: DataFrame, old_edges: DataFrame, nodes: DataFrame, links:
 def aliases(documents: DataFrame, key: str) -> DataFrame:
     """Each node's ``canonical_id``: of the ``spellings`` that differ only in case and spacing, the most used."""
     usage = node_ids(documents, key).groupBy("node_id").agg(F.count_distinct(key).alias("_documents"))
-    usage = usage.withColumn("_form", F.trim(F.regexp_replace(F.lower("node_id"), r"(?U)[\s_]+", " ")))
+    usage = spooled(usage.withColumn("_form", F.trim(F.regexp_replace(F.lower("node_id"), r"(?U)[\s_]+", " "))))
     forms = usage.groupBy("_form").agg(
         F.min_by("node_id", F.struct(-F.col("_documents"), "node_id")).alias("canonical_id"),
         F.count("*").cast("int").alias("spellings"),
@@ -85,6 +86,10 @@ def aliases(documents: DataFrame, key: str) -> DataFrame:
 
 
 def canonical_edges(links: DataFrame, canonical: DataFrame) -> DataFrame:
-    """The edges between the canonical ids of :func:`aliases`, each once."""
-    renamed = at_both_ends(links.select(*EDGE).distinct(), canonical, "canonical_id")
-    return renamed.selectExpr("src_canonical_id AS src", "rel", "dst_canonical_id AS dst").distinct()
+    """The edges between the canonical ids of :func:`aliases`, each once. Only the ids that change are looked up."""
+    changing = canonical.where("node_id != canonical_id").select("node_id", "canonical_id")
+    small = is_small(changing)
+    for end in ("src", "dst"):
+        found = salted_lookup(links, changing.withColumnRenamed("node_id", end), [end], small)
+        links = found.withColumn(end, F.coalesce("canonical_id", end)).select(*EDGE)
+    return links.distinct()

@@ -1,18 +1,25 @@
-"""Joins that stay parallel when one key holds much of a table."""
+"""Joins and shuffles that stay parallel when one key holds much of a table."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.landmarks import landmarks
-from tidemill.workspace import spooled, task_count
+from tidemill.workspace import task_count
 
 # Narrow tables of up to this many rows are broadcast.
 MAX_BROADCAST_ROWS = 250_000
 
+SHARD = "_shard"
+SHARDS_PER_TASK = 4
+# A key that turns up in a sample no more often than this may have done so by chance.
+MIN_SAMPLED_PER_SHARD = 4
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table of keys and short values may be broadcast. Counting stops at the limit."""
@@ -30,8 +37,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark measures skew in compressed bytes, so it underrates a mass of identical rows. Where these
     may occur, use :func:`distinct_matches` or :func:`salted_lookup`.
     """
-    spread = F.xxhash64(*keys).alias("_spread")
-    return rows.select("*", spread).join(table.select("*", spread), [*keys, "_spread"], how).drop("_spread")
+    hashed = _key_hash(keys)
+    return rows.select("*", hashed).join(table.select("*", hashed), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
@@ -45,18 +52,19 @@ def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], sm
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     """Left join stored ``rows``, of which very many may be identical, to a table with few rows per key.
 
-    Unless the table :func:`is_small`, keys that are frequent in a sample are spread over several shards.
-    Identical rows differ only in the input split that they lie in, so that chooses their shard.
+    Unless the table :func:`is_small`, frequent keys are spread over several shards.
     """
     if small:
         return rows.join(F.broadcast(table), list(keys), "left")
-    tasks, key = task_count(rows.sparkSession), F.xxhash64(*keys).alias("_key")
-    counts = rows.select(key).sample(1 / tasks, seed=0).groupBy("_key").count()
-    frequent = spooled(counts.orderBy(F.desc("count")).limit(tasks))
-    share = F.col("count") / frequent.select(F.sum("count")).scalar()
-    hot = frequent.select("_key", F.ceil(share * tasks).alias("_shards"))
-    dealt, copied = _sharded(rows.select("*", key), table.select("*", key), hot, F.spark_partition_id())
-    return dealt.join(copied.drop("_key"), [*keys, "shard"], "left").drop("_key", "shard")
+    hot = _frequent_keys(rows, keys)
+    dealt = _dealt(rows, keys, hot, _salt(rows))
+    return dealt.join(_copied(table, keys, hot), [*keys, SHARD], "left").drop(SHARD)
+
+
+def clustered(rows: DataFrame, keys: Sequence[str], spread_like: DataFrame) -> DataFrame:
+    """Gather the rows of a rare key in one task, and give a key that is frequent in ``spread_like`` several."""
+    dealt = _dealt(rows, keys, _frequent_keys(spread_like, keys), _salt(rows))
+    return dealt.hint("rebalance", *keys, SHARD).drop(SHARD)
 
 
 def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -64,21 +72,47 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: st
 
     Spark judges skew by input bytes and would miss it here, so hot keys are salted: the rows of a
     key are dealt into shards by ``row_id``, in proportion to the key's share of a bounded sample,
-    and only such keys have their members copied. The result is partitioned by ``keys`` and
-    ``shard``, and all pairs of one row lie in one shard.
+    and only such keys have their members copied.
     """
-    hot = landmarks(rows.select(*keys, row_id)).groupBy(*keys).agg(F.count("*").alias("_shards"))
-    dealt, copied = _sharded(rows, members, hot, F.hash(row_id))
-    tasks, on = task_count(rows.sparkSession), [*keys, "shard"]
-    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on)
+    hot = landmarks(rows.select(*keys, row_id)).groupBy(_key_hash(keys)).agg(F.count("*").alias("_shards"))
+    tasks, on = task_count(rows.sparkSession), [*keys, SHARD]
+    dealt, copied = _dealt(rows, keys, hot, F.hash(row_id)), _copied(members, keys, hot)
+    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop(SHARD)
 
 
-def _sharded(rows: DataFrame, table: DataFrame, hot: DataFrame, salt: Column) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each ``hot`` key into its ``_shards``, and copy the table's rows to all of them.
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose share of a sample calls for several ``_shards``. There are only a few for each task."""
+    shards = SHARDS_PER_TASK * task_count(rows.sparkSession)
+    sample = rows.select(_key_hash(keys)).sample(1 / shards, seed=0)
+    # The rollup adds the sample's size, under a null key.
+    counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(shards + 1).collect())
+    per_shard = max(counts.pop(None, 0) / shards, MIN_SAMPLED_PER_SHARD)
+    hot = {key: math.ceil(count / per_shard) for key, count in counts.items() if count > per_shard}
+    schema = pa.schema({"_key_hash": pa.int64(), "_shards": pa.int64()})
+    return rows.sparkSession.createDataFrame(pa.table([list(hot), list(hot.values())], schema=schema))
 
-    The number of hot keys is bounded by the number of tasks, so they are broadcast.
-    """
-    keys, shards = hot.drop("_shards").columns, F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("shard", F.pmod(salt, shards))
-    copied = table.join(F.broadcast(hot), keys, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.drop("_shards"), copied.drop("_shards")
+
+def _dealt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
+    """Each row in one of its key's shards."""
+    return _with_shard_count(rows, keys, hot).select(*rows.columns, F.pmod(salt, F.col("_shards")).alias(SHARD))
+
+
+def _copied(table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Each row in all of its key's shards."""
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    return _with_shard_count(table, keys, hot).select(*table.columns, every_shard.alias(SHARD))
+
+
+def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """The number of hot keys is bounded by the number of tasks, so they are broadcast."""
+    return rows.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key_hash", "left").fillna(1, ["_shards"])
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Unlike the key itself, its hash is never null, so a null key can be found to be hot too."""
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
+def _salt(rows: DataFrame) -> Column:
+    """Identical rows differ only in the input split that they lie in. A retried task gets the same values."""
+    return F.xxhash64(F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind])

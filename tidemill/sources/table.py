@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.operators.joins import clustered
 from tidemill.sources.commit_log import MAIN, Batch, CommitConflict, CommitLog, Step, TableColumn, Version
 from tidemill.sources.folder import Folder, literally
 
@@ -97,7 +98,7 @@ class Table:
         if self.has_applied(step):
             return base.number
         layout = _layout(rows.schema, partition_by)
-        filled = replace(layout, batches=(self._write(rows, layout),))
+        filled = replace(layout, batches=(self._write(rows, layout, spread_like=rows),))
         return self._log.commit(base, "save", step, **filled.content)
 
     def adopt(self, path: str, schema: StructType | str) -> int:
@@ -115,7 +116,7 @@ class Table:
             return self.save(rows, step=step)
         if self.has_applied(step):
             return base.number
-        batches = (*base.batches, self._write(rows, base))
+        batches = (*base.batches, self._write(rows, base, spread_like=rows))
         number = self._log.commit(base, "append", step, batches=batches)
         return number if len(batches) <= self._max_batches else self.compact(self._settled(batches))
 
@@ -123,7 +124,8 @@ class Table:
         """Rewrite all but the oldest ``untouched`` batches as one."""
         base = self._existing_head()
         newer = self._scan(replace(base, batches=base.batches[untouched:]))
-        return self._log.commit(base, "compact", batches=(*base.batches[:untouched], self._write(newer, base)))
+        written = self._write(newer, base, spread_like=newer)
+        return self._log.commit(base, "compact", batches=(*base.batches[:untouched], written))
 
     def truncate(self) -> int:
         """Remove all rows. Earlier versions keep theirs."""
@@ -151,7 +153,8 @@ class Table:
             kept = base.restricted(lambda partition: partition not in touched).batches
         else:
             return self._log.commit(base, operation)
-        written = self._write(change(self._scan(affected)), base, regroup)
+        rows = self._scan(affected)
+        written = self._write(change(rows), base, spread_like=rows if regroup else None)
         return self._log.commit(base, operation, batches=(*kept, written))
 
     def add_column(self, name: str, data_type: str) -> int:
@@ -248,19 +251,19 @@ class Table:
             stored = stored.where(F.col(version.folder_column) == F.xxhash64(version.partition_by))
         return stored.selectExpr(*[f"`{column.stored_as}` AS `{column.name}`" for column in version.columns])
 
-    def _write(self, rows: DataFrame, layout: Version, regroup: bool = True) -> Batch:
+    def _write(self, rows: DataFrame, layout: Version, spread_like: DataFrame | None) -> Batch:
+        """Write a batch. Given rows that are spread alike, small partitions get few files and large ones many."""
         names = [column.name for column in layout.columns]
         if sorted(rows.columns) != sorted(names):
             raise ValueError(f"The table has the columns {names}, not {rows.columns}")
+        if layout.partition_by is not None and spread_like is not None:
+            rows = clustered(rows, [layout.partition_column], spread_like)
         stored = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{alias}`" for name, alias, kind in layout.columns])
         path = f"data/_batch={uuid.uuid4().hex}"
         if layout.partition_by is None:
             stored.write.parquet(f"{self._folder.path}/{path}")
             return Batch(path)
         stored = stored.withColumn(layout.folder_column, F.xxhash64(layout.partition_by))
-        if regroup:
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            stored = stored.hint("rebalance", layout.folder_column)
         stored.write.partitionBy(layout.folder_column).parquet(f"{self._folder.path}/{path}")
         folders = self._folder.names(f"{path}/*=*")
         return Batch(path, tuple(sorted(int(name.rpartition("=")[2]) for name in folders)))
