@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from tidemill.operators.landmarks import landmarks
 from tidemill.workspace import task_count
 
-# Narrow tables of up to this many rows are broadcast.
+# Tables within both of these bounds are broadcast.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 << 20
+# A Bloom filter has at most this many 64-bit words, whatever the number of keys.
+FILTER_WORDS = 1 << 20
 
 SHARD = "_shard"
 SHARDS_PER_TASK = 4
@@ -21,9 +25,39 @@ SHARDS_PER_TASK = 4
 MIN_SAMPLED_PER_SHARD = 4
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a table of keys and short values may be broadcast. Counting stops at the limit."""
-    return not table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).take(1)
+def is_small(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a table has few enough rows and bytes to be broadcast. Measuring stops at the row limit."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    row_bytes = sum((_byte_count(table[name], kind) for name, kind in table.dtypes), F.lit(0))
+    measured = table.select(row_bytes.alias("size")).limit(max_rows + 1)
+    rows, size = measured.agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key may be among the ``wanted`` and those whose key is not.
+
+    This is a blocked Bloom filter, for use before a join that would move heavy rows. It lets under 3% of
+    the other rows through for up to eight million keys, and gradually more beyond that. Both keys must
+    have the same type.
+    """
+    word, bits = _filter_position(wanted_key)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _filter_position(key)
+    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: Column | str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but with every group spread over all tasks.
+
+    Rows are dealt into shards by ``row_id``. A group's totals are reduced before the shuffle, and copied
+    only to the shards in which it has rows. The keys must not be null.
+    """
+    dealt = rows.withColumn(SHARD, F.pmod(F.xxhash64(row_id), task_count(rows.sparkSession)))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    groups = dealt.groupBy(*keys).agg(*aggregates, F.collect_set(SHARD).alias(SHARD))
+    return dealt.join(groups.withColumn(SHARD, F.explode(SHARD)), [*keys, SHARD]).select(*rows.columns, *totals)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -80,6 +114,20 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: st
     return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop(SHARD)
 
 
+def _byte_count(value: Column, kind: str) -> Column:
+    if kind not in ("string", "binary") and "<" not in kind:
+        return F.lit(8)
+    return F.coalesce(F.octet_length(F.to_json(value) if "<" in kind else value), F.lit(0)).cast("long") + 8
+
+
+def _filter_position(key: Column) -> tuple[Column, Column]:
+    """A key's word in the Bloom filter, and its four bits there."""
+    digest = F.xxhash64(key)
+    places = [F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (40, 46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return F.pmod(digest, FILTER_WORDS), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose share of a sample calls for several ``_shards``. There are only a few for each task."""
     shards = SHARDS_PER_TASK * task_count(rows.sparkSession)

@@ -30,6 +30,7 @@ SCHEMAS = {
     ),
     "vault_files": "vault_id bigint, vault_key binary, body string",
     "vault_events": "event_id bigint, happened_at timestamp, vault_id bigint, kind string, uri string",
+    "vault_logins": "login_id bigint, tried_at timestamp, owner_id bigint, password string, body string",
     "team_notes": "note_id bigint, written_at timestamp, text string",
     "graph_replies": "reply_id bigint, replied_at timestamp, reply string",
     "passages": (
@@ -40,6 +41,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 ROW_GROUP_BYTES = 128 << 20
