@@ -65,19 +65,17 @@ def test_a_deep_chain_is_followed_to_its_end(spark):
     assert_rows(traversal.reachable(frame(spark, chain("n", 69), LINKS)), expected)
 
 
-@pytest.mark.parametrize("untrimmed_links", [0, traversal.UNTRIMMED_LINKS])
-def test_cycles_leave_out_whoever_only_leads_into_or_between_them(spark, untrimmed_links):
+def test_cycles_leave_out_whoever_only_leads_into_or_between_them(spark):
     links = [*chain("r", 4), ("r004", "r000"), ("r001", "r000"), ("r002", "bridge"), ("bridge", "a"), ("in", "a")]
     links += [("a", "b"), ("b", "a"), ("b", "b"), ("b", "out"), ("self", "self")]
     expected = [(f"r00{step}", 2 if step < 2 else 5, "r000", 5) for step in range(5)]
     expected += [("a", 2, "a", 2), ("b", 1, "a", 2), ("self", 1, "self", 1)]
-    assert_rows(traversal.cycles(frame(spark, links, LINKS), untrimmed_links), expected)
+    assert_rows(traversal.cycles(frame(spark, links, LINKS)), expected)
 
 
-@pytest.mark.parametrize("finishing_links", [0, 40, traversal.FINISHING_LINKS])
-def test_components_however_far_the_graph_is_contracted(spark, finishing_links):
+def test_components_of_a_chain_a_star_and_lone_nodes(spark):
     links = [*chain("c", 199), *((f"s{spoke:03}", "s000") for spoke in range(300)), ("loop", "loop")]
     expected = [(f"c{step:03}", "c000", 200) for step in range(200)] + [("loop", "loop", 1), ("alone", "alone", 1)]
     expected += [(f"s{spoke:03}", "s000", 300) for spoke in range(300)]
     nodes = frame(spark, [row[:1] for row in expected], "node_id string")
-    assert_rows(traversal.components(nodes, frame(spark, links, LINKS), finishing_links), expected)
+    assert_rows(traversal.components(nodes, frame(spark, links, LINKS)), expected)

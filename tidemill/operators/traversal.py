@@ -1,27 +1,21 @@
 """Reachability, cycles and components over links from ``src`` to ``dst``.
 
-Each algorithm needs a number of steps logarithmic in the graph's depth or size. Every step is
+The number of steps grows with the logarithm of a chain's length, not with the length. Every step is
 written to the shared folder, so plans stay short and a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup, with_group_totals
 from tidemill.workspace import spooled
 
-# A graph that has been contracted to this few links is finished in one task.
-FINISHING_LINKS = 500_000
-# Trimming goes on while there are more than this many links, and each pass leaves at most this share.
-UNTRIMMED_LINKS = 50_000
-WORTHWHILE_TRIM = 0.7
+# Strong components are searched from this many random orders of the nodes at once.
+ORDERS = 2
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -43,15 +37,13 @@ def reachable(links: DataFrame) -> DataFrame:
     return known
 
 
-def cycles(links: DataFrame, untrimmed_links: int = UNTRIMMED_LINKS) -> DataFrame:
+def cycles(links: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle: its shortest round trip, and the lowest name and size of its strong component.
 
-    A shortest round trip needs the distances to everything that a node reaches. They are found only
-    among the nodes that trimming leaves, so the work follows the size of the cyclic part of the graph,
-    but grows with the square of a strong component's size.
+    Distances are worked out only inside strong components, so the acyclic part of the graph makes no pairs.
     """
     links = spooled(links.select("src", "dst").distinct())
-    paths = reachable(_trimmed(links.where("src != dst"), untrimmed_links))
+    paths = reachable(links_on_cycles(links.where("src != dst")))
     back = paths.selectExpr("dst AS src", "src AS dst", "hops AS _hops_back")
     round_trips = paths.join(back, ["src", "dst"]).selectExpr("src", "dst", "hops + _hops_back AS hops")
     return (
@@ -65,67 +57,92 @@ def cycles(links: DataFrame, untrimmed_links: int = UNTRIMMED_LINKS) -> DataFram
     )
 
 
-def components(nodes: DataFrame, links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
-    """For each distinct ``node_id``, the lowest id and the size of its connected component. Direction is ignored.
+def links_on_cycles(links: DataFrame) -> DataFrame:
+    """The links inside strong components, by forward and backward label propagation.
+
+    Each node learns the first node, in a random order, that it reaches and the first that reaches it. Both
+    are the same throughout a strong component, so a link whose ends disagree is on no cycle and is cut.
+    Where the two are one node, that node's component has been found. The search goes on in what is left,
+    and never holds more than a few rows per link.
+    """
+    found, remaining = [links.limit(0)], links
+    while not (remaining := spooled(_trimmed(remaining))).isEmpty():
+        labels = _first_reached(remaining, seed=len(found))
+        for end in ("src", "dst"):
+            remaining = lookup(remaining, labels.toDF(end, f"{end}_labels"), [end], "inner")
+        closed = " OR ".join(f"src_labels[{2 * order}] = src_labels[{2 * order + 1}]" for order in range(ORDERS))
+        agreeing = spooled(remaining.where("src_labels = dst_labels").selectExpr("src", "dst", f"{closed} AS closed"))
+        found.append(agreeing.where("closed").drop("closed"))
+        remaining = agreeing.where("NOT closed").drop("closed")
+    return reduce(lambda left, right: left.union(right), found)
+
+
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each distinct ``node_id``, the lowest id and the size of its connected component. Direction is ignored."""
+    led = nodes.join(leaders(links), "node_id", "left").selectExpr("node_id", "coalesce(leader, node_id) AS leader")
+    totals = {"component_id": F.min("node_id"), "component_size": F.count("*")}
+    return with_group_totals(spooled(led), ["leader"], "node_id", **totals).drop("leader")
+
+
+def leaders(links: DataFrame) -> DataFrame:
+    """For each ``node_id`` that is linked to another, one node of its connected component as their common ``leader``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
     the neighbour, or itself, with the lowest draw, which removes a fixed share of the nodes whatever
-    the shape of the graph.
+    the shape of the graph. It ends when no link is left.
     """
     remaining, steps = _undirected(links), []
-    while not steps or remaining.count() > finishing_links:
-        leaders = spooled(_leaders(remaining, seed=len(steps)))
-        steps.append(leaders)
+    while not steps or not remaining.isEmpty():
+        steps.append(spooled(_lowest_neighbours(remaining, seed=len(steps))))
         for end in ("src", "dst"):
-            led = lookup(remaining, leaders.withColumnRenamed("node_id", end), [end], "inner")
+            led = lookup(remaining, steps[-1].withColumnRenamed("node_id", end), [end], "inner")
             remaining = led.drop(end).withColumnRenamed("leader", end)
         remaining = spooled(_undirected(remaining).distinct())
 
-    roots = remaining.repartition(1).mapInArrow(_finish, "node_id string, leader string")
-    for leaders in [*reversed(steps), nodes.selectExpr("node_id", "node_id AS leader")]:
+    roots = steps.pop()
+    for step in reversed(steps):
         above = roots.selectExpr("node_id AS leader", "leader AS _root")
-        roots = spooled(lookup(leaders, above, ["leader"]).selectExpr("node_id", "coalesce(_root, leader) AS leader"))
-    found = roots.groupBy("leader").agg(F.min("node_id").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(roots, found, ["leader"]).drop("leader")
+        roots = spooled(lookup(step, above, ["leader"]).selectExpr("node_id", "coalesce(_root, leader) AS leader"))
+    return roots
 
 
-def _trimmed(links: DataFrame, few_enough: int) -> DataFrame:
+def _trimmed(links: DataFrame) -> DataFrame:
     """Fewer links with the same cycles: a node that nothing leads into, or that leads nowhere, is on none."""
-    size = links.count()
-    while size > few_enough:
-        ends = links.selectExpr("stack(2, src, true, dst, false) AS (_node, _leaves)")
-        passed = ends.groupBy("_node").agg((F.bool_or("_leaves") & ~F.bool_and("_leaves")).alias("_through"))
-        through = passed.where("_through").select("_node")
-        for end in ("src", "dst"):
-            links = lookup(links, through.toDF(end), [end], "left_semi")
-        links = spooled(links)
-        before, size = size, links.count()
-        if size > WORTHWHILE_TRIM * before:
-            break
+    ends = links.selectExpr("stack(2, src, true, dst, false) AS (_node, _leaves)")
+    passed = ends.groupBy("_node").agg((F.bool_or("_leaves") & ~F.bool_and("_leaves")).alias("_through"))
+    through = passed.where("_through").select("_node")
+    for end in ("src", "dst"):
+        links = lookup(links, through.toDF(end), [end], "left_semi")
     return links
 
 
+def _first_reached(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with one label per channel. Even channels follow the links, and odd ones go against them.
+
+    In each step a node also asks the node that it is labelled with, so labels leap along long chains.
+    """
+    ways = links.withColumn("channel", F.explode(F.sequence(F.lit(0), F.lit(2 * ORDERS - 1))))
+    ways = ways.selectExpr("channel", "if(channel % 2 = 0, src, dst) AS node", "if(channel % 2 = 0, dst, src) AS via")
+    offers = ways.selectExpr("channel", "stack(3, node, node, true, via, via, true, node, via, false)")
+    offers = offers.toDF("channel", "node", "label", "held")
+    # Of equal labels the one that the node already holds comes first, so that it does not count as a change.
+    best = F.expr(f"min(struct(xxhash64({seed}, channel DIV 2, label) AS draw, label, NOT held AS changed)) AS best")
+    while True:
+        labels = offers.groupBy("channel", "node").agg(best).select("channel", "node", "best.label", "best.changed")
+        labels = spooled(labels)
+        if labels.where("changed").isEmpty():
+            return labels.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("channel", "label")))["label"])
+        asked = ways.union(labels.where("node != label").select("channel", "node", "label"))
+        answers = lookup(asked, labels.selectExpr("channel", "node AS via", "label"), ["channel", "via"], "inner")
+        offers = answers.selectExpr("channel", "node", "label", "false AS held")
+        offers = offers.union(labels.selectExpr("channel", "node", "label", "true"))
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("src", "dst")]
     offers = links.select(F.explode(F.array("src", "dst")).alias("node_id"), F.least(*draws).alias("_offer"))
     return offers.groupBy("node_id").agg(F.min("_offer")["id"].alias("leader"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One leader per component of the remaining links, by hooking roots together and shortening paths."""
-    links = list(batches)
-    if not links:
-        return
-    ends = pc.dictionary_encode(pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in links]))
-    pairs = np.asarray(ends.indices).reshape(2, -1)
-    parent = np.arange(len(ends.dictionary))
-    while (pairs[0] != pairs[1]).any():
-        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        pairs = parent[pairs]
-    yield pa.record_batch({"node_id": ends.dictionary, "leader": ends.dictionary.take(parent)})
