@@ -4,15 +4,98 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import corpus, exact_duplicates, packing, sharding, tokens
+from tidemill.llm import (
+    corpus,
+    decontamination,
+    exact_duplicates,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    span_candidates,
+    span_practice,
+    tokens,
+    toxicity,
+    urls,
+)
+from tidemill.operators.joins import lookup
 from tidemill.sources.datasets import read, read_spread
 from tidemill.workspace import spooled, work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
+URL_LIST = (
+    urls.ListEntry("allow", "com", "/"),
+    urls.ListEntry("block", "example.com", "/en/"),
+    urls.ListEntry("allow", "www.example.com", "/en/"),
+    urls.ListEntry("block", "net", "/es/"),
+    urls.ListEntry("block", "net", "/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier that is trained on the corpus itself, without labels."""
+    docs = read_spread(spark, data_dir, "documents")
+    return quality.scored(docs, quality.fit(docs))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document carries a notice of."""
+    return licenses.scanned(read_spread(spark, data_dir, "documents"), licenses.fit(spark))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data as kind:start:end, by kind and then by start.
+
+    The counts and the digest cover the four kinds that their format proves, so they do not depend on the model.
+    """
+    docs, kind = read_spread(spark, data_dir, "documents"), F.col("kind")
+    found = personal_data.spans(docs, personal_data.fit(span_practice.annotated_sentences(spark)))
+    label = F.concat_ws(":", "kind", "start", "end").alias("label")
+    entry = F.struct(F.array_position(F.lit(span_candidates.KINDS), kind), "start", label)
+    report = corpus.per_document(
+        docs,
+        found,
+        *[F.count_if(kind == name).alias(name) for name in span_candidates.CERTAIN],
+        F.sort_array(F.collect_list(F.when(kind.isin(*span_candidates.CERTAIN), entry))).alias("certain"),
+        F.sort_array(F.collect_list(entry)).alias("spans"),
+    )
+    return report.select(
+        "doc_id",
+        *[F.coalesce(name, F.lit(0)).alias(f"n_{name}") for name in span_candidates.CERTAIN],
+        F.sha2(F.concat_ws(",", "certain.label"), 256).alias("base_sha256"),
+        F.concat_ws(",", "spans.label").alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the curated list where it fits, else by rules mined from labels.
+
+    A page takes the labels of the document whose number its path holds. It counts as an example to block
+    if that document is toxic or of low quality, or if the list blocks it.
+    """
+    pages, url = read(spark, data_dir, "pages"), F.col("url")
+    number = F.regexp_extract(urls.path(url), r"/(\d+)", 1).try_cast("long").alias("doc_id")
+    rated = lookup(pages.select(url, number).distinct(), read(spark, data_dir, "labels"), ["doc_id"], "inner")
+    blocked = F.expr("toxic = 1 OR quality = 0") | urls.listed(url, URL_LIST)["verdict"].eqNullSafe("block")
+    return urls.judged(pages, URL_LIST, urls.mine(rated.select(url, blocked.alias("blocked"))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A fifth of them are held out of training, to measure the classifier on."""
+    scores = toxicity.scored(read_spread(spark, data_dir, "documents"), toxicity_classifier(spark, data_dir))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> toxicity.Classifier:
+    """The classifier that the labelled documents teach, less those held out."""
+    labels = read(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.fit(toxicity.labelled_texts(read_spread(spark, data_dir, "documents"), labels))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +146,30 @@ def packing_list(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.pieces(docs, tokenizer_file, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
+    return near_duplicates.classes(read_spread(spark, data_dir, "documents")).drop("text_hash")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it contains benchmark items, how many, and which of them most closely."""
+    docs = read_spread(spark, data_dir, "documents")
+    found = corpus.per_document(
+        docs,
+        decontamination.leaks(docs, read(spark, data_dir, "benchmark")),
+        F.count("*").alias("items"),
+        F.min(F.struct(-F.col("similarity"), "item_id", "similarity")).alias("best"),
+    )
+    return found.selectExpr(
+        "doc_id",
+        "items IS NOT NULL AS contaminated",
+        "coalesce(items, 0) AS n_items",
+        "best.item_id",
+        "coalesce(best.similarity, 0) AS similarity",
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
