@@ -1,5 +1,7 @@
 """Pages to text, text to chunks, chunks to vectors, vectors to cells."""
 
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -27,6 +29,7 @@ def test_broken_markup_loses_no_text(spark):
         "<title>never closed": ("never closed", "never closed"),
         "a<script>b": (None, "ab"),
         "a<!-- b": (None, "a<!-- b"),
+        "a<style>b<script>c</script><!-- d -->e": (None, "abe"),
         '<a href="x>text</a>': (None, "text"),
         "&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": (None, "A \ufffd"),
         "<a " + 'b="c" ' * 50_000 + ">long": (None, "long"),
@@ -35,6 +38,17 @@ def test_broken_markup_loses_no_text(spark):
     assert_rows(documents.load_pages(pages).select("title", "text"), cases.values())
 
 
+def test_a_megabyte_of_unclosed_markup_takes_one_scan(spark):
+    # These pages are corrupted on purpose.
+    kept = [piece * (10**6 // len(piece)) for piece in ("<a ", "<!--x", "<? ", "<title ", "<html ", "<script ")]
+    cases = {page: page for page in kept} | {"<script>x" * 10**5: "x" * 10**5}
+    cases["<style>" + "</style " * 10**5] = "</style " * 10**5
+    pages, started = frame(spark, [(no, None, markup) for no, markup in enumerate(cases)], "pages"), time.monotonic()
+    loaded = documents.load_pages(pages).drop("page_id", "source")
+    assert_rows(loaded, [(None, None, text) for text in cases.values()])
+    assert time.monotonic() - started < 60
+
+
 def test_chunks(spark, data_dir):
     expected = [
         (origin, row[key], no, text)

@@ -1,21 +1,31 @@
-"""The visible text and metadata of stored web pages. This tolerates broken markup but builds no tree."""
+"""The visible text and metadata of stored web pages. This tolerates broken markup but builds no tree.
+
+All scans take linear time. If a tag, comment or script is not closed, no later one of its kind is either, so
+the rest of the page is passed through as group 1 and not searched again for each of them.
+"""
 
 from __future__ import annotations
 
 import html
 import re
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemill.functions.binding import let
+
 # What follows a tag's name. A '>' inside a quoted value does not end the tag.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _NAME_END = r"(?=[\s/>])"
-_HIDDEN = rf"(?is)<(?:!--.*?-->|(script|style){_NAME_END}{_ATTRIBUTES}>.*?</\1{_NAME_END}[^>]*+>)"
-_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|!(?!--)[^>]*+|\?[^>]*+)>"
-_TITLE = rf"(?is)<title{_NAME_END}{_ATTRIBUTES}>(.*?)(?:</title{_NAME_END}|\z)"
-_ROOT = rf"(?i)<html{_NAME_END}({_ATTRIBUTES})>"
+# How each kind of hidden content opens, and what closes it.
+_HIDDEN = {"!--": ".*?-->"} | {
+    f"{name}{_NAME_END}": rf"{_ATTRIBUTES}>.*?</{name}{_NAME_END}[^<>]*+>" for name in ("script", "style")
+}
+_TAGS = {"/?[A-Za-z]": f"{_ATTRIBUTES}>", r"(?:!(?!--)|\?)": "[^>]*+>"}
+_TITLE = rf"(?is)\A(?>.*?<title{_NAME_END}){_ATTRIBUTES}>(.*?)(?:</title{_NAME_END}|\z)"
+_ROOT = rf"(?is)\A(?>.*?<html{_NAME_END})({_ATTRIBUTES})>"
 _ATTRIBUTE = r"""[^\s=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?"""
 _LANGUAGE = r"""(?is)\Alang(?:\s*+=\s*+(?:"(.*)"|'(.*)'|(.*)))?\z"""
 
@@ -25,12 +35,17 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 def without_hidden(markup: Column | str) -> Column:
     """The markup less its comments, scripts and styles. The other functions here expect this done."""
-    return F.regexp_replace(markup, _HIDDEN, "")
+
+    def finished(rest: Column) -> Column:
+        kind_by_kind = reduce(_without, [{opener: closer} for opener, closer in _HIDDEN.items()], rest)
+        return F.when(rest.rlike(f"(?i)<(?:{'|'.join(_HIDDEN)})"), kind_by_kind).otherwise(rest)
+
+    return let(_without(markup, _HIDDEN), finished)
 
 
 def text(markup: Column) -> Column:
     """The markup without tags, and with character references decoded once."""
-    return F.arrow_udf(_decode_references, "string")(F.regexp_replace(markup, _TAG, ""))
+    return F.arrow_udf(_decode_references, "string")(_without(markup, _TAGS))
 
 
 def title(markup: Column) -> Column:
@@ -44,6 +59,11 @@ def language(markup: Column) -> Column:
     return F.regexp_replace(F.get(F.filter(attributes, lambda found: found.rlike(_LANGUAGE)), 0), _LANGUAGE, "$1$2$3")
 
 
+def _without(markup: Column | str, kinds: dict[str, str]) -> Column:
+    closed = "|".join(opener + closer for opener, closer in kinds.items())
+    return F.regexp_replace(markup, f"(?is)<(?:{closed})|(<(?:{'|'.join(kinds)}).*)", "$1")
+
+
 def _decode_references(texts: pa.Array) -> pa.Array:
     decoded = [value and html.unescape(_LONG_NUMBER.sub(r"&#\1", value)) for value in texts.to_pylist()]
     return pa.array(decoded, pa.string())
