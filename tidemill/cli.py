@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,11 @@ MODULES = specimens, history, employees, todos, uploads, vaults, indexing, retri
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Job]:
     """The public functions of the plan modules that turn a session and a data folder into a DataFrame."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -31,20 +32,21 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, cores, output = jobs()[options.pop("job")], options.pop("local"), options.pop("output")
-    result = job(build_session(cores), **options)
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
+    job, cores, output = offered[options.pop("job")], options.pop("local"), options.pop("output")
+    result = job(build_session(cores), options.pop("data_dir"), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemill", description="Run a job. `tidemill JOB --help` explains it.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter

@@ -36,6 +36,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path_of(self.path))
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for a folder that the caller has just made."""
+        self._files.deleteOnExit(self._path_of(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,13 +31,15 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def spooled(rows: DataFrame) -> DataFrame:
+def spooled(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor never recomputes them.
 
-    Unlike after a checkpoint, later steps see their true size and can prune their columns.
+    Unlike after a checkpoint, later steps see their true size and can prune their columns. The files
+    are removed when the application ends.
     """
     path = f"{shared_folder(rows.sparkSession)}/spool/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    Folder(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
