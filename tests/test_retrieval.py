@@ -1,5 +1,7 @@
 """Search against measuring every pair, and answering on top of it."""
 
+from operator import itemgetter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -88,13 +90,53 @@ def test_items_added_to_a_rebuilt_index_are_found(spark, awkward_dir, tmp_path):
     assert_matches_sql(hits.select(*retrieval.HIT), retrieval_sql.NEAREST_PASSAGES, awkward_dir)
 
 
-def test_an_update_adds_new_passages_and_trains_again_only_after_much_growth(spark, awkward_rows, tmp_path):
-    passages, trainings = awkward_rows["passages"], []
-    for arrived in passages[:200], passages[200:300], passages[300:]:
-        leaves = retrieval.vector_index_update(spark, write_dataset(tmp_path, "passages", arrived), tmp_path / "work")
-        assert sum(size for _, size in rows_of(leaves)) == len(candidates(tmp_path))
-        trainings.append(Table(spark, f"{tmp_path}/work/passage_index/centres").head().number)
-    assert trainings == [1, 1, 2]
+def newest_candidates(data_dir, is_loaded):
+    loaded = sorted(filter(is_loaded, read_dataset(data_dir, "passages")), key=itemgetter("indexed_at", "passage_id"))
+    newest = {row["source"]: row["indexed_at"] for row in loaded}
+    current = [row for row in loaded if row["indexed_at"] == newest[row["source"]]]
+    kept = {(row["source"], row["chunk_no"]): row["passage_id"] for row in current}
+    ids = {*kept.values(), *(row["passage_id"] for row in loaded if row["source"] is None)}
+    return [row for row in candidates(data_dir) if row["passage_id"] in ids]
+
+
+def test_an_update_adds_and_retires_passages_once_and_without_training(spark, data_dir, tmp_path):
+    questions, hits = usable(data_dir, "questions"), retrieval.vector_index_update_search(spark, data_dir, tmp_path)
+    for stage, is_loaded in ("before", lambda row: row["indexed_at"] < retrieval.FIRST_LOAD_UNTIL), ("after", None):
+        passages, found = newest_candidates(data_dir, is_loaded), hits.where(hits.stage == stage).drop("stage")
+        ids = [row["question_id"] for row in questions], [row["passage_id"] for row in passages]
+        assert share_of_good_hits(found, *ids, distances(matrix(questions), matrix(passages))) >= 0.95
+
+    assert sum(size for _, size in rows_of(retrieval.vector_index_update(spark, data_dir, tmp_path))) == len(passages)
+    index = VectorIndex(spark, f"{tmp_path}/passage_index", retrieval.PASSAGE_SEARCH)
+    assert index.centres.head().number == 1 and index.vectors.head().number <= 2
+
+
+def test_a_retired_item_can_come_back(spark, tmp_path):
+    items = frame(spark, [(no, [float(no)]) for no in range(6)], "passage_id bigint, embedding array<float>")
+    index = VectorIndex(spark, str(tmp_path), retrieval.PASSAGE_SEARCH)
+    for wanted in (0, 1, 2, 3), (2, 3, 4), (0, 3, 5):
+        index.update(items.where(F.col("passage_id").isin(*wanted)))
+        assert_rows(index.live().select("passage_id"), zip(wanted))
+
+
+def test_comparisons_per_vector_stay_level_as_the_collection_grows(spark, monkeypatch):
+    offered, per_vector = Search.candidates, []
+
+    def counted(search, queries, items):
+        visits = queries.select(F.explode("groups").alias("group")).join(items.select("group"), "group")
+        per_vector.append(visits.count() / items.count())
+        return offered(search, queries, items)
+
+    monkeypatch.setattr(Search, "candidates", counted)
+    for pages in 200, 800:
+        random = np.random.default_rng(0)
+        vectors = random.normal(0, 1, (pages, 32)).repeat(8, axis=0) + random.normal(0, 0.5, (8 * pages, 32))
+        items = frame(spark, enumerate(vectors.tolist()), "id bigint, embedding array<double>")
+        apart = distances(vectors, vectors)
+        np.fill_diagonal(apart, np.inf)
+        found = cells.neighbours(items, "id", shape=cells.TreeShape(leaf_size=32))
+        assert share_of_good_hits(found, range(len(vectors)), range(len(vectors)), apart) >= 0.95
+    assert per_vector[1] < 1.5 * per_vector[0] and per_vector[1] < 1.5 * 32 * cells.PROBES
 
 
 def test_the_recall_report_counts_the_good_hits(spark, awkward_dir, tmp_path):
@@ -163,6 +205,14 @@ def test_the_learned_embedding_finds_what_the_stored_one_does(spark, data_dir, t
     assert_rows(embed(frame(spark, [("neverseenword",)], "text string"), stored), [("neverseenword", [0.0] * 64)])
 
 
+def test_the_rarest_of_very_many_words_finds_its_text(spark):
+    common = [" ".join(f"a{text}x{word}" for word in range(2000)) for text in range(34)]
+    texts = frame(spark, enumerate([*common, *common, "zyzzyva zenith"]), "id int, text string")
+    learned = word_vectors.loader(word_vectors.fit(texts))
+    question = embed(frame(spark, [(0, "zyzzyva")], "asker int, text string"), learned)
+    assert 68 in [row.id for row in Search("asker", ["id"]).nearest(question, embed(texts, learned)).collect()]
+
+
 def test_answers_from_passages(spark, data_dir):
     answers = retrieval.answer_questions(spark, data_dir)
     assert_matches_sql(answers.select("question_id", "prompt"), retrieval_sql.PROMPTS, data_dir)

@@ -23,10 +23,11 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest_rows(points, centres, 1)[1]
 
 
-def cells_within(points: np.ndarray, radii: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def cells_within(points: np.ndarray, radii: np.ndarray, centres: np.ndarray, most: int | None) -> np.ndarray:
     """For each point and centre, whether that centre's cell may hold anything within the point's radius.
 
     A cell lies beyond the plane halfway between its centre and the one nearest to the point.
+    With ``most``, only that many cells count: those whose centres are nearest.
     """
     norms, homes = squared_norms(centres), nearest_centre(points, centres)
     gaps = np.sqrt(np.maximum(norms + norms[:, None] - 2 * centres @ centres.T, 1e-300))
@@ -35,6 +36,8 @@ def cells_within(points: np.ndarray, radii: np.ndarray, centres: np.ndarray) ->
         scores = norms - 2 * points[part] @ centres.T
         extra = scores - np.take_along_axis(scores, homes[part, None], axis=1)
         near[part] = extra <= 2 * radii[part, None] * gaps[homes[part]] + 1e-9 * np.abs(scores)
+        if most is not None and most < len(centres):
+            near[part] &= scores <= np.partition(scores, most - 1, axis=1)[:, most - 1, None]
     return near
 
 

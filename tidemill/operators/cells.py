@@ -8,20 +8,23 @@ are learned in tasks and kept as tables, so no machine ever has to hold all the
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tidemill.functions.clusters import cells_within, find_centres, nearest_centre
 from tidemill.functions.vectors import from_matrix, to_matrix
 from tidemill.operators.blocks import BLOCK_ROWS, GROUP, GROUPS, MAX_BROADCAST_ENTRIES, BlockJoin
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup, salted_lookup
 from tidemill.operators.landmarks import lot
 from tidemill.operators.ranking import top_per_key
 from tidemill.operators.search import HITS_PER_QUERY, MAX_DISTANCE, Search
@@ -32,11 +35,13 @@ ROOT = 1
 MAX_CHILDREN = 1024
 MAX_LEVELS = 6
 
-# Centres are learned from about this many vectors each.
+# Centres are seeded from about this many vectors each, and then moved to the mean of all theirs.
 SAMPLE_PER_CELL = 16
 
 # The share of a query's search radius within which other cells are searched too. 1.0 is exact.
 DEFAULT_REACH = 0.5
+# Short of an exact search, a query enters at most this many children of a cell, however large the collection is.
+PROBES = 12
 
 
 @dataclass(frozen=True)
@@ -65,19 +70,24 @@ class CellTree:
 
     @classmethod
     def train(cls, items: DataFrame, search: Search, shape: TreeShape = TreeShape()) -> CellTree:
-        """Learn a tree from a sample of ``items``. Every leaf gets at least as many items as a query wants hits."""
-        size = items.count()
+        """Learn a tree from all of ``items``. Every leaf gets at least as many items as a query wants hits."""
+        # No centre can part the copies of a vector, so they must not make a cell look crowded.
+        members = spooled(items.groupBy("embedding").agg(F.min(lot(*search.item_keys)).alias("_lot")))
+        size = members.count()
         # In a small collection, as many cells as each has items balances choosing cells against searching them.
         leaf_size = max(SAMPLE_PER_CELL, min(shape.leaf_size, math.isqrt(size)))
-        drawn = (lot(*search.item_keys) * leaf_size / SAMPLE_PER_CELL).alias("_lot")
-        sample = items.select("embedding", drawn, F.lit(ROOT).cast("bigint").alias(GROUP)).where("_lot < 1")
-        fits_one_block = size <= shape.block_rows
-        if not fits_one_block:
-            # No centre can part the copies of a vector, so they must not make a cell look crowded.
-            sample = spooled(sample.groupBy("embedding", GROUP).agg(F.min("_lot").alias("_lot")))
-        tree = cls([_divided(sample.withColumn("_leaves", F.lit(size / leaf_size)), search.k, shape)], shape)
-        if not fits_one_block:
-            tree._divide_crowded(sample, search.k)
+        start = {GROUP: F.lit(ROOT).cast("bigint"), "_leaves": F.lit(size / leaf_size)}
+        members = members.withColumns(start | {"_lot": F.col("_lot") * leaf_size / SAMPLE_PER_CELL})
+        tree = cls([], shape)
+        for _ in range(MAX_LEVELS):
+            tree._add_level(_settled(members, _divided(members, search.k, shape), search.k, shape))
+            members = _one_group_per_row(_descend(members.drop("_leaves"), tree._levels[-1]))
+            sizes = members.groupBy(GROUP).agg((F.count("*") / leaf_size).alias("_leaves"))
+            crowded = spooled(sizes.where(F.col("_leaves") > shape.crowded_leaves))
+            if crowded.isEmpty():
+                return tree
+            members = spooled(lookup(members, crowded, [GROUP], "inner"))
+        warnings.warn(f"{crowded.count()} cells are still crowded after {MAX_LEVELS} levels", stacklevel=2)
         return tree
 
     @classmethod
@@ -97,41 +107,29 @@ class CellTree:
         """Near items for each query. Both sides have been through :meth:`place`.
 
         A query searches its own leaf first, and the last hit there sets its search radius. It then
-        searches every leaf that comes within ``reach`` times that radius. There is no fixed number of
-        leaves: a query deep inside a dense one needs no others, and one far from everything gets many.
+        searches the nearest ``PROBES`` of the leaves that come within ``reach`` times that radius, so a query
+        deep inside a dense leaf needs no others. A ``reach`` of 1 searches them all, and is exact.
         """
         key = search.query_key
         at_home = spooled(search.nearest(queries.withColumn(GROUPS, F.array(GROUP)), items))
         last_hits = at_home.where(F.col("hit_rank") == search.k).select(key, "distance")
         to_beat = F.coalesce("distance", F.lit(math.inf))
         travellers = queries.select(key, "embedding", F.col(GROUP).alias("_home")).join(last_hits, key, "left")
-        routed = self._route(travellers.withColumns({MAX_DISTANCE: to_beat, "_radius": F.sqrt(to_beat) * reach}))
+        travellers = travellers.withColumns({MAX_DISTANCE: to_beat, "_radius": F.sqrt(to_beat) * reach})
+        routed = self._route(travellers, PROBES if reach < 1 else None)
         elsewhere = routed.select(key, "embedding", MAX_DISTANCE, F.array_remove(GROUPS, F.col("_home")).alias(GROUPS))
         abroad = search.candidates(spooled(elsewhere.where(F.array_size(GROUPS) > 0)), items)
         return search.best(at_home.drop("hit_rank").union(abroad))
 
     def _add_level(self, centres: DataFrame) -> None:
-        entries = centres.select(F.array("parent").alias(GROUPS), "cell", F.col("centre").alias("embedding"))
         self._tables.append(centres)
-        limits = self._shape.max_broadcast_centres, self._shape.block_rows
-        self._levels.append(BlockJoin(entries, *limits, whole_groups=True))
-
-    def _divide_crowded(self, sample: DataFrame, min_size: int) -> None:
-        while len(self._levels) < MAX_LEVELS:
-            sample = spooled(_one_group_per_row(_descend(sample, self._levels[-1])))
-            sizes = sample.groupBy(GROUP).agg((F.count("*") / SAMPLE_PER_CELL).alias("_leaves"))
-            crowded = spooled(sizes.where(F.col("_leaves") > self._shape.crowded_leaves))
-            if crowded.isEmpty():
-                break
-            sample = lookup(sample, crowded, [GROUP], "inner")
-            self._add_level(_divided(sample, min_size, self._shape))
-            sample = sample.drop("_leaves")
+        self._levels.append(_level(centres, self._shape))
 
-    def _route(self, rows: DataFrame) -> DataFrame:
+    def _route(self, rows: DataFrame, probes: int | None = None) -> DataFrame:
         """Add the leaves of each row as its groups. A row that reaches into several branches comes back as several."""
         rows = rows.withColumn(GROUPS, F.array(F.lit(ROOT).cast("bigint")))
         for level in self._levels:
-            rows = _descend(_one_group_per_row(rows if level.is_broadcast else spooled(rows)), level)
+            rows = _descend(_one_group_per_row(rows if level.is_broadcast else spooled(rows)), level, probes)
         return rows
 
 
@@ -155,7 +153,8 @@ def neighbours(
     hits = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("_hits")
     answers = tree.search(search, askers, placed, reach).groupBy("_asker").agg(hits).join(askers, "_asker")
     others = F.slice(F.filter("_hits", lambda hit: hit["neighbor_id"] != F.col(key)), 1, k)
-    shared = lookup(items, answers, list(digest), "inner").select(key, F.posexplode(others))
+    shared = salted_lookup(items.drop("embedding"), answers.select(*digest, "_hits"), list(digest), small=False)
+    shared = shared.select(key, F.posexplode(others))
     return shared.select(key, (F.col("pos") + 1).alias("hit_rank"), "col.neighbor_id", "col.distance")
 
 
@@ -180,7 +179,26 @@ def _divided(sample: DataFrame, min_size: int, shape: TreeShape) -> DataFrame:
     return spooled(groups.applyInArrow(divide, "parent bigint, cell bigint, centre array<double>"))
 
 
-def _descend(rows: DataFrame, level: BlockJoin) -> DataFrame:
+def _settled(members: DataFrame, seeds: DataFrame, min_size: int, shape: TreeShape) -> DataFrame:
+    """Move each seed to the mean of all members nearest to it, and give up those that then attract too few."""
+
+    def cells_around(centres: DataFrame) -> GroupedData:
+        placed = _one_group_per_row(_descend(members, _level(centres, shape)))
+        return placed.groupBy(F.col(GROUP).alias("cell"))
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector("embedding"))).alias("centre")
+    means = spooled(seeds.drop("centre").join(cells_around(seeds).agg(mean), "cell"))
+    needed = F.least(F.max("count").over(Window.partitionBy("parent")), F.lit(min_size))
+    counted = means.join(cells_around(means).count(), "cell").withColumn("_needed", needed)
+    return spooled(counted.where("count >= _needed").select(*seeds.columns))
+
+
+def _level(centres: DataFrame, shape: TreeShape) -> BlockJoin:
+    entries = centres.select(F.array("parent").alias(GROUPS), "cell", F.col("centre").alias("embedding"))
+    return BlockJoin(entries, shape.max_broadcast_centres, shape.block_rows, whole_groups=True)
+
+
+def _descend(rows: DataFrame, level: BlockJoin, probes: int | None = None) -> DataFrame:
     """Replace each row's group by a list of children: the nearest, or all within its ``_radius`` if it has one."""
 
     def choose(children: pa.Table, block: pa.Table) -> pa.Table:
@@ -189,7 +207,7 @@ def _descend(rows: DataFrame, level: BlockJoin) -> DataFrame:
         if not len(children) or not len(block):
             chosen = np.asarray(block[GROUP])
         elif "_radius" in block.column_names:
-            near = cells_within(points, np.asarray(block["_radius"]), centres)
+            near = cells_within(points, np.asarray(block["_radius"]), centres, probes)
             counts, chosen = near.sum(axis=1), cells[np.nonzero(near)[1]]
         else:
             chosen = cells[nearest_centre(points, centres)]

@@ -55,8 +55,8 @@ class Centres:
             gain = sizes @ squared_norms(means - centres.matrix)
             between_cells = sizes @ squared_norms(means - sizes @ means / sizes.sum())
             if gain <= tolerance * (squares.sum() - gain + between_cells):
-                break
-        return cls(spark, centres.matrix[sizes > 0])
+                return cls(spark, centres.matrix[sizes > 0])
+        raise RuntimeError(f"The centres have not settled after {max_passes} passes")
 
     def to_table(self) -> DataFrame:
         columns = {"cell_no": np.arange(len(self.matrix), dtype=np.int32), "centre": from_matrix(self.matrix)}

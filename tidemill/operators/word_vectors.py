@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,10 +25,11 @@ DIMENSIONS = 64
 SPARE_DIMENSIONS = 16
 PASSES = 2
 
-# The model knows this many of the most widespread words, which bounds it at about 40 MB.
-MAX_VOCABULARY = 1 << 16
+# Every word is hashed into one of this many slots, which bounds the model at about 80 MB.
+WORD_SLOTS = 1 << 17
+_ALL_TEXTS = -1
 
-MODEL_SCHEMA = "word string, weight double, vector array<double>"
+MODEL_SCHEMA = "slot bigint, weight double, vector array<double>"
 
 
 class _Weights(NamedTuple):
@@ -39,31 +41,30 @@ class _Weights(NamedTuple):
 
 
 def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
-    """Learn from the column ``text``. The model has a row per word, with its IDF ``weight`` and its ``vector``."""
+    """Learn from the column ``text``. The model has a row per slot in use, with its IDF ``weight`` and ``vector``."""
     spark = texts.sparkSession
     texts = texts.select("text").where(has_word(F.col("text")))
-    per_word = texts.mapInArrow(_count_texts, "word string, count bigint").groupBy("word")
-    counts = per_word.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
-    counts = counts.limit(MAX_VOCABULARY + 1).toArrow()
+    per_slot = texts.mapInArrow(_count_texts, "slot bigint, count bigint").groupBy("slot")
+    counts = per_slot.agg(F.sum("count").alias("count")).toArrow().sort_by("slot")
     if not len(counts):
         return spark.createDataFrame([], MODEL_SCHEMA)
-    vocabulary, spread = counts["word"].combine_chunks()[1:], np.asarray(counts["count"])
+    vocabulary, spread = counts["slot"].combine_chunks()[1:], np.asarray(counts["count"])
     weights = np.log((spread[0] + 1) / spread[1:])
 
     basis = np.random.default_rng(seed).standard_normal((len(vocabulary), DIMENSIONS + SPARE_DIMENSIONS))
     for _ in range(PASSES):
         basis = np.linalg.svd(_gram_product(texts, vocabulary, weights, basis), full_matrices=False).U
     basis = np.pad(basis, ((0, 0), (0, DIMENSIONS)))[:, :DIMENSIONS]
-    model = pa.table({"word": vocabulary, "weight": weights, "vector": from_matrix(basis)})
-    return spark.createDataFrame(model, MODEL_SCHEMA).coalesce(1)
+    model = pa.table({"slot": vocabulary, "weight": weights, "vector": from_matrix(basis)})
+    return spark.createDataFrame(model, MODEL_SCHEMA)
 
 
 def loader(model: DataFrame) -> EmbedderLoader:
-    """An embedder from a fitted model. Unknown words are passed over, so a text of only those gets zeros."""
+    """An embedder from a fitted model. Words of unused slots are passed over; a text of only those gets zeros."""
     shared = model.sparkSession.sparkContext.broadcast(model.toArrow())
 
     def load() -> Embedder:
-        vocabulary, weights = shared.value["word"].combine_chunks(), np.asarray(shared.value["weight"])
+        vocabulary, weights = shared.value["slot"].combine_chunks(), np.asarray(shared.value["weight"])
         basis = np.asarray(pc.list_flatten(shared.value["vector"])).reshape(-1, DIMENSIONS)
 
         def embedder(texts: list[str]) -> np.ndarray:
@@ -76,13 +77,16 @@ def loader(model: DataFrame) -> EmbedderLoader:
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each word occurs. The empty word stands for all texts."""
+    """How many texts a batch has, and in how many of them each slot occurs."""
     for batch in filter(len, batches):
         text_no, word_no, vocabulary = find_words(batch["text"].to_pylist())
-        present = np.unique(text_no * len(vocabulary) + word_no) % max(1, len(vocabulary))
+        present = np.unique(text_no * WORD_SLOTS + _slots(vocabulary)[word_no]) % WORD_SLOTS
         found, counts = np.unique(present, return_counts=True)
-        yield pa.record_batch({"word": vocabulary.take(found).cast(pa.string()), "count": counts})
-        yield pa.record_batch({"word": [""], "count": [len(batch)]})
+        yield pa.record_batch({"slot": np.append(found, _ALL_TEXTS), "count": np.append(counts, len(batch))})
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    return (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % WORD_SLOTS).astype(np.int64)
 
 
 def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -102,7 +106,7 @@ def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, b
 
 def _weigh(texts: list[str], vocabulary: pa.Array, weights: np.ndarray) -> _Weights:
     found = find_words(texts)
-    places = pc.index_in(found.vocabulary, vocabulary.cast(found.vocabulary.type)).fill_null(-1)
+    places = pc.index_in(_slots(found.vocabulary), vocabulary).fill_null(-1)
     word_no, width = np.asarray(places)[found.word_no], max(1, len(vocabulary))
     entries, repeats = np.unique((found.text_no * width + word_no)[word_no >= 0], return_counts=True)
     text_no, word_no = np.divmod(entries, width)

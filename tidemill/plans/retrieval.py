@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ from tidemill.sources.table import Table
 from tidemill.sources.vector_index import VectorIndex
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.retrieval import retrieval_stream
-from tidemill.workspace import work_folder
+from tidemill.workspace import spooled, work_folder
 
 PASSAGE_SEARCH = Search("question_id", ["passage_id"])
 # Distances between vectors of unit length often differ by rounding error alone; those are ties.
 CHUNK_SEARCH = Search("item_id", ["page_id", "chunk_no"], decimals=9)
 
+FIRST_LOAD_UNTIL = datetime(2025, 3, 16, tzinfo=timezone.utc)
+
 HIT = ["question_id", "hit_rank", "passage_id", "distance"]
 ANSWER = ["context", "prompt", "answer", "error"]
 
@@ -66,11 +69,30 @@ def vector_top_k_approx(
     return index.search(_askers(spark, data_dir), reach).select(*HIT)
 
 
-def vector_index_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the stored index up to date with newly arrived passages, and list how many each leaf holds."""
-    index = _index(spark, work_dir)
-    index.update(_candidates(spark, data_dir))
-    return index.vectors.read().groupBy(F.col(GROUP).alias("leaf")).agg(F.count("*").alias("passages"))
+def vector_index_update(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Add newly arrived passages to the stored index, retire those they replace, and list each leaf's size.
+
+    If ``work_dir`` has no index, one is first built from the earlier passages. The update trains nothing.
+    """
+    index = _updated_index(spark, data_dir, work_dir, first_load_until)
+    return index.live().groupBy(F.col(GROUP).alias("leaf")).agg(F.count("*").alias("passages"))
+
+
+def vector_index_update_search(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Near passages for every question 'before' and 'after' the index of the earlier passages takes the later ones.
+
+    Each page counts with its newest load only, so a passage that the update replaces is no hit afterwards.
+    """
+    index, askers = _updated_index(spark, data_dir, work_dir, first_load_until), _askers(spark, data_dir)
+    before, after = (
+        index.search(askers, version=version).select(F.lit(stage).alias("stage"), *HIT)
+        for stage, version in (("before", 1), ("after", None))
+    )
+    return before.union(after)
 
 
 def retrieval_recall(
@@ -211,6 +233,17 @@ def _index(spark: SparkSession, work_dir: str | None) -> VectorIndex:
     return VectorIndex(spark, f"{work_folder(spark, work_dir)}/passage_index", PASSAGE_SEARCH)
 
 
+def _updated_index(spark: SparkSession, data_dir: str, work_dir: str | None, first_load_until: datetime) -> VectorIndex:
+    def current(passages: DataFrame) -> DataFrame:
+        return spooled(collection.searchable(collection.newest_loads(passages)).select("passage_id", "embedding"))
+
+    index, passages = _index(spark, work_dir), datasets.read(spark, data_dir, "passages")
+    if not index.exists():
+        index.build(current(passages.where(F.col("indexed_at") < first_load_until)))
+    index.update(current(passages))
+    return index
+
+
 def _with_passages(questions: DataFrame, data_dir: str) -> DataFrame:
     questions, candidates = questions.dropDuplicates(["question_id"]), _candidates(questions.sparkSession, data_dir)
     hits = PASSAGE_SEARCH.nearest(collection.usable(questions), candidates, carry=["text"])

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.operators.blocks import GROUP
 from tidemill.operators.cells import DEFAULT_REACH, CellTree, TreeShape
 from tidemill.operators.search import Search
-from tidemill.sources.commit_log import Step
+from tidemill.sources.commit_log import Step, Version
 from tidemill.sources.table import Table
 from tidemill.workspace import spooled
 
-# The vectors record under this name which version of the centres they were placed by.
-_PLACED_BY = "centres"
-
-MAX_GROWTH = 2
+# The vectors record under these names which versions of the centres and of the retired keys go with them.
+_PLACED_BY, _RETIRED_BY = "centres", "retired"
 
 
 class VectorIndex:
-    """Build it once, then search it with any number of query batches."""
+    """Build it once, keep it current with updates, and search it with any number of query batches."""
 
     def __init__(self, spark: SparkSession, path: str, search: Search, shape: TreeShape = TreeShape()):
         self.centres = Table(spark, f"{path}/centres")
         self.vectors = Table(spark, f"{path}/vectors")
+        self.retired = Table(spark, f"{path}/retired")
         self._search = search
+        self._entry = [*search.item_keys, "added_after"]
         self._shape = shape
         self._trees: dict[int, CellTree] = {}
 
@@ -39,31 +40,50 @@ class VectorIndex:
 
     def add(self, items: DataFrame, step: Step | None = None) -> None:
         """Put new items into the existing leaves."""
-        self.vectors.append(self._clustered(items, self._open()[0]), step)
+        self.vectors.append(self._clustered(items, self._tree(self.vectors.head())), step)
 
     def update(self, items: DataFrame) -> None:
-        """Add those of ``items`` that are missing, or build anew once they are twice as many as at the last build."""
+        """Make ``items`` the content, without training: add those that are missing and retire all others.
+
+        Readers see both changes with one commit. If there is nothing to do, nothing is written.
+        """
         if not self.exists():
-            return self.build(items)
-        last_build = self.vectors.version_after(Step(_PLACED_BY, self.vectors.head().progress[_PLACED_BY]))
-        if items.count() > MAX_GROWTH * self.vectors.read(last_build).count():
-            return self.build(items)
-        return self.add(items.join(self.vectors.read(), list(self._search.item_keys), "left_anti"))
-
-    def search(self, queries: DataFrame, reach: float = DEFAULT_REACH) -> DataFrame:
-        tree, version = self._open()
+            self.build(items)
+            return
+        keys, head = list(self._search.item_keys), self.vectors.head()
+        live = self.live(head)
+        new = spooled(items.select(*keys, "embedding").join(live, keys, "left_anti"))
+        gone = spooled(live.select(*self._entry).join(items, keys, "left_anti"))
+        if not (new.isEmpty() and gone.isEmpty()):
+            if _RETIRED_BY in head.progress:
+                gone = gone.unionByName(self.retired.read(head.progress[_RETIRED_BY]))
+            self.add(new, Step(_RETIRED_BY, self.retired.save(gone)))
+
+    def live(self, version: Version | None = None) -> DataFrame:
+        """The stored vectors that are not retired, each with its leaf."""
+        version = version or self.vectors.head()
+        stored = self.vectors.read(version.number)
+        if _RETIRED_BY not in version.progress:
+            return stored
+        return stored.join(self.retired.read(version.progress[_RETIRED_BY]), self._entry, "left_anti")
+
+    def search(self, queries: DataFrame, reach: float = DEFAULT_REACH, version: int | None = None) -> DataFrame:
+        """Search the index as it is, or as it was at a ``version`` of its vectors."""
+        state = self.vectors.head() if version is None else self.vectors.version(version)
+        tree = self._tree(state)
         placed = spooled(tree.place(queries.select(self._search.query_key, "embedding")))
-        return tree.search(self._search, placed, self.vectors.read(version), reach)
+        return tree.search(self._search, placed, self.live(state), reach)
 
-    def _open(self) -> tuple[CellTree, int]:
-        """The tree in use, and the version of the vectors that goes with it."""
-        head = self.vectors.head()
-        placed_by = head.progress.get(_PLACED_BY)
+    def _tree(self, version: Version) -> CellTree:
+        """The tree that a version of the vectors was placed by."""
+        placed_by = version.progress.get(_PLACED_BY)
         if placed_by not in self._trees:
             self._trees = {placed_by: CellTree.from_table(self.centres.read(placed_by), self._shape)}
-        return self._trees[placed_by], head.number
+        return self._trees[placed_by]
 
     def _clustered(self, items: DataFrame, tree: CellTree) -> DataFrame:
         """With the rows of a leaf together, Parquet skips the leaves that no query asks for."""
         placed = tree.place(items.select(*self._search.item_keys, "embedding"))
+        # This tells an item from an earlier one of the same key that was retired.
+        placed = placed.withColumn("added_after", F.lit(self.vectors.head().number))
         return placed.hint("rebalance", GROUP).sortWithinPartitions(GROUP)
