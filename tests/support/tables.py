@@ -37,6 +37,11 @@ def read_dataset(folder, name):
     return list({row[table.column_names[0]]: row for row in table.to_pylist()}.values())
 
 
+def stored_row_count(table_folder):
+    """The rows in all files of a stored table, whether or not a read would show them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table_folder).rglob("*.parquet"))
+
+
 def rows_of(result):
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -36,17 +36,17 @@ class Vault:
         return len(self.key or b"") == 32 and self.status in ("open", "unverified", "no_file")
 
 
-def open_vaults(data_dir, gcm):
+def open_vaults(data_dir, gcm, needs_salt=True):
     files = read_dataset(data_dir, "vault_files")
-    return {row["vault_id"]: open_vault(row["body"], row["vault_key"], gcm) for row in files}
+    return {row["vault_id"]: open_vault(row["body"], row["vault_key"], gcm, needs_salt) for row in files}
 
 
-def open_vault(body, key, gcm):
+def open_vault(body, key, gcm, needs_salt=True):
     if body is None:
         return Vault(key, body, "no_file")
     try:
         document = json.loads(body, parse_constant=int)
-        salt, accounts = _decoded(document.get("salt")), []
+        salt, accounts = _decoded(document.get("salt")) if needs_salt else _typed(document.get("salt"), str), []
         for entry in _typed(document.get("accounts"), list):
             entry = _typed(entry, dict)
             sealed = _decoded(entry.get("encrypted_secret"))

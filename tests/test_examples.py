@@ -2,11 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
-from tests.support.tables import assert_rows, frame, write_dataset
+from tests.support.tables import assert_rows, frame, stored_row_count, write_dataset
 from tidemill.operators.answering import with_context
 from tidemill.operators.search import Search
 from tidemill.plans import employees, graph, todos, uploads
-from tidemill.sources.graph_store import GraphStore
 from tidemill.sources.table import Table
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -19,13 +18,13 @@ def write_log(folder, name, events):
 
 
 def test_an_employee_gets_a_raise_and_joins_a_second_department(spark, tmp_path):
-    writes = [(1, 10_000, "Software"), (2, 20_000, "IT"), (3, 22_000, "HR"), (4, 30_000, "Software")]
-    writes += [(1, 12_000, "Software"), (1, 5_000, "HR"), (5, 99_000, None)]
+    writes = [(1, 4_100, "Orchard"), (2, 3_700, "Cellar"), (3, 5_250, "Shop"), (4, 6_300, "Orchard")]
+    writes += [(1, 4_400, "Orchard"), (1, 900, "Shop"), (5, 9_900, None)]
     write_log(tmp_path, "employee_writes", [(id_, f"e{id_}", *job, "e@example.com", None) for id_, *job in writes])
 
-    assert_rows(employees.count_and_max(spark, tmp_path), [(5, 30_000)])
-    assert_rows(employees.sum_by_key(spark, tmp_path).where("emp_id = 1"), [(1, 2, 17_000)])
-    assert_rows(employees.filter_equals(spark, tmp_path, "e1").select("emp_salary"), [(12_000,), (5_000,)])
+    assert_rows(employees.count_and_max(spark, tmp_path), [(5, 6_300)])
+    assert_rows(employees.sum_by_key(spark, tmp_path).where("emp_id = 1"), [(1, 2, 5_300)])
+    assert_rows(employees.filter_equals(spark, tmp_path, "e1").select("emp_salary"), [(4_400,), (900,)])
 
     employees.keyed_table_load(spark, tmp_path, tmp_path / "work")
     rejected = Table(spark, f"{tmp_path}/work/rejected_writes").read()
@@ -60,12 +59,34 @@ def test_nearness_is_euclidean_and_the_lower_key_wins_a_tie(spark):
     assert_rows(contexts.drop("embedding"), [(1, [1, 2, 3, 4], "a\nb\nc\nd"), (2, [2, 3, 1, 4], "b\nc\na\nd")])
 
 
-def test_a_team_of_eleven_is_stored_once_however_often_it_is_loaded(spark, tmp_path):
-    teams = {"Mara": ["Lia", "Lev"], "Lia": ["Sam", "Sue", "Jo", "Jan", "Jim", "Joy"], "Joy": ["Ida", "Ian"]}
+def test_a_crew_is_stored_once_however_often_it_is_loaded(spark, tmp_path):
+    teams = {"Mara": ["Lia", "Lev", "Sam"], "Lev": ["Joy"], "Joy": ["Ida", "Ian"]}
     text = " ".join(f"{member} reports to {lead}." for lead, members in teams.items() for member in members)
     write_log(tmp_path, "team_notes", [(text,), ("Ida reports to Joy",)])
     for _ in range(2):
         edges = graph.knowledge_graph_build(spark, tmp_path, tmp_path / "work")
-        store = GraphStore(spark, f"{tmp_path}/work")
-        assert (store.nodes.read().count(), store.edges.read().count()) == (11, 10)
+        assert (stored_row_count(tmp_path / "work/nodes"), stored_row_count(tmp_path / "work/edges")) == (7, 6)
         assert_rows(edges.where("note_count > 1").select("src", "dst", "note_count"), [("Ida", "Joy", 2)])
+
+    write_dataset(tmp_path, "team_notes", [(3, START, "Ida reports to Joy. Sam works on Joy.")])
+    graph.knowledge_graph_build(spark, tmp_path, tmp_path / "work")
+    assert (stored_row_count(tmp_path / "work/nodes"), stored_row_count(tmp_path / "work/edges")) == (8, 7)
+    nodes = Table(spark, f"{tmp_path}/work/nodes").read()
+    assert_rows(nodes.where("node_id = 'Joy'"), [("Joy", ["Person", "Product", "__Entity__"])])
+
+
+def test_daily_upserts_write_only_what_is_newer_than_the_stored_table(spark, tmp_path):
+    def run():
+        return employees.keyed_upsert(spark, tmp_path, tmp_path / "work").drop("batch_date", "writes", "rejected")
+
+    salaries = [(1, 5), (2, 6), (1, 7)]
+    write_log(tmp_path, "employee_writes", [(id_, "e", pay, "Shop", None, None) for id_, pay in salaries])
+    folder = tmp_path / "work/staff/employees"
+    assert_rows(run(), [(1, 0, 1), (1, 0, 2), (0, 1, 2)])
+    assert_rows(run(), [(0, 1, 2)] * 3)
+    assert (stored_row_count(folder), len(Table(spark, str(folder)).head().batches)) == (3, 3)
+
+    write_dataset(tmp_path, "employee_writes", [(10 + id_, START, id_, "e", 1, "Shop", None, None) for id_ in (1, 3)])
+    assert_rows(run(), [(1, 1, 3)] + [(0, 1, 3)] * 3)
+    assert stored_row_count(folder) == 4
+    assert_rows(Table(spark, str(folder)).read().select("emp_id", "emp_salary"), [(1, 7), (2, 6), (3, 1)])

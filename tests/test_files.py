@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests.support.tables import assert_rows, frame, read_dataset, rows_of, run_sql, write_dataset
+from tests.support.tables import assert_matches_sql, assert_rows, frame, read_dataset, rows_of, run_sql, write_dataset
+from tidemill.operators import joins
 from tidemill.plans import uploads, uploads_sql
 from tidemill.sources import delimited, objects
 from tidemill.sources.table import Table
@@ -55,6 +56,31 @@ def test_a_request_goes_on_after_a_write_fails(spark, tmp_path):
     assert (folder / "a").read_bytes() == b"new"
 
 
+def test_a_flat_folder_is_uploaded_in_pages_and_a_failure_stays_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "KEYS_PER_BATCH", 7)
+    source, target = tmp_path / "source", tmp_path / "work/bucket/uploads"
+    files = {f"{number}.bin": bytes(number) for number in range(50)} | {"_large": bytes(3 << 20), ".dot": b"1"}
+    (target / "blocked/by a folder").mkdir(parents=True)
+    (target / ".dot").write_bytes(b"old")
+    source.mkdir()
+    (source / "dead").symlink_to(tmp_path / "nowhere")
+    for name, data in (files | {"blocked": b""}).items():
+        (source / name).write_bytes(data)
+
+    stored = [(n, "success", f"uploads/{n}", len(data), hashlib.sha256(data).hexdigest()) for n, data in files.items()]
+    failed = [("dead", "open_error", None, None, None), ("blocked", "error", None, None, None)]
+    for _ in range(2):
+        assert_rows(uploads.upload_folder(spark, str(source), tmp_path / "work"), stored + failed)
+    assert {path.name: path.read_bytes() for path in target.rglob("*") if path.is_file()} == files
+    assert len(list(source.iterdir())) == len(files) + 2
+
+
+def test_too_many_files_to_broadcast_give_the_same_objects(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert not joins.is_small(frame(spark, [("x" * 101,)], "name string"))
+    assert_matches_sql(uploads.object_sink(spark, awkward_dir), uploads_sql.STORED_OBJECTS, awkward_dir)
+
+
 def test_result_maps(spark, data_dir):
     expected = {
         event_id: {entry["file_name"]: entry["outcome"] for entry in result}

@@ -1,16 +1,19 @@
 """Extraction with a model, the stored graph, and traversal on graphs of known shape."""
 
 import json
+import random
+import re
 from datetime import datetime, timezone
 
 import pytest
 
-from tests.support.tables import assert_rows, frame, rows_of, run_sql, write_dataset
-from tidemill.operators import extraction, joins, traversal
+from tests.support.tables import assert_rows, frame, read_dataset, rows_of, run_sql, write_dataset
+from tidemill.operators import extraction, graph_context, joins, prose, traversal
 from tidemill.operators.graph import edges
 from tidemill.plans import graph, graph_sql
 from tidemill.sources.graph_store import GraphStore
 from tidemill.sources.table import Table
+from tidemill.workspace import spooled
 
 NOW = datetime(2025, 3, 1, tzinfo=timezone.utc)
 LINKS = "src string, dst string"
@@ -79,3 +82,71 @@ def test_components_of_a_chain_a_star_and_lone_nodes(spark):
     expected += [(f"s{spoke:03}", "s000", 300) for spoke in range(300)]
     nodes = frame(spark, [row[:1] for row in expected], "node_id string")
     assert_rows(traversal.components(nodes, frame(spark, links, LINKS)), expected)
+
+
+def test_a_long_chain_makes_no_pairs_on_the_way_to_its_one_cycle(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(traversal, "spooled", lambda rows: written.append(spooled(rows)) or written[-1])
+    links = [*chain("n", 160), ("n151", "n150")]
+    assert_rows(traversal.cycles(frame(spark, links, LINKS)), [("n150", 2, "n150", 2), ("n151", 2, "n150", 2)])
+    assert max(rows.count() for rows in written) <= 4 * len(links)
+
+
+def test_links_on_cycles_are_those_whose_target_leads_back(spark):
+    chance = random.Random(0)
+    links = {(f"n{src}", f"n{src + chance.choice([-3, -1, 1, 2])}") for src in range(80) for _ in range(2)}
+    reached = set(links)
+    while further := {(src, far) for src, dst in reached for near, far in links if near == dst} - reached:
+        reached |= further
+    expected = [(src, dst) for src, dst in links if (dst, src) in reached]
+    assert 0 < len(expected) < len(links)
+    assert_rows(traversal.links_on_cycles(frame(spark, links, LINKS)), expected)
+
+
+def test_prose_in_many_wordings(spark):
+    cases = {
+        "Ana Öz, Bo and Cy-Lee report to Di": "Ana Öz>Di Bo>Di Cy-Lee>Di",
+        "Since the move, Ana\nreports  to Bo for now. Cy no longer reports to Bo.": "Ana>Bo",
+        "Today Di supervises Ana, Bo, and Cy": "Ana>Di Bo>Di Cy>Di",
+        "Ana REPORTS TO Bo, who Manages Atlas": "Ana>Bo Bo*Atlas",
+        "Ana reports to Bo and Cy reports to Di": "Ana>Bo Cy>Di",
+        "Ana helps out with Atlas but does not manage Kite and also works on Loom": "Ana+Atlas Ana+Loom",
+        "Bo works on Atlas, managed by Ana. Kite is run by Cy": "Bo+Atlas Ana*Atlas Cy*Kite",
+        "Atlas was managed by Ana. Bo used to work on Kite. Neither Bo nor Cy reports to Di": "",
+        "Does Ana report to Bo? Filler words run on and Ana naps": "",
+        None: "",
+    }
+    rels = {">": "REPORTS_TO", "+": "WORKS_ON", "*": "MANAGES"}
+    expected = [
+        (no, src, rels[mark], dst)
+        for no, stated in enumerate(cases.values())
+        for src, mark, dst in re.findall(r"(\w.*?)([>+*])(\w+)", stated)
+    ]
+    assert_rows(edges(prose.by_prose(frame(spark, enumerate(cases), "no int, text string"), "no"), "no"), expected)
+
+
+def test_prose_extraction_finds_at_least_the_plain_statements(spark, data_dir, tmp_path):
+    found = set(rows_of(graph.prose_graph_extraction(spark, data_dir)))
+    assert found >= {row[:4] for row in rows_of(run_sql(graph_sql.STATED_EDGES, data_dir))}
+    built = graph.knowledge_graph_build(spark, data_dir, tmp_path, prose.by_prose)
+    assert_rows(built.select("src", "rel", "dst"), {row[1:] for row in found})
+
+
+def test_graph_context_equals_a_search_for_every_name(spark, data_dir):
+    links, expected = [row[:3] for row in rows_of(run_sql(graph_sql.LABELLED_EDGES, data_dir))], []
+    names = sorted({name for src, _, dst in links for name in (src, dst)})
+    for note in read_dataset(data_dir, "team_notes"):
+        text = " ".join((note["text"] or "").split())
+        named = [name for name in names if re.search(rf"(?<![^\W_]|-){re.escape(name)}(?![^\W_]|-)", text)]
+        sources = {*named, *(dst for src, _, dst in links if src in named)}
+        facts = sorted(" ".join(link) for link in links if link[0] in sources)
+        expected.append((note["note_id"], named, len(facts), "\n".join(facts)))
+    assert_rows(graph.graph_context_retrieval(spark, data_dir), expected)
+
+
+def test_names_may_overlap_and_hold_any_character(spark):
+    nodes = frame(spark, [("Ana",), ("Ana Bo",), ("Bo",), ("R&D",), (".Net",)], "node_id string")
+    questions = "(Ana\n Bo)", "Ana-Bo, Anabel, Bo2, ana", "R&D's .Net", "My.Net"
+    texts = frame(spark, enumerate(questions), "no int, text string")
+    expected = [(0, "Ana"), (0, "Ana Bo"), (0, "Bo"), (2, "R&D"), (2, ".Net")]
+    assert_rows(graph_context.named_entities(texts, "no", nodes), expected)

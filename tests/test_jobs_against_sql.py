@@ -52,6 +52,7 @@ CASES = {
     history.history_compaction: history_sql.COMPACTED_HISTORY,
     employees.keyed_table_load: employees_sql.ALL_EMPLOYEES,
     employees.keyed_upsert: employees_sql.DAILY_UPSERTS,
+    employees.stored_table_lookups: employees_sql.ANSWERED_LOOKUPS,
     employees.drop_and_readd_column: employees_sql.EMPLOYEES_AFTER_EMAIL_RESET,
     employees.stream_keyed_upsert: employees_sql.WINNING_WRITES,
     employees.project_columns: employees_sql.IDS_AND_NAMES,
@@ -69,6 +70,7 @@ CASES = {
     todos.delete_by_key: todos_sql.BULK_DELETE_ANSWERS,
     todos.todo_daily_backlog: todos_sql.DAILY_BACKLOG,
     todos.stream_apply_mutations: todos_sql.LIVE_TODOS,
+    todos.stream_todo_numbering: todos_sql.LIVE_TODOS_NUMBERED_ON_ARRIVAL,
     uploads.upload_run: uploads_sql.RESPONSES,
     uploads.object_sink: uploads_sql.STORED_OBJECTS,
     uploads.session_gate: uploads_sql.ADMISSIONS,

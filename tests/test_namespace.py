@@ -1,48 +1,25 @@
-"""Tables that are replaced, branched and queried together."""
+"""Tables that are replaced and queried together."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows
-from tidemill.sources import statements
-from tidemill.sources.commit_log import CommitConflict
-from tidemill.sources.keyed_table import distinct_rows
+from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.namespace import Namespace
 
-SIZES = "SELECT (SELECT count(*) FROM plain), (SELECT count(*) FROM keyed)"
-
 
 @pytest.fixture
 def namespace(spark, tmp_path):
-    namespace = Namespace(spark, str(tmp_path), folds={"keyed": distinct_rows}).create_if_missing()
+    namespace = Namespace(spark, str(tmp_path)).create_if_missing()
     namespace.table("plain").save(spark.range(3))
     for size in 1, 2:
-        namespace.table("keyed").upsert(spark.range(size))
-    namespace.fork("trial")
-    for table in namespace.tables("trial").values():
-        statements.delete(table, F.col("id") == 0)
+        KeyedTable(spark, f"{tmp_path}/keyed", ["id"], ["n"]).upsert(spark.range(size).withColumn("n", F.lit(size)))
     return namespace
 
 
-def test_sql_sees_the_branch_in_use(spark, namespace):
-    for branch, sizes in ("trial", (2, 1)), ("main", (3, 2)):
-        namespace.use(branch)
-        assert_rows(spark.sql(SIZES), [sizes])
-
-
-def test_a_merge_brings_over_all_tables_and_new_ones(spark, namespace):
-    namespace.table("new").on_branch("trial").save(spark.range(1))
-    namespace.merge_branch("trial")
-    namespace.use()
-    assert_rows(spark.sql(f"{SIZES}, id FROM new"), [(2, 1, 0)])
-
-
-def test_a_conflict_in_one_table_merges_none(spark, namespace):
-    namespace.table("plain").append(spark.range(1))
-    with pytest.raises(CommitConflict):
-        namespace.merge_branch("trial")
+def test_sql_sees_one_row_per_key_of_a_table_opened_by_its_path_alone(spark, namespace):
     namespace.use()
-    assert_rows(spark.sql(SIZES), [(4, 2)])
+    assert_rows(spark.sql("SELECT id, n FROM plain LEFT JOIN keyed USING (id)"), [(0, 2), (1, 2), (2, None)])
 
 
 def test_a_replaced_namespace_shows_no_old_rows_but_keeps_their_versions(spark, namespace):

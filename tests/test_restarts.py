@@ -1,13 +1,24 @@
 """Jobs that are run again, fed in pieces, or stopped between two commits end where a single run does."""
 
-import threading
-from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support.tables import assert_matches_sql, assert_rows, rows_of, write_dataset
-from tidemill.plans import employees, graph, indexing, retrieval, specimens, todos, uploads, uploads_sql, vaults
+from tidemill.plans import (
+    employees,
+    graph,
+    history,
+    indexing,
+    retrieval,
+    specimens,
+    todos,
+    uploads,
+    uploads_sql,
+    vaults,
+)
 from tidemill.sources.commit_log import CommitLog
 from tidemill.sources.model_results import ModelResults
 from tidemill.sources.table import Table
@@ -27,6 +38,7 @@ STREAMS = {
 
 RERUNS = [
     specimens.versioned_table_run,
+    history.version_rollback,
     employees.keyed_table_load,
     todos.todo_replay,
     todos.append_with_ids,
@@ -36,14 +48,23 @@ RERUNS = [
 ]
 
 
-def stop_after_next_commit(patch):
-    commit = CommitLog.commit
+def stop_after_commit(patch, number):
+    """Returns a counter whose next value is one more than the commits made."""
+    commit, numbers = CommitLog.commit, count(1)
 
     def commit_and_stop(*args, **kwargs):
-        commit(*args, **kwargs)
-        raise InterruptedError("stopped by the test")
+        version = commit(*args, **kwargs)
+        if next(numbers) == number:
+            raise InterruptedError("stopped by the test")
+        return version
 
     patch.setattr(CommitLog, "commit", commit_and_stop)
+    return numbers
+
+
+def stored_tables(spark, folder):
+    tables = {log.parent.relative_to(folder): Table(spark, str(log.parent)) for log in folder.rglob("log")}
+    return {name: table.read().drop("committed_at") for name, table in tables.items()}
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -57,37 +78,42 @@ def test_a_stream_resumes_with_late_and_repeated_rows(spark, awkward_dir, awkwar
 
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after_next_commit(patch)
+        stop_after_commit(patch, 1)
         deliver(1)
     assert_rows(deliver(2), rows_of(job(spark, awkward_dir)))
 
 
 @pytest.mark.parametrize("job", RERUNS, ids=lambda job: job.__name__)
-def test_a_job_can_be_stopped_and_rerun(spark, awkward_dir, tmp_path, monkeypatch, job):
-    expected = rows_of(job(spark, awkward_dir, tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after_next_commit(patch)
-        job(spark, awkward_dir, tmp_path)
-    assert_rows(job(spark, awkward_dir, tmp_path), expected)
-
-
-@contextmanager
-def losing_executors(spark, times):
-    """Now and then make Spark forget all shuffle output, as it does when the executor holding it is lost."""
-    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if not finished.wait(0.7):
-                tracker.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+def test_a_first_run_can_be_stopped_at_its_start_middle_and_end(spark, awkward_dir, tmp_path, monkeypatch, job):
+    with monkeypatch.context() as patch:
+        numbers = stop_after_commit(patch, None)
+        expected = rows_of(job(spark, awkward_dir, tmp_path / "clean"))
+    commits, tables = next(numbers) - 1, stored_tables(spark, tmp_path / "clean")
+    for stop in {1, (commits + 1) // 2, commits}:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_after_commit(patch, stop)
+            job(spark, awkward_dir, tmp_path / str(stop))
+        assert_rows(job(spark, awkward_dir, tmp_path / str(stop)), expected)
+        recovered = stored_tables(spark, tmp_path / str(stop))
+        for name, rows in tables.items():
+            assert_rows(recovered[name], rows_of(rows))
+
+
+@pytest.mark.parametrize("stop", [1, 2, 3, 4])
+def test_ids_given_by_a_stream_never_change(spark, awkward_rows, tmp_path, monkeypatch, stop):
+    def deliver(*requests):
+        rows = [(number, awkward_rows["todo_requests"][0][1], *rest) for number, *rest in requests]
+        return todos.stream_todo_numbering(spark, write_dataset(tmp_path, "todo_requests", rows), tmp_path / "work")
+
+    first = (5, "create", None, "a", True), (3, "create", 7, "own id", None), (4, "create", None, None, None)
+    assert_rows(deliver(*first), [(7, "own id", False, 3, False), (8, "a", False, 5, True)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_commit(patch, stop)
+        deliver((7, "create", None, "", None), (6, "create", None, "a", None), *first)
+    live = deliver((1, "create", None, "late", None), (8, "delete", 7, None, None), *first)
+    assert_rows(live.select("todo_id", "text", "request_id"), [(8, "a", 5), (9, "a", 6), (10, "", 7), (11, "late", 1)])
+    assert_rows(Table(spark, f"{tmp_path}/work/highest_id").read(), [(11,)])
+    assert_rows(Table(spark, f"{tmp_path}/work/invalid_requests").read().select("reason"), [("missing text",)])
 
 
 @pytest.mark.parametrize(
@@ -95,10 +121,22 @@ def losing_executors(spark, times):
     [todos.todo_replay, uploads.object_sink, vaults.vault_enrolment_run, graph.graph_components],
     ids=lambda job: job.__name__,
 )
-def test_recomputing_lost_shuffle_output_changes_no_result(spark, awkward_dir, job):
-    with losing_executors(spark, times=10):
-        disturbed = rows_of(job(spark, awkward_dir))
-    assert_rows(job(spark, awkward_dir), disturbed)
+def test_recomputing_lost_shuffle_output_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    expected, write, reruns = rows_of(job(spark, awkward_dir)), DataFrameWriter.parquet, []
+    outputs, executor = spark._jsc.sc().env().mapOutputTracker(), spark._jsc.sc().env().executorId()
+
+    def lose_shuffles_and_write(writer, path, partitionBy=None):
+        """Run the shuffles, forget their output as Spark does when an executor is lost, and only then write."""
+        shuffled = writer._df._jdf.javaRDD()
+        outputs.removeOutputsOnExecutor(executor)
+        rows = type(writer._df)(spark._jsparkSession.createDataFrame(shuffled, writer._df._jdf.schema()), spark)
+        write(rows.write, path, partitionBy=partitionBy)
+        newest = max(map(int, outputs.shuffleStatuses().keySet().mkString(" ").split()))
+        reruns.append(outputs.getNumAvailableOutputs(newest) > 0)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_shuffles_and_write)
+    assert_rows(job(spark, awkward_dir), expected)
+    assert sum(reruns) >= 2
 
 
 def test_a_late_file_never_replaces_a_newer_object(spark, awkward_dir, awkward_rows, tmp_path):

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_rows, executed_plan, frame, rows_of, write_dataset
 from tidemill.operators.mutations import MergeRules
 from tidemill.plans import specimens
-from tidemill.sources import statements
+from tidemill.sources import keyed_table, statements
 from tidemill.sources import table as table_module
 from tidemill.sources.commit_log import CommitConflict, Step
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable
 from tidemill.sources.merge_target import MergeTarget
 from tidemill.sources.table import Table
 
@@ -36,6 +36,24 @@ def test_a_filter_on_the_partition_column_opens_no_other_partition(table):
     assert_rows(table.read().where("kind = 'a'"), ROWS[:2])
 
 
+def test_reading_some_partitions_opens_no_other_even_for_null(table):
+    for values, expected in [((None,), ROWS[4:]), (("a", "", "unknown"), [*ROWS[:2], ROWS[3]])]:
+        rows = table.read_partitions(*values)
+        assert_rows(rows, expected)
+        assert len(rows.inputFiles()) == len(files_read(rows))
+
+
+def test_the_lifecycle_drops_what_a_stopped_run_left_in_the_catalog(spark, awkward_dir, tmp_path, monkeypatch):
+    before, sql = spark.catalog.listDatabases(), spark.sql
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", lambda text: text.startswith("DROP NAMESPACE botany") or sql(text))
+        specimens.table_lifecycle(spark, awkward_dir, tmp_path)
+    assert spark.catalog.listDatabases() != before
+    rerun = specimens.table_lifecycle(spark, awkward_dir, tmp_path)
+    assert_rows(rerun, rows_of(specimens.table_lifecycle(spark, awkward_dir)))
+    assert spark.catalog.listDatabases() == before
+
+
 def test_an_update_rewrites_only_its_partition_and_leaves_the_old_version(table):
     before = files_read(table.read())
     statements.update(table, F.col("n") == 1, {"n": F.col("n") * 10})
@@ -147,8 +165,9 @@ def test_a_merge_off_the_partition_column_is_strict_unless_losers_are_set_aside(
     assert_rows(losers.read(), [(1, 3, "old")])
 
 
-def test_a_keyed_table_compacts_small_batches_and_leaves_the_large_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_batches=3)
+def test_a_folded_table_compacts_later_batches_and_leaves_the_initial_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BATCHES", 3)
+    table = FoldedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     table.upsert(spark.range(20_000).withColumn("n", F.lit(1)))
     large = table.head().batches[0]
     for _ in range(5):

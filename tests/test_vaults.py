@@ -39,6 +39,11 @@ def opened(data_dir, gcm):
     return open_vaults(data_dir, gcm)
 
 
+@pytest.fixture(scope="session")
+def opened_by_key(data_dir, gcm):
+    return open_vaults(data_dir, gcm, needs_salt=False)
+
+
 @pytest.fixture(scope="session")
 def events(data_dir):
     return sorted(read_dataset(data_dir, "vault_events"), key=lambda event: (event["happened_at"], event["event_id"]))
@@ -165,25 +170,52 @@ def test_enrolment_and_its_rerun(spark, data_dir, opened, events, gcm, tmp_path)
     assert refused + sum(len(value) == 12 for value in fresh) == sum(event["kind"] == "add" for event in events)
 
 
-def test_a_flood_of_adds_continues_in_further_documents(spark, awkward_dir, tmp_path):
-    in_pieces = vaults.vault_enrolment_run(spark, awkward_dir, tmp_path, max_adds=4)
-    assert_rows(in_pieces, rows_of(vaults.vault_enrolment_run(spark, awkward_dir)))
-    further = rows_of(Table(spark, f"{tmp_path}/vaults").read().where("first_account_no > 0"))
-    assert max(body.count("encrypted_secret") for *_, body in further) == 4
-
-
-def test_codes_at_views(spark, data_dir, opened, events):
+def test_a_second_run_keeps_every_saved_byte_of_the_first(spark, data_dir, opened, events, tmp_path):
+    rows = rows_of(vaults.saved_vault_enrolment(spark, data_dir, tmp_path))
+    early = [event for event in events if event["happened_at"] < vaults.SECOND_RUN_FROM]
+    for run_no, (lists, _) in enumerate([replay(opened, early), replay(opened, events)], 1):
+        expected = [(id_, no, a.issuer, a.name, digest(a.secret)) for id_ in lists for no, a in enumerate(lists[id_])]
+        assert sorted((*row[1:5], row[7]) for row in rows if row[0] == run_no) == sorted(expected)
+    assert {row[1:] for row in rows if row[0] == 1} <= {row[1:] for row in rows if row[0] == 2}
+    assert_rows(vaults.saved_vault_enrolment(spark, data_dir, tmp_path), rows)
+
+
+def test_a_flood_of_adds_makes_one_document_with_its_salt_or_an_error(spark, tmp_path, monkeypatch):
+    names = [str(number) for number in range(250_002)]
+    write_dataset(tmp_path, "vault_files", [(1, KEY, None)])
+    write_dataset(tmp_path, "vault_events", [(int(n), NOW, 1, "add", f"otpauth://totp/{n}?secret=MFRA") for n in names])
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="Vault 1 would not fit"):
+        patch.setattr("tidemill.operators.vaults.MAX_DOCUMENT_BYTES", 1 << 20)
+        vaults.vault_enrolment_run(spark, tmp_path, tmp_path / "work")
+    assert vaults.vault_enrolment_run(spark, tmp_path, tmp_path / "work").count() == len(names)
+    (document,) = (json.loads(body) for *_, body in rows_of(Table(spark, f"{tmp_path}/work/vaults").read()))
+    assert len(document["salt"]) == 24
+    assert [account["account_name"] for account in document["accounts"]] == names
+
+
+def test_a_damaged_salt_makes_a_vault_unreadable_but_stops_neither_codes_nor_rotation(spark, tmp_path):
+    sealed = spark.range(1).select(crypto.seal(F.lit("MFRA"), F.lit(KEY))).first()[0]
+    body = json.dumps({"salt": 'not "base64"', "accounts": [{"encrypted_secret": b64encode(sealed).decode()}]})
+    write_dataset(tmp_path, "vault_files", [(1, KEY, body)])
+    write_dataset(tmp_path, "vault_events", [(1, NOW, 1, "view", None)])
+    assert_rows(vaults.vault_unlock(spark, tmp_path), [(1, "unreadable", None, None)])
+    assert_rows(vaults.bulk_time_codes(spark, tmp_path), [(1, 0, 1, one_time_code(b"MFRA", int(NOW.timestamp())))])
+    rotated = vaults.rotate_keys(datasets.read(spark, tmp_path, "vault_files").withColumn("new_key", F.lit(KEY[::-1])))
+    assert [(row.rotated, json.loads(row.body)["salt"]) for row in rotated.collect()] == [(True, 'not "base64"')]
+
+
+def test_codes_at_views(spark, data_dir, opened_by_key, events):
     expected = [
         (event["event_id"], no, event["vault_id"], one_time_code(account.secret, seconds(event)))
-        for event, no, account in viewed_accounts(opened, events)
+        for event, no, account in viewed_accounts(opened_by_key, events)
     ]
     assert_rows(vaults.bulk_time_codes(spark, data_dir), expected)
 
 
-def test_codes_per_period(spark, data_dir, opened, events):
+def test_codes_per_period(spark, data_dir, opened_by_key, events):
     periods = Counter(
         (event["vault_id"], no, seconds(event) // 30 * 30, account.secret)
-        for event, no, account in viewed_accounts(opened, events)
+        for event, no, account in viewed_accounts(opened_by_key, events)
     )
     expected = [
         (vault_id, no, datetime.fromtimestamp(start, timezone.utc), views, one_time_code(secret, start))
@@ -207,16 +239,16 @@ def test_screens(spark, data_dir, opened, events):
     assert_rows(vaults.code_expiry_report(spark, data_dir), expected)
 
 
-def test_key_rotation(spark, data_dir, opened, gcm):
+def test_key_rotation(spark, data_dir, opened_by_key, gcm):
     rows = rows_of(vaults.rotate_keys(datasets.read(spark, data_dir, "vault_files").withColumn("new_key", F.lit(KEY))))
-    assert sorted(row[0] for row in rows) == sorted(opened)
+    assert sorted(row[0] for row in rows) == sorted(opened_by_key)
     nonces = []
     for vault_id, rotated, count, body in rows:
-        before = opened[vault_id]
+        before = opened_by_key[vault_id]
         if before.status != "open":
             assert (rotated, count, body) == (False, None, before.body)
             continue
-        after = open_vault(body, KEY, gcm)
+        after = open_vault(body, KEY, gcm, needs_salt=False)
         assert (rotated, count, after.salt) == (True, len(before.accounts), before.salt)
         for old, new in zip(before.accounts, after.accounts, strict=True):
             assert (new.issuer, new.name, new.secret) == (old.issuer, old.name, old.secret)

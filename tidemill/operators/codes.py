@@ -137,7 +137,7 @@ def _timeline(events: DataFrame, adds: DataFrame, writable: DataFrame) -> DataFr
 
 
 def _signing_accounts(files: DataFrame) -> DataFrame:
-    stored = vaults.accounts(vaults.unlock(files).where("status = 'open'"))
+    stored = vaults.accounts(vaults.unlock(files, needs_salt=False).where("status = 'open'"))
     return stored.select("vault_id", "account_no", otp.signing_key(F.col("secret")).alias("signing_key"))
 
 

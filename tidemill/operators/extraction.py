@@ -60,12 +60,18 @@ def by_patterns(texts: DataFrame, key: str) -> DataFrame:
             readings.append(F.when(sentence.contains(f" {verb} "), edge))
         return F.coalesce(*readings)
 
+    sentences = F.split(F.regexp_replace(F.coalesce("text", F.lit("")), r"(?U)\s{2,}|[\s&&[^ ]]", " "), r"\.")
+    stated = F.transform(F.filter(sentences, lambda sentence: sentence.rlike(_STATEMENT)), relationship)
+    return stated_documents(texts, key, stated)
+
+
+def stated_documents(texts: DataFrame, key: str, stated: Column) -> DataFrame:
+    """Graph documents from the relationships that each text has ``stated``, whose kinds give their ends' types."""
+
     def endpoints(edge: Column) -> Column:
         typed = (edge["src"], F.lit(SUBJECT_TYPE)), (edge["dst"], object_type(edge["rel"]))
         return F.array(*[F.struct(name.alias("id"), kind.alias("type")) for name, kind in typed])
 
-    sentences = F.split(F.regexp_replace(F.coalesce("text", F.lit("")), r"(?U)\s{2,}|[\s&&[^ ]]", " "), r"\.")
-    stated = F.transform(F.filter(sentences, lambda sentence: sentence.rlike(_STATEMENT)), relationship)
     # Repeated rows are dropped after the extraction, when the texts no longer have to be shuffled.
     found = texts.select(key, stated.alias("relationships")).distinct()
     nodes = F.flatten(F.transform("relationships", endpoints))

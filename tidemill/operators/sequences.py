@@ -34,7 +34,7 @@ def running(
     from. It affects only how evenly the work is split.
     """
     previous, totals = previous or {}, totals or {}
-    sliced = _sliced(rows, keys, order, rows if spread_like is None else spread_like)
+    cut = sliced(rows, keys, order, rows if spread_like is None else spread_like)
 
     def last_before(window, value):
         return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -44,7 +44,7 @@ def running(
 
     slices = Window.partitionBy(*keys).orderBy("_slice")
     handed_on = (
-        sliced.where("_is_cut")
+        cut.where("_is_cut")
         .groupBy(*keys, "_slice")
         .agg(
             *[F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(name) for name, v in previous.items()],
@@ -59,7 +59,7 @@ def running(
     )
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     # Only keys with a landmark have several slices, so the summary has at most two rows per landmark.
-    return _attach(sliced, handed_on, [*keys, "_slice"]).select(
+    return _attach(cut, handed_on, [*keys, "_slice"]).select(
         *rows.columns,
         *[F.coalesce(last_before(within, value), f"_earlier_{name}").alias(name) for name, value in previous.items()],
         *[
@@ -76,7 +76,7 @@ def numbered(
     return running(rows, keys, order, totals={name: F.lit(1)}, spread_like=spread_like)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame) -> DataFrame:
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame) -> DataFrame:
     """Add ``_slice``: how many landmarks of the row's key lie at or before it."""
     marks = landmarks(sample_from.select(*keys, *order))
     cuts = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")

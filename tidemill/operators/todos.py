@@ -30,6 +30,11 @@ _IS_LIVE = "created IS NOT NULL AND (deleted IS NULL OR deleted.position < creat
 _IS_COMPLETED = "coalesce(updated.position > created.position AND updated.completed, false)"
 
 
+def without_texts(requests: DataFrame) -> DataFrame:
+    """Keeps the texts out of a shuffle where it only matters whether there is one."""
+    return requests.withColumn("text", F.expr("if(text IS NULL, NULL, true)"))
+
+
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """Each request that can never be carried out, once, with a ``reason``."""
     return requests.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct()
@@ -74,12 +79,12 @@ def outcomes(requests: DataFrame) -> DataFrame:
 
 def misses(requests: DataFrame) -> DataFrame:
     """The updates and deletes whose todo did not exist in their turn."""
-    return outcomes(_without_texts(requests)).where("outcome = 'not_found'").select("request_id", "todo_id")
+    return outcomes(without_texts(requests)).where("outcome = 'not_found'").select("request_id", "todo_id")
 
 
 def daily_backlog(requests: DataFrame) -> DataFrame:
     """The numbers of open and completed todos at the end of each day that had a request."""
-    daily = marks(_without_texts(requests), utc_date("requested_at").alias("request_date"))
+    daily = marks(without_texts(requests), utc_date("requested_at").alias("request_date"))
     # From here on a todo has one row per day at most.
     days = Window.partitionBy("todo_id").orderBy("request_date")
     so_far = daily.withColumns({name: F.max(name).over(days) for name in _MARKS})
@@ -92,11 +97,6 @@ def daily_backlog(requests: DataFrame) -> DataFrame:
     return per_day.withColumns({name: F.sum(name).over(Window.orderBy("request_date")) for name in counted})
 
 
-def _without_texts(requests: DataFrame) -> DataFrame:
-    """Keeps the texts out of a shuffle where it only matters whether there is one."""
-    return requests.withColumn("text", F.expr("if(text IS NULL, NULL, true)"))
-
-
 def _fault() -> Column:
     return F.expr(
         """CASE WHEN op IS NULL OR op NOT IN ('create', 'update', 'delete') THEN 'unknown op'

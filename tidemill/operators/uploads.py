@@ -42,15 +42,16 @@ def contents(log: DataFrame) -> DataFrame:
     return files.where("content IS NOT NULL")
 
 
-def with_statuses(requests: DataFrame) -> DataFrame:
-    """Give each entry of a :func:`file_list` the ``status`` that it will have if the store takes it.
+def is_usable_name(name: Column) -> Column:
+    """A name is refused if it could leave the uploads folder or no file system would take it."""
+    return F.octet_length(name).between(1, MAX_NAME_BYTES) & ~name.isin(".", "..") & ~name.rlike(r"[/\x00]")
+
 
-    A name is refused if it could leave the uploads folder or no file system would take it.
-    """
+def with_statuses(requests: DataFrame) -> DataFrame:
+    """Give each entry of a :func:`file_list` the ``status`` that it will have if the store takes it."""
 
     def checked(file: Column) -> Column:
-        name = file["file_name"]
-        usable = F.octet_length(name).between(1, MAX_NAME_BYTES) & ~name.isin(".", "..") & ~name.rlike(r"[/\x00]")
+        usable = is_usable_name(file["file_name"])
         status = F.when(file["size"].isNull(), "open_error").when(usable, "success").otherwise("error")
         return file.withField("status", status)
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import salted_lookup, sieve
 from tidemill.operators.mutations import any_null
+from tidemill.operators.ranking import latest_per_key
 
 
 def accepted_writes(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,21 +22,40 @@ def rejected_writes(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return writes.where(any_null(keys)).distinct().withColumn("reason", F.concat(F.lit("null key: "), missing))
 
 
-def batch_report(writes: DataFrame, keys: Sequence[str], write_id: str, batch: Column) -> DataFrame:
-    """What each batch of writes does to an empty table when the batches are applied in order.
+def compare_batches(
+    writes: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], batch: Column
+) -> DataFrame:
+    """Each ``batch``'s latest write of each key, held against the ``stored`` rows and the batches before it.
 
-    A key is new in the first batch that holds it and overwritten in all later ones, so a backlog of
-    any number of batches takes one pass. The columns are ``batch``, ``writes``, ``rejected``,
-    ``new_keys``, ``overwritten_keys`` and ``table_rows``.
+    ``is_new`` says that the key was unknown by then, and ``wins`` that the write is the latest so far. A
+    backlog of any number of batches takes one pass.
     """
-    per_key = writes.select(write_id, *keys, batch.alias("batch")).distinct().groupBy(*keys, "batch").count()
-    # After the grouping a key has one row per batch at most, however often it was written.
-    per_key = per_key.withColumn("_is_new", F.col("batch") == F.min("batch").over(Window.partitionBy(*keys)))
-    keyless = any_null(keys)
-    per_batch = per_key.groupBy("batch").agg(
-        F.sum("count").alias("writes"),
-        F.sum(F.when(keyless, F.col("count")).otherwise(0)).alias("rejected"),
-        F.count_if(~keyless & F.col("_is_new")).alias("new_keys"),
-        F.count_if(~keyless & ~F.col("_is_new")).alias("overwritten_keys"),
-    )
-    return per_batch.withColumn("table_rows", F.sum("new_keys").over(Window.orderBy("batch")))
+    position = F.struct(*order)
+    latest = latest_per_key(writes.withColumn("batch", batch), [*keys, "batch"], order)
+    # From here on a key has one row per batch at most, however often it was written.
+    compared = latest.join(stored.select(*keys, position.alias("_stored")), list(keys), "left")
+    earlier = Window.partitionBy(*keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    held = compared.withColumn("_held", F.greatest("_stored", F.max(position).over(earlier)))
+    wins = F.isnull("_held") | (position > F.col("_held"))
+    return held.select(*latest.columns, F.isnull("_held").alias("is_new"), wins.alias("wins"))
+
+
+def batch_report(
+    writes: DataFrame, compared: DataFrame, keys: Sequence[str], write_id: str, batch: Column, rows_before: int
+) -> DataFrame:
+    """Each ``batch``'s ``writes`` and ``rejected`` ones, ``new_keys``, ``overwritten_keys`` and ``table_rows``."""
+    received = writes.select(write_id, any_null(keys).alias("_keyless"), batch.alias("batch")).distinct()
+    received = received.groupBy("batch").agg(F.count("*").alias("writes"), F.count_if("_keyless").alias("rejected"))
+    outcomes = F.count_if("is_new").alias("new_keys"), F.count_if(~F.col("is_new")).alias("overwritten_keys")
+    report = received.join(compared.groupBy("batch").agg(*outcomes), "batch", "left").fillna(0)
+    return report.withColumn("table_rows", rows_before + F.sum("new_keys").over(Window.orderBy("batch")))
+
+
+def answer_lookups(lookups: DataFrame, stored: DataFrame, by: Sequence[str], *answers: Column) -> DataFrame:
+    """Each lookup with aggregates of the stored rows that equal it in ``by``, which are null if there are none.
+
+    The range of the values asked for goes to the scan, so a narrow lookup skips most of a table sorted by them.
+    """
+    lowest, highest = lookups.agg(F.min(by[0]), F.max(by[0])).first()
+    likely, _ = sieve(stored.where(F.col(by[0]).between(lowest, highest)), F.struct(*by), lookups, F.struct(*by))
+    return salted_lookup(lookups, likely.groupBy(*by).agg(*answers), by, small=False)

@@ -14,30 +14,41 @@ from tidemill.functions.binding import let, once
 from tidemill.functions.strict_json import parse_object
 from tidemill.operators.enrolments import ORDER
 from tidemill.operators.joins import lookup
-from tidemill.operators.sequences import numbered
-from tidemill.workspace import task_count
+from tidemill.operators.sequences import sliced
+from tidemill.workspace import spooled, task_count
 
 # The layout of a vault document. The salt and the secrets are base64.
 DOCUMENT = "salt string, accounts array<struct<issuer: string, account_name: string, encrypted_secret: string>>"
 
+_LAYOUT = '{\n  "salt": %s,\n  "accounts": [\n    %s\n  ]\n}'
+_LINE_BREAK = ",\n    "
+
 # The statuses of vaults that accept new accounts, provided that the key has the right size.
 WRITABLE = ("open", "unverified", "no_file")
 
-# A document is a single value in one task. This many new accounts add about 50 MB to it.
-MAX_ADDS_PER_DOCUMENT = 250_000
+# A document is a single value, and one of more bytes than this could not be read again.
+MAX_DOCUMENT_BYTES = 1 << 30
+
 
+def parse(files: DataFrame, needs_salt: bool = True) -> DataFrame:
+    """Add ``salt``, ``salt_text`` and ``accounts`` from each ``body``. They are null only if it cannot be read.
 
-def parse(files: DataFrame) -> DataFrame:
-    """Add ``salt`` and ``accounts`` from each ``body``. ``accounts`` is null only if the body cannot be read."""
+    The salt is of no use once the key is known. Without ``needs_salt``, a damaged one is therefore no obstacle.
+    """
 
     def plain_account(entry: Column) -> Column:
         return _account(_or_empty(entry["issuer"]), _or_empty(entry["account_name"]), _bytes(entry["encrypted_secret"]))
 
     def decoded(document: Column) -> Column:
         listed = F.coalesce(document["accounts"], F.array())
-        encoded = F.array_append(listed["encrypted_secret"], document["salt"])
-        readable = document.isNotNull() & F.forall(encoded, lambda text: crypto.is_base64(_or_empty(text)))
-        content = F.struct(_bytes(document["salt"]).alias("salt"), F.transform(listed, plain_account).alias("accounts"))
+        salt, has_salt = document["salt"], crypto.is_base64(_or_empty(document["salt"]))
+        readable = F.forall(listed["encrypted_secret"], lambda text: crypto.is_base64(_or_empty(text)))
+        readable &= document.isNotNull() & (has_salt | F.lit(not needs_salt))
+        content = F.struct(
+            F.when(has_salt, _bytes(salt)).alias("salt"),
+            _or_empty(salt).alias("salt_text"),
+            F.transform(listed, plain_account).alias("accounts"),
+        )
         return F.when(readable, content)
 
     content = once(let(parse_object(F.col("body"), DOCUMENT), decoded))
@@ -51,7 +62,7 @@ def with_derived_keys(files: DataFrame) -> DataFrame:
     return salted.select(*files.columns, key.alias("vault_key")).drop("password")
 
 
-def unlock(files: DataFrame) -> DataFrame:
+def unlock(files: DataFrame, needs_salt: bool = True) -> DataFrame:
     """Parse each vault and try its ``vault_key`` on all its secrets; one failure locks the whole vault.
 
     Adds ``secrets`` (null where one failed), ``account_count``, ``failed_count``, ``writable`` and a
@@ -59,7 +70,7 @@ def unlock(files: DataFrame) -> DataFrame:
     """
     secrets = F.transform("accounts", lambda account: crypto.unseal(account["encrypted_secret"], F.col("vault_key")))
     counted = (
-        parse(files)
+        parse(files, needs_salt)
         .withColumn("secrets", once(secrets))
         .selectExpr(
             "*",
@@ -108,8 +119,8 @@ def rotate(files: DataFrame, new_key: Column) -> DataFrame:
         return account.withField("encrypted_secret", crypto.seal(secret, new_key))
 
     rotated = (F.col("status") == "open") & crypto.is_key(new_key)
-    body = _document(F.col("salt"), F.zip_with("accounts", "secrets", resealed))
-    return unlock(files).select(
+    body = _document(F.col("salt_text"), _lines(F.zip_with("accounts", "secrets", resealed)))
+    return unlock(files, needs_salt=False).select(
         "vault_id",
         rotated.alias("rotated"),
         F.when(rotated, F.col("account_count")).alias("account_count"),
@@ -117,43 +128,55 @@ def rotate(files: DataFrame, new_key: Column) -> DataFrame:
     )
 
 
-def admit(adds: DataFrame, unlocked: DataFrame) -> DataFrame:
+def checked_accounts(files: DataFrame) -> DataFrame:
+    """One row per account, with a ``secret_sha256`` that is null if its secret fails.
+
+    The accounts are spread before they are decrypted, so a very large vault does not hold up one task.
+    """
+    stored = accounts(parse(files)).repartition(task_count(files.sparkSession), "vault_id", "account_no")
+    digest = crypto.fingerprint(crypto.unseal(F.col("encrypted_secret"), F.col("vault_key"))).alias("secret_sha256")
+    return stored.select("vault_id", "account_no", "issuer", "account_name", "salt", "encrypted_secret", digest)
+
+
+def writability(files: DataFrame) -> DataFrame:
+    """Whether each vault is ``writable`` as in :func:`unlock`, but from :func:`checked_accounts`."""
+    sound = crypto.is_key(F.col("vault_key")) & F.expr("body IS NULL OR accounts IS NOT NULL")
+    decrypted = checked_accounts(files).selectExpr("vault_id", "secret_sha256 IS NOT NULL")
+    checks = parse(files).select("vault_id", sound.alias("passed")).union(decrypted)
+    return checks.groupBy("vault_id").agg(F.bool_and("passed").alias("writable"))
+
+
+def admit(adds: DataFrame, targets: DataFrame) -> DataFrame:
     """Give each parsed enrolment either a ``reason`` for refusing it or an ``account`` sealed for its vault."""
-    matched = lookup(adds, unlocked.select("vault_id", "vault_key", "writable", "account_count"), ["vault_id"])
+    matched = lookup(adds, targets.select("vault_id", "vault_key", "writable"), ["vault_id"])
     reason = """CASE WHEN status != 'accepted' THEN status
                      WHEN writable IS NULL THEN 'unknown_vault'
                      WHEN NOT writable THEN 'vault_not_writable' END"""
     account = _account(F.col("issuer"), F.col("account_name"), crypto.seal(F.col("secret"), F.col("vault_key")))
     return matched.withColumn("reason", F.expr(reason)).select(
-        *ORDER, "vault_id", "account_count", "reason", F.when(F.isnull("reason"), account).alias("account")
+        *ORDER, "vault_id", "reason", F.when(F.isnull("reason"), account).alias("account")
     )
 
 
-def enrol(unlocked: DataFrame, admitted: DataFrame, max_adds: int = MAX_ADDS_PER_DOCUMENT) -> DataFrame:
-    """Every vault's ``body`` after appending its admitted accounts in order. A first file gets a fresh salt.
+def enrol(files: DataFrame, admitted: DataFrame) -> DataFrame:
+    """The new ``body`` of each writable vault that has admitted accounts or no file yet, which gets a fresh salt.
 
-    A vault is one document, with ``first_account_no`` 0. Only if it gains more than ``max_adds``
-    accounts do the rest continue in further documents, so that no task gathers an unbounded list.
+    A vault's new accounts are ordered and written out in slices, by many tasks if there are many. Only
+    joining the slices is left to one task. It is an error if the result could not be a single value.
     """
-    placed = _placed(admitted.where("reason IS NULL"), max_adds)
-    added = placed.groupBy("vault_id", "first_account_no").agg(_in_order(F.struct(*ORDER, "account")).alias("_new"))
-
-    salt = F.when(F.isnull("body"), crypto.fresh_salt(F.col("vault_key"))).otherwise(F.col("salt"))
-    extended = _document(salt, F.expr("concat(coalesce(accounts, array()), coalesce(_new, array()))"))
-    body = F.when(F.col("writable"), extended).otherwise(F.col("body"))
-    first = unlocked.join(added.where("first_account_no = 0"), "vault_id", "left")
-    further = added.where("first_account_no > 0")
-    return first.select("vault_id", F.lit(0).alias("first_account_no"), body.alias("body")).union(
-        further.select("vault_id", "first_account_no", _document(F.lit(None), F.col("_new")))
-    )
+    adds = admitted.where("reason IS NULL")
+    lines = F.array_join(_lines(_in_order(F.struct(*ORDER, "account"))), _LINE_BREAK).alias("lines")
+    slices = spooled(sliced(adds, ["vault_id"], ORDER, adds).groupBy("vault_id", "_slice").agg(lines))
+    sizes = slices.selectExpr("vault_id", "octet_length(lines) AS size")
+    sizes = sizes.union(files.selectExpr("vault_id", "octet_length(body)")).groupBy("vault_id").sum("size")
+    if overfull := sizes.where(F.col("sum(size)") > MAX_DOCUMENT_BYTES).first():
+        raise ValueError(f"Vault {overfull.vault_id} would not fit one document of {MAX_DOCUMENT_BYTES} bytes")
 
-
-def _placed(adds: DataFrame, max_adds: int) -> DataFrame:
-    """Add the ``first_account_no`` of the document that each new account goes into."""
-    if adds.groupBy("vault_id").count().where(F.col("count") > max_adds).isEmpty():
-        return adds.withColumn("first_account_no", F.lit(0))
-    start = f"if(_turn <= {max_adds}, 0, int(coalesce(account_count, 0) + (_turn - 1) div {max_adds} * {max_adds}))"
-    return numbered(adds, ORDER, "_turn", keys=["vault_id"]).withColumn("first_account_no", F.expr(start))
+    added = slices.groupBy("vault_id").agg(F.sort_array(F.collect_list(F.struct("_slice", "lines"))).alias("_new"))
+    changed = parse(files.join(added, "vault_id", "left").where("body IS NULL OR _new IS NOT NULL"))
+    salt = F.when(F.isnull("body"), F.base64(crypto.fresh_salt(F.col("vault_key")))).otherwise(F.col("salt_text"))
+    lines = F.concat(*[F.coalesce(part, F.array()) for part in (_lines(F.col("accounts")), F.col("_new.lines"))])
+    return changed.select("vault_id", _document(salt, lines).alias("body"))
 
 
 def _account(issuer: Column, account_name: Column, encrypted_secret: Column) -> Column:
@@ -162,12 +185,17 @@ def _account(issuer: Column, account_name: Column, encrypted_secret: Column) ->
 
 
 def _in_order(entry: Column) -> Column:
-    """Gather the accounts of one document."""
+    """Gather the accounts of one document, or of a slice of it."""
     return F.sort_array(F.collect_list(entry))["account"]
 
 
-def _document(salt: Column, listed: Column) -> Column:
-    return F.to_json(F.struct(salt.alias("salt"), listed.alias("accounts")), {"pretty": "true"})
+def _lines(listed: Column) -> Column:
+    return F.transform(listed, lambda account: F.to_json(account))
+
+
+def _document(salt_text: Column, lines: Column) -> Column:
+    quoted_salt = F.regexp_extract(F.to_json(F.array(salt_text)), r'(?s)".*"', 0)
+    return F.format_string(_LAYOUT, quoted_salt, F.array_join(lines, _LINE_BREAK))
 
 
 def _or_empty(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tidemill.sources.namespace import Namespace
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.tables import upsert_stream
-from tidemill.workspace import work_folder
+from tidemill.workspace import spooled, work_folder
 
 NAMESPACE, TABLE = "staff", "employees"
 KEY = ["emp_id", "emp_dept"]
@@ -27,13 +28,9 @@ SEALED_NAMES = {"emp_email": "email_sealed", "emp_phone": "phone_sealed"}
 EMAIL_RESET_AT = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 
-def staff_namespace(spark: SparkSession, work_dir: str) -> Namespace:
-    """Holds the table. Each row keeps the time and id of its write, so an older write never replaces it."""
-    return Namespace(spark, f"{work_dir}/{NAMESPACE}", folds={TABLE: _latest_writes})
-
-
 def employee_table(spark: SparkSession, work_dir: str) -> KeyedTable:
-    return staff_namespace(spark, work_dir).table(TABLE)
+    """Each row keeps the time and id of its write, so an older write never replaces it."""
+    return KeyedTable(spark, f"{work_dir}/{NAMESPACE}/{TABLE}", KEY, WRITE_ORDER)
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -43,7 +40,8 @@ def keyed_table_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     ``rejected_writes`` with a reason.
     """
     work_dir = work_folder(spark, work_dir)
-    writes, table = _writes(spark, data_dir), staff_namespace(spark, work_dir).replace().table(TABLE)
+    Namespace(spark, f"{work_dir}/{NAMESPACE}").replace()
+    writes, table = _writes(spark, data_dir), employee_table(spark, work_dir)
     table.create(datasets.SCHEMAS["employee_writes"])
     _reset_emails(table)
     Table(spark, f"{work_dir}/rejected_writes").save(upserts.rejected_writes(writes, KEY))
@@ -52,17 +50,52 @@ def keyed_table_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the log's daily batches, and report how many keys each one added and overwrote.
+    """Upsert the log's daily batches in date order, and report how many keys each one added and overwrote.
 
-    The latest write wins whichever batch it is in, so the backlog is committed at once and gives the
-    table that a commit per day would.
+    Each day is one commit of only the writes that beat the stored row of their key. A batch that was applied
+    before thus writes nothing, and all its keys count as overwritten.
     """
-    writes = _writes(spark, data_dir)
-    employee_table(spark, work_folder(spark, work_dir)).upsert(upserts.accepted_writes(writes, KEY))
-    report = upserts.batch_report(writes, KEY, "write_id", utc_date("written_at"))
+    writes, day = _writes(spark, data_dir), utc_date("written_at")
+    table = employee_table(spark, work_folder(spark, work_dir)).create_if_missing(writes.schema)
+    accepted, rows_before = upserts.accepted_writes(writes, KEY), table.read().count()
+    compared = upserts.compare_batches(accepted, table.rows_for(accepted), KEY, WRITE_ORDER, day)
+    compared = spooled(compared.hint("rebalance", "batch"), partition_by="batch")
+    for (date,) in sorted(compared.where("wins").select("batch").distinct().collect()):
+        table.append(compared.where(F.col("wins") & (F.col("batch") == date)).select(*writes.columns))
+    report = upserts.batch_report(writes, compared, KEY, "write_id", day, rows_before)
     return report.withColumnRenamed("batch", "batch_date")
 
 
+def stored_table_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Look up the subject of every write in the stored table, which is loaded if ``work_dir`` has none."""
+    work_dir = work_folder(spark, work_dir)
+    table = Namespace(spark, f"{work_dir}/{NAMESPACE}").table(TABLE)
+    if table.is_empty():
+        keyed_table_load(spark, data_dir, work_dir)
+    return look_up(table, _writes(spark, data_dir), "write_id")
+
+
+def look_up(table: Table, lookups: DataFrame, lookup_id: str) -> DataFrame:
+    """Answer each distinct lookup with its number of matches, their salary totals and the first of them by key.
+
+    A lookup goes by the full key if it has one, else by its ``emp_id``, else by its ``emp_name``.
+    """
+    kind = "CASE WHEN emp_id IS NULL THEN 'name' WHEN emp_dept IS NULL THEN 'id' ELSE 'key' END AS lookup_by"
+    asked = spooled(lookups.selectExpr(lookup_id, kind, "bigint(emp_id) AS emp_id", "emp_dept", "emp_name").distinct())
+    answers = (
+        F.count("*").alias("row_count"),
+        F.sum("emp_salary").alias("sum_salary"),
+        F.max("emp_salary").alias("max_salary"),
+        F.min(F.struct(*COLUMNS)).alias("first"),
+    )
+    answered = [
+        upserts.answer_lookups(asked.where(F.col("lookup_by") == name), table.read(), by, *answers)
+        for name, by in {"key": KEY, "id": ["emp_id"], "name": ["emp_name"]}.items()
+    ]
+    found = reduce(DataFrame.unionByName, answered).fillna(0, ["row_count"])
+    return found.select(lookup_id, "lookup_by", "row_count", "sum_salary", "max_salary", "first.*")
+
+
 def drop_and_readd_column(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, reset_at: datetime = EMAIL_RESET_AT
 ) -> DataFrame:

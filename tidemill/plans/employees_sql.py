@@ -23,6 +23,20 @@ SELECT *, (SELECT count(*) FROM keys WHERE keys.batch_date = days.batch_date) -
        (SELECT count(*) FROM births WHERE born <= batch_date) AS table_rows
 FROM days"""
 
+ANSWERED_LOOKUPS = f"""{_EMPLOYEES},
+lookups AS (
+    SELECT DISTINCT write_id, emp_id, emp_dept, emp_name,
+           CASE WHEN emp_id IS NULL THEN 'name' WHEN emp_dept IS NULL THEN 'id' ELSE 'key' END AS lookup_by
+    FROM employee_writes)
+SELECT l.write_id, lookup_by, count(e.emp_id) OVER matches AS row_count,
+       (sum(e.emp_salary) OVER matches)::BIGINT AS sum_salary, max(e.emp_salary) OVER matches AS max_salary,
+       e.emp_id, e.emp_dept, e.emp_name, e.emp_salary, e.emp_email, e.emp_phone
+FROM lookups l LEFT JOIN employees e
+    ON CASE lookup_by WHEN 'name' THEN l.emp_name = e.emp_name WHEN 'id' THEN l.emp_id = e.emp_id
+                      ELSE l.emp_id = e.emp_id AND l.emp_dept = e.emp_dept END
+WINDOW matches AS (PARTITION BY l.write_id)
+QUALIFY row_number() OVER (PARTITION BY l.write_id ORDER BY e.emp_id, e.emp_dept) = 1"""
+
 EMPLOYEES_AFTER_EMAIL_RESET = f"""{_EMPLOYEES}
 SELECT emp_id, emp_dept, emp_name, emp_salary,
        if(written_at < TIMESTAMPTZ '2025-03-16 00:00:00+00', NULL, emp_email) AS emp_email, emp_phone

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators import extraction, graph, traversal
+from tidemill.operators import extraction, graph, graph_context, prose, traversal
 from tidemill.operators.extraction import Extractor
 from tidemill.operators.graph import EDGE
 from tidemill.operators.models import ModelLoader
@@ -40,6 +40,26 @@ def knowledge_graph_build(
     return labelled.select(*EDGE, "src_labels", "dst_labels", "note_count")
 
 
+def graph_context_retrieval(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """For each note, the entities that it names and the stored facts within two steps of them, one per line.
+
+    The graph is built from the same notes if ``work_dir`` has none. Otherwise they are only asked about.
+    """
+    work_dir = work_folder(spark, work_dir)
+    store = GraphStore(spark, work_dir)
+    if store.edges.is_empty():
+        knowledge_graph_build(spark, data_dir, work_dir)
+    return graph_context.contexts(_notes(spark, data_dir), "note_id", store.nodes.read(), store.edges.read())
+
+
+def prose_graph_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reports to whom, works on what and manages what, according to each note's ordinary prose.
+
+    Lists, passives and statements inside longer sentences count. Denied and past relationships do not.
+    """
+    return graph.edges(prose.by_prose(_notes(spark, data_dir), "note_id"), "note_id").distinct()
+
+
 def extract_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which note states which relationship, and how often, according to the offline extractor.
 
@@ -113,8 +133,11 @@ def graph_upsert(
     replies = datasets.read_spread(spark, data_dir, "graph_replies")
     store, first_load = GraphStore(spark, work_folder(spark, work_dir)), Step("first load")
     store.load_replies(replies.where(F.col("replied_at") < first_load_until), first_load)
+    old_nodes, old_edges = (
+        table.read(table.version_after(first_load) if table.has_applied(first_load) else None)
+        for table in (store.nodes, store.edges)
+    )
     store.load_replies(replies.where(F.col("replied_at") >= first_load_until))
-    old_nodes, old_edges = (table.read(table.version_after(first_load)) for table in (store.nodes, store.edges))
     return graph.growth(old_nodes, old_edges, store.nodes.read(), store.edges.read())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.operators import history
 from tidemill.plans.specimens import WORK_BRANCH, needs_correction
 from tidemill.sources import datasets
+from tidemill.sources.commit_log import Step
 from tidemill.sources.table import Table
 from tidemill.workspace import spooled, work_folder
 
@@ -105,11 +106,15 @@ def version_diff(spark: SparkSession, data_dir: str, version: int = 20) -> DataF
 def version_rollback(spark: SparkSession, data_dir: str, work_dir: str | None = None, version: int = 20) -> DataFrame:
     """Undo what main did after a version, and return main with a flag on the rows that were put back.
 
-    The undoing is one new commit of only the rows that differ, so no version is lost.
+    The undoing is one new commit of only the rows that differ, so no version is lost. A rerun finds that
+    commit and makes no other.
     """
     table = _stored_history(spark, data_dir, work_folder(spark, work_dir))
-    rollback = _last_version(table.read()) + 1
-    table.append(history.as_commit(history.diff(table.read(), version), rollback, before="new", after="old"))
+    step = Step(f"rollback to {version}")
+    if not table.has_applied(step):
+        undone, number = history.diff(table.read(), version), _last_version(table.read()) + 1
+        table.append(history.as_commit(undone, number, before="new", after="old"), step._replace(number=number))
+    rollback = table.head().progress[step.writer]
     restored = (F.col("version_no") == rollback).alias("restored")
     return history.snapshot(table.read()).select("row_id", *VALUES, restored)
 

@@ -70,11 +70,13 @@ def run_stages(spark: SparkSession, data_dir: str, work_dir: str) -> tuple[Table
 def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create, load, replace, reload and drop a catalog table, and report what is readable after each stage.
 
-    The namespace and its folder are this run's own, so no DROP can reach data that the run did not write.
+    The namespace is named after the work folder, so a rerun drops what a stopped run left in the catalog.
+    Each run has a data folder of its own, and no DROP removes files that the run did not write.
     """
-    namespace = f"{NAMESPACE}_{uuid.uuid4().hex}"
+    folder = Folder(spark, work_folder(spark, work_dir)).path
+    namespace = f"{NAMESPACE}_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     table = f"{namespace}.{TABLE}"
-    location = f"{Folder(spark, work_folder(spark, work_dir)).path}/{namespace}".replace("'", r"\'")
+    location = f"{folder}/{NAMESPACE}_{uuid.uuid4().hex}".replace("'", r"\'")
     create = f"CREATE TABLE {table} ({SCHEMA}) USING parquet"
     specimens = datasets.read(spark, data_dir, "specimens")
     report = []
@@ -84,6 +86,10 @@ def table_lifecycle(spark: SparkSession, data_dir: str, work_dir: str | None = N
         row_count = spark.table(table).count() if exists else None
         report.append({"stage": stage, "table_exists": exists, "row_count": row_count})
 
+    if spark.catalog.databaseExists(namespace):
+        spark.sql(f"ALTER NAMESPACE {namespace} SET LOCATION '{location}'")
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}/{TABLE}'")
     spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{location}'")
     try:
@@ -106,7 +112,7 @@ def partitioned_append(spark: SparkSession, data_dir: str, work_dir: str | None
     """Append the specimens and then the updates to a table partitioned by species, and count each partition.
 
     An append adds files and touches none. Null, empty and differently spelled species are separate
-    partitions.
+    partitions, each of which ``Table.read_partitions`` reads on its own.
     """
     table = _table(spark, work_dir)
     table.create(SCHEMA, partition_by="species")

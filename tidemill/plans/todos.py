@@ -10,10 +10,11 @@ from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.sequences import numbered
 from tidemill.operators.todos import ORDER
 from tidemill.sources import datasets
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable
 from tidemill.sources.statements import unseen
 from tidemill.sources.table import Table
-from tidemill.streaming.batches import Schedule
+from tidemill.sources.todo_store import TodoStore
+from tidemill.streaming.batches import Schedule, for_each_batch
 from tidemill.streaming.state import todo_stream
 from tidemill.workspace import spooled, work_folder
 
@@ -29,17 +30,19 @@ def todo_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """
     work_dir = work_folder(spark, work_dir)
     log = _requests(spark, data_dir)
-    unnumbered = log.where(todos.IS_UNNUMBERED)
-    highest = records.highest_id("todo_id", log)
-    new = records.with_new_ids(unnumbered.distinct(), "todo_id", ORDER, highest, spread_like=unnumbered)
-    requests = log.where("todo_id IS NOT NULL").unionByName(spooled(new))
-
     Table(spark, f"{work_dir}/invalid_requests").save(todos.invalid_requests(log))
-    Table(spark, f"{work_dir}/missing_todos").save(todos.misses(requests))
 
-    live = spooled(todos.live_todos(todos.marks(requests)))
+    # The replay runs on an outline of the log. Texts are fetched at the end, for the todos that are left.
+    outline = spooled(todos.without_texts(log).distinct())
+    highest = records.highest_id("todo_id", outline)
+    new = records.with_new_ids(outline.where(todos.IS_UNNUMBERED), "todo_id", ORDER, highest)
+    requests = outline.where("todo_id IS NOT NULL").unionByName(spooled(new))
+    Table(spark, f"{work_dir}/missing_todos").save(todos.misses(outline.where("todo_id IS NOT NULL")))
+
+    listed = numbered(spooled(todos.live_todos(todos.marks(requests)).drop("text")), ORDER, "list_position")
+    texts = log.where("op = 'create'").select("request_id", "text").dropDuplicates(["request_id"])
     table = Table(spark, f"{work_dir}/todos")
-    table.save(numbered(live, ORDER, "list_position").select(*TODO, "list_position"))
+    table.save(listed.join(texts, "request_id").select(*TODO, "list_position"))
     return table.read()
 
 
@@ -109,11 +112,26 @@ def stream_apply_mutations(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     work_dir = work_folder(spark, work_dir)
     requests = datasets.read_stream(spark, data_dir, "todo_requests")
-    table = KeyedTable(spark, f"{work_dir}/todos", todos.combine_marks)
+    table = FoldedTable(spark, f"{work_dir}/todos", todos.combine_marks)
     todo_stream(requests, table, Schedule(f"{work_dir}/progress")).awaitTermination()
     return todos.live_todos(table.read()).select(*TODO)
 
 
+def stream_todo_numbering(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the stored todos current from the log as a stream, and give each create without an id the next one.
+
+    Ids follow the order of arrival, start above every id in the log, and never change. Each live todo shows
+    the request that created it and whether it was ``numbered`` here.
+    """
+    work_dir = work_folder(spark, work_dir)
+    store = TodoStore(spark, work_dir)
+    store.reserve_ids(records.highest_id("todo_id", _requests(spark, data_dir)))
+    # Files are not in order of arrival, so all that are waiting make one batch.
+    requests = datasets.read_stream(spark, data_dir, "todo_requests", bytes_per_core=None)
+    for_each_batch(requests, Schedule(f"{work_dir}/progress"), store.apply).awaitTermination()
+    return store.live_todos()
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read(spark, data_dir, "todo_requests")
 

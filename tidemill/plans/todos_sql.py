@@ -22,6 +22,14 @@ FROM (FROM log UNION ALL FROM numbered) GROUP BY todo_id HAVING {_IS_LIVE}"""
 
 LIVE_TODOS = f"{_LOG} SELECT {_LIVE_TODOS} FROM log GROUP BY todo_id HAVING {_IS_LIVE}"
 
+LIVE_TODOS_NUMBERED_ON_ARRIVAL = f"""{_LOG}
+SELECT {_LIVE_TODOS}, arg_max(request_id, turn) FILTER (kind = 'create') AS request_id, false AS numbered
+FROM log GROUP BY todo_id HAVING {_IS_LIVE}
+UNION ALL
+SELECT (SELECT coalesce(max(todo_id), 0) FROM log) + row_number() OVER (ORDER BY request_id),
+       text, false, request_id, true
+FROM log WHERE kind = 'unnumbered'"""
+
 REQUEST_OUTCOMES = f"""{_LOG}
 SELECT r.request_id, r.todo_id,
        CASE WHEN r.kind IN ('invalid', 'unnumbered') THEN r.kind

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import sessions, uploads
-from tidemill.operators.ranking import latest_per_key
-from tidemill.sources import datasets
+from tidemill.sources import datasets, objects
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.table import Table
 from tidemill.sources.upload_store import UploadStore
@@ -47,6 +46,27 @@ def object_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return UploadStore(spark, work_dir).inventory().select("object_key", "size_bytes", "sha256", "event_id")
 
 
+def upload_folder(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Upload every file of a folder to ``bucket/uploads``, and record its status in ``folder_statuses``.
+
+    A file that cannot be opened or stored fails alone. Sizes and checksums are those of the stored objects.
+    An object is replaced in one move and the statuses in one commit, so a stopped run can simply be repeated.
+    """
+    work_dir = work_folder(spark, work_dir)
+    target = f"{work_dir}/bucket/{uploads.OBJECT_PREFIX}"
+    copied = spooled(objects.copy_objects(objects.list_objects(spark, folder), folder, target))
+    stored = objects.describe_objects(copied.where("status = 'success'"), target)
+    report = stored.unionByName(copied.where("status != 'success'"), allowMissingColumns=True).selectExpr(
+        "object_key AS file_name",
+        "if(error IS NULL, status, 'error') AS status",
+        f"if(sha256 IS NULL, NULL, '{uploads.OBJECT_PREFIX}' || object_key) AS object_key",
+        "size_bytes",
+        "sha256",
+    )
+    statuses = Table(spark, f"{work_dir}/folder_statuses")
+    return statuses.read(statuses.save(report))
+
+
 def session_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload, whether its client was connected at that moment.
 
@@ -100,7 +120,7 @@ def stream_session_registry(spark: SparkSession, data_dir: str, work_dir: str |
     """
     work_dir = work_folder(spark, work_dir)
     log = datasets.read_stream(spark, data_dir, "upload_log")
-    registry = KeyedTable(spark, f"{work_dir}/registry", _latest_per_client)
+    registry = KeyedTable(spark, f"{work_dir}/registry", ["client_id"], sessions.ORDER)
     registry_stream(log, registry, Schedule(f"{work_dir}/progress")).awaitTermination()
     return registry.read()
 
@@ -121,7 +141,3 @@ def _store_admitted(spark: SparkSession, data_dir: str, work_dir: str) -> DataFr
     requests = uploads.with_failures(requests, failed)
     Table(spark, f"{work_dir}/statuses").save(uploads.messages(requests.where("admitted")))
     return requests
-
-
-def _latest_per_client(registry: DataFrame) -> DataFrame:
-    return latest_per_key(registry, ["client_id"], sessions.ORDER)

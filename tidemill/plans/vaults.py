@@ -7,44 +7,54 @@ its SHA-256.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import crypto
 from tidemill.operators import codes, enrolments, vaults
-from tidemill.operators.joins import lookup
 from tidemill.sources import datasets
+from tidemill.sources.commit_log import Step
 from tidemill.sources.folder import literally
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable
 from tidemill.sources.table import Table
+from tidemill.sources.vault_store import VaultStore
 from tidemill.streaming.batches import Schedule
 from tidemill.streaming.codes import code_window_stream
 from tidemill.workspace import spooled, work_folder
 
+SECOND_RUN_FROM = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
-def vault_enrolment_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_adds: int = vaults.MAX_ADDS_PER_DOCUMENT
-) -> DataFrame:
-    """Append the pasted accounts to their vaults, save all documents in one commit, and list what they hold.
+
+def vault_enrolment_run(spark: SparkSession, data_dir: str, work_dir: str | None = None, run_no: int = 1) -> DataFrame:
+    """Append the pasted accounts to their vaults, save the documents in one commit, and list what they hold.
 
     Only a vault that opens with its key, or that is still empty, takes accounts; a new one gets a fresh
     salt. Stored accounts keep their place and their ciphertext. The documents go to ``vaults``, and the
-    other adds to ``refused_adds`` with a reason. The input is never changed, so a rerun appends nothing
-    twice.
+    other adds to ``refused_adds`` with a reason. A work folder takes each ``run_no`` once, so a rerun appends
+    nothing twice; give the next number along with the next events.
     """
-    work_dir = work_folder(spark, work_dir)
-    files = _files(spark, data_dir)
-    unlocked = vaults.unlock(files)
-    admitted = spooled(vaults.admit(enrolments.parse(_events(spark, data_dir)), unlocked))
-    Table(spark, f"{work_dir}/refused_adds").save(admitted.select("event_id", "vault_id", "reason").dropna())
-    saved = Table(spark, f"{work_dir}/vaults")
-    saved.save(vaults.enrol(unlocked, admitted, max_adds))
+    files, store = _files(spark, data_dir), VaultStore(spark, work_folder(spark, work_dir))
+    store.load_once(files)
+    saved = store.enrol(files, _events(spark, data_dir), Step("enrolment", run_no))
+    return store.accounts(files, saved).drop("salt", "encrypted_secret")
+
 
-    reopened = vaults.unlock(lookup(saved.read(), files.select("vault_id", "vault_key"), ["vault_id"]))
-    number = (F.col("first_account_no") + F.col("account_no")).alias("account_no")
-    listed = vaults.accounts(reopened.where("writable"))
-    return listed.select("vault_id", number, "issuer", "account_name", _secret_sha256())
+def saved_vault_enrolment(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, second_run_from: datetime = SECOND_RUN_FROM
+) -> DataFrame:
+    """Enrol the earlier adds and save, then enrol the later ones onto what was saved; list the accounts after each.
+
+    The second run leaves every salt and every stored secret as the first one wrote it.
+    """
+    files, store = _files(spark, data_dir), VaultStore(spark, work_folder(spark, work_dir))
+    store.load_once(files)
+    is_late, runs = F.col("happened_at") >= second_run_from, []
+    for run_no, is_due in enumerate([~is_late, is_late], 1):
+        saved = store.enrol(files, _events(spark, data_dir).where(is_due), Step("enrolment", run_no))
+        runs.append(store.accounts(files, saved).select(F.lit(run_no).alias("run_no"), "*"))
+    return runs[0].union(runs[1])
 
 
 def vault_unlock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +149,7 @@ def stream_code_windows(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     work_dir = work_folder(spark, work_dir)
     events, files = datasets.read_stream(spark, data_dir, "vault_events"), _files(spark, data_dir)
-    windows = KeyedTable(spark, f"{work_dir}/code_windows", codes.add_up_periods)
+    windows = FoldedTable(spark, f"{work_dir}/code_windows", codes.add_up_periods)
     counted = Table(spark, f"{work_dir}/counted_views")
     code_window_stream(events, files, windows, counted, Schedule(f"{work_dir}/progress")).awaitTermination()
     return windows.read()

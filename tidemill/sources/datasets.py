@@ -30,7 +30,6 @@ SCHEMAS = {
     ),
     "vault_files": "vault_id bigint, vault_key binary, body string",
     "vault_events": "event_id bigint, happened_at timestamp, vault_id bigint, kind string, uri string",
-    "vault_logins": "login_id bigint, tried_at timestamp, owner_id bigint, password string, body string",
     "team_notes": "note_id bigint, written_at timestamp, text string",
     "graph_replies": "reply_id bigint, replied_at timestamp, reply string",
     "passages": (
@@ -70,16 +69,15 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int = 1 << 30) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int | None = 1 << 30) -> DataFrame:
     """Read a dataset as a stream that also picks up files added to it later.
 
-    A backlog is worked off in micro-batches of about ``bytes_per_core`` for each core.
+    A backlog is worked off in micro-batches of about ``bytes_per_core`` for each core, or without it in one.
     """
     if not Folder(spark, str(data_dir)).has(f"{name}.parquet"):
         raise FileNotFoundError(dataset_path(data_dir, name))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if bytes_per_core:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
     # The braces make the path a pattern, which a file stream accepts for a folder and a single file alike.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
-        .parquet(f"{literally(str(data_dir))}/{{{name}.parquet}}")
-    )
+    return reader.parquet(f"{literally(str(data_dir))}/{{{name}.parquet}}")

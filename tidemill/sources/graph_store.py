@@ -7,28 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.operators import graph
 from tidemill.operators.extraction import from_replies
 from tidemill.sources.commit_log import Step
-from tidemill.sources.keyed_table import KeyedTable, distinct_rows
+from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.statements import insert_missing
+from tidemill.sources.table import Table
 from tidemill.workspace import spooled
 
 
 class GraphStore:
-    """Upserts are set unions, so they may be repeated and made in any order."""
+    """Upserts are set unions. They may be made in any order, and write only what the graph lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.nodes = KeyedTable(spark, f"{path}/nodes", graph.merge_nodes)
-        self.edges = KeyedTable(spark, f"{path}/edges", distinct_rows)
-        self.malformed = KeyedTable(spark, f"{path}/malformed_replies", distinct_rows)
+        # A node's labels only ever grow, so its latest row is the one with the most.
+        self.nodes = KeyedTable(spark, f"{path}/nodes", ["node_id"], ["size(labels)"])
+        self.edges = Table(spark, f"{path}/edges")
+        self.malformed = Table(spark, f"{path}/malformed_replies")
         self.nodes.create_if_missing("node_id string, labels array<string>")
         self.edges.create_if_missing("src string, rel string, dst string")
 
     def upsert(self, documents: DataFrame, step: Step | None = None) -> None:
         """Add graph documents. Nodes are committed first, so a stored edge always has both its endpoints."""
-        self.nodes.upsert(graph.labelled_nodes(documents), step)
-        self.edges.upsert(graph.edges(documents), step)
+        nodes = graph.labelled_nodes(documents)
+        if not self.nodes.is_empty():
+            nodes = nodes.union(self.nodes.rows_for(nodes))
+        self.nodes.upsert(spooled(graph.merge_nodes(nodes)), step)
+        insert_missing(self.edges, graph.edges(documents), step)
 
     def load_replies(self, replies: DataFrame, step: Step | None = None) -> None:
         """Add raw model replies, parsing each once. Malformed ones are set aside with their text."""
         raw = "if(error = 'malformed', reply, NULL) AS reply"
         documents = spooled(from_replies(replies).selectExpr("reply_id", "nodes", "relationships", raw))
-        self.malformed.upsert(documents.select("reply_id", "reply").dropna(), step)
+        insert_missing(self.malformed, documents.select("reply_id", "reply").dropna(), step)
         self.upsert(documents, step)

@@ -1,34 +1,77 @@
-"""A stored table with one row per key, whose upserts cost the size of the batch and not of the table."""
+"""Stored tables with one row per key. An upsert writes only its own rows, never the whole table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemill.operators.joins import sieve
 from tidemill.sources.commit_log import Step, Version
-from tidemill.sources.table import Table
+from tidemill.sources.table import Table, latest_rows
+from tidemill.workspace import spooled
 
 Fold = Callable[[DataFrame], DataFrame]
 
+MAX_BATCHES = 64
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The fold of a table whose key is the whole row."""
-    return rows.distinct()
 
+class _Upserted(Table):
+    def append(self, rows: DataFrame, step: Step | None = None) -> int:
+        """Add one row per key. Beyond ``MAX_BATCHES`` batches, all but the initial load are compacted."""
+        number = super().append(rows, step)
+        return number if len(self.head().batches) <= MAX_BATCHES else self.compact(untouched=1)
 
-class KeyedTable(Table):
-    """A table whose batches are folded into one row per key when it is read.
+    def compact(self, untouched: int = 0) -> int:
+        """Rewrite all but the oldest ``untouched`` batches as one. A single batch is read without a shuffle."""
+        base = self._existing_head()
+        newer = self._scan(replace(base, batches=base.batches[untouched:]))
+        written = self._write(newer, base, spread_like=newer)
+        return self._log.commit(base, "compact", batches=(*base.batches[:untouched], written))
 
-    ``fold`` reduces rows to one per key and keeps their columns. It must give the same result however
-    the rows are grouped and ordered, as "the latest wins" or a sum does; late rows then need no
-    special care. A table of a single batch, as after ``compact()``, is read without a shuffle.
 
-    Write with ``upsert``. ``append`` and ``save`` do without its shuffle, but need one row per key.
+class KeyedTable(_Upserted):
+    """A table in which the row that comes last in ``order`` wins its ``key``, whenever it arrives.
+
+    Both are stored with the table, so a plain :class:`Table` on the same path shows one row per key too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str]):
+        super().__init__(spark, path)
+        self.key, self.order = list(key), list(order)
+
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
+        """Store the rows that beat the stored ones of their keys. If none does, nothing is written."""
+        winners = latest_rows(rows, self.key, self.order)
+        if self.is_empty() or self.has_applied(step):
+            return self.append(winners, step)
+        position = F.struct(*map(F.expr, self.order))
+        compared = winners.join(self.rows_for(rows).select(*self.key, position.alias("_stored")), self.key, "left")
+        newer = spooled(compared.where(F.isnull("_stored") | (position > F.col("_stored"))).drop("_stored"))
+        return self.head().number if newer.isEmpty() else self.append(newer, step)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``, and a few others. The rest is dropped before any shuffle."""
+        stored, key = self._list_and_scan(self._existing_head()), F.struct(*self.key)
+        stored, _ = sieve(stored, key, wanted, key.cast(stored.select(*self.key).schema))
+        return latest_rows(stored, self.key, self.order)
+
+    def _layout(self, schema: StructType | str, partition_by: str | None) -> Version:
+        return replace(super()._layout(schema, partition_by), key=tuple(self.key), order=tuple(self.order))
+
+
+class FoldedTable(_Upserted):
+    """A job's running aggregate: its batches hold partial results, which ``fold`` combines when it is read.
+
+    ``fold`` reduces rows to one per key and keeps their columns. It must give the same result however
+    the rows are grouped and ordered, as a sum or a maximum does; late rows then need no special care.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold, max_batches: int = 16):
-        super().__init__(spark, path, max_batches)
+    def __init__(self, spark: SparkSession, path: str, fold: Fold):
+        super().__init__(spark, path)
         self._fold = fold
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:

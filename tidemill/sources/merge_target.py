@@ -8,7 +8,7 @@ from tidemill.operators import mutations
 from tidemill.operators.joins import is_small
 from tidemill.operators.mutations import MergeRules
 from tidemill.sources.commit_log import Step
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable
 from tidemill.sources.statements import merge_scope
 from tidemill.sources.table import Table
 
@@ -26,7 +26,7 @@ class MergeTarget:
 
     def __init__(self, spark: SparkSession, path: str, rules: MergeRules, max_delta_share: float = MAX_DELTA_SHARE):
         self.rows = Table(spark, f"{path}/rows")
-        self.deltas = KeyedTable(spark, f"{path}/deltas", lambda updates: mutations.deciding_updates(updates, rules))
+        self.deltas = FoldedTable(spark, f"{path}/deltas", lambda updates: mutations.deciding_updates(updates, rules))
         self._rules = rules
         self._max_delta_share = max_delta_share
 

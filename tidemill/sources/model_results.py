@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.ranking import latest_per_key
 from tidemill.sources.keyed_table import KeyedTable
 from tidemill.sources.statements import unseen
+from tidemill.workspace import spooled
 
 
 class ModelResults:
@@ -17,7 +17,7 @@ class ModelResults:
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self._key = key
-        self._table = KeyedTable(spark, path, lambda results: latest_per_key(results, [key], ["attempt"]))
+        self._table = KeyedTable(spark, path, [key], ["attempt"])
 
     def fill_in(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what ``work`` gives for those of ``rows`` that have not succeeded yet, and return all results.
@@ -25,7 +25,9 @@ class ModelResults:
         ``work`` may be given a row repeatedly, and returns at most one result for it.
         """
         if not self._table.is_empty():
-            rows = unseen(rows, self._table, self._key, among=F.isnull("error"))
+            rows = spooled(unseen(rows, self._table, self._key, among=F.isnull("error")))
+            if rows.isEmpty():
+                return self.read()
         self._table.append(work(rows).withColumn("attempt", F.lit(self._table.head().number)))
         return self.read()
 

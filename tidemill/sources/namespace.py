@@ -1,4 +1,4 @@
-"""Stored tables that belong together: they share a folder, branch together and are offered to SQL together."""
+"""Stored tables that belong together: they share a folder and are offered to SQL together."""
 
 from __future__ import annotations
 
@@ -6,20 +6,16 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from tidemill.sources.commit_log import MAIN
 from tidemill.sources.folder import Folder
-from tidemill.sources.keyed_table import Fold, KeyedTable
 from tidemill.sources.table import Table
 
 
 class Namespace:
     """A folder with one subfolder for each table."""
 
-    def __init__(self, spark: SparkSession, path: str, folds: dict[str, Fold] | None = None):
-        """``folds`` names the keyed tables, each with its way of reducing rows to one per key."""
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._folds = folds or {}
 
     def create_if_missing(self) -> Self:
         self._folder.create()
@@ -32,32 +28,17 @@ class Namespace:
         return self.create_if_missing()
 
     def table(self, name: str) -> Table:
-        """The table of that name on the main branch, which need not exist yet."""
-        path = f"{self._folder.path}/{name}"
-        return KeyedTable(self._spark, path, self._folds[name]) if name in self._folds else Table(self._spark, path)
+        """The table of that name, which need not exist yet."""
+        return Table(self._spark, f"{self._folder.path}/{name}")
 
-    def tables(self, branch: str = MAIN) -> dict[str, Table]:
-        """The tables that exist on a branch, by name."""
-        found = {name: self.table(name).on_branch(branch) for name in self._folder.names("*")}
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist, by name."""
+        found = {name: self.table(name) for name in self._folder.names("*")}
         return {name: table for name, table in found.items() if table.exists()}
 
-    def use(self, branch: str = MAIN) -> None:
-        """Let SQL read each table by its name, as it now is on a branch."""
+    def use(self) -> None:
+        """Let SQL read each table by its name, as it now is."""
         for name in self._folder.names("*"):
             self._spark.catalog.dropTempView(name)
-        for name, table in self.tables(branch).items():
+        for name, table in self.tables().items():
             table.read().createTempView(name)
-
-    def fork(self, branch: str) -> None:
-        """Start a branch of every table."""
-        for table in self.tables().values():
-            table.fork(branch)
-
-    def merge_branch(self, branch: str) -> None:
-        """Merge the branch of every table into main. If one of them conflicts, none is merged.
-
-        The tables are committed one after the other; after a stop, merging again finishes the rest.
-        """
-        mains = [table.on_branch(MAIN) for table in self.tables(branch).values()]
-        for table in [table for table in mains if table.lags_behind(branch)]:
-            table.merge_branch(branch)

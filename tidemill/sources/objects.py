@@ -7,13 +7,15 @@ with '_' or '.', and stops at a file it cannot open. These functions do none of
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,7 +48,7 @@ def write_objects(files: DataFrame, folder: str) -> DataFrame:
         with _Writer(store, root) as writer, _requests(store) as for_each:
             for batch in batches:
                 keys = batch["object_key"].to_pylist()
-                distinct = dict(zip(keys, batch["content"]))
+                distinct = {key: [content.as_buffer()] for key, content in zip(keys, batch["content"])}
                 errors = dict(zip(distinct, for_each(writer.put, distinct, distinct.values())))
                 error_column = pa.array([errors[key] for key in keys], pa.string())
                 yield batch.drop_columns("content").append_column("error", error_column)
@@ -54,6 +56,34 @@ def write_objects(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("content").schema.add("error", "string"))
 
 
+def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
+    """Copy each ``object_key`` from one folder to another, block by block, so that no file has to fit in memory.
+
+    Adds a ``status``: 'success', 'open_error' if the file cannot be opened, or 'error' if it cannot be stored.
+    As with :func:`write_objects`, the work is done when that result is computed.
+    """
+    source_uri, target_uri = (Folder(keys.sparkSession, folder).uri for folder in (source, target))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, origin_root), (store, root) = map(fs.FileSystem.from_uri, (source_uri, target_uri))
+
+        def status_of_copying(key: str) -> str:
+            try:
+                stream = origin.open_input_stream(f"{origin_root}/{key}", compression=None)
+            except OSError:
+                return "open_error"
+            with stream:
+                return "error" if writer.put(key, iter(lambda: stream.read(READ_BYTES), b"")) else "success"
+
+        with _Writer(store, root) as writer, _requests(store) as for_each:
+            for batch in batches:
+                statuses = list(for_each(status_of_copying, batch["object_key"].to_pylist()))
+                yield batch.append_column("status", pa.array(statuses, pa.string()))
+
+    spread = keys.repartition(task_count(keys.sparkSession), "object_key")
+    return spread.mapInArrow(copy, f"{keys.schema.toDDL()}, status string")
+
+
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """The ``object_key`` of every file below a folder. Its subfolders are listed in parallel."""
     uri = Folder(spark, folder).uri
@@ -64,11 +94,10 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
                 for key in batch.filter(batch["is_folder"])["object_key"].to_pylist():
-                    selector = fs.FileSelector(posixpath.join(root, key), allow_not_found=True, recursive=recursive)
-                    entries = store.get_file_info(selector)
-                    keys = [entry.path[len(root) :].lstrip("/") for entry in entries]
-                    folders = [entry.type == fs.FileType.Directory for entry in entries]
-                    yield from pa.table([keys, folders], schema=batch.schema).to_batches(KEYS_PER_BATCH)
+                    entries = _entries(store, posixpath.join(root, key), recursive)
+                    while page := list(islice(entries, KEYS_PER_BATCH)):
+                        keys = [path[len(root) :].lstrip("/") for path, _ in page]
+                        yield pa.record_batch([keys, [is_folder for _, is_folder in page]], schema=batch.schema)
 
         return expand
 
@@ -104,6 +133,23 @@ def scan_folder(folder: str, unreadable: Table) -> DataFrame:
     return files.where("error IS NULL").drop("error").withColumn("file_name", F.substring_index("object_key", "/", -1))
 
 
+def _entries(store: fs.FileSystem, path: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    """The path of each entry, dead links included, and whether it is a folder.
+
+    A mounted folder is read as a stream. For other stores Arrow offers only one folder's listing at a time.
+    """
+    if store.type_name == "local":
+        found = os.scandir(path) if os.path.isdir(path) else ()
+        entries = ((entry.path, entry.is_dir(follow_symlinks=False)) for entry in found)
+    else:
+        found = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        entries = ((entry.path, entry.type == fs.FileType.Directory) for entry in found)
+    for entry, is_folder in entries:
+        yield entry, is_folder
+        if is_folder and recursive:
+            yield from _entries(store, entry, recursive)
+
+
 @contextmanager
 def _requests(store: fs.FileSystem) -> Iterator[Callable]:
     """A ``map`` for calls to the store."""
@@ -139,7 +185,7 @@ class _Writer:
             with suppress(OSError):
                 self._store.delete_dir(folder)
 
-    def put(self, key: str, content: pa.BinaryScalar) -> str | None:
+    def put(self, key: str, blocks: Iterable[bytes | pa.Buffer]) -> str | None:
         """Returns what went wrong, or None."""
         if "\0" in key or {"", ".", ".."} & set(key.split("/")):
             return "The key does not name a file inside the folder"
@@ -147,7 +193,8 @@ class _Writer:
         try:
             draft = f"{self._draft_folder(posixpath.dirname(target))}/{threading.get_ident()}"
             with self._store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
+                for block in blocks:
+                    stream.write(block)
             self._store.move(draft, target)
         except OSError as error:
             return str(error)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators import mutations
-from tidemill.operators.joins import is_small
+from tidemill.operators.joins import is_small, sieve
 from tidemill.operators.mutations import MergeRules
+from tidemill.sources.commit_log import Step
 from tidemill.sources.table import Table
 from tidemill.workspace import spooled
 
@@ -54,6 +55,15 @@ def merge_scope(table: Table, updates: DataFrame, rules: MergeRules) -> DataFram
     return updates if table.head().partition_column in rules.on else None
 
 
+def insert_missing(table: Table, rows: DataFrame, step: Step | None = None) -> int:
+    """Append each of ``rows`` that the table lacks, once. If there is none, nothing is written."""
+    if table.is_empty() or table.has_applied(step):
+        return table.append(rows.distinct(), step)
+    rows, whole = rows.to(table.read().schema), F.struct(*table.read().columns)
+    missing = spooled(rows.distinct().subtract(sieve(table.read(), whole, rows, whole)[0]))
+    return table.head().number if missing.isEmpty() else table.append(missing, step)
+
+
 def unseen(rows: DataFrame, table: Table, id_column: str, among: Column | None = None) -> DataFrame:
     """Those of ``rows`` whose id is not in the table yet, or not ``among`` some of its rows; each id once.
 

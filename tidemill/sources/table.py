@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.operators.joins import clustered
+from tidemill.operators.ranking import top_per_key
 from tidemill.sources.commit_log import MAIN, Batch, CommitConflict, CommitLog, Step, TableColumn, Version
 from tidemill.sources.folder import Folder, literally
 
@@ -34,10 +35,9 @@ KEPT_SCANS = 8
 class Table:
     """One branch of a stored table. Methods that commit return the number of the resulting version."""
 
-    def __init__(self, spark: SparkSession, path: str, max_batches: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.branch = MAIN
-        self._max_batches = max_batches
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder.subfolder("log"))
         self._scans: dict[tuple, DataFrame] = {}
@@ -69,10 +69,21 @@ class Table:
         """The newest version of this branch; version 0 if there is none."""
         return self._log.head(self.branch)
 
+    def version(self, number: int) -> Version:
+        return self._log.version(number)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows at the head of this branch, or at any earlier version under the schema it had then."""
         return self._scan(self._existing_head() if version is None else self._log.version(version))
 
+    def read_partitions(self, *values: object) -> DataFrame:
+        """The rows with one of these values, null included, in the partition column. No other folder is opened."""
+        head = self._existing_head()
+        kind = next(column.data_type for column in head.columns if column.name == head.partition_column)
+        hashes = self.spark.range(1).select(*[F.xxhash64(F.lit(value).cast(kind)) for value in values]).first()
+        rows, column = self._scan(head.restricted(set(hashes).__contains__)), F.col(head.partition_column)
+        return rows.where(column.isin(*values) | (column.isNull() & F.lit(None in values)))
+
     def history(self) -> DataFrame:
         """One row for each version, on all branches."""
         schema = "number int, parent int, merged_from int, branch string, operation string, committed_at timestamp"
@@ -81,7 +92,7 @@ class Table:
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> int:
         """Start an empty table, in place of any earlier one."""
-        return self._log.commit(self.head(), "create", **_layout(schema, partition_by).content)
+        return self._log.commit(self.head(), "create", **self._layout(schema, partition_by).content)
 
     def create_if_missing(self, schema: StructType | str) -> Self:
         if not self.exists():
@@ -97,35 +108,24 @@ class Table:
         base = self.head()
         if self.has_applied(step):
             return base.number
-        layout = _layout(rows.schema, partition_by)
+        layout = self._layout(rows.schema, partition_by)
         filled = replace(layout, batches=(self._write(rows, layout, spread_like=rows),))
         return self._log.commit(base, "save", step, **filled.content)
 
     def adopt(self, path: str, schema: StructType | str) -> int:
         """Make existing Parquet data the table without copying it. It is only ever read, and must not change."""
-        layout = replace(_layout(schema, None), batches=(Batch(Folder(self.spark, path).path),))
+        layout = replace(self._layout(schema, None), batches=(Batch(Folder(self.spark, path).path),))
         return self._log.commit(self.head(), "adopt", **layout.content)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Add rows, matching columns by name. The first append creates a missing table.
-
-        Once there are more than ``max_batches`` batches, the small ones are compacted.
-        """
+        """Add rows, matching columns by name. The first append creates a missing table."""
         base = self.head()
         if not base.columns:
             return self.save(rows, step=step)
         if self.has_applied(step):
             return base.number
         batches = (*base.batches, self._write(rows, base, spread_like=rows))
-        number = self._log.commit(base, "append", step, batches=batches)
-        return number if len(batches) <= self._max_batches else self.compact(self._settled(batches))
-
-    def compact(self, untouched: int = 0) -> int:
-        """Rewrite all but the oldest ``untouched`` batches as one."""
-        base = self._existing_head()
-        newer = self._scan(replace(base, batches=base.batches[untouched:]))
-        written = self._write(newer, base, spread_like=newer)
-        return self._log.commit(base, "compact", batches=(*base.batches[:untouched], written))
+        return self._log.commit(base, "append", step, batches=batches)
 
     def truncate(self) -> int:
         """Remove all rows. Earlier versions keep theirs."""
@@ -161,7 +161,7 @@ class Table:
         """Add a column that is null in older rows, even if a dropped column had the same name."""
         base = self._existing_head()
         _require_column(base, name, present=False)
-        (column,) = _layout(f"`{name}` {data_type}", None).columns
+        (column,) = self._layout(f"`{name}` {data_type}", None).columns
         column = column._replace(stored_as=f"{name}_{uuid.uuid4().hex[:8]}")
         return self._log.commit(base, f"add column {name}", columns=(*base.columns, column))
 
@@ -188,34 +188,30 @@ class Table:
     def fork(self, branch: str) -> Self:
         """Start ``branch`` at this branch's head, without copying data. An older one of that name is left behind."""
         other, start = self.on_branch(branch), self._existing_head()
-        taken = {**start.content, "progress": start.progress}
+        taken = {**start.content, "progress": start.progress, "forked_from": start.number}
         self._log.commit(other.head(), f"fork from {self.branch}", parent=start.number, **taken)
         return other
 
-    def lags_behind(self, branch: str) -> bool:
-        """Whether ``branch`` has changes to take over. It is a conflict if both changed since they last agreed."""
-        ours, theirs = self.head(), self.on_branch(branch)._existing_head()
-        base = self._log.common_ancestor(ours, theirs)
-        if theirs.content in (base.content, ours.content):
-            return False
-        if ours.content != base.content:
-            raise CommitConflict(f"{self.branch} and {branch} have both changed since version {base.number}")
-        return True
-
     def merge_branch(self, branch: str) -> int:
-        """Take over the state of ``branch``, unless that is a conflict."""
-        ours, theirs = self.head(), self.on_branch(branch).head()
-        if not self.lags_behind(branch):
+        """Take over the state of ``branch``. It is a conflict if both have changed since the fork or their merge."""
+        ours, theirs = self.head(), self.on_branch(branch)._existing_head()
+        agreed = self._log.version(theirs.forked_from) if theirs.forked_from else Version()
+        if ours.merged_from and self._log.version(ours.merged_from).branch == branch:
+            agreed = ours
+        if theirs.content in (agreed.content, ours.content):
             return ours.number
+        if ours.content != agreed.content:
+            raise CommitConflict(f"{self.branch} and {branch} have both changed since version {agreed.number}")
         taken = {**theirs.content, "progress": ours.progress | theirs.progress}
         return self._log.commit(ours, f"merge branch {branch}", merged_from=theirs.number, **taken)
 
-    def _settled(self, batches: Sequence[Batch]) -> int:
-        """How many old batches are each larger than all newer ones together, and so not worth rewriting."""
-        sizes, count = [self._folder.size(batch.path) for batch in batches], 0
-        while count < self._max_batches - 1 and sizes[count] > sum(sizes[count + 1 :]):
-            count += 1
-        return count
+    def _layout(self, schema: StructType | str, partition_by: str | None) -> Version:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        columns = tuple(TableColumn(column.name, column.name, column.dataType.simpleString()) for column in fields)
+        layout = Version(columns=columns, partition_by=partition_by)
+        if partition_by is not None:
+            _require_column(layout, partition_by, present=True)
+        return layout
 
     def _existing_head(self) -> Version:
         head = self.head()
@@ -234,6 +230,8 @@ class Table:
         content = tuple(version.content.values())
         if content not in self._scans:
             self._scans = dict(list(self._scans.items())[-KEPT_SCANS:]) | {content: self._list_and_scan(version)}
+        if version.key and len(version.batches) > 1:
+            return latest_rows(self._scans[content], version.key, version.order)
         return self._scans[content]
 
     def _list_and_scan(self, version: Version) -> DataFrame:
@@ -269,13 +267,8 @@ class Table:
         return Batch(path, tuple(sorted(int(name.rpartition("=")[2]) for name in folders)))
 
 
-def _layout(schema: StructType | str, partition_by: str | None) -> Version:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = tuple(TableColumn(column.name, column.name, column.dataType.simpleString()) for column in fields)
-    layout = Version(columns=columns, partition_by=partition_by)
-    if partition_by is not None:
-        _require_column(layout, partition_by, present=True)
-    return layout
+def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return top_per_key(rows, key, [F.expr(rank).desc() for rank in order], 1, "_recency").drop("_recency")
 
 
 def _require_column(version: Version, name: str, present: bool) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import is_small
+from tidemill.operators.joins import is_small, sieve
 from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.uploads import WRITE_ORDER
 from tidemill.sources import objects
@@ -21,7 +21,8 @@ class UploadStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.bucket = f"{path}/bucket"
-        self.manifest = KeyedTable(spark, f"{path}/manifest", _latest).create_if_missing(MANIFEST_SCHEMA)
+        self.manifest = KeyedTable(spark, f"{path}/manifest", ["object_key"], WRITE_ORDER)
+        self.manifest.create_if_missing(MANIFEST_SCHEMA)
 
     def put(self, attempts: DataFrame, contents: DataFrame) -> DataFrame:
         """Store the successful attempts, and return the ``object_key`` and ``error`` of writes that failed.
@@ -33,8 +34,9 @@ class UploadStore:
         if is_small(winners):
             files = contents.join(F.broadcast(winners), FILE)
         else:
-            # One shuffle of the contents serves both steps, and copies are dropped before it.
-            files = contents.dropDuplicates(FILE).join(winners, FILE)
+            # Refused files, overwritten ones and copies are dropped before the one shuffle of the contents.
+            likely, _ = sieve(contents, F.struct(*FILE), winners, F.struct(*FILE))
+            files = likely.dropDuplicates(FILE).join(winners, FILE)
         receipts = objects.write_objects(files.select("object_key", "content"), self.bucket)
         failed = spooled(receipts.where("error IS NOT NULL"))
         self.manifest.append(winners.join(failed, "object_key", "left_anti"))
@@ -45,11 +47,7 @@ class UploadStore:
         return objects.describe_objects(self.manifest.read().select("object_key", "event_id"), self.bucket)
 
     def _winners(self, writes: DataFrame) -> DataFrame:
-        position = F.struct(*WRITE_ORDER)
-        stored = self.manifest.read().join(writes.select("object_key").distinct(), "object_key", "left_semi")
-        compared = _latest(writes).join(stored.select("object_key", position.alias("_stored")), "object_key", "left")
+        latest, position = latest_per_key(writes, ["object_key"], WRITE_ORDER), F.struct(*WRITE_ORDER)
+        stored = self.manifest.rows_for(writes).select("object_key", position.alias("_stored"))
+        compared = latest.join(stored, "object_key", "left")
         return compared.where(F.isnull("_stored") | (position > F.col("_stored"))).drop("_stored")
-
-
-def _latest(writes: DataFrame) -> DataFrame:
-    return latest_per_key(writes, ["object_key"], WRITE_ORDER)

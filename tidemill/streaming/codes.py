@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators import codes
 from tidemill.sources.commit_log import Step
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable
 from tidemill.sources.statements import unseen
 from tidemill.sources.table import Table
 from tidemill.streaming.batches import Schedule, for_each_batch
@@ -17,7 +17,7 @@ WINDOW_SCHEMA = "vault_id bigint, account_no int, window_start timestamp, view_c
 
 
 def code_window_stream(
-    events: DataFrame, files: DataFrame, windows: KeyedTable, counted: Table, schedule: Schedule
+    events: DataFrame, files: DataFrame, windows: FoldedTable, counted: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Add each batch's views to ``windows``, which folds with ``codes.add_up_periods``.
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators import sessions, todos
-from tidemill.sources.keyed_table import KeyedTable
+from tidemill.sources.keyed_table import FoldedTable, KeyedTable
 from tidemill.streaming.batches import Schedule, for_each_batch
 
 
-def todo_stream(requests: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def todo_stream(requests: DataFrame, table: FoldedTable, schedule: Schedule) -> StreamingQuery:
     """Store the marks of the todos that each batch touched. Deletes are kept, so a late create revives nothing."""
     return _mirror(todos.marks(requests.where("todo_id IS NOT NULL")), table, schedule)
 
@@ -24,7 +24,7 @@ def registry_stream(log: DataFrame, table: KeyedTable, schedule: Schedule) -> St
     return _mirror(sessions.registry(log), table, schedule)
 
 
-def _mirror(aggregate: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def _mirror(aggregate: DataFrame, table: FoldedTable | KeyedTable, schedule: Schedule) -> StreamingQuery:
     table.create_if_missing(aggregate.schema)
     # A batch that Spark repeats must not be skipped, because only computing it saves its state.
     # Storing the same maxima again is harmless.
