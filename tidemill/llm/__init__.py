@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 They take a DataFrame of documents, read only its columns ``doc_id`` and ``text``, and ignore all others
-whatever their names. A null text counts as empty, and every text is read whole. Filters return the
-columns they were given. :mod:`tidemill.llm.jobs` applies each operator to a folder of datasets.
+whatever their names. A null text counts as empty, every text is read whole however long it is, and an
+empty table gives an empty result. Filters return the columns they were given. Each operator says how it
+treats ties, null ids and repeated rows. :mod:`tidemill.llm.jobs` applies them to a folder of datasets.
 """

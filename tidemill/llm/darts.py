@@ -89,7 +89,8 @@ def _throw(hashes: np.ndarray, weights: np.ndarray, rank_limits: np.ndarray) ->
     The darts of a unit square depend on the shingle and the square alone, so all texts see the same ones.
     """
     shingle, column = arrays.expanded(np.ceil(weights).astype(np.int64))
-    strip_seeds, widths, limits = arrays.derived(hashes[shingle], column), weights[shingle] - column, rank_limits[shingle]
+    strip_seeds = arrays.derived(hashes[shingle], column)
+    widths, limits = weights[shingle] - column, rank_limits[shingle]
     strip, row = arrays.expanded(np.ceil(limits).astype(np.int64))
     square_seeds = arrays.derived(strip_seeds[strip], row)
     square, number = arrays.expanded(np.searchsorted(_POISSON, square_seeds * 2.0**-64))

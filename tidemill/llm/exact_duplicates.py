@@ -19,8 +19,9 @@ PREFIX_CHARACTERS = 256
 def copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
     """Every row whose text occurs more than once: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept``.
 
-    Texts are compared unchanged, and null equals empty. The largest id of a group is kept. A null id loses
-    to any other. Repeated rows are copies like any others, and each counts towards the group's size.
+    Texts are compared whole and unchanged, and null equals empty. The largest id of a group is kept. A null
+    id loses to any other. Repeated rows are copies like any others, and each counts towards the group's size.
+    Other columns are ignored, and no rows give none.
     """
     start = F.xxhash64(F.substring("text", 1, prefix_characters))
     probed = corpus.texts(docs).withColumns({"length": F.octet_length("text"), "start": start})

@@ -24,7 +24,7 @@ from tidemill.llm import (
     urls,
 )
 from tidemill.operators.joins import lookup
-from tidemill.sources.datasets import read, read_spread
+from tidemill.sources import datasets
 from tidemill.workspace import spooled, work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -40,13 +40,13 @@ URL_LIST = (
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that is trained on the corpus itself, without labels."""
-    docs = read_spread(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return quality.scored(docs, quality.fit(docs))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families that each document carries a notice of."""
-    return licenses.scanned(read_spread(spark, data_dir, "documents"), licenses.fit(spark))
+    return licenses.scanned(_documents(spark, data_dir), licenses.fit(spark))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts and the digest cover the four kinds that their format proves, so they do not depend on the model.
     """
-    docs, kind = read_spread(spark, data_dir, "documents"), F.col("kind")
+    docs, kind = _documents(spark, data_dir), F.col("kind")
     found = personal_data.spans(docs, personal_data.fit(span_practice.annotated_sentences(spark)))
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
     entry = F.struct(F.array_position(F.lit(span_candidates.KINDS), kind), "start", label)
@@ -79,28 +79,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A page takes the labels of the document whose number its path holds. It counts as an example to block
     if that document is toxic or of low quality, or if the list blocks it.
     """
-    pages, url = read(spark, data_dir, "pages"), F.col("url")
+    pages, url = datasets.read(spark, data_dir, "pages"), F.col("url")
     number = F.regexp_extract(urls.path(url), r"/(\d+)", 1).try_cast("long").alias("doc_id")
-    rated = lookup(pages.select(url, number).distinct(), read(spark, data_dir, "labels"), ["doc_id"], "inner")
+    rated = lookup(pages.select(url, number).distinct(), datasets.read(spark, data_dir, "labels"), ["doc_id"], "inner")
     blocked = F.expr("toxic = 1 OR quality = 0") | urls.listed(url, URL_LIST)["verdict"].eqNullSafe("block")
     return urls.judged(pages, URL_LIST, urls.mine(rated.select(url, blocked.alias("blocked"))))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A fifth of them are held out of training, to measure the classifier on."""
-    scores = toxicity.scored(read_spread(spark, data_dir, "documents"), toxicity_classifier(spark, data_dir))
+    scores = toxicity.scored(_documents(spark, data_dir), toxicity_classifier(spark, data_dir))
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def toxicity_classifier(spark: SparkSession, data_dir: str) -> toxicity.Classifier:
     """The classifier that the labelled documents teach, less those held out."""
-    labels = read(spark, data_dir, "labels").where(~_held_out())
-    return toxicity.fit(toxicity.labelled_texts(read_spread(spark, data_dir, "documents"), labels))
+    labels = datasets.read(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.fit(toxicity.labelled_texts(_documents(spark, data_dir), labels))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every document which row of its exact copies stays: the one with the largest id."""
-    docs = corpus.texts(read(spark, data_dir, "documents"))
+    docs = corpus.texts(datasets.read(spark, data_dir, "documents"))
     groups = exact_duplicates.copies(docs).select(corpus.finding_key(), "keep_id", "group_size", "kept").distinct()
     digests = docs.select(corpus.finding_key(), F.sha2("text", 256).alias("text_sha256"))
     return digests.join(groups, "document", "left").selectExpr(
@@ -117,7 +117,8 @@ def shard_assignment(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     The slot map is kept in the work folder. A later run edits it, and so moves as little as it can.
     """
-    sized = spooled(sharding.records(read(spark, data_dir, "documents"), F.crc32("text").alias("text_crc32")))
+    docs = datasets.read(spark, data_dir, "documents")
+    sized = spooled(sharding.records(docs, F.crc32("text").alias("text_crc32")))
     store = sharding.SlotMapStore(spark, f"{work_folder(spark, work_dir)}/slot_map")
     slot_map = sharding.rebalance(sized, store, shards)
     return sharding.assign(sized, slot_map).selectExpr(
@@ -138,7 +139,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
-    return packing_list(read_spread(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_list(_documents(spark, data_dir), tokenizer_dir)
 
 
 def packing_list(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
@@ -150,15 +151,15 @@ def packing_list(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
-    return near_duplicates.classes(read_spread(spark, data_dir, "documents")).drop("text_hash")
+    return near_duplicates.classes(_documents(spark, data_dir)).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it contains benchmark items, how many, and which of them most closely."""
-    docs = read_spread(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     found = corpus.per_document(
         docs,
-        decontamination.leaks(docs, read(spark, data_dir, "benchmark")),
+        decontamination.leaks(docs, datasets.read(spark, data_dir, "benchmark")),
         F.count("*").alias("items"),
         F.min(F.struct(-F.col("similarity"), "item_id", "similarity")).alias("best"),
     )
@@ -171,5 +172,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return datasets.read_spread(spark, data_dir, "documents")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

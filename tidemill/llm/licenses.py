@@ -8,7 +8,7 @@ result is a probability and a doubtful paragraph stays unknown.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -69,7 +69,7 @@ def fit(
     is_right = (F.col("family") == F.lit(classes)[F.col("label")]).cast("int")
     trials = spooled(trials.select(is_right.alias("label"), array_to_vector(F.array("lead")).alias("features")))
     scaling = LogisticRegression(regParam=0.001, maxIter=20).fit(trials.coalesce(1))
-    return Classifier(raw.families, weights, raw.intercepts, bigrams, float(scaling.coefficients[0]), scaling.intercept)
+    return replace(raw, slope=float(scaling.coefficients[0]), offset=scaling.intercept)
 
 
 def notices(
@@ -89,14 +89,18 @@ def notices(
     named = _classified(paragraphs.select("*", _grams()), ["doc_id", "text_hash", "paragraph"], classifier)
 
     templates = corpus.constant(classifier.templates, "map<string, array<array<string>>>")[F.col("family")]
-    overlap = F.array_max(F.transform(templates, lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs)))
+    overlaps = F.transform(templates, lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs))
     probability = 1 / (1 + F.exp(-classifier.slope * F.col("lead") - classifier.offset))
-    judged = named.withColumns({"probability": probability, "overlap": overlap}).drop("grams", "lead")
+    judged = named.withColumns({"probability": probability, "overlap": F.array_max(overlaps)}).drop("grams", "lead")
     return judged.where((F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap))
 
 
 def scanned(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """Every row's ``doc_id``, its surest ``license`` or 'unknown' with the ``probability``, and all ``families``."""
+    """Every row's ``doc_id``, its surest ``license`` or 'unknown' with the ``probability``, and all ``families``.
+
+    Of equally sure families the last by name is shown. A null or empty text is 'unknown', and a long one is read
+    to its end. Repeated rows each get their answer, other columns are ignored, and no rows give none.
+    """
     found = corpus.per_document(
         docs,
         notices(docs, classifier),
@@ -118,8 +122,8 @@ def _words() -> Column:
 
 
 def _bigrams() -> Column:
-    count = "greatest(size(words) - 1, 0)"
-    return F.expr(f"array_distinct(zip_with(slice(words, 1, {count}), slice(words, 2, {count}), (a, b) -> a || ' ' || b))")
+    firsts, seconds = (F.slice("words", start, F.greatest(F.size("words") - 1, F.lit(0))) for start in (1, 2))
+    return F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second)))
 
 
 def _grams() -> Column:

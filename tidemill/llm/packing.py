@@ -26,7 +26,8 @@ _PLACES = "length bigint, _first_rank bigint, _repeats bigint, _first_sequence b
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each of the :func:`tidemill.llm.tokens.pieces` a ``sequence_id``, from 0, and its ``offset`` there.
 
-    Other columns are carried along. Every row gets a place of its own, also a repeated one.
+    Other columns are carried along. Every row gets a place of its own, also a repeated one. Pieces of
+    equal length take their turns by a hash of their id, and no pieces give no sequences.
     """
     pieces = spooled(pieces.drop("sequence_id", "offset"))
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())

@@ -76,8 +76,9 @@ def spans(docs: DataFrame, detector: Detector) -> DataFrame:
     """Each span to redact: its document, ``kind``, ``start``, exclusive ``end`` in code points, and ``probability``.
 
     Spans of the certain kinds all stay, even where they overlap. Any other is left out if a longer span
-    covers it, or an equal one that is certain, likelier, or first by name. Empty texts have no spans,
-    repeated rows are reported once, and null ids are passed on.
+    covers it, or an equal one that is certain, likelier, or first by name. Null and empty texts have no spans,
+    and long ones are read to their end. Repeated rows are reported once, null ids are passed on, other
+    columns are ignored, and no rows give none.
     """
     is_certain = F.col("kind").isin(*CERTAIN)
     featured = span_candidates.proposed(docs).withColumn("features", once(span_candidates.features()))

@@ -100,8 +100,9 @@ def fit(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Classifier:
 def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Every row's ``doc_id``, the labellers' ``weak_label``, the scorer's ``score``, and whether to ``keep`` it.
 
-    Both are probabilities of good, and one half or more is kept. A text without words gets 0 for both.
-    Repeated rows and null ids are scored like any.
+    Both are probabilities of good, and one half or more is kept. A text that is null or has no words gets 0
+    for both, and a long one is judged on all its words. Repeated rows and null ids are scored like any, other
+    columns are ignored, and no rows give none.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

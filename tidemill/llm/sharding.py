@@ -81,7 +81,7 @@ def assign(sized: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and the ``position`` in the shard, from 0 without gaps, to :func:`records`.
 
     Positions follow a hash, so a shard is read in shuffled order. Every row gets one of its own, also a
-    repeated row and a row without an id.
+    repeated row and a row without an id or a text. A text is never split, and no rows give none.
     """
     slotted = sized.withColumn("virtual_slot", slot_map.slot(F.col("doc_id"), F.col("text_hash")))
     sharded = slotted.withColumn("shard", slot_map.shard(F.col("virtual_slot")))

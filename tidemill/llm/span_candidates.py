@@ -34,7 +34,7 @@ class Generator(NamedTuple):
 CERTAIN = {
     "email": Generator("at_sign", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     "ip": Generator("digit", r"(?<!\d)\d++\.\d++\.\d++\.\d++"),
-    "card": Generator("digit", r"\d(?:[ -]?\d)++"),
+    "card": Generator("digit", r"\d(?:[ -]?\d){12,}+"),
     "phone": Generator("digit", r"\+\d[ ().\d-]+\d"),
 }
 # Kinds that look like much else, and are left to the model.
@@ -161,7 +161,8 @@ def _matches(kind: str, generator: Generator) -> Column:
     def located(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split("text", generator.pattern), lambda gaps: described(values, gaps)))
 
-    return F.when(F.col("has")[generator.needs], let(F.regexp_extract_all("text", F.lit(generator.pattern), 0), located))
+    found = F.regexp_extract_all("text", F.lit(generator.pattern), 0)
+    return F.when(F.col("has")[generator.needs], let(found, located))
 
 
 def _up_to(cues: str) -> str:
@@ -181,7 +182,8 @@ def _digits() -> Column:
 def _passes_luhn() -> Column:
     digits = F.split(F.reverse(_digits()), "").cast("array<int>")
     terms = F.transform(digits, lambda digit, place: digit * (place % 2 + 1))
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    checksum = F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+    return checksum % 10 == 0
 
 
 def _passes_mod_97() -> Column:

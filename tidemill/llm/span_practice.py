@@ -27,8 +27,8 @@ _PERSONAL = {
     ),
     "ssn": (["SSN: ", "social security number ", "my tax id is "], ["1##-4#-2###"], ["#########", "### ## ####"]),
     "birthdate": (["born on ", "DOB: ", "date of birth ", "geboren am "], [], ["19##-0#-1#", "1#.0#.19##", "1/2#/##"]),
-    "iban": (["IBAN ", "pay to account ", "bank details: "], ["DE00 #### #### #### #### ##", "GB00ABCD" + "#" * 14], []),
-    "netaddress": (["client ", "IPv6 address ", "MAC: "], ["2001:db8::%%%%", "2001" + ":%%%%" * 7, "0%" + ":%%" * 5], []),
+    "iban": (["IBAN ", "to account ", "bank details: "], ["DE00 #### #### #### #### ##", "GB00ABCD" + "#" * 14], []),
+    "netaddress": (["client ", "IP address ", "MAC: "], ["2001:db8::%%%%", "2001" + ":%%%%" * 7, "0%" + ":%%" * 5], []),
     "mailbox": (["email ", "contact: ", "write to "], ["a**** [at] example [dot] org", "b.****(at)example.com"], []),
     "secret": (
         ["password=", 'token = "', "my password is ", "api_key: ", "Bearer ", "secret='"],

@@ -30,8 +30,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) ->
     """Tokenise each document, append ``end_id``, and cut what exceeds ``capacity``.
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each). All pieces
-    of a document but the first are full. An empty text is the end id alone. Every row is cut on its
-    own, so a repeated row gives its pieces again and a null id is passed on.
+    of a document but the first are full. A null or empty text is the end id alone. Every row is cut on its
+    own, so a repeated row gives its pieces again and a null id is passed on. Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         # A worker keeps a broadcast value from task to task, and with it the words that it has looked up.

@@ -98,13 +98,17 @@ def fit(labelled: DataFrame, training: Training = Training()) -> Classifier:
 
 
 def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """Every row's ``doc_id``, ``score`` and ``predicted`` label. Repeated rows and null ids are scored like any."""
+    """Every row's ``doc_id``, ``score`` and ``predicted`` label, which is 1 from a score of exactly one half.
+
+    A null text scores as an empty one, and a long one on all its words. Repeated rows and null ids are scored
+    like any, other columns are ignored, and no rows give none.
+    """
     scores = docs.select("doc_id", classifier.score(F.col("text")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """The rows that score below one half."""
+    """The rows that are :func:`scored` below one half, with all their columns."""
     return docs.where(classifier.score(F.col("text")) < 0.5)
 
 
@@ -130,7 +134,8 @@ def _telling_terms(labelled: DataFrame, toxic_share: float, count: int) -> tuple
         for batch in arrays.in_portions(batches):
             words = arrays.split_words(batch["text"])
             terms, places = np.unique(np.concatenate(_terms(words)), return_inverse=True)
-            held = SparseRows.counted(np.tile(words.owners, 2), places.reshape(2, -1)[:, words.codes].ravel(), len(batch))
+            uses = places.reshape(2, -1)[:, words.codes].ravel()
+            held = SparseRows.counted(np.tile(words.owners, 2), uses, len(batch))
             toxic = np.bincount(held.features, np.asarray(batch["toxic"])[held.rows]).astype(np.int64)
             yield pa.record_batch({"term": terms.view(np.int64), "texts": np.bincount(held.features), "toxic": toxic})
 

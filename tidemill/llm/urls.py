@@ -85,8 +85,9 @@ def mine(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     # FP-growth puts the rarest token of a set first, which makes it the one to index the set under.
     combinations = spooled(frequent.where(F.size("items") <= mining.rule_tokens).selectExpr("items AS combination"))
 
-    counted = _matches(examples, combinations).groupBy("combination")
-    counted = counted.agg(F.count_if("blocked").alias("support"), F.expr("count_if(blocked) / (count(*) + 2) confidence"))
+    support = F.count_if("blocked")
+    measures = support.alias("support"), (support / (F.count("*") + 2)).alias("confidence")
+    counted = _matches(examples, combinations).groupBy("combination").agg(*measures)
     rules = spooled(counted.where(F.col("confidence") >= mining.min_confidence))
     contained = _matches(rules.selectExpr("combination AS tokens"), rules).where("size(combination) < size(tokens)")
     return spooled(rules.join(contained.selectExpr("tokens AS combination"), "combination", "left_anti"))
@@ -97,7 +98,7 @@ def judged(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) ->
 
     The list decides where it fits. Any other URL is blocked if it holds all tokens of a mined rule; the most
     confident is shown, and of equals the last by name. A null or malformed URL has no tokens and is allowed.
-    Repeated rows and null ids are judged like any.
+    Long URLs, repeated rows and null ids are judged like any, other columns are ignored, and no rows give none.
     """
     url, page = F.col("url"), F.struct("page_id", F.xxhash64("url").alias("url_hash")).alias("page")
     keyed = pages.select(page, "url")
