@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill import cli
 from tidemill.llm import decontamination, exact_duplicates, jobs, near_duplicates, toxicity
 from tidemill.sources.datasets import read, read_spread
 from tidemill.sources.folder import Folder, literally
@@ -65,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(literally(path))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
