@@ -7,7 +7,9 @@ Texts that share a band's bucket are candidates. A bucket can be huge, so its pa
    are cut into blocks of bounded size, and one task links each block and its pivot exactly. That settles
    small families, and large tight ones in linear time.
 3. Where a bucket still spans several classes and blocks, those outside its largest class visit its other
-   blocks. This covers every candidate pair that could still join two classes, so no link is lost.
+   blocks. This covers every candidate pair that could still join two classes, so no link is lost. If such a
+   bucket exceeds a block, a count of shingles first excuses the texts that have too many of their own
+   to reach the threshold with anyone, such as those that merely share a long passage.
 4. The classes that turned out to be linked are merged by graph contraction.
 """
 
@@ -46,27 +48,27 @@ def classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every row's ``doc_id`` and ``text_hash``, its ``class_id`` and ``class_size``, and whether it is ``kept``.
 
     Texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold, and a class
-    is what links connect. Its lowest id names it and is kept; a null id loses to any other. Texts without
-    words form one class. Rows that repeat an id count as one document, which any of its texts can link.
+    is what links connect. Its lowest id names it and is kept; a null id loses to any other. Texts that are
+    null or without words form one class, and long ones count with all their shingles. Rows that repeat an id
+    are one document, which any of its texts can link. Other columns are ignored, and no rows give none.
     """
     texts = corpus.texts(docs)
-    signed = spooled(_signed(texts, settings))
     name = F.coalesce(F.min("doc_id"), F.min("text_hash"))
-    members = spooled(with_group_totals(signed.select("doc_id", "text_hash", "digest"), ["digest"], "doc_id", node=name))
-    nodes = members.where("node = coalesce(doc_id, text_hash)").select(corpus.finding_key(), "node").distinct()
-    nodes = signed.select(corpus.finding_key(), "cost", "buckets").join(nodes, "document")
+    members = with_group_totals(spooled(_signed(texts, settings)), ["digest"], "doc_id", node=name)
+    members = spooled(members.drop("digest"))
+    nodes = members.where("node = coalesce(doc_id, text_hash)").select(corpus.finding_key(), "node", "cost", "buckets")
 
     entries = spooled(_shared_buckets(nodes))
     homes = spooled(_homes(entries, nodes))
     texts = spooled(_texts_of(homes, texts))
     local = spooled(_link(_seats(homes, _pivots_as_guests(homes)), texts, settings))
     settled = homes.join(local.where("resident").groupBy("node").agg(F.min("label").alias("label")), "node")
-    visits = spooled(_visits(entries, settled))
+    visits = spooled(_visits(_unsettled(entries, settled, texts, settings)))
     linked = local if visits.isEmpty() else local.union(spooled(_link(_seats(homes, visits), texts, settings)))
 
     classed = lookup(members, _merged(linked), ["node"]).withColumn("leader", F.coalesce("leader", "node"))
-    totals = {"class_id": F.min("doc_id"), "class_size": F.count("*")}
-    classed = with_group_totals(spooled(classed.select("doc_id", "text_hash", "leader")), ["leader"], "doc_id", **totals)
+    classed = spooled(classed.select("doc_id", "text_hash", "leader"))
+    classed = with_group_totals(classed, ["leader"], "doc_id", class_id=F.min("doc_id"), class_size=F.count("*"))
     return classed.drop("leader").withColumn("kept", F.expr("doc_id <=> class_id"))
 
 
@@ -131,15 +133,43 @@ def _pivots_as_guests(homes: DataFrame) -> DataFrame:
     return homes.select("block").distinct().selectExpr("block.pivot AS node", "block", "0L AS part")
 
 
-def _visits(entries: DataFrame, settled: DataFrame) -> DataFrame:
-    """Which ``node`` has to be compared with which other ``block``, and in which ``part`` of that block's guests."""
+def _unsettled(entries: DataFrame, settled: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The entries of buckets that span several classes and blocks, and whether each is ``inside`` the largest class."""
     placed = spooled(entries.drop("pivot").join(settled.select("node", "cost", "block", "label"), "node"))
     shares = placed.groupBy("bucket", "block", "label").count()
     largest = F.max_by("label", F.struct("count", "label")).alias("largest")
     is_open = ((F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))).alias("open")
-    open_buckets = spooled(shares.groupBy("bucket").agg(largest, is_open).where("open").drop("open"))
+    is_crowded = (F.sum("count") > settings.block_texts).alias("crowded")
+    buckets = spooled(shares.groupBy("bucket").agg(largest, is_open, is_crowded).where("open"))
+
+    placed = lookup(placed, buckets, ["bucket"], "inner").withColumn("inside", F.expr("label = largest"))
+    if buckets.where("crowded").isEmpty():
+        return placed
+    return placed.join(spooled(_linkable(texts.join(placed, "node", "left_semi"), settings)), "node", "left_semi")
+
+
+def _linkable(texts: DataFrame, settings: Settings) -> DataFrame:
+    """The nodes that may be linked to another. No similarity exceeds the share of weight that other texts hold too."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.in_portions(batches):
+            sets = darts.shingles(batch["text"], settings.shingle_words)
+            shingles, first, holders = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
+            share = (sets.weights / sets.text_weights[sets.owners])[first]
+            owner = batch["owner"].take(sets.owners[first])
+            yield pa.record_batch({"shingle": shingles, "holders": holders, "share": share, "owner": owner})
+
+    owned = texts.select(F.struct("node", F.xxhash64("text").alias("text_hash")).alias("owner"), "text")
+    held = owned.mapInArrow(shares, "shingle long, holders long, share double, owner struct<node long, text_hash long>")
+    sole = [F.max(name).alias(name) for name in ("node", "text_hash", "share")]
+    own = held.select("*", "owner.*").groupBy("shingle").agg(F.sum("holders").alias("holders"), *sole)
+    own = own.where("holders = 1").groupBy("node", "text_hash").agg(F.sum("share").alias("share"))
+    apart = own.where(F.col("share") > 1 - settings.threshold + 1e-6)
+    return owned.select("owner.*").join(apart, ["node", "text_hash"], "left_anti").select("node")
 
-    placed = lookup(placed, open_buckets, ["bucket"], "inner").withColumn("inside", F.expr("label = largest"))
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Which ``node`` has to be compared with which other ``block``, and in which ``part`` of that block's guests."""
     hosts = placed.groupBy("bucket", F.col("block").alias("host")).agg(F.bool_or("inside").alias("has_insiders"))
     # Two outsiders need to meet only once, which they do in the lower of their blocks.
     visits = lookup(placed.where("NOT inside"), hosts, ["bucket"], "inner")
