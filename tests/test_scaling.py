@@ -165,3 +165,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_sieve_loses_no_match_and_passes_few_others(spark):
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 10)
+    likely, others = joins.sieve(rows, F.col("id"), wanted, F.col("id"))
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 200_000 - others.count() == likely.count() < 20_100
+
+
+def test_group_totals_and_spread_lookups_deal_a_hot_key_over_all_tasks(spark):
+    session = spark.newSession()
+    settings = {"shuffle.partitions": 32, "adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}
+    for setting, value in settings.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
+    totals = joins.with_group_totals(rows, ["key"], "id", n=F.count("*"))
+    for result in totals, joins.spread_lookup(rows, sizes, ["key"], "id"):
+        assert_rows(result.groupBy("n").count(), [(1, 20_000), (10_000, 10_000)])
+        assert result.groupBy(F.spark_partition_id(), "n").count().agg(F.max("count")).first()[0] < 3000

@@ -54,7 +54,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: Column | str
     Rows are dealt into shards by ``row_id``. A group's totals are reduced before the shuffle, and copied
     only to the shards in which it has rows. The keys must not be null.
     """
-    dealt = rows.withColumn(SHARD, F.pmod(F.xxhash64(row_id), task_count(rows.sparkSession)))
+    dealt = _sharded(rows, row_id)
     aggregates = [total.alias(name) for name, total in totals.items()]
     groups = dealt.groupBy(*keys).agg(*aggregates, F.collect_set(SHARD).alias(SHARD))
     return dealt.join(groups.withColumn(SHARD, F.explode(SHARD)), [*keys, SHARD]).select(*rows.columns, *totals)
@@ -75,6 +75,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.select("*", hashed).join(table.select("*", hashed), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but every key is dealt over all tasks by ``row_id``, whatever Spark makes of its size.
+
+    The table's rows are copied only to the shards in which their key has rows. ``rows`` is read twice.
+    """
+    dealt = _sharded(rows, row_id)
+    copies = dealt.select(*keys, SHARD).distinct().join(table, list(keys))
+    return dealt.join(copies, [*keys, SHARD], how).drop(SHARD)
+
+
 def distinct_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     """The distinct rows whose key is in ``wanted``. If that :func:`is_small` it filters first; else copies go first."""
     wanted = wanted.select(*keys)
@@ -114,6 +126,10 @@ def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], row_id: st
     return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop(SHARD)
 
 
+def _sharded(rows: DataFrame, row_id: Column | str) -> DataFrame:
+    return rows.withColumn(SHARD, F.pmod(F.xxhash64(row_id), task_count(rows.sparkSession)))
+
+
 def _byte_count(value: Column, kind: str) -> Column:
     if kind not in ("string", "binary") and "<" not in kind:
         return F.lit(8)
