@@ -78,10 +78,12 @@ def test_odd_urls(spark, rules):
     assert_rows(judged.drop("mined_rule", "confidence"), 2 * [(*row[:4], row[4] or "allow") for row in listed])
 
 
-def test_many_tokens_that_always_come_together_do_not_explode(spark):
-    path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(f"http://long.example.org/{path}/{number}", True) for number in range(50)] + [(None, True), ("x", None)]
-    assert_rows(urls.mine(frame(spark, rows, LABELLED)).selectExpr("size(combination)").distinct(), [(1,)])
+def test_a_rule_is_found_among_many_tokens_that_always_come_together(spark):
+    path = "/".join(a + b for a in "bc" for b in "abcdefgh")
+    endings = {"alpha/omega": True, "alpha": False, "omega": False}
+    rows = [(f"http://a.example.org/{path}/{end}/{no}", bad) for end, bad in endings.items() for no in range(30)]
+    rules = urls.mine(frame(spark, [*rows, (None, True), ("x", None)], LABELLED))
+    assert_rows(rules.select(F.array_sort("combination"), "support"), [(["path:alpha", "path:omega"], 30)])
 
 
 def test_empty_tables(spark, rules):

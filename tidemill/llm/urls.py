@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from tidemill.functions.binding import once
 from tidemill.operators.joins import is_small, lookup, with_group_totals
 from tidemill.workspace import spooled
 
+# FP-growth lists every subset of a frequent basket, so a larger one is split into overlapping ones of this size.
+BASKET_TOKENS = 9
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -28,16 +32,11 @@ class ListEntry(NamedTuple):
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule must cover ``min_support`` of the blocked examples, and be right on ``min_confidence`` of its matches.
-
-    FP-growth lists every subset of a frequent set, so each example offers it only its ``example_tokens`` most
-    suspect tokens. Support and confidence are then counted, and rules matched, on all tokens.
-    """
+    """A rule covers ``min_support`` of the blocked examples, and is right on ``min_confidence`` of its matches."""
 
     min_support: float = 0.005
     min_confidence: float = 0.9
     rule_tokens: int = 3
-    example_tokens: int = 12
 
 
 def host(url: Column) -> Column:
@@ -80,15 +79,16 @@ def mine(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     examples = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
     examples = spooled(examples.withColumn("tokens", tokens(F.col("url"))))
-    baskets = spooled(_baskets(examples, mining.example_tokens))
-    frequent = FPGrowth(itemsCol="basket", minSupport=mining.min_support).fit(baskets).freqItemsets
+    needed = max(math.ceil(mining.min_support * examples.where("blocked").count()), 1)
+    baskets = spooled(_baskets(examples, needed, mining))
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    frequent = FPGrowth(itemsCol="basket", minSupport=share).fit(baskets).freqItemsets
     # FP-growth puts the rarest token of a set first, which makes it the one to index the set under.
     combinations = spooled(frequent.where(F.size("items") <= mining.rule_tokens).selectExpr("items AS combination"))
 
-    support = F.count_if("blocked")
-    measures = support.alias("support"), (support / (F.count("*") + 2)).alias("confidence")
-    counted = _matches(examples, combinations).groupBy("combination").agg(*measures)
-    rules = spooled(counted.where(F.col("confidence") >= mining.min_confidence))
+    counted = _matches(examples, combinations).groupBy("combination")
+    counted = counted.agg(*[measure.alias(name) for name, measure in _measures().items()])
+    rules = spooled(counted.where((F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)))
     contained = _matches(rules.selectExpr("combination AS tokens"), rules).where("size(combination) < size(tokens)")
     return spooled(rules.join(contained.selectExpr("tokens AS combination"), "combination", "left_anti"))
 
@@ -116,12 +116,29 @@ def judged(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) ->
     )
 
 
-def _baskets(examples: DataFrame, size: int) -> DataFrame:
-    """For each blocked example, those of its tokens that are most often blocked."""
-    held = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    rated = with_group_totals(held, ["token"], "url", suspicion=F.count_if("blocked") / (F.count("*") + 2))
-    ranked = F.sort_array(F.collect_list(F.struct("suspicion", "token")), asc=False)["token"]
-    return rated.where("blocked").groupBy("url").agg(F.slice(ranked, 1, size).alias("basket")).drop("url")
+def _measures() -> dict[str, Column]:
+    return {"support": F.count_if("blocked"), "confidence": F.count_if("blocked") / (F.count("*") + 2)}
+
+
+def _baskets(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Baskets that together hold every combination of a blocked example's tokens that could become a rule.
+
+    A token that is a rule by itself needs no company. The others are cut into groups, and each choice of
+    ``rule_tokens`` groups is a basket. That can count a combination twice, but never misses one.
+    """
+    held = examples.select(F.xxhash64("url").alias("example"), "blocked", F.explode("tokens").alias("token"))
+    held = with_group_totals(held, ["token"], "example", **_measures())
+    held = spooled(held.where(f"blocked AND support >= {needed}"))
+    is_rule = F.col("confidence") >= mining.min_confidence
+    others = held.where(~is_rule).groupBy("example").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+
+    size = max(BASKET_TOKENS // mining.rule_tokens, 1)
+    groups = f"greatest(int(ceil(size(tokens) / {size})), {mining.rule_tokens})"
+    baskets = others.selectExpr("tokens", "slice(tokens, 1, 0) AS basket", "-1 AS part")
+    for to_choose in range(mining.rule_tokens, 0, -1):
+        baskets = baskets.withColumn("part", F.expr(f"explode(sequence(part + 1, {groups} - {to_choose}))"))
+        baskets = baskets.withColumn("basket", F.expr(f"concat(basket, slice(tokens, part * {size} + 1, {size}))"))
+    return baskets.select("basket").union(held.where(is_rule).select(F.array("token")))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
