@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm import arrays, corpus, darts, overlap
 from tidemill.operators import traversal
-from tidemill.operators.joins import lookup, sieve, with_group_totals
+from tidemill.operators.joins import lookup, sieve, spread_lookup, with_group_totals
 from tidemill.workspace import spooled, task_count
 
 
@@ -66,8 +66,8 @@ def classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     visits = spooled(_visits(_unsettled(entries, settled, texts, settings)))
     linked = local if visits.isEmpty() else local.union(spooled(_link(_seats(homes, visits), texts, settings)))
 
-    classed = lookup(members, _merged(linked), ["node"]).withColumn("leader", F.coalesce("leader", "node"))
-    classed = spooled(classed.select("doc_id", "text_hash", "leader"))
+    classed = spread_lookup(members, _merged(linked), ["node"], "doc_id")
+    classed = spooled(classed.select("doc_id", "text_hash", F.coalesce("leader", "node").alias("leader")))
     classed = with_group_totals(classed, ["leader"], "doc_id", class_id=F.min("doc_id"), class_size=F.count("*"))
     return classed.drop("leader").withColumn("kept", F.expr("doc_id <=> class_id"))
 
@@ -142,7 +142,8 @@ def _unsettled(entries: DataFrame, settled: DataFrame, texts: DataFrame, setting
     is_crowded = (F.sum("count") > settings.block_texts).alias("crowded")
     buckets = spooled(shares.groupBy("bucket").agg(largest, is_open, is_crowded).where("open"))
 
-    placed = lookup(placed, buckets, ["bucket"], "inner").withColumn("inside", F.expr("label = largest"))
+    placed = spread_lookup(placed, buckets, ["bucket"], "node", "inner")
+    placed = spooled(placed.selectExpr("bucket", "node", "cost", "block", "label = largest AS inside"))
     if buckets.where("crowded").isEmpty():
         return placed
     return placed.join(spooled(_linkable(texts.join(placed, "node", "left_semi"), settings)), "node", "left_semi")
@@ -204,5 +205,5 @@ def _merged(linked: DataFrame) -> DataFrame:
     labelled = linked.where("node != label").selectExpr("explode(array(node, label)) AS node", "label").distinct()
     labelled = spooled(with_group_totals(labelled, ["node"], "label", first=F.min("label")))
     leaders = traversal.leaders(labelled.selectExpr("first AS src", "label AS dst")).toDF("label", "leader")
-    led = lookup(labelled.where("label = first"), leaders, ["label"])
+    led = spread_lookup(labelled.where("label = first"), leaders, ["label"], "node")
     return led.select("node", F.coalesce("leader", "label").alias("leader"))
