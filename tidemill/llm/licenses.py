@@ -68,7 +68,7 @@ def fit(
     trials = _classified(examples.where("held_out"), ["label", "text"], raw)
     is_right = (F.col("family") == F.lit(classes)[F.col("label")]).cast("int")
     trials = spooled(trials.select(is_right.alias("label"), array_to_vector(F.array("lead")).alias("features")))
-    scaling = LogisticRegression(regParam=0.001, maxIter=20).fit(trials.coalesce(1))
+    scaling = LogisticRegression(regParam=0.001, maxIter=20).fit(trials)
     return replace(raw, slope=float(scaling.coefficients[0]), offset=scaling.intercept)
 
 

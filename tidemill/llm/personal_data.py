@@ -60,8 +60,8 @@ def fit(annotated: DataFrame, training: Training = Training()) -> Detector:
         F.expr("pmod(xxhash64(document), 4) = 0 AS held_out"),
         span_candidates.features().alias("features"),
     )
-    # Boosting runs a job for every level of every tree, so the bounded sample is best kept in one piece.
-    examples = spooled(examples.repartition(1).sortWithinPartitions("features", "label"))
+    # In a fixed order, the examples give the same trees in every run.
+    examples = spooled(spooled(examples).orderBy("features", "label"))
     lessons = examples.where("NOT held_out").withColumn("features", array_to_vector("features"))
     if lessons.isEmpty():
         return Detector("0", {})
