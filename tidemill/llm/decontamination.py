@@ -8,20 +8,19 @@ The halves of longer items are indexed too, so that edits in one half cannot hid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.binding import once
+from tidemill.functions.binding import let, once
 from tidemill.llm import corpus, simhash
 from tidemill.operators.joins import is_small, lookup, sieve, with_group_totals
 from tidemill.workspace import spooled
 
 # Odd, so that no bit of a fingerprint is ever tied.
 WIDTHS = (1, 3, 5, 7, 11, 15, 21, 29, 41, 55)
-MIN_HALF_WORDS = 10
+MIN_HALF_WORDS = 11
 # An index row is two numbers. A larger index is joined by a shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -51,20 +50,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     if shortest is None:
         return corpus.constant_table(docs.sparkSession, [], LEAKS)
     # A very short item calls for a shorter stride, or its windows would be too narrow to mean anything.
-    stride = min(settings.stride, max(shortest - 4, 1))
-    indexed = spooled(_item_windows(items, stride))
-    widths = sorted(row.width for row in indexed.select("width").distinct().collect())
+    stride, reach = min(settings.stride, max(shortest - 5, 1)), min(shortest - 1, 1)
+    parts = _parts(items, stride, reach)
+    widths = [row.own_width for row in parts.select("own_width").distinct().collect()]
+    indexed = simhash.windows(parts, widths, 1).where("width = own_width")
+    indexed = spooled(indexed.selectExpr("item", "first + start AS offset", "width", "fingerprint"))
 
     texts = corpus.texts(docs)
-    near = spooled(_near_windows(simhash.windows(texts, widths, stride), indexed, settings.radius))
-    places = lookup(near, indexed, ["width", "fingerprint"], "inner")
-    places = places.select(corpus.finding_key(), "item", (F.col("start") - F.col("offset")).alias("start"))
-    confirmed = _scored(spooled(places.distinct()), texts, items, settings).where(f"similarity >= {settings.threshold}")
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
+    hashes = once(let(corpus.words("text"), lambda words: simhash.features(words, reach))).alias("hashes")
+    windows = simhash.windows(texts.select("doc_id", "text_hash", hashes), widths, stride)
+    near = lookup(spooled(_near_windows(windows, indexed, settings.radius)), indexed, ["width", "fingerprint"], "inner")
+    places = near.groupBy(corpus.finding_key(), "item", F.expr("start - offset AS start"))
+    places = spooled(places.agg(F.min("distance").alias("distance")))
+    confirmed = _scored(places, texts, items, settings).where(F.col("similarity") >= settings.threshold)
+    best = F.min(F.struct(-F.col("similarity"), "distance", "start", "similarity")).alias("best")
     return (
         confirmed.groupBy("document", "item_id")
         .agg(best)
-        .selectExpr("document.*", "item_id", "greatest(-best.earliness, 0) AS start", "best.similarity")
+        .selectExpr("document.*", "item_id", "greatest(best.start, 0) AS start", "best.similarity")
     )
 
 
@@ -92,22 +95,17 @@ def _shingles(words: Column, item: Column, size: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size))))
 
 
-def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """The ``item``, ``offset``, ``width`` and ``fingerprint`` of the windows of each item and of its halves."""
+def _parts(items: DataFrame, stride: int, reach: int) -> DataFrame:
+    """Each item and its halves: the ``first`` word, the ``hashes``, and the widest window that any copy must contain."""
     half = "int(item_words / 2)"
     parts = items.selectExpr("*", f"stack(3, 0, item_words, 0, {half}, item_words - {half}, {half}) AS (first, size)")
-    parts = parts.where(f"size = item_words OR size >= {MIN_HALF_WORDS}").select(
+    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= F.col("size") - reach - stride + 1)
+    return parts.where(f"size = item_words OR size >= {MIN_HALF_WORDS}").select(
         "item",
         "first",
-        _widest(WIDTHS, F.col("size") - stride + 1).alias("own_width"),
-        F.expr("array_join(slice(words, first + 1, size), ' ') AS text"),
+        F.array_max(fitting).alias("own_width"),
+        once(simhash.features(F.expr("slice(words, first + 1, size)"), reach)).alias("hashes"),
     )
-    windows = simhash.windows(parts, WIDTHS, 1).where("width = own_width")
-    return windows.selectExpr("item", "first + start AS offset", "width", "fingerprint")
-
-
-def _widest(widths: Sequence[int], limit: Column) -> Column:
-    return F.array_max(F.filter(F.lit(list(widths)), lambda width: width <= limit))
 
 
 def _near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -117,26 +115,26 @@ def _near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
     probes = windows.withColumn("key", F.explode(simhash.probe_keys(radius)))
     small = is_small(index, MAX_BROADCAST_KEYS)
     met = probes.join(F.broadcast(index), "key") if small else lookup(probes, index, ["key"], "inner")
-    near = met.where(f"bit_count(fingerprint ^ indexed) <= {radius}")
-    return near.selectExpr("doc_id", "text_hash", "start", "width", "indexed AS fingerprint")
+    near = met.withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)")).where(F.col("distance") <= radius)
+    return near.selectExpr("doc_id", "text_hash", "start", "width", "indexed AS fingerprint", "distance")
 
 
 def _scored(places: DataFrame, texts: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
     """The exact ``similarity`` at each place. A document is fetched and split once, however many places it has."""
     suspects, _ = sieve(texts, corpus.finding_key(), places, F.col("document"))
     suspects = suspects.select(corpus.finding_key(), "text").dropDuplicates(["document"])
-    listed = places.groupBy("document").agg(F.collect_list(F.struct("item", "start")).alias("places"))
+    listed = places.groupBy("document").agg(F.collect_list(F.struct("item", "start", "distance")).alias("places"))
     worded = suspects.join(listed, "document").select("document", "places", once(corpus.words("text")).alias("words"))
     # The stretch is a quarter wider than the item on either side, which leaves room for inserted words.
     margin = "int(item.length / 4)"
     stretch = f"slice(words, greatest(start - {margin}, 0) + 1, item.length + 2 * {margin}) AS stretch"
-    stretches = worded.select("document", "words", F.inline("places")).selectExpr("document", "item", "start", stretch)
+    stretches = worded.select("document", "words", F.inline("places")).selectExpr("*", stretch).drop("words")
 
     compared = lookup(spooled(stretches), items.select("item", "shingles"), ["item"], "inner")
     compared = compared.withColumn("present", once(_shingles(F.col("stretch"), F.col("item"), settings.shingle_words)))
     shared = F.filter("shingles", lambda entry: F.array_contains("present", entry["shingle"]))
     similarity = _total_weight(shared) / _total_weight(F.col("shingles"))
-    return compared.select("document", "item.item_id", "start", similarity.alias("similarity"))
+    return compared.select("document", "item.item_id", "start", "distance", similarity.alias("similarity"))
 
 
 def _total_weight(shingles: Column) -> Column:

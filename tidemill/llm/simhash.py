@@ -9,36 +9,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.binding import once
-from tidemill.llm import corpus
 
-MAX_WIDTH = 127
+MAX_WIDTH = 63
+SHORT_WORD_BYTES = 4
 
 _EVERY_NIBBLE = 0x1111111111111111
 _EVERY_BYTE = 0x0101010101010101
 _NIBBLE_LIMIT = 15
 
 
-def windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
-    """In place of ``text``: the ``start``, ``width`` and ``fingerprint`` of its windows, and its ``word_count``.
+def features(words: Column, reach: int) -> Column:
+    """One hash for each word but the last ``reach``, which is 0 or 1.
 
-    A window of each width starts at every ``stride``-th word. A fingerprint has the bits that most of
-    the hashes of its words have.
+    A few short words make up much of any text, and would give unrelated windows similar fingerprints.
+    So a short word is hashed together with the word that comes ``reach`` places later.
     """
-    others = [name for name in texts.columns if name != "text"]
-    hashes = F.transform(corpus.words(F.col("text")), lambda word: F.xxhash64(word))
-    starts = texts.select(*others, once(hashes).alias("hashes")).selectExpr(
-        "*", f"explode(sequence(0, greatest(size(hashes) - {min(widths)}, 0), {stride})) AS start"
-    )
-    fingerprints = [f"{_fingerprint(width, widths)} AS of_{width}" for width in widths]
-    by_width = ", ".join(f"{width}, of_{width}" for width in widths)
-    others += ["word_count", "start"]
-    return (
-        starts.selectExpr("*", "size(hashes) AS word_count", *fingerprints)
-        .selectExpr(*others, f"stack({len(widths)}, {by_width}) AS (width, fingerprint)")
-        .where("start + width <= word_count")
+    count = F.greatest(F.size(words) - reach, F.lit(0))
+    return F.zip_with(
+        F.slice(words, 1, count),
+        F.slice(words, 1 + reach, count),
+        lambda word, later: F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, later)),
     )
 
 
+def windows(rows: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
+    """In place of an array ``hashes``: the ``start``, ``width`` and ``fingerprint`` of each of its windows.
+
+    A window of each width starts at every ``stride``-th place. Its fingerprint has the bits that most of
+    its hashes have. All 64 bit positions are counted side by side, eight to a number, and each width
+    adds to the counts of the one before it.
+    """
+    others = [name for name in rows.columns if name != "hashes"]
+    last = f"greatest(size(hashes) - {min(widths)}, 0)"
+    rows = rows.selectExpr("*", f"explode(sequence(0, {last}, {stride})) AS start")
+    for narrower, width in pairwise([0, *sorted(widths)]):
+        counts = {f"count_{bit}": F.expr(_byte_counts(range(narrower, width), bit)) for bit in range(8)}
+        rows = rows.withColumns({name: more + F.col(name) if narrower else more for name, more in counts.items()})
+        # This also gives each width a generated method of its own. The JVM would not compile one for all.
+        rows = rows.withColumn(f"of_{width}", once(F.expr(_majority(width))))
+    by_width = F.posexplode(F.array(*[f"of_{width}" for width in widths])).alias("rung", "fingerprint")
+    rows = rows.select("*", by_width).withColumn("width", F.lit(list(widths))[F.col("rung")])
+    return rows.where("start + width <= size(hashes)").select(*others, "start", "width", "fingerprint")
+
+
 def probe_keys(radius: int) -> Column:
     """One key for each block of a window's ``fingerprint``."""
     return F.array(*[_block_key(block, bits) for block, bits in enumerate(_blocks(radius))])
@@ -68,29 +81,23 @@ def _block_key(block: int, bits: range) -> Column:
     return F.expr(f"shiftleft(bigint(width) * 64 + {block}, 32) | ({value})")
 
 
-def _fingerprint(width: int, widths: Sequence[int]) -> str:
-    """Count all 64 bit positions side by side: in nibbles over short runs of words, then in bytes over the runs.
+def _majority(width: int) -> str:
+    """A bias makes a byte reach 64 just when its count passes half the width."""
+    bias = (MAX_WIDTH - width // 2) * _EVERY_BYTE
+    return " | ".join(f"shiftleft(shiftright(count_{bit} + {bias}, 6) & {_EVERY_BYTE}L, {bit})" for bit in range(8))
 
-    The runs end where windows end, so all widths share them and Spark computes each of them once. A bias
-    makes a byte's top bit come on when its count passes half the width.
-    """
-    ends = [0]
-    for end in sorted(end for end in widths if end <= width):
-        ends += [*range(ends[-1] + _NIBBLE_LIMIT, end, _NIBBLE_LIMIT), end]
-    bias, bits = (MAX_WIDTH - width // 2) * _EVERY_BYTE, []
-    for bit in range(8):
-        runs = [_shifted(_nibble_counts(range(*run), bit % 4), bit // 4 * 4) for run in pairwise(ends)]
-        counts = " + ".join(f"({run} & {_NIBBLE_LIMIT * _EVERY_BYTE}L)" for run in runs)
-        # The top bit is flipped before the addition and back after it, so that the sum cannot overflow.
-        biased = f"(({counts}) + ({bias - 2**63}L)) ^ shiftleft(1L, 63)"
-        bits.append(f"shiftleft(shiftright({biased}, 7) & {_EVERY_BYTE}L, {bit})")
-    return " | ".join(bits)
+
+def _byte_counts(places: range, bit: int) -> str:
+    """In each byte, how many of the hashes have this bit of that byte. Two bits share each count in nibbles."""
+    runs = [places[first : first + _NIBBLE_LIMIT] for first in range(0, len(places), _NIBBLE_LIMIT)]
+    nibbles = [_shifted(_nibble_counts(run, bit % 4), bit // 4 * 4) for run in runs]
+    return " + ".join(f"({counts} & {_NIBBLE_LIMIT * _EVERY_BYTE}L)" for counts in nibbles)
 
 
 def _nibble_counts(places: range, bit: int) -> str:
     hashes = [f"coalesce(get(hashes, start + {place}), 0L)" for place in places]
     first, *others = [f"({_shifted(value, bit)} & {_EVERY_NIBBLE}L)" for value in hashes]
-    # As above, counting starts from the lowest number.
+    # The sign bit is flipped before the additions and back after them, so that the sum cannot overflow.
     return f"(({' + '.join([f'({first} ^ shiftleft(1L, 63))', *others])}) ^ shiftleft(1L, 63))"
 
 
