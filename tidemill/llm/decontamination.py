@@ -8,21 +8,23 @@ The halves of longer items are indexed too, so that edits in one half cannot hid
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let, once
 from tidemill.llm import corpus, simhash
-from tidemill.operators.joins import is_small, lookup, sieve, with_group_totals
+from tidemill.operators.joins import sieve, spread_lookup, with_group_totals
 from tidemill.workspace import spooled
 
 # Odd, so that no bit of a fingerprint is ever tied.
 WIDTHS = (1, 3, 5, 7, 11, 15, 21, 29, 41, 55)
 MIN_HALF_WORDS = 11
-# An index row is two numbers. A larger index is joined by a shuffle.
-MAX_BROADCAST_KEYS = 4_000_000
+# An index row is two numbers. A larger index is broadcast in portions, with one scan of the corpus for each.
+MAX_BROADCAST_KEYS = 8_000_000
 
 LEAKS = "doc_id bigint, text_hash bigint, item_id bigint, start int, similarity double"
 
@@ -42,8 +44,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 
     The similarity is the share of an item's shingles that the matching stretch of the document has,
     weighted by their rarity in the benchmark, so wording that many items share counts for little. Case
-    and punctuation are ignored. An item without words matches nothing, and neither does an empty
-    document. Repeated rows of either table are reported once, and null ids are passed on.
+    and punctuation are ignored. Of equally good places, that whose windows agree most counts, and then the first.
+
+    A null or wordless text on either side matches nothing, and neither does an empty table. Long texts are
+    read to their end. Repeated rows are reported once, null ids are passed on, and other columns are ignored.
     """
     items = spooled(_items(benchmark, settings.shingle_words))
     shortest = items.agg(F.min("item_words")).first()[0]
@@ -59,11 +63,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     texts = corpus.texts(docs)
     hashes = once(let(corpus.words("text"), lambda words: simhash.features(words, reach))).alias("hashes")
     windows = simhash.windows(texts.select("doc_id", "text_hash", hashes), widths, stride)
-    near = lookup(spooled(_near_windows(windows, indexed, settings.radius)), indexed, ["width", "fingerprint"], "inner")
+    near = _near_windows(windows, indexed, settings.radius)
+    near = spread_lookup(near, indexed, ["width", "fingerprint"], "doc_id", "inner")
     places = near.groupBy(corpus.finding_key(), "item", F.expr("start - offset AS start"))
-    places = spooled(places.agg(F.min("distance").alias("distance")))
+    places = spooled(places.agg(F.sum(F.pow(0.5, "distance")).alias("agreement")))
     confirmed = _scored(places, texts, items, settings).where(F.col("similarity") >= settings.threshold)
-    best = F.min(F.struct(-F.col("similarity"), "distance", "start", "similarity")).alias("best")
+    best = F.min(F.struct(-F.col("similarity"), -F.col("agreement"), "start", "similarity")).alias("best")
     return (
         confirmed.groupBy("document", "item_id")
         .agg(best)
@@ -96,7 +101,7 @@ def _shingles(words: Column, item: Column, size: int) -> Column:
 
 
 def _parts(items: DataFrame, stride: int, reach: int) -> DataFrame:
-    """Each item and its halves: the ``first`` word, the ``hashes``, and the widest window that any copy must contain."""
+    """Each item and its halves: the ``first`` word, the ``hashes``, and the widest window that any copy contains."""
     half = "int(item_words / 2)"
     parts = items.selectExpr("*", f"stack(3, 0, item_words, 0, {half}, item_words - {half}, {half}) AS (first, size)")
     fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= F.col("size") - reach - stride + 1)
@@ -113,28 +118,30 @@ def _near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
     index = indexed.select("width", "fingerprint").distinct()
     index = index.select(F.explode(simhash.index_keys(radius)).alias("key"), F.col("fingerprint").alias("indexed"))
     probes = windows.withColumn("key", F.explode(simhash.probe_keys(radius)))
-    small = is_small(index, MAX_BROADCAST_KEYS)
-    met = probes.join(F.broadcast(index), "key") if small else lookup(probes, index, ["key"], "inner")
-    near = met.withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)")).where(F.col("distance") <= radius)
-    return near.selectExpr("doc_id", "text_hash", "start", "width", "indexed AS fingerprint", "distance")
+    portions, found = math.ceil(index.count() / MAX_BROADCAST_KEYS), []
+    for portion in range(portions):
+        met = probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("indexed"), portions) == portion)), "key")
+        near = met.withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)")).where(F.col("distance") <= radius)
+        found.append(spooled(near.drop("key", "fingerprint").withColumnRenamed("indexed", "fingerprint")))
+    return reduce(DataFrame.union, found)
 
 
 def _scored(places: DataFrame, texts: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
     """The exact ``similarity`` at each place. A document is fetched and split once, however many places it has."""
     suspects, _ = sieve(texts, corpus.finding_key(), places, F.col("document"))
     suspects = suspects.select(corpus.finding_key(), "text").dropDuplicates(["document"])
-    listed = places.groupBy("document").agg(F.collect_list(F.struct("item", "start", "distance")).alias("places"))
+    listed = places.groupBy("document").agg(F.collect_list(F.struct("item", "start", "agreement")).alias("places"))
     worded = suspects.join(listed, "document").select("document", "places", once(corpus.words("text")).alias("words"))
     # The stretch is a quarter wider than the item on either side, which leaves room for inserted words.
     margin = "int(item.length / 4)"
     stretch = f"slice(words, greatest(start - {margin}, 0) + 1, item.length + 2 * {margin}) AS stretch"
     stretches = worded.select("document", "words", F.inline("places")).selectExpr("*", stretch).drop("words")
 
-    compared = lookup(spooled(stretches), items.select("item", "shingles"), ["item"], "inner")
+    compared = spread_lookup(spooled(stretches), items.select("item", "shingles"), ["item"], "document", "inner")
     compared = compared.withColumn("present", once(_shingles(F.col("stretch"), F.col("item"), settings.shingle_words)))
     shared = F.filter("shingles", lambda entry: F.array_contains("present", entry["shingle"]))
     similarity = _total_weight(shared) / _total_weight(F.col("shingles"))
-    return compared.select("document", "item.item_id", "start", "distance", similarity.alias("similarity"))
+    return compared.select("document", "item.item_id", "start", "agreement", similarity.alias("similarity"))
 
 
 def _total_weight(shingles: Column) -> Column:
