@@ -180,13 +180,16 @@ def test_a_second_run_keeps_every_saved_byte_of_the_first(spark, data_dir, opene
     assert_rows(vaults.saved_vault_enrolment(spark, data_dir, tmp_path), rows)
 
 
-def test_a_flood_of_adds_makes_one_document_with_its_salt_or_an_error(spark, tmp_path, monkeypatch):
+def test_a_vault_that_outgrows_one_value_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tidemill.operators.vaults.MAX_DOCUMENT_BYTES", 1000)
+    with pytest.raises(ValueError, match="would not fit"):
+        vaults.vault_enrolment_run(spark, awkward_dir)
+
+
+def test_a_flood_of_adds_makes_one_document_with_its_salt(spark, tmp_path):
     names = [str(number) for number in range(250_002)]
     write_dataset(tmp_path, "vault_files", [(1, KEY, None)])
     write_dataset(tmp_path, "vault_events", [(int(n), NOW, 1, "add", f"otpauth://totp/{n}?secret=MFRA") for n in names])
-    with monkeypatch.context() as patch, pytest.raises(ValueError, match="Vault 1 would not fit"):
-        patch.setattr("tidemill.operators.vaults.MAX_DOCUMENT_BYTES", 1 << 20)
-        vaults.vault_enrolment_run(spark, tmp_path, tmp_path / "work")
     assert vaults.vault_enrolment_run(spark, tmp_path, tmp_path / "work").count() == len(names)
     (document,) = (json.loads(body) for *_, body in rows_of(Table(spark, f"{tmp_path}/work/vaults").read()))
     assert len(document["salt"]) == 24

@@ -147,7 +147,7 @@ def _filter_position(key: Column) -> tuple[Column, Column]:
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose share of a sample calls for several ``_shards``. There are only a few for each task."""
     shards = SHARDS_PER_TASK * task_count(rows.sparkSession)
-    sample = rows.select(_key_hash(keys)).sample(1 / shards, seed=0)
+    sample = rows.select(_key_hash(keys)).sample(fraction=1 / shards, seed=0)
     # The rollup adds the sample's size, under a null key.
     counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(shards + 1).collect())
     per_shard = max(counts.pop(None, 0) / shards, MIN_SAMPLED_PER_SHARD)
