@@ -70,9 +70,12 @@ def per_document(docs: DataFrame, findings: DataFrame, *summaries: Column) -> Da
 
 def training_sample(rows: DataFrame, identity: Sequence[str], size: int, total: int) -> DataFrame:
     """At most ``size`` of the ``total`` rows. They are drawn by hash, so partitioning and retries change nothing."""
+    if total <= size:
+        return rows
     draw = lot(*identity)
-    # Aiming a little low leaves the limit with nothing to do unless very many rows share an identity.
-    return rows if total <= size else rows.where(draw < 0.9 * size / total).orderBy(draw).limit(size)
+    # Only the draws are ranked, so the chosen rows stay where they lie.
+    lowest = rows.select(draw.alias("draw")).where(F.col("draw") < 2 * size / total).orderBy("draw").limit(size + 1)
+    return rows.where(draw < lowest.agg(F.max("draw")).first()[0])
 
 
 def numbered_within(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
