@@ -29,7 +29,7 @@ PASSES = 2
 WORD_SLOTS = 1 << 17
 _ALL_TEXTS = -1
 
-MODEL_SCHEMA = "slot bigint, weight double, vector array<double>"
+MODEL_SCHEMA = "slot bigint, marks bigint, weight double, vector array<double>"
 
 
 class _Weights(NamedTuple):
@@ -41,11 +41,14 @@ class _Weights(NamedTuple):
 
 
 def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
-    """Learn from the column ``text``. The model has a row per slot in use, with its IDF ``weight`` and ``vector``."""
+    """Learn from the column ``text``. The model has a row per slot in use, with its IDF ``weight`` and ``vector``.
+
+    Each word also sets one bit of its slot's ``marks``, which tells nearly all unknown words from the slot's own.
+    """
     spark = texts.sparkSession
     texts = texts.select("text").where(has_word(F.col("text")))
-    per_slot = texts.mapInArrow(_count_texts, "slot bigint, count bigint").groupBy("slot")
-    counts = per_slot.agg(F.sum("count").alias("count")).toArrow().sort_by("slot")
+    per_slot = texts.mapInArrow(_count_texts, "slot bigint, count bigint, marks bigint").groupBy("slot")
+    counts = per_slot.agg(F.sum("count").alias("count"), F.bit_or("marks").alias("marks")).toArrow().sort_by("slot")
     if not len(counts):
         return spark.createDataFrame([], MODEL_SCHEMA)
     vocabulary, spread = counts["slot"].combine_chunks()[1:], np.asarray(counts["count"])
@@ -55,12 +58,12 @@ def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
     for _ in range(PASSES):
         basis = np.linalg.svd(_gram_product(texts, vocabulary, weights, basis), full_matrices=False).U
     basis = np.pad(basis, ((0, 0), (0, DIMENSIONS)))[:, :DIMENSIONS]
-    model = pa.table({"slot": vocabulary, "weight": weights, "vector": from_matrix(basis)})
+    model = pa.table({"slot": vocabulary, "marks": counts["marks"][1:], "weight": weights, "vector": from_matrix(basis)})
     return spark.createDataFrame(model, MODEL_SCHEMA)
 
 
 def loader(model: DataFrame) -> EmbedderLoader:
-    """An embedder from a fitted model. Words of unused slots are passed over; a text of only those gets zeros."""
+    """An embedder from a fitted model. Unknown words are passed over, so a text of only those gets zeros."""
     shared = model.sparkSession.sparkContext.broadcast(model.toArrow())
 
     def load() -> Embedder:
@@ -68,7 +71,7 @@ def loader(model: DataFrame) -> EmbedderLoader:
         basis = np.asarray(pc.list_flatten(shared.value["vector"])).reshape(-1, DIMENSIONS)
 
         def embedder(texts: list[str]) -> np.ndarray:
-            text_no, word_no, value = _weigh(texts, vocabulary, weights)
+            text_no, word_no, value = _weigh(texts, vocabulary, weights, np.asarray(shared.value["marks"]))
             return unit_rows(_sparse_product(text_no, word_no, value, basis, len(texts)))
 
         return embedder
@@ -80,13 +83,17 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts a batch has, and in how many of them each slot occurs."""
     for batch in filter(len, batches):
         text_no, word_no, vocabulary = find_words(batch["text"].to_pylist())
-        present = np.unique(text_no * WORD_SLOTS + _slots(vocabulary)[word_no]) % WORD_SLOTS
-        found, counts = np.unique(present, return_counts=True)
-        yield pa.record_batch({"slot": np.append(found, _ALL_TEXTS), "count": np.append(counts, len(batch))})
+        slots, bits = _slots_and_bits(vocabulary)
+        found, counts = np.unique(np.unique(text_no * WORD_SLOTS + slots[word_no]) % WORD_SLOTS, return_counts=True)
+        marks = np.zeros(WORD_SLOTS, np.int64)
+        np.bitwise_or.at(marks, slots, bits)
+        yield pa.record_batch({"slot": found, "count": counts, "marks": marks[found]})
+        yield pa.record_batch({"slot": [_ALL_TEXTS], "count": [len(batch)], "marks": [0]})
 
 
-def _slots(words: pa.Array) -> np.ndarray:
-    return (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % WORD_SLOTS).astype(np.int64)
+def _slots_and_bits(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    return hashes % WORD_SLOTS, 1 << hashes // WORD_SLOTS % 64
 
 
 def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -104,10 +111,13 @@ def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, b
     return product
 
 
-def _weigh(texts: list[str], vocabulary: pa.Array, weights: np.ndarray) -> _Weights:
+def _weigh(texts: list[str], vocabulary: pa.Array, weights: np.ndarray, marks: np.ndarray | None = None) -> _Weights:
     found = find_words(texts)
-    places = pc.index_in(_slots(found.vocabulary), vocabulary).fill_null(-1)
-    word_no, width = np.asarray(places)[found.word_no], max(1, len(vocabulary))
+    slots, bits = _slots_and_bits(found.vocabulary)
+    places = np.asarray(pc.index_in(slots, vocabulary).fill_null(-1))
+    if marks is not None:
+        places = np.where(np.append(marks, 0)[places] & bits, places, -1)
+    word_no, width = places[found.word_no], max(1, len(vocabulary))
     entries, repeats = np.unique((found.text_no * width + word_no)[word_no >= 0], return_counts=True)
     text_no, word_no = np.divmod(entries, width)
     value = (1 + np.log(repeats)) * weights[word_no]
