@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Test queries end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.stage.maxConsecutiveAttempts": "20",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
