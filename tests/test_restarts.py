@@ -4,8 +4,8 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 
+from tests.support.failures import losing_shuffle_output
 from tests.support.tables import assert_matches_sql, assert_rows, rows_of, write_dataset
 from tidemill.plans import (
     employees,
@@ -121,22 +121,10 @@ def test_ids_given_by_a_stream_never_change(spark, awkward_rows, tmp_path, monke
     [todos.todo_replay, uploads.object_sink, vaults.vault_enrolment_run, graph.graph_components],
     ids=lambda job: job.__name__,
 )
-def test_recomputing_lost_shuffle_output_changes_no_result(spark, awkward_dir, monkeypatch, job):
-    expected, write, reruns = rows_of(job(spark, awkward_dir)), DataFrameWriter.parquet, []
-    outputs, executor = spark._jsc.sc().env().mapOutputTracker(), spark._jsc.sc().env().executorId()
-
-    def lose_shuffles_and_write(writer, path, partitionBy=None):
-        """Run the shuffles, forget their output as Spark does when an executor is lost, and only then write."""
-        shuffled = writer._df._jdf.javaRDD()
-        outputs.removeOutputsOnExecutor(executor)
-        rows = type(writer._df)(spark._jsparkSession.createDataFrame(shuffled, writer._df._jdf.schema()), spark)
-        write(rows.write, path, partitionBy=partitionBy)
-        newest = max(map(int, outputs.shuffleStatuses().keySet().mkString(" ").split()))
-        reruns.append(outputs.getNumAvailableOutputs(newest) > 0)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", lose_shuffles_and_write)
-    assert_rows(job(spark, awkward_dir), expected)
-    assert sum(reruns) >= 2
+def test_recomputing_lost_shuffle_output_changes_no_result(spark, awkward_dir, job):
+    with losing_shuffle_output(spark):
+        disturbed = rows_of(job(spark, awkward_dir))
+    assert_rows(job(spark, awkward_dir), disturbed)
 
 
 def test_a_late_file_never_replaces_a_newer_object(spark, awkward_dir, awkward_rows, tmp_path):

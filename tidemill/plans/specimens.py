@@ -60,7 +60,7 @@ def run_stages(spark: SparkSession, data_dir: str, work_dir: str) -> tuple[Table
         "updated": _correct(main),
         "evolved": _evolve(main),
         "merged": _merge(main, data_dir, work_dir),
-        "branch": statements.delete(main.fork(WORK_BRANCH), F.col("species") == SPECIES),
+        "branch": main.fork(WORK_BRANCH).drop_partitions(SPECIES),
         "main_before": main.head().number,
         "main_after": main.merge_branch(WORK_BRANCH),
     }

@@ -79,9 +79,8 @@ class Table:
     def read_partitions(self, *values: object) -> DataFrame:
         """The rows with one of these values, null included, in the partition column. No other folder is opened."""
         head = self._existing_head()
-        kind = next(column.data_type for column in head.columns if column.name == head.partition_column)
-        hashes = self.spark.range(1).select(*[F.xxhash64(F.lit(value).cast(kind)) for value in values]).first()
-        rows, column = self._scan(head.restricted(set(hashes).__contains__)), F.col(head.partition_column)
+        rows = self._scan(head.restricted(self._partition_numbers(head, values).__contains__))
+        column = F.col(head.partition_column)
         return rows.where(column.isin(*values) | (column.isNull() & F.lit(None in values)))
 
     def history(self) -> DataFrame:
@@ -127,6 +126,12 @@ class Table:
         batches = (*base.batches, self._write(rows, base, spread_like=rows))
         return self._log.commit(base, "append", step, batches=batches)
 
+    def drop_partitions(self, *values: object) -> int:
+        """Remove the rows with one of these values in the partition column, without reading any."""
+        base = self._existing_head()
+        dropped = self._partition_numbers(base, values)
+        return self._log.commit(base, "delete", batches=base.restricted(lambda number: number not in dropped).batches)
+
     def truncate(self) -> int:
         """Remove all rows. Earlier versions keep theirs."""
         return self._log.commit(self._existing_head(), "truncate", batches=())
@@ -213,6 +218,10 @@ class Table:
             _require_column(layout, partition_by, present=True)
         return layout
 
+    def _partition_numbers(self, version: Version, values: Sequence[object]) -> set[int]:
+        kind = next(column.data_type for column in version.columns if column.name == version.partition_column)
+        return set(self.spark.range(1).select(*[F.xxhash64(F.lit(value).cast(kind)) for value in values]).first())
+
     def _existing_head(self) -> Version:
         head = self.head()
         if not head.columns:
