@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_ROWS, assert_keeps, documents, edited, prose, texts_by_id
+from tests.support.failures import losing_shuffle_output
 from tests.support.tables import assert_rows
 from tidemill.llm import darts, jobs, near_duplicates, overlap
 
@@ -49,9 +50,10 @@ def test_classes_equal_brute_force_on_the_corpus(spark, small_dir):
     assert_rows(jobs.near_duplicate_classes(spark, small_dir), brute_force(texts_by_id(small_dir)))
 
 
-def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(spark):
+def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket_or_with_an_executor(spark):
     texts = tangled_texts()
-    found = near_duplicates.classes(documents(spark, texts.items()), near_duplicates.Settings(block_texts=8))
+    with losing_shuffle_output(spark):
+        found = near_duplicates.classes(documents(spark, texts.items()), near_duplicates.Settings(block_texts=8))
     assert_rows(found.drop("text_hash"), brute_force(texts))
 
 
