@@ -87,7 +87,7 @@ def test_components_of_a_chain_a_star_and_lone_nodes(spark):
 def test_a_long_chain_makes_no_pairs_on_the_way_to_its_one_cycle(spark, monkeypatch):
     written = []
     monkeypatch.setattr(traversal, "spooled", lambda rows: written.append(spooled(rows)) or written[-1])
-    links = [*chain("n", 160), ("n151", "n150")]
+    links = [*chain("n", 60_000), ("n151", "n150")]
     assert_rows(traversal.cycles(frame(spark, links, LINKS)), [("n150", 2, "n150", 2), ("n151", 2, "n150", 2)])
     assert max(rows.count() for rows in written) <= 4 * len(links)
 

@@ -66,7 +66,7 @@ def links_on_cycles(links: DataFrame) -> DataFrame:
     and never holds more than a few rows per link.
     """
     found, remaining = [links.limit(0)], links
-    while not (remaining := spooled(_trimmed(remaining))).isEmpty():
+    while not (remaining.isEmpty() or (remaining := spooled(_trimmed(remaining))).isEmpty()):
         labels = _first_reached(remaining, seed=len(found))
         for end in ("src", "dst"):
             remaining = lookup(remaining, labels.toDF(end, f"{end}_labels"), [end], "inner")
@@ -107,12 +107,19 @@ def leaders(links: DataFrame) -> DataFrame:
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
-    """Fewer links with the same cycles: a node that nothing leads into, or that leads nowhere, is on none."""
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (_node, _leaves)")
-    passed = ends.groupBy("_node").agg((F.bool_or("_leaves") & ~F.bool_and("_leaves")).alias("_through"))
-    through = passed.where("_through").select("_node")
+    """Fewer links with the same cycles: a node whose only way on, or only way back, comes to a dead end is on none.
+
+    Each such node keeps how far its way has been followed in ``via``, which is null at a dead end. Every step
+    doubles that distance, so whole chains fall away at once.
+    """
+    ends = "stack(4, 0, src, dst, 0, dst, NULL, 1, dst, src, 1, src, NULL) AS (channel, node, via)"
+    ways = links.selectExpr(ends).groupBy("channel", "node").agg(F.min("via").alias("via"), F.count("via").alias("n"))
+    ways, dead_ends = spooled(ways.where("n <= 1").drop("n")), 0
+    while dead_ends < (dead_ends := (dead := ways.where("via IS NULL")).count()):
+        further = lookup(ways, ways.toDF("channel", "via", "beyond"), ["channel", "via"], "inner")
+        ways = spooled(dead.union(further.select("channel", "node", "beyond")))
     for end in ("src", "dst"):
-        links = lookup(links, through.toDF(end), [end], "left_semi")
+        links = lookup(links, dead.selectExpr(f"node AS {end}"), [end], "left_anti")
     return links
 
 
