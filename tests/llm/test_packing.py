@@ -12,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_ROWS, documents, texts_by_id
+from tests.llm.samples import ODD_ROWS, documents, prose, texts_by_id
+from tests.support.failures import losing_shuffle_output
 from tidemill.llm import jobs, packing, tokens
+from tidemill.workspace import spooled
 
 FRAGMENTS = [*"ab1é .,!'\n\n\t  😀<", "'s", "the", "<|endoftext|>"]
 
@@ -24,7 +26,7 @@ def tokenizer_file(name=jobs.TOKENIZER_FILE):
 
 @cache
 def tokenizer_and_encoder(name):
-    return Tokenizer.from_file(tokenizer_file(name)), tokens.Encoder(Path(tokenizer_file(name)).read_text(), {})
+    return Tokenizer.from_file(tokenizer_file(name)), tokens.Encoder(Path(tokenizer_file(name)).read_text(), [])
 
 
 def plain_ids(text, name=jobs.TOKENIZER_FILE):
@@ -88,6 +90,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert encoded.to_pylist() == [as_bytes(plain_ids(text, name)) for text in texts]
 
 
+def test_a_full_memory_of_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
+    encoder = tokens.Encoder(Path(tokenizer_file()).read_text(), memory := [])
+    for text in (prose(number, 100) for number in range(30)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [as_bytes(plain_ids(text))]
+        assert sum(batch.nbytes for batch in memory) <= 10_000
+
+
 def test_trading_one_piece_for_two_saves_a_sequence():
     # Longest first alone makes three sequences of these: 5 + 4, 4 + 3 + 2, and 2.
     assert list(packing.plan(Counter([5, 4, 4, 3, 2, 2]), 10)) == [([5, 3, 2], 1), ([4, 4, 2], 1)]
@@ -105,8 +115,9 @@ def test_the_plan_for_trillions_of_pieces_stays_small():
     assert len(list(packing.plan(counts, 2048))) < 4 * 2048
 
 
-def test_sequences_give_back_every_odd_row(odd_docs):
-    packed = packing.pack(tokens.pieces(odd_docs, tokenizer_file(), 512, 0), 512)
+def test_sequences_give_back_every_odd_row_although_shuffles_are_lost(spark, odd_docs):
+    with losing_shuffle_output(spark):
+        packed = spooled(packing.pack(tokens.pieces(odd_docs, tokenizer_file(), 512, 0), 512))
     rows = packed.collect()
     assert Counter(row[:5] for row in rows) == Counter(plain_pieces(ODD_ROWS, 512))
     assert max(filled(rows)) == 512

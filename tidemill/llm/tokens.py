@@ -17,10 +17,11 @@ from tokenizers import Tokenizer
 from tidemill.llm import arrays, corpus
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 750_000
-REMEMBERED_LENGTH = 32
+REMEMBERED_BYTES = 32 << 20
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_TEXTS_PER_CALL = 1000
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _STOPS = b".,;:!?"
@@ -35,7 +36,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) ->
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         # A worker keeps a broadcast value from task to task, and with it the words that it has looked up.
-        definition_and_memory = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
+        definition_and_memory = docs.sparkSession.sparkContext.broadcast((file.read(), []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*definition_and_memory.value)
@@ -54,7 +55,7 @@ class Encoder:
     of its words, end to end. Any other kind of tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes]):
+    def __init__(self, definition: str, known: list[pa.RecordBatch]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -75,11 +76,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         if not self._by_word:
-            return pa.array(self._ask(texts.to_pylist()), pa.large_binary())
+            return self._ask(texts)
         text_starts, content = _parts(texts.cast(pa.large_binary()))
         word_starts = self._word_starts(content, text_starts)
         words = _assembled(word_starts, content, pa.large_string()).dictionary_encode()
-        id_starts, ids = _parts(self._recall(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        id_starts, ids = _parts(self._recall(words.dictionary).take(words.indices))
         return _assembled(id_starts[np.searchsorted(word_starts, text_starts)], ids, pa.large_binary())
 
     def _word_starts(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -94,19 +95,26 @@ class Encoder:
         starts[breaks[_byte_class(_STOPS)[content[breaks - 1]] & self._opens_word[content[breaks + 1]]] + 1] = True
         return np.flatnonzero(starts)
 
-    def _recall(self, words: np.ndarray) -> pa.Array:
-        # The latest words go first, since those that turned up early are mostly the frequent ones.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
-        known = pa.array(map(self._known.get, words), pa.large_binary(), size=len(words))
-        new = words[np.asarray(known.is_null())].tolist()
-        answers = self._ask(new)
-        self._known.update(entry for entry in zip(new, answers, strict=True) if len(entry[0]) <= REMEMBERED_LENGTH)
-        return pc.replace_with_mask(known, known.is_null(), pa.array(answers, pa.large_binary()))
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        id_lists = (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        memory = pa.Table.from_batches(self._known, _KNOWN)
+        known = memory.filter(pc.is_in(memory["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.record_batch([new, self._ask(new)], _KNOWN)
+        self._known.append(learned)
+        if memory.nbytes + learned.nbytes > REMEMBERED_BYTES:
+            # The later words go, since those that turned up early are mostly the frequent ones.
+            del self._known[len(self._known) // 2 :]
+        answers = pa.concat_batches([*known.to_batches(), learned])
+        return answers["ids"].take(pc.index_in(words, answers["word"]))
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        packed = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
+            id_lists = (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+            packed += [struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists]
+        return pa.array(packed, pa.large_binary())
 
 
 def _byte_class(members: bytes) -> np.ndarray:
