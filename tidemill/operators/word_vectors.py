@@ -58,8 +58,8 @@ def fit(texts: DataFrame, seed: int = 0) -> DataFrame:
     for _ in range(PASSES):
         basis = np.linalg.svd(_gram_product(texts, vocabulary, weights, basis), full_matrices=False).U
     basis = np.pad(basis, ((0, 0), (0, DIMENSIONS)))[:, :DIMENSIONS]
-    model = pa.table({"slot": vocabulary, "marks": counts["marks"][1:], "weight": weights, "vector": from_matrix(basis)})
-    return spark.createDataFrame(model, MODEL_SCHEMA)
+    model = {"slot": vocabulary, "marks": counts["marks"][1:], "weight": weights, "vector": from_matrix(basis)}
+    return spark.createDataFrame(pa.table(model), MODEL_SCHEMA)
 
 
 def loader(model: DataFrame) -> EmbedderLoader:
