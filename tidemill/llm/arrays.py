@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,9 +10,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 # Texts are worked off in portions of about this size, so that memory does not depend on Spark's batch size.
 PORTION_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Words(NamedTuple):
@@ -45,8 +49,27 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[portion] for batch in batches for portion in portions(batch["text"]))
+def map_portions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in small memory: ``work`` gets the rows in :func:`portions` of their ``text``."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batch[portion] for batch in batches for portion in portions(batch["text"]))
+        release_memory()
+
+    shrink_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
+def shrink_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a batch size, send texts in small batches. Each is held several times over."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PORTION_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise sit on it while the JVM needs it."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def hashed(strings: pa.Array) -> np.ndarray:

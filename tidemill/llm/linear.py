@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tidemill.llm import arrays
 
 ROWS = "features array<int>, values array<float>"
+_ENTRIES_PER_STEP = 1 << 18
 
 
 class SparseRows(NamedTuple):
@@ -31,7 +32,7 @@ class SparseRows(NamedTuple):
 
     @classmethod
     def from_table(cls, table: pa.Table) -> SparseRows:
-        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
+        rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["features"]).to_numpy())
         return cls(rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")), len(table))
 
     def to_columns(self) -> dict[str, pa.Array]:
@@ -40,10 +41,17 @@ class SparseRows(NamedTuple):
         return {name: arrays.as_lists(values, sizes) for name, values in entries.items()}
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.features], self.row_count)
+        return self._product(self.rows, self.features, weights, self.row_count)
 
     def transposed_times(self, errors: np.ndarray, feature_count: int) -> np.ndarray:
-        return np.bincount(self.features, self.values * errors[self.rows], feature_count)
+        return self._product(self.features, self.rows, errors, feature_count)
+
+    def _product(self, targets: np.ndarray, sources: np.ndarray, vector: np.ndarray, size: int) -> np.ndarray:
+        product = np.zeros(size)
+        for start in range(0, len(self.values), _ENTRIES_PER_STEP):
+            step = slice(start, start + _ENTRIES_PER_STEP)
+            product += np.bincount(targets[step], self.values[step] * vector[sources[step]], size)
+        return product
 
 
 class LinearModel(NamedTuple):

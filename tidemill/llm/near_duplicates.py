@@ -15,7 +15,6 @@ Texts that share a band's bucket are candidates. A bucket can be huge, so its pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,8 +79,8 @@ def drop_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFr
 def _signed(texts: DataFrame, settings: Settings) -> DataFrame:
     """Each text's ``buckets``, one per band, and its ``cost``: the share of a block that it takes up."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def sign(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             sets = darts.shingles(batch["text"], settings.shingle_words)
             bands = darts.signatures(sets, settings.bands * settings.band_size).reshape(-1, settings.band_size)
             buckets = arrays.as_lists(bands.sum(axis=1).view(np.int64), np.full(len(batch), settings.bands))
@@ -89,7 +88,8 @@ def _signed(texts: DataFrame, settings: Settings) -> DataFrame:
 
     cost = F.greatest(F.octet_length("text") / settings.block_bytes, F.lit(1 / settings.block_texts))
     described = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "cost": cost})
-    return described.mapInArrow(sign, "doc_id long, text_hash long, digest binary, cost double, buckets array<long>")
+    schema = "doc_id long, text_hash long, digest binary, cost double, buckets array<long>"
+    return arrays.map_portions(described, sign, schema)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ def _unsettled(entries: DataFrame, settled: DataFrame, texts: DataFrame, setting
 def _linkable(texts: DataFrame, settings: Settings) -> DataFrame:
     """The nodes that may be linked to another. No similarity exceeds the share of weight that other texts hold too."""
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def shares(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             sets = darts.shingles(batch["text"], settings.shingle_words)
             shingles, first, holders = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
             share = (sets.weights / sets.text_weights[sets.owners])[first]
@@ -161,7 +161,8 @@ def _linkable(texts: DataFrame, settings: Settings) -> DataFrame:
             yield pa.record_batch({"shingle": shingles, "holders": holders, "share": share, "owner": owner})
 
     owned = texts.select(F.struct("node", F.xxhash64("text").alias("text_hash")).alias("owner"), "text")
-    held = owned.mapInArrow(shares, "shingle long, holders long, share double, owner struct<node long, text_hash long>")
+    schema = "shingle long, holders long, share double, owner struct<node long, text_hash long>"
+    held = arrays.map_portions(owned, shares, schema)
     sole = [F.max(name).alias(name) for name in ("node", "text_hash", "share")]
     own = held.select("*", "owner.*").groupBy("shingle").agg(F.sum("holders").alias("holders"), *sole)
     own = own.where("holders = 1").groupBy("node", "text_hash").agg(F.sum("share").alias("share"))

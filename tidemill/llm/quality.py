@@ -9,7 +9,6 @@ documents on which the heuristics abstain.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -77,23 +76,24 @@ def fit(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Classifier:
     Only the count of each pattern of votes is collected, and ten labellers have at most 3 ** 10 patterns.
     """
 
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def votes(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             cast = _Profile(batch["text"]).votes()
             yield pa.record_batch({"votes": arrays.as_lists(cast.ravel(), np.full(len(batch), len(LABELLERS)))})
 
     texts = corpus.texts(docs).drop("text_hash")
-    patterns = texts.select("text").mapInArrow(votes, "votes array<tinyint>").groupBy("votes").count().toArrow()
+    patterns = arrays.map_portions(texts.select("text"), votes, "votes array<tinyint>")
+    patterns = patterns.groupBy("votes").count().toArrow()
     counts = patterns["count"].to_numpy()
     labels = estimate_accuracies(pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, len(LABELLERS)), counts)
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def examples(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             profile = _Profile(batch["text"])
             yield pa.record_batch(profile.features().to_columns() | {"good": labels.posterior(profile.votes())})
 
     sample = corpus.training_sample(texts, ["doc_id", "text"], max_examples, int(counts.sum()))
-    rows = sample.mapInArrow(examples, f"{linear.ROWS}, good double").toArrow()
+    rows = arrays.map_portions(sample, examples, f"{linear.ROWS}, good double").toArrow()
     return Classifier(labels, linear.fit(SparseRows.from_table(rows), rows["good"].to_numpy(), np.full(FEATURES, 3.0)))
 
 
@@ -105,15 +105,15 @@ def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
     columns are ignored, and no rows give none.
     """
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def judge(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             profile = _Profile(batch["text"])
             has_words = profile.word_counts > 0
             score = classifier.scorer.probabilities(profile.features()) * has_words
             weak_label = classifier.labels.posterior(profile.votes()) * has_words
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": score, "weak_label": weak_label})
 
-    judged = corpus.texts(docs).drop("text_hash").mapInArrow(judge, "doc_id long, score double, weak_label double")
+    judged = arrays.map_portions(corpus.texts(docs), judge, "doc_id long, score double, weak_label double")
     return judged.selectExpr("*", "score >= 0.5 AS keep")
 
 

@@ -6,7 +6,6 @@ import json
 import os
 import string
 import struct
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +37,14 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) ->
         # A worker keeps a broadcast value from task to task, and with it the words that it has looked up.
         definition_and_memory = docs.sparkSession.sparkContext.broadcast((file.read(), []))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: arrays.Batches) -> arrays.Batches:
         encoder = Encoder(*definition_and_memory.value)
         end, nothing = (pa.scalar(ids.tobytes(), pa.large_binary()) for ids in (ID_TYPE.type(end_id), np.empty(0)))
-        for batch in arrays.in_portions(batches):
+        for batch in batches:
             ended = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, nothing)
             yield _cut(batch["doc_id"], ended, capacity)
 
-    return corpus.texts(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
+    return arrays.map_portions(corpus.texts(docs).select("doc_id", "text"), cut, PIECES)
 
 
 class Encoder:

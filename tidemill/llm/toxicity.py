@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,17 +84,16 @@ def fit(labelled: DataFrame, training: Training = Training()) -> Classifier:
     total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     terms, lifts = _telling_terms(labelled, (toxic + 1) / (total + 2), training.terms)
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def examples(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             yield pa.record_batch(_features(batch["text"], terms).to_columns() | {"toxic": batch["toxic"]})
             changes = _counterfactual_changes(batch["text"], terms, training)
             yield pa.record_batch(changes.to_columns() | {"toxic": pa.nulls(changes.row_count, pa.int32())})
 
     sample = corpus.training_sample(labelled, ["doc_id", "text"], training.max_examples, total)
-    rows = sample.mapInArrow(examples, f"{linear.ROWS}, toxic int").toArrow()
-    texts, pairs = rows.drop_null(), SparseRows.from_table(rows.filter(rows["toxic"].is_null()))
-    with_empty = SparseRows.from_table(texts)._replace(row_count=len(texts) + 1)
-    return Classifier(terms, linear.fit(with_empty, np.append(texts["toxic"], 0), lifts, pairs))
+    model = _fitted(*_collected(arrays.map_portions(sample, examples, f"{linear.ROWS}, toxic int")), lifts)
+    arrays.release_memory()
+    return Classifier(terms, model)
 
 
 def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -103,15 +102,28 @@ def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
     A null text scores as an empty one, and a long one on all its words. Repeated rows and null ids are scored
     like any, other columns are ignored, and no rows give none.
     """
+    arrays.shrink_batches(docs.sparkSession)
     scores = docs.select("doc_id", classifier.score(F.col("text")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """The rows that are :func:`scored` below one half, with all their columns."""
+    arrays.shrink_batches(docs.sparkSession)
     return docs.where(classifier.score(F.col("text")) < 0.5)
 
 
+def _collected(examples: DataFrame) -> tuple[SparseRows, np.ndarray, SparseRows]:
+    """The texts' features, their labels, and the counterfactual changes, which are the rows without a label."""
+    rows = examples.toArrow()
+    texts, pairs = rows.drop_null(), rows.filter(rows["toxic"].is_null())
+    return SparseRows.from_table(texts), np.array(texts["toxic"]), SparseRows.from_table(pairs)
+
+
+def _fitted(texts: SparseRows, labels: np.ndarray, pairs: SparseRows, lifts: np.ndarray) -> LinearModel:
+    return linear.fit(texts._replace(row_count=len(labels) + 1), np.append(labels, 0), lifts, pairs)
+
+
 def _terms(words: arrays.Words) -> list[np.ndarray]:
     """The hash of each word of the vocabulary, less its case and the punctuation around it, and that of its stem."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation + "“”‘’«»¿¡…")
@@ -130,8 +142,8 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 def _telling_terms(labelled: DataFrame, toxic_share: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms most significantly tied to toxic texts, and the logarithm of the odds that each one adds."""
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_portions(batches):
+    def tallies(batches: arrays.Batches) -> arrays.Batches:
+        for batch in batches:
             words = arrays.split_words(batch["text"])
             terms, places = np.unique(np.concatenate(_terms(words)), return_inverse=True)
             uses = places.reshape(2, -1)[:, words.codes].ravel()
@@ -139,7 +151,7 @@ def _telling_terms(labelled: DataFrame, toxic_share: float, count: int) -> tuple
             toxic = np.bincount(held.features, np.asarray(batch["toxic"])[held.rows]).astype(np.int64)
             yield pa.record_batch({"term": terms.view(np.int64), "texts": np.bincount(held.features), "toxic": toxic})
 
-    counts = labelled.select("text", "toxic").mapInArrow(tallies, "term long, texts long, toxic long")
+    counts = arrays.map_portions(labelled.select("text", "toxic"), tallies, "term long, texts long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, clean, expected = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("texts") * toxic_share
     significance = (toxic - expected) / F.sqrt(expected * (1 - toxic_share))
