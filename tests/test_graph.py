@@ -92,6 +92,17 @@ def test_a_long_chain_makes_no_pairs_on_the_way_to_its_one_cycle(spark, monkeypa
     assert max(rows.count() for rows in written) <= 4 * len(links)
 
 
+def test_a_long_ring_and_a_hub_of_mutual_links_make_no_pairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(traversal, "spooled", lambda rows: written.append(spooled(rows)) or written[-1])
+    spokes = [f"s{spoke:03}" for spoke in range(500)]
+    links = [*chain("r", 299), ("r299", "r000"), *(link for s in spokes for link in [(s, "hub"), ("hub", s)])]
+    expected = [(f"r{step:03}", 300, "r000", 300) for step in range(300)]
+    expected += [(node, 2, "hub", 501) for node in ["hub", *spokes]]
+    assert_rows(traversal.cycles(frame(spark, links, LINKS)), expected)
+    assert max(rows.count() for rows in written) <= 4 * len(links)
+
+
 def test_links_on_cycles_are_those_whose_target_leads_back(spark):
     chance = random.Random(0)
     links = {(f"n{src}", f"n{src + chance.choice([-3, -1, 1, 2])}") for src in range(80) for _ in range(2)}
@@ -100,7 +111,10 @@ def test_links_on_cycles_are_those_whose_target_leads_back(spark):
         reached |= further
     expected = [(src, dst) for src, dst in links if (dst, src) in reached]
     assert 0 < len(expected) < len(links)
-    assert_rows(traversal.links_on_cycles(frame(spark, links, LINKS)), expected)
+    found = traversal.links_on_cycles(frame(spark, links, LINKS))
+    assert_rows(found.select("src", "dst"), expected)
+    named = rows_of(found.select("src", "component"))
+    assert all((one == other) == ({(a, b), (b, a)} <= reached) for a, one in named for b, other in named)
 
 
 def test_prose_in_many_wordings(spark):

@@ -28,10 +28,7 @@ def reachable(links: DataFrame) -> DataFrame:
     known = newest = spooled(links.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct())
     covered = 1
     while not (frontier := newest.where(F.col("hops") == covered)).isEmpty():
-        onward = known.selectExpr("src AS _via", "dst", f"hops + {covered} AS hops")
-        longer = frontier.selectExpr("src", "dst AS _via").join(onward, "_via").where("src != dst")
-        shortest = longer.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        newest = spooled(shortest.join(known, ["src", "dst"], "left_anti"))
+        newest = spooled(_extended(frontier, known))
         known = known.union(newest)
         covered *= 2
     return known
@@ -40,40 +37,44 @@ def reachable(links: DataFrame) -> DataFrame:
 def cycles(links: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle: its shortest round trip, and the lowest name and size of its strong component.
 
-    Distances are worked out only inside strong components, so the acyclic part of the graph makes no pairs.
+    The acyclic part of the graph makes no pairs. Neither does a component in which every node has one link,
+    as when a wrong link closes a chain: that is a ring, and its only round trip is as long as it has nodes.
     """
     links = spooled(links.select("src", "dst").distinct())
-    paths = reachable(links_on_cycles(links.where("src != dst")))
-    back = paths.selectExpr("dst AS src", "src AS dst", "hops AS _hops_back")
-    round_trips = paths.join(back, ["src", "dst"]).selectExpr("src", "dst", "hops + _hops_back AS hops")
-    return (
-        round_trips.union(links.where("src = dst").withColumn("hops", F.lit(1)))
-        .groupBy(F.col("src").alias("node"))
-        .agg(
-            F.min("hops").alias("cycle_length"),
-            F.min(F.least("src", "dst")).alias("group_id"),
-            F.expr("count_if(src != dst) + 1 AS group_size"),
-        )
+    inner = links_on_cycles(links.where("src != dst"))
+    totals = {"group_id": F.min("src"), "group_size": F.count("*"), "is_ring": F.max("count") == 1}
+    members = spooled(with_group_totals(inner.groupBy("component", "src").count(), ["component"], "src", **totals))
+    tangled = lookup(inner, members.where("NOT is_ring").select("src"), ["src"], "left_semi")
+    trips = (
+        _round_trips(tangled)
+        .union(members.where("is_ring").selectExpr("src", "int(group_size)"))
+        .union(links.where("src = dst").select("src", F.lit(1)))
+    )
+    shortest = trips.groupBy("src").agg(F.min("hops").alias("cycle_length"))
+    return shortest.join(members, "src", "left").selectExpr(
+        "src AS node", "cycle_length", "coalesce(group_id, src) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
 def links_on_cycles(links: DataFrame) -> DataFrame:
-    """The links inside strong components, by forward and backward label propagation.
+    """The links inside strong components, each with a node that names its ``component``, by label propagation.
 
     Each node learns the first node, in a random order, that it reaches and the first that reaches it. Both
     are the same throughout a strong component, so a link whose ends disagree is on no cycle and is cut.
     Where the two are one node, that node's component has been found. The search goes on in what is left,
     and never holds more than a few rows per link.
     """
-    found, remaining = [links.limit(0)], links
+    found, remaining = [links.limit(0).withColumn("component", F.col("src"))], links
     while not (remaining.isEmpty() or (remaining := spooled(_trimmed(remaining))).isEmpty()):
         labels = _first_reached(remaining, seed=len(found))
         for end in ("src", "dst"):
             remaining = lookup(remaining, labels.toDF(end, f"{end}_labels"), [end], "inner")
-        closed = " OR ".join(f"src_labels[{2 * order}] = src_labels[{2 * order + 1}]" for order in range(ORDERS))
-        agreeing = spooled(remaining.where("src_labels = dst_labels").selectExpr("src", "dst", f"{closed} AS closed"))
-        found.append(agreeing.where("closed").drop("closed"))
-        remaining = agreeing.where("NOT closed").drop("closed")
+        firsts = [F.col("src_labels")[channel] for channel in range(2 * ORDERS)]
+        component = F.coalesce(*[F.when(ahead == behind, ahead) for ahead, behind in zip(firsts[::2], firsts[1::2])])
+        agreeing = remaining.where("src_labels = dst_labels")
+        agreeing = spooled(agreeing.select("src", "dst", component.alias("component")))
+        found.append(agreeing.where("component IS NOT NULL"))
+        remaining = agreeing.where("component IS NULL").drop("component")
     return reduce(lambda left, right: left.union(right), found)
 
 
@@ -106,6 +107,33 @@ def leaders(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _extended(frontier: DataFrame, known: DataFrame) -> DataFrame:
+    """The new pairs that a path of the ``frontier`` followed by a ``known`` one connects, with their fewest hops."""
+    onward = known.selectExpr("src AS _via", "dst", "hops AS _hops_on")
+    longer = frontier.withColumnRenamed("dst", "_via").join(onward, "_via").where("src != dst")
+    shortest = longer.groupBy(*frontier.drop("hops").columns).agg(F.expr("min(hops + _hops_on) AS hops"))
+    return shortest.join(known, ["src", "dst"], "left_anti")
+
+
+def _round_trips(links: DataFrame) -> DataFrame:
+    """The ``hops`` of the shortest round trip from each ``src`` of :func:`links_on_cycles`, once or more.
+
+    Distances up to n show every round trip of up to 2n hops, as a way there and a way back. So the distances
+    in a ``component`` are doubled only until each of its nodes has one, and not until all pairs are known.
+    """
+    known, covered = spooled(links.withColumn("hops", F.lit(1))), 1
+    found = known.select("src", "hops").limit(0)
+    while not known.isEmpty():
+        back = known.selectExpr("dst AS src", "src AS dst", "hops AS _hops_back")
+        trips = known.join(back, ["src", "dst"], "left").groupBy("component", "src")
+        trips = spooled(trips.agg(F.expr("min(hops + _hops_back) AS hops")))
+        found = found.union(trips.where("hops IS NOT NULL").drop("component"))
+        known = lookup(known, trips.where("hops IS NULL").select("component").distinct(), ["component"], "left_semi")
+        known = spooled(known.unionByName(_extended(known.where(F.col("hops") == covered), known)))
+        covered *= 2
+    return found
+
+
 def _trimmed(links: DataFrame) -> DataFrame:
     """Fewer links with the same cycles: a node whose only way on, or only way back, comes to a dead end is on none.
 
