@@ -161,6 +161,13 @@ def test_reports_need_no_python_and_no_join_without_keys(spark, awkward_dir, job
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", executed_plan(job(spark, awkward_dir)))
 
 
+def test_only_the_screen_lines_of_namesakes_are_shuffled_again(spark, awkward_dir):
+    plan = executed_plan(vaults.code_expiry_report(spark, awkward_dir)).split("== Initial Plan ==")[0]
+    shuffled = plan[re.search(r"Exchange hashpartitioning\(event_id#\w+, _shared_key", plan).end() :]
+    assert "Filter isnotnull(_shared_key" in shuffled
+    assert "aesDecrypt" in plan and "aesDecrypt" not in shuffled
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import crypto
 from tidemill.functions import one_time_codes as otp
+from tidemill.functions.binding import once
 from tidemill.operators import enrolments, vaults
 from tidemill.operators.enrolments import ORDER
-from tidemill.operators.joins import fan_out, lookup
+from tidemill.operators.joins import fan_out, lookup, with_group_totals
 from tidemill.operators.sequences import running
 from tidemill.workspace import spooled
 
@@ -22,6 +23,8 @@ WARNING_SECONDS = 10
 
 # Views meet accounts page by page, so an early view is never paired with the many accounts added after it.
 ACCOUNTS_PER_PAGE = 64
+# The views of one period share their codes. They travel as one row for each range of this many event ids.
+IDS_PER_BURST = 1 << 16
 
 
 def views(events: DataFrame) -> DataFrame:
@@ -30,9 +33,11 @@ def views(events: DataFrame) -> DataFrame:
 
 def codes_at_views(viewed: DataFrame, files: DataFrame) -> DataFrame:
     """The code of every stored account at each distinct view of its vault, if the vault opens."""
-    pairs = fan_out(viewed, _signing_accounts(files), ["vault_id"], "event_id")
-    code = otp.code(F.col("signing_key"), otp.period("happened_at"))
-    return pairs.select("event_id", "account_no", "vault_id", code.alias("code"))
+    burst = F.struct(otp.period("happened_at").alias("period"), F.expr(f"event_id div {IDS_PER_BURST} AS ids"))
+    bursts = viewed.groupBy("vault_id", burst.alias("_burst")).agg(F.collect_set(F.struct("event_id")).alias("_views"))
+    pairs = fan_out(bursts, _signing_accounts(files), ["vault_id"], "_burst")
+    coded = pairs.withColumn("code", otp.code(F.col("signing_key"), F.col("_burst.period")))
+    return coded.select(F.inline("_views"), "account_no", "vault_id", "code")
 
 
 def codes_per_period(viewed: DataFrame, files: DataFrame) -> DataFrame:
@@ -58,7 +63,8 @@ def add_up_periods(periods: DataFrame) -> DataFrame:
 def screens(events: DataFrame, files: DataFrame) -> DataFrame:
     """What every view showed: each account then in the vault, with its code, countdown and labels.
 
-    Accounts with the same key all show the code of the last one among them.
+    Accounts with the same key all show the code of the last one among them. Only their lines are shuffled
+    once views and accounts have been paired.
     """
     writable = vaults.unlock(files).where("writable")
     adds = enrolments.parse(events).where("status = 'accepted'")
@@ -67,11 +73,12 @@ def screens(events: DataFrame, files: DataFrame) -> DataFrame:
     account = ["vault_id", "account_no", "issuer", "account_name", "secret"]
     added = adds.join(timeline.where("is_add").selectExpr("event_id", "last_no AS account_no"), "event_id")
     listed = vaults.accounts(writable).select(*account).union(added.select(*account))
-    lines = listed.select(
+    keyed = listed.withColumn("_key", enrolments.account_key())
+    lines = with_group_totals(keyed, ["vault_id", "_key"], "account_no", _namesakes=F.count("*")).select(
         "vault_id",
         "account_no",
         F.expr(f"account_no div {ACCOUNTS_PER_PAGE} AS _page"),
-        enrolments.account_key().alias("_key"),
+        F.when(F.col("_namesakes") > 1, F.col("_key")).alias("_shared_key"),
         _label("issuer", ISSUER_WIDTH).alias("issuer_label"),
         _label("account_name", NAME_WIDTH).alias("name_label"),
         otp.signing_key(F.col("secret")).alias("signing_key"),
@@ -80,14 +87,14 @@ def screens(events: DataFrame, files: DataFrame) -> DataFrame:
         "*", f"explode(sequence(0, last_no div {ACCOUNTS_PER_PAGE})) AS _page"
     )
     shown = fan_out(pages, lines, ["vault_id", "_page"], "event_id").where("account_no <= last_no")
-    shown = shown.withColumns(
-        {
-            "_own_code": otp.code(F.col("signing_key"), otp.period("happened_at")),
-            "seconds_left": otp.seconds_left("happened_at"),
-        }
-    )
-    namesakes = Window.partitionBy("event_id", "_key").orderBy(F.desc("account_no"))
-    left = F.col("seconds_left")
+    # The split below is kept from moving under the join, so that its two sides reuse the same shuffles.
+    shown = shown.withColumn("_shared_key", once(F.col("_shared_key")))
+    shown = shown.withColumn("code", otp.code(F.col("signing_key"), otp.period("happened_at")))
+    namesakes = Window.partitionBy("event_id", "_shared_key").orderBy(F.desc("account_no"))
+    shadowed = shown.where("_shared_key IS NOT NULL").withColumn("code", F.first("code").over(namesakes))
+    shown = shown.where("_shared_key IS NULL").union(shadowed)
+
+    left = otp.seconds_left("happened_at")
     band = F.when(left <= CRITICAL_SECONDS, "critical").when(left <= WARNING_SECONDS, "warning").otherwise("normal")
     return shown.select(
         "event_id",
@@ -95,8 +102,8 @@ def screens(events: DataFrame, files: DataFrame) -> DataFrame:
         "vault_id",
         "issuer_label",
         "name_label",
-        F.first("_own_code").over(namesakes).alias("code"),
-        "seconds_left",
+        "code",
+        left.alias("seconds_left"),
         band.alias("band"),
     )
 

@@ -130,7 +130,7 @@ def bulk_time_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes have six digits and last 30 seconds. A secret that is not base32 gives null, and a vault that
     does not open gives nothing.
     """
-    return codes.codes_at_views(codes.views(_events(spark, data_dir)).distinct(), _files(spark, data_dir))
+    return codes.codes_at_views(codes.views(_events(spark, data_dir)), _files(spark, data_dir))
 
 
 def code_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
