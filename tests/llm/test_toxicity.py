@@ -56,6 +56,10 @@ def test_pairing_spares_neutral_mentions_and_still_catches_insults(spark, biased
     assert paired[0] < 0.05 and paired[1] > 0.9
 
 
+def test_forms_of_insults_that_no_label_showed_are_caught(spark, biased):
+    assert scores(spark, toxicity.fit(biased), "These people are blorish, snarly and grunting.")[0] > 0.5
+
+
 def test_the_sample_bound_holds(spark, biased, monkeypatch):
     sizes, fit = [], linear.fit
     monkeypatch.setattr(linear, "fit", lambda rows, *rest: sizes.append(rows.row_count) or fit(rows, *rest))

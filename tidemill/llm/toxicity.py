@@ -34,9 +34,10 @@ IDENTITY_TERMS = tuple(
 )
 # Stands for a mention of no group in particular.
 NEUTRAL_TERM = "some"
-STEM_LETTERS = 5
+# A short stem finds forms of an insult that no label showed, and a long one tells it from harmless look-alikes.
+STEM_LETTERS = (4, 6)
 # In a text longer than this, one occurrence of a word counts for less and less.
-SHORT_TEXT_WORDS = 200
+SHORT_TEXT_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -125,9 +126,13 @@ def _fitted(texts: SparseRows, labels: np.ndarray, pairs: SparseRows, lifts: np.
 
 
 def _terms(words: arrays.Words) -> list[np.ndarray]:
-    """The hash of each word of the vocabulary, less its case and the punctuation around it, and that of its stem."""
+    """The hash of each word of the vocabulary, less its case and the punctuation around it, and those of its stems."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation + "“”‘’«»¿¡…")
-    return [arrays.hashed(bare), ~arrays.hashed(pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS))]
+    hashes = [arrays.hashed(bare)]
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(bare, 0, letters).dictionary_encode()
+        hashes.append(arrays.hashed(stems.dictionary)[np.asarray(stems.indices)] + np.uint64(letters))
+    return hashes
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
@@ -135,7 +140,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     places = [np.asarray(pc.index_in(hashes, pa.array(terms)).fill_null(-1))[words.codes] for hashes in _terms(words)]
     owners = np.concatenate([words.owners[place >= 0] for place in places])
     counts = SparseRows.counted(owners, np.concatenate([place[place >= 0] for place in places]), len(texts))
-    dilution = (SHORT_TEXT_WORDS / np.maximum(words.total(), SHORT_TEXT_WORDS)) ** 0.75
+    dilution = 2 * np.sqrt(SHORT_TEXT_WORDS / np.maximum(words.total(), SHORT_TEXT_WORDS))
     return counts._replace(values=(1 + np.log(counts.values)) * dilution[counts.rows])
 
 
@@ -146,8 +151,8 @@ def _telling_terms(labelled: DataFrame, toxic_share: float, count: int) -> tuple
         for batch in batches:
             words = arrays.split_words(batch["text"])
             terms, places = np.unique(np.concatenate(_terms(words)), return_inverse=True)
-            uses = places.reshape(2, -1)[:, words.codes].ravel()
-            held = SparseRows.counted(np.tile(words.owners, 2), uses, len(batch))
+            uses = places.reshape(1 + len(STEM_LETTERS), -1)[:, words.codes]
+            held = SparseRows.counted(np.tile(words.owners, len(uses)), uses.ravel(), len(batch))
             toxic = np.bincount(held.features, np.asarray(batch["toxic"])[held.rows]).astype(np.int64)
             yield pa.record_batch({"term": terms.view(np.int64), "texts": np.bincount(held.features), "toxic": toxic})
 
