@@ -144,9 +144,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -
 
 def packing_list(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """The result of :func:`packed_pieces` for any documents. The ids shrink to checksums before they are placed."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.pieces(docs, tokenizer_file, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """The sequences that :func:`packing_list` describes, each as one row with its token ids, ready for training."""
+    return packing.sequences(packing.pack(_pieces(docs, tokenizer_dir)))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +179,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read_spread(spark, data_dir, "documents")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokens.pieces(docs, tokenizer_file, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
