@@ -8,6 +8,7 @@ documents give no rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +58,18 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     Given the work folder of a stopped run, it goes on after the last stage that was completed.
     """
+    return _applied(STAGES, spark, sf_dir, work_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Like :func:`run`, but end with the token ids of each sequence. In its work folder, no filter runs again."""
+    assemble = "sequences", lambda spark, docs, sf_dir: jobs.token_sequences(docs)
+    return _applied([*STAGES[:-1], assemble], spark, sf_dir, work_dir)
+
+
+def _applied(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str, work_dir: str | None) -> DataFrame:
     work_dir, docs = work_folder(spark, work_dir), read_spread(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         attempts = Folder(spark, f"{work_dir}/{name}")
         completed = [attempt for attempt in attempts.names("*") if attempts.has(f"{attempt}/_SUCCESS")]
         path = f"{attempts.path}/{min(completed, default=uuid.uuid4().hex)}"
@@ -69,4 +80,4 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 
 if __name__ == "__main__":
-    cli.main(offered={"run": run})
+    cli.main(offered={"run": run, "training_sequences": training_sequences})
