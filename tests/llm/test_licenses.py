@@ -9,6 +9,7 @@ UNSEEN = {
     "This project is provided under the MIT licence; see the file COPYING.": "MIT",
     "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and": "MIT",
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except': "Apache",
+    "RELEASED UNDER THE MIT LICENCE": "MIT",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "you can redistribute it and/or modify it under the terms of the GNU General\nPublic License as published": "GPL",
     "The library is covered by the GNU Lesser General Public License, version 2.1.": "LGPL",

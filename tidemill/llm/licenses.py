@@ -118,7 +118,9 @@ def scanned(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def _words() -> Column:
-    return once(corpus.words(F.replace("text", F.lit("icence"), F.lit("icense"))))
+    """The words of ``text``, with both spellings of licence made one."""
+    spelled = F.replace(F.replace("text", F.lit("icence"), F.lit("icense")), F.lit("ICENCE"), F.lit("ICENSE"))
+    return once(corpus.words(spelled))
 
 
 def _bigrams() -> Column:
