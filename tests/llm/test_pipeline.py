@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -39,6 +41,13 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(spark, plant
         assert sorted(corpus_pipeline.run(spark, planted_dir, str(tmp_path)).collect()) == sorted(left.values())
     assert sorted(row.doc_id for row in packed.collect()) == sorted(left)
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in stages])
+    sequences = corpus_pipeline.training_sequences(spark, planted_dir, str(tmp_path))
+    ids, pieces = dict(sequences.select("sequence_id", "ids").collect()), packed.collect()
+    assert sum(map(len, ids.values())) == sum(4 * piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
 
 def test_odd_rows_pass_through_all_stages(spark, planted_dir, odd_docs):
     docs = odd_docs
