@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,24 @@ def found(spark, docs, items):
     return {(row.doc_id, row.item_id): row for row in leaks.collect()}
 
 
+def shingles(words):
+    return set(zip(words, words[1:], words[2:], strict=False))
+
+
+def containments(docs, items):
+    """The similarity of each document and item that share a shingle, by trying every stretch."""
+    items = {item_id: spaced(text).split() for item_id, text in items}
+    holders = Counter(shingle for words in items.values() for shingle in shingles(words))
+    weight = {shingle: math.log1p(len(items) / count) for shingle, count in holders.items()}.get
+    for doc_id, text in docs:
+        words = spaced(text).split()
+        for item_id, item in items.items():
+            own, width = shingles(item), len(item) + 2 * (len(item) // 4)
+            if own & shingles(words):
+                shared = (own & shingles(words[first : first + width]) for first in range(len(words)))
+                yield (doc_id, item_id), max(sum(map(weight, some)) for some in shared) / sum(map(weight, own))
+
+
 def test_the_corpus_is_flagged_as_by_a_search_for_every_item(spark, small_dir):
     items = [spaced(item["text"]) for item in read_dataset(small_dir, "benchmark")]
     counts = {doc_id: sum(map(spaced(text).__contains__, items)) for doc_id, text in texts_by_id(small_dir).items()}
@@ -72,6 +92,29 @@ def test_edits_do_not_hide_an_item_and_shared_wording_does_not_make_one(spark):
     assert leaks[120, 0].similarity == pytest.approx(35 / 38)
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    chance, copies = random.Random(0), []
+    items = [(size, prose(size, size)) for size in range(15, 60)]
+    items += [(number, f"{prose('instructions', 30)} {prose(number, number - 97)}") for number in range(100, 110)]
+    for _, text in items:
+        for edits in (1, 2, 3) * 4:
+            words = text.split()
+            for place in chance.sample(range(len(words)), edits):
+                words[place : place + 1] = chance.choice([["other"], [], ["extra", *words[place : place + 1]]])
+            copies.append(words)
+        words = text.split()
+        front, back = words[: len(words) // 2], words[len(words) // 2 :]
+        copies += [back + front, front + ["gap"] * (len(words) // 3) + back, front + ["gap"] * 200 + back]
+    docs = [(no, f"{'lead ' * (no % 9)}{' '.join(words)} {prose('end', 20)}") for no, words in enumerate(copies)]
+    exact = dict(containments(docs, items))
+    leaks = {pair: row.similarity for pair, row in found(spark, docs, items).items()}
+    due = {pair for pair, similarity in exact.items() if similarity > 0.6 + 1e-9}
+    assert not due - set(leaks), f"{len(due - set(leaks))} of {len(due)} missed"
+    assert min(leaks.values()) >= 0.6
+    assert leaks == pytest.approx({pair: exact[pair] for pair in leaks})
+
+
 def test_odd_rows(spark, odd_docs):
     ending = " ".join(ODD_ROWS[8][1].split()[-30:])
     items = [(1, ending), (1, ending), (None, ODD_ROWS[6][1]), (2, None), (3, ""), (4, "?!")]

@@ -1,9 +1,9 @@
-"""Finding benchmark items in documents: SimHash windows propose places, and weighted shingles confirm them.
+"""Finding benchmark items in documents: SimHash windows and shingles propose places, and an exact check confirms.
 
 Item lengths are rounded down to a ladder of window widths. A document is fingerprinted in windows of
 those widths at every few words, and an item at every word, so each copy of an item contains a window
-with exactly one of its fingerprints. An edited copy is found when a window is within the Hamming radius.
-The halves of longer items are indexed too, so that edits in one half cannot hide them.
+with exactly one of its fingerprints. A few edits can move all such windows beyond the Hamming radius, so
+the shingles of every item are looked up too, at every word. No copy that reaches the threshold escapes them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.binding import let, once
@@ -22,12 +22,16 @@ from tidemill.workspace import spooled
 
 # Odd, so that no bit of a fingerprint is ever tied.
 WIDTHS = (1, 3, 5, 7, 11, 15, 21, 29, 41, 55)
-MIN_HALF_WORDS = 11
 # An index row is two numbers. A larger index is broadcast in portions, with one scan of the corpus for each.
 MAX_BROADCAST_KEYS = 8_000_000
 
 LEAKS = "doc_id bigint, text_hash bigint, item_id bigint, start int, similarity double"
 
+# A stretch is a quarter wider than the item on either side, which leaves room for inserted words.
+_STRETCH_WORDS = "(item.length + 2 * int(item.length / 4))"
+# Bounds on a similarity are eased by this much, so that the order of additions cannot rule a place out.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -42,9 +46,10 @@ class Settings:
 def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each document and ``item_id`` that it contains, with the best ``similarity`` and the word where it ``start``s.
 
-    The similarity is the share of an item's shingles that the matching stretch of the document has,
-    weighted by their rarity in the benchmark, so wording that many items share counts for little. Case
-    and punctuation are ignored. Of equally good places, that whose windows agree most counts, and then the first.
+    The similarity is the share of an item's shingles that the best stretch of the document has, weighted
+    by their rarity in the benchmark, so wording that many items share counts for little. A stretch is half
+    as long again as the item, and every pair that reaches the threshold is reported. Case and punctuation
+    are ignored. Of equally good places, that whose windows and shingles agree most counts, and then the first.
 
     A null or wordless text on either side matches nothing, and neither does an empty table. Long texts are
     read to their end. Repeated rows are reported once, null ids are passed on, and other columns are ignored.
@@ -55,18 +60,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
         return corpus.constant_table(docs.sparkSession, [], LEAKS)
     # A very short item calls for a shorter stride, or its windows would be too narrow to mean anything.
     stride, reach = min(settings.stride, max(shortest - 5, 1)), min(shortest - 1, 1)
-    parts = _parts(items, stride, reach)
-    widths = [row.own_width for row in parts.select("own_width").distinct().collect()]
-    indexed = simhash.windows(parts, widths, 1).where("width = own_width")
-    indexed = spooled(indexed.selectExpr("item", "first + start AS offset", "width", "fingerprint"))
+    hashed = _hashed(items, stride, reach)
+    widths = [row.own_width for row in hashed.select("own_width").distinct().collect()]
+    indexed = simhash.windows(hashed, widths, 1).where("width = own_width")
+    indexed = spooled(indexed.selectExpr("item", "start AS offset", "width", "fingerprint"))
 
     texts = corpus.texts(docs)
     hashes = once(let(corpus.words("text"), lambda words: simhash.features(words, reach))).alias("hashes")
     windows = simhash.windows(texts.select("doc_id", "text_hash", hashes), widths, stride)
     near = _near_windows(windows, indexed, settings.radius)
     near = spread_lookup(near, indexed, ["width", "fingerprint"], "doc_id", "inner")
-    places = near.groupBy(corpus.finding_key(), "item", F.expr("start - offset AS start"))
-    places = spooled(places.agg(F.sum(F.pow(0.5, "distance")).alias("agreement")))
+    votes = near.select(corpus.finding_key(), "item", F.expr("start - offset AS start"), "distance")
+    votes = votes.unionByName(_shingle_votes(texts, items, settings).withColumn("distance", F.lit(0)))
+    places = spooled(votes.groupBy("document", "item", "start").agg(F.sum(F.pow(0.5, "distance")).alias("agreement")))
     confirmed = _scored(places, texts, items, settings).where(F.col("similarity") >= settings.threshold)
     best = F.min(F.struct(-F.col("similarity"), -F.col("agreement"), "start", "similarity")).alias("best")
     return (
@@ -82,35 +88,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item with its ``words``, and its ``shingles`` with their inverse frequency among the items."""
+    """Each distinct item with its ``words``, and its ``shingles`` with their first offset and inverse frequency."""
     worded = benchmark.select(F.col("item_id").cast("long"), corpus.words(corpus.text()).alias("words"))
     worded = worded.where("size(words) > 0").distinct()
     item = F.struct("item_id", F.xxhash64("words").alias("hash"), F.size("words").alias("length")).alias("item")
-    shingled = worded.select(item, F.explode(_shingles(F.col("words"), item, shingle_words)).alias("shingle"))
+    shingled = worded.select(item, F.posexplode(_shingles("words", F.lit(shingle_words))).alias("offset", "shingle"))
+    shingled = shingled.groupBy("item", "shingle").agg(F.min("offset").alias("offset"))
     counted = with_group_totals(shingled, ["shingle"], "item", holders=F.count("*"))
-    weighted = F.struct("shingle", F.log1p(worded.count() / F.col("holders")).alias("weight"))
+    weighted = F.struct("shingle", F.log1p(worded.count() / F.col("holders")).alias("weight"), "offset")
     weights = counted.groupBy("item").agg(F.sort_array(F.collect_list(weighted)).alias("shingles"))
     return worded.select(item, "words", F.size("words").alias("item_words")).join(weights, "item")
 
 
-def _shingles(words: Column, item: Column, size: int) -> Column:
-    """The hashes of the distinct runs of ``size`` words, or of as many words as a shorter item has."""
-    size = F.least(F.lit(size), item["length"])
+def _shingles(words: str, size: Column) -> Column:
+    """The hash of each run of ``size`` words in order, or of all the words if there are fewer."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size))))
-
-
-def _parts(items: DataFrame, stride: int, reach: int) -> DataFrame:
-    """Each item and its halves: the ``first`` word, the ``hashes``, and the widest window that any copy contains."""
-    half = "int(item_words / 2)"
-    parts = items.selectExpr("*", f"stack(3, 0, item_words, 0, {half}, item_words - {half}, {half}) AS (first, size)")
-    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= F.col("size") - reach - stride + 1)
-    return parts.where(f"size = item_words OR size >= {MIN_HALF_WORDS}").select(
-        "item",
-        "first",
-        F.array_max(fitting).alias("own_width"),
-        once(simhash.features(F.expr("slice(words, first + 1, size)"), reach)).alias("hashes"),
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
+
+
+def _hashed(items: DataFrame, stride: int, reach: int) -> DataFrame:
+    """Each item's ``hashes``, and the widest window that any copy contains."""
+    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= F.col("item_words") - reach - stride + 1)
+    hashes = once(simhash.features(F.col("words"), reach))
+    return items.select("item", F.array_max(fitting).alias("own_width"), hashes.alias("hashes"))
+
+
+def _anchors(items: DataFrame, threshold: float) -> DataFrame:
+    """The shingles to look each item up by, with their ``share`` of its weight and the sum of these that is ``needed``.
+
+    An item's commonest shingles are taken as present, as long as they cannot reach the threshold alone. So
+    wording that many items share does not pair a document with all of them.
+    """
+    entries = items.select("item", once(_total_weight(F.col("shingles"))).alias("total"), "shingles")
+    entries = entries.select("item", "total", F.inline("shingles")).withColumn("share", F.expr("weight / total"))
+    of_item = Window.partitionBy("item")
+    entries = entries.withColumn("with_commoner", F.sum("share").over(of_item.orderBy("weight")))
+    anchors = entries.where(F.col("with_commoner") >= threshold - _ROUNDING)
+    needed = threshold - _ROUNDING - (1 - F.sum("share").over(of_item))
+    return anchors.select("item", "shingle", "offset", "share", needed.alias("needed"))
+
+
+def _shingle_votes(texts: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
+    """Where each anchor in a document puts the ``start`` of its item, if the document has enough of that item's."""
+    anchors = spooled(_anchors(items, settings.threshold))
+    sizes = [size for (size,) in items.select(_shingle_size(settings)).distinct().collect()]
+    worded = texts.select("doc_id", "text_hash", once(corpus.words("text")).alias("words"))
+    shingles = F.posexplode(_shingles("words", F.col("size"))).alias("position", "shingle")
+    shingled = worded.withColumn("size", F.explode(F.lit(sizes))).select("doc_id", "text_hash", shingles)
+    hits, _ = sieve(shingled, F.col("shingle"), anchors, F.col("shingle"))
+    hits = spread_lookup(spooled(hits), anchors, ["shingle"], "doc_id", "inner")
+    pairs = hits.groupBy(corpus.finding_key(), "item", "needed").agg(
+        F.collect_set(F.struct("shingle", F.col("share").alias("weight"))).alias("present"),
+        F.collect_list(F.expr("position - offset")).alias("starts"),
     )
+    enough = pairs.where(_total_weight(F.col("present")) >= F.col("needed"))
+    return enough.select("document", "item", F.explode("starts").alias("start"))
 
 
 def _near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -127,21 +159,35 @@ def _near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
 
 
 def _scored(places: DataFrame, texts: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
-    """The exact ``similarity`` at each place. A document is fetched and split once, however many places it has."""
+    """The exact ``similarity`` of the best stretch that touches each place. A document is fetched and split once."""
     suspects, _ = sieve(texts, corpus.finding_key(), places, F.col("document"))
     suspects = suspects.select(corpus.finding_key(), "text").dropDuplicates(["document"])
     listed = places.groupBy("document").agg(F.collect_list(F.struct("item", "start", "agreement")).alias("places"))
     worded = suspects.join(listed, "document").select("document", "places", once(corpus.words("text")).alias("words"))
-    # The stretch is a quarter wider than the item on either side, which leaves room for inserted words.
-    margin = "int(item.length / 4)"
-    stretch = f"slice(words, greatest(start - {margin}, 0) + 1, item.length + 2 * {margin}) AS stretch"
-    stretches = worded.select("document", "words", F.inline("places")).selectExpr("*", stretch).drop("words")
-
-    compared = spread_lookup(spooled(stretches), items.select("item", "shingles"), ["item"], "document", "inner")
-    compared = compared.withColumn("present", once(_shingles(F.col("stretch"), F.col("item"), settings.shingle_words)))
-    shared = F.filter("shingles", lambda entry: F.array_contains("present", entry["shingle"]))
-    similarity = _total_weight(shared) / _total_weight(F.col("shingles"))
-    return compared.select("document", "item.item_id", "start", "agreement", similarity.alias("similarity"))
+    around = f"slice(words, greatest(start - {_STRETCH_WORDS}, 0) + 1, item.length + 2 * {_STRETCH_WORDS}) AS around"
+    passages = worded.select("document", "words", F.inline("places")).selectExpr("*", around).drop("words")
+
+    compared = spread_lookup(spooled(passages), items.select("item", "shingles"), ["item"], "document", "inner")
+    size = _shingle_size(settings)
+    # Each shingle of the passage as its number among those of the item, or 0.
+    numbers = let(
+        F.col("shingles.shingle"),
+        lambda own: F.transform(_shingles("around", size), lambda shingle: F.array_position(own, shingle).cast("int")),
+    )
+
+    def weight_from(number: Column, first: Column) -> Column:
+        stretch = F.slice("numbers", first + 1, F.expr(_STRETCH_WORDS) - size + 1)
+        shared = F.sort_array(F.array_distinct(F.array_remove(stretch, 0)))
+        return F.when(number > 0, _total_weight(F.transform(shared, lambda each: F.element_at("shingles", each))))
+
+    best = F.coalesce(F.array_max(F.transform("numbers", weight_from)), F.lit(0.0))
+    similarity = once(best / _total_weight(F.col("shingles"))).alias("similarity")
+    compared = compared.withColumn("numbers", once(numbers))
+    return compared.select("document", "item.item_id", "start", "agreement", similarity)
+
+
+def _shingle_size(settings: Settings) -> Column:
+    return F.least(F.lit(settings.shingle_words), F.col("item.length"))
 
 
 def _total_weight(shingles: Column) -> Column:
