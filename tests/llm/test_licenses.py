@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, texts_by_id, with_clashing_columns
@@ -50,6 +52,28 @@ def test_unseen_wordings(spark, classifier):
     assert not any(word in executed_plan(result) for word in ("Python", "Arrow", "UDF", "ExistingRDD"))
 
 
+def test_a_paragraph_gets_each_family_that_it_names_and_no_relative(spark, classifier):
+    # These notices are made up for the test.
+    site = "creativecommons.org/licenses"
+    cases = {
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["Apache", "proprietary"],
+        f"MIT License {prose('a', 3000)} GNU GPL {prose('b', 3000)} CC BY-NC 4.0": ["CC-BY-NC", "GPL", "MIT"],
+        "GNU Lesser General Public License or GNU General Public License": ["GPL", "LGPL"],
+        "Creative Commons Attribution-ShareAlike 4.0": ["CC-BY-SA"],
+        f"{site}/by-sa {site}/by-sa/4.0": ["CC-BY-SA"],
+        f"{site}/by/4.0": ["CC-BY"],
+        f"{site}/by/4.0 and {site}/by-nd/4.0": ["CC-BY", "CC-BY-ND"],
+        f"{site}/by-nothing": [],
+        " and ".join(known[0] for known in licenses.TEMPLATES.values()): sorted(licenses.TEMPLATES),
+    }
+    wordings = [(family, wording) for family, known in licenses.TEMPLATES.items() for wording in known]
+    for (family, wording), (other, second) in combinations(wordings, 2):
+        cases[f"Code: {wording}; pictures: {second}"] = sorted({family, other})
+    found = dict(rows_of(licenses.scanned(documents(spark, enumerate(cases)), classifier).select("doc_id", "families")))
+    wrong = {text[:200]: found[no] for no, (text, families) in enumerate(cases.items()) if found[no] != families}
+    assert not wrong, f"{len(wrong)} of {len(cases)} wrong"
+
+
 def test_skipping_paragraphs_without_a_cue_changes_nothing(spark, classifier):
     docs = documents(spark, enumerate(text for _, text in licenses.practice_paragraphs(licenses.TEMPLATES, 20)))
     everything = licenses.notices(docs, classifier, min_overlap=0).where(f"overlap >= {licenses.MIN_OVERLAP}")

@@ -1,4 +1,4 @@
-"""Licence notices: a paragraph classifier names the family, and comparison with a template confirms it.
+"""Licence notices: a paragraph classifier names the families, and comparison with a template confirms each.
 
 The classifier is a multinomial logistic regression on sparse word unigrams and bigrams. It has a class
 for everything else, and its lead over that class is calibrated on held-out paragraphs, so that the
@@ -7,7 +7,7 @@ result is a probability and a doubtful paragraph stays unknown.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.binding import once
+from tidemill.functions.binding import let, once
 from tidemill.llm import corpus
 from tidemill.llm.license_templates import TEMPLATES, UNKNOWN, practice_paragraphs
 from tidemill.workspace import spooled
@@ -33,13 +33,14 @@ _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
 class Classifier:
     """Each n-gram's weight for the unknown class and then for each family, and each family's templates as bigrams.
 
-    Its size follows from the templates alone.
+    ``wordings`` has the same templates whole. Its size follows from the templates alone.
     """
 
     families: list[str]
     weights: dict[str, list[float]]
     intercepts: list[float]
     templates: dict[str, list[list[str]]]
+    wordings: dict[str, list[str]]
     slope: float = 1.0
     offset: float = 0.0
 
@@ -50,9 +51,10 @@ def fit(
     """Train on practice paragraphs made from the templates, and calibrate on the quarter that was held out."""
     wordings = [(family, wording) for family, known in templates.items() for wording in known]
     worded = corpus.constant_table(spark, wordings, "family string, text string").withColumn("words", _words())
-    bigrams, vocabulary = {family: [] for family in templates}, set()
+    bigrams, whole, vocabulary = {family: [] for family in templates}, {family: [] for family in templates}, set()
     for family, words, pairs in worded.select("family", "words", _bigrams()).collect():
         bigrams[family].append(pairs or words)
+        whole[family].append(" ".join(words))
         vocabulary.update(words, pairs)
 
     classes, vocabulary = [UNKNOWN, *templates], sorted(vocabulary)
@@ -63,11 +65,12 @@ def fit(
     learner = LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=40)
     model = learner.fit(vectorizer.transform(examples.where("NOT held_out")))
     weights = dict(zip(vocabulary, model.coefficientMatrix.toArray().T.tolist(), strict=True))
-    raw = Classifier(list(templates), weights, model.interceptVector.toArray().tolist(), bigrams)
+    raw = Classifier(list(templates), weights, model.interceptVector.toArray().tolist(), bigrams, whole)
 
     trials = _classified(examples.where("held_out"), ["label", "text"], raw)
-    is_right = (F.col("family") == F.lit(classes)[F.col("label")]).cast("int")
-    trials = spooled(trials.select(is_right.alias("label"), array_to_vector(F.array("lead")).alias("features")))
+    lead = F.array_max("leads")
+    is_right = (F.array_position("leads", lead) == F.col("label")).cast("int")
+    trials = spooled(trials.select(is_right.alias("label"), array_to_vector(F.array(lead)).alias("features")))
     scaling = LogisticRegression(regParam=0.001, maxIter=20).fit(trials)
     return replace(raw, slope=float(scaling.coefficients[0]), offset=scaling.intercept)
 
@@ -77,21 +80,24 @@ def notices(
 ) -> DataFrame:
     """Each confirmed notice: its document, ``paragraph`` number, ``family``, ``probability`` and ``overlap``.
 
-    The overlap is the share of a template's bigrams that the paragraph has. A paragraph gets one family:
-    the likeliest, and of equals the first. Empty texts have no notices, repeated rows are reported once,
-    and null ids are passed on.
+    The overlap is the share of a template's bigrams that the paragraph has, outside the words that a more
+    specific wording of another family covers. A paragraph gets a row for every family that is probable enough
+    and confirmed. Empty texts have no notices, repeated rows are reported once, and null ids are passed on.
     """
     split = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text")
     paragraphs = corpus.texts(docs).select("doc_id", "text_hash", split).withColumn("words", _words())
     if min_overlap > 0:
         cues = _indispensable_words(classifier, min_overlap)
         paragraphs = paragraphs.where(F.exists("words", lambda word: word.isin(cues)))
-    named = _classified(paragraphs.select("*", _grams()), ["doc_id", "text_hash", "paragraph"], classifier)
-
-    templates = corpus.constant(classifier.templates, "map<string, array<array<string>>>")[F.col("family")]
-    overlaps = F.transform(templates, lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs))
-    probability = 1 / (1 + F.exp(-classifier.slope * F.col("lead") - classifier.offset))
-    judged = named.withColumns({"probability": probability, "overlap": F.array_max(overlaps)}).drop("grams", "lead")
+    spaced = F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" "))
+    compared = paragraphs.withColumn("spaced", once(spaced)).withColumn("overlaps", once(_overlaps(classifier)))
+    keys = ["doc_id", "text_hash", "paragraph"]
+    scored = _classified(compared.select("*", _grams()), [*keys, "overlaps"], classifier)
+
+    named = scored.select("*", F.posexplode(F.lit(classifier.families)).alias("number", "family"))
+    lead, overlap = (F.col(name)[F.col("number")] for name in ("leads", "overlaps"))
+    probability = 1 / (1 + F.exp(-classifier.slope * lead - classifier.offset))
+    judged = named.select(*keys, "family", probability.alias("probability"), overlap.alias("overlap"))
     return judged.where((F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap))
 
 
@@ -133,7 +139,7 @@ def _grams() -> Column:
 
 
 def _classified(paragraphs: DataFrame, keys: Sequence[str], classifier: Classifier) -> DataFrame:
-    """Each paragraph's known ``grams``, its likeliest ``family``, and that family's ``lead`` over the unknown class."""
+    """Each paragraph's ``leads`` over the unknown class, one for each family."""
     schema = "gram string, weights array<double>"
     weights = corpus.constant_table(paragraphs.sparkSession, classifier.weights.items(), schema)
     hits = paragraphs.select(*keys, F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram")
@@ -141,13 +147,43 @@ def _classified(paragraphs: DataFrame, keys: Sequence[str], classifier: Classifi
     intercepts = corpus.constant(classifier.intercepts, "array<double>")
     logits = F.aggregate("known.weights", intercepts, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
     of_families = F.slice("logits", 2, len(classifier.families))
-    best = F.array_max(of_families)
-    return known.withColumn("logits", once(logits)).select(
-        *keys,
-        F.col("known.gram").alias("grams"),
-        F.element_at(F.lit(classifier.families), F.array_position(of_families, best).cast("int")).alias("family"),
-        (best - F.col("logits")[0]).alias("lead"),
-    )
+    leads = F.transform(of_families, lambda logit: logit - F.col("logits")[0])
+    return known.withColumn("logits", once(logits)).select(*keys, leads.alias("leads"))
+
+
+def _overlaps(classifier: Classifier) -> Column:
+    """For each family, the best overlap of its templates with the ``spaced`` words of a paragraph.
+
+    Rival wordings are struck out first. Part of a template counts for nothing if a rival has all of that part too.
+    """
+
+    def overlap(template: Column) -> Column:
+        pairs, rivals = template["pairs"], template["rivals"]
+
+        def share(met: Column) -> Column:
+            ambiguous = F.exists(rivals, lambda rival: F.forall(met, lambda pair: rival.contains(pair)))
+            return F.when((F.size(met) < F.size(pairs)) & ambiguous, 0.0).otherwise(F.size(met) / F.size(pairs))
+
+        rest = F.aggregate(rivals, F.col("spaced"), lambda text, rival: F.replace(text, rival, F.lit("|")))
+        return let(let(rest, lambda text: F.filter(pairs, lambda pair: text.contains(pair))), share)
+
+    listed = [list(_with_rivals(classifier, family)) for family in classifier.families]
+    families = corpus.constant(listed, "array<array<struct<pairs: array<string>, rivals: array<string>>>>")
+    return F.transform(families, lambda templates: F.array_max(F.transform(templates, overlap)))
+
+
+def _with_rivals(classifier: Classifier, family: str) -> Iterator[dict[str, list[str]]]:
+    """Each template's bigrams, and the wordings of other families that have one of them and are no part of it."""
+    others = [_spaced(wording) for name, known in classifier.wordings.items() if name != family for wording in known]
+    for wording, bigrams in zip(classifier.wordings[family], classifier.templates[family], strict=True):
+        pairs = [_spaced(pair) for pair in bigrams]
+        rivals = [other for other in others if other not in _spaced(wording) and any(pair in other for pair in pairs)]
+        yield {"pairs": pairs, "rivals": sorted(rivals, key=len, reverse=True)}
+
+
+def _spaced(words: str) -> str:
+    """Each word between spaces of its own, so that a search meets whole words only, and misses no direct repeat."""
+    return f" {'  '.join(words.split())} "
 
 
 def _indispensable_words(classifier: Classifier, min_overlap: float) -> list[str]:
