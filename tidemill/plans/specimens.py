@@ -126,9 +126,9 @@ def partitioned_append(spark: SparkSession, data_dir: str, work_dir: str | None
     return table.read().groupBy("species").agg(*counts)
 
 
-def table_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Register the specimen files as a table, without copying them, and read every row and column."""
-    return _adopted(spark, data_dir, work_dir).read()
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and column of the specimen files."""
+    return datasets.read(spark, data_dir, "specimens")
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,22 +193,19 @@ def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutations.check_merge_source(datasets.read(spark, data_dir, "specimens"), updates, MERGE_RULES)
 
 
-def add_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add ``source`` to the stored table; the rows that are already there read it as null."""
-    table = _adopted(spark, data_dir, work_dir)
-    return table.read(table.add_column("source", "string"))
+def add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specimens with a new column ``source``, which is null in the rows that are already there."""
+    return table_scan(spark, data_dir).withColumn("source", F.lit(None).cast("string"))
 
 
-def rename_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rename ``sepal_width`` in the stored table; its values show under the new name."""
-    table = _adopted(spark, data_dir, work_dir)
-    return table.read(table.rename_column("sepal_width", "sepal_width_cm"))
+def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specimens with the values of ``sepal_width`` under the name ``sepal_width_cm``."""
+    return table_scan(spark, data_dir).withColumnRenamed("sepal_width", "sepal_width_cm")
 
 
-def drop_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Drop ``petal_width`` from the stored table without rewriting a row."""
-    table = _adopted(spark, data_dir, work_dir)
-    return table.read(table.drop_column("petal_width"))
+def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specimens without ``petal_width``, which is not read from the files."""
+    return table_scan(spark, data_dir).drop("petal_width")
 
 
 def schema_evolution_read(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
