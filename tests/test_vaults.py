@@ -305,6 +305,25 @@ def test_a_vault_opens_with_its_password_only(spark, gcm):
     assert_rows(unlock(files).select("vault_id", "status"), [(1, "open"), (2, "locked"), (3, "locked"), (4, "no_file")])
 
 
+def test_a_key_is_derived_once_for_each_password_and_salt(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(password, salt):
+        calls.add(1)
+        return bytes(password) + bytes(salt)
+
+    derive = F.udf(counted, "binary")
+    monkeypatch.setattr(crypto, "derive_key", lambda password, salt: derive(password.cast("binary"), salt))
+    # These passwords and salts are made up for the test.
+    logins = list(enumerate(25 * [(password, salt * 16) for password in ("one", "One") for salt in (b"a", b"b")]))
+    rows = [(no, json.dumps({"salt": b64encode(salt).decode()}), password) for no, (password, salt) in logins]
+    files = with_derived_keys(frame(spark, 2 * rows, "vault_id bigint, body string, password string"))
+    assert files.columns == ["vault_id", "body", "vault_key"]
+    keys = [(row.vault_id, bytes(row.vault_key)) for row in files.collect()]
+    assert sorted(keys) == sorted(2 * [(no, password.encode() + salt) for no, (password, salt) in logins])
+    assert calls.value == 4
+
+
 def test_published_gcm_vector(spark, gcm):
     """Test case 14 of the GCM specification (McGrew and Viega)."""
     sealed = bytes(12) + bytes.fromhex("cea7403d4d606b6e074ec5d3baf39d18d0d1c8a799996bf0265b98b5d48ab919")

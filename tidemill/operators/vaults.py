@@ -56,10 +56,15 @@ def parse(files: DataFrame, needs_salt: bool = True) -> DataFrame:
 
 
 def with_derived_keys(files: DataFrame) -> DataFrame:
-    """Replace each vault's ``password`` by the ``vault_key`` that it gives with the document's salt."""
-    salted = parse(files).repartition(task_count(files.sparkSession), "vault_id")
-    key = crypto.derive_key(F.col("password"), F.col("salt"))
-    return salted.select(*files.columns, key.alias("vault_key")).drop("password")
+    """Replace each vault's ``password`` by the ``vault_key`` that it gives with the document's salt.
+
+    A key is derived once for each distinct password and salt, and is null if either is. ``files`` is read twice.
+    """
+    pair = ["_password", "salt"]
+    salted = parse(files).withColumn("_password", F.col("password").cast("binary"))
+    pairs = salted.select(*pair).distinct().repartition(task_count(files.sparkSession))
+    keys = pairs.withColumn("_key", crypto.derive_key(F.col("_password"), F.col("salt")))
+    return lookup(salted, keys, pair).select(*files.columns, F.col("_key").alias("vault_key")).drop("password")
 
 
 def unlock(files: DataFrame, needs_salt: bool = True) -> DataFrame:
