@@ -1,11 +1,14 @@
 """Pages to text, text to chunks, chunks to vectors, vectors to cells."""
 
 import time
+import tracemalloc
+from itertools import count
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.support.tables import assert_rows, frame, read_dataset, rows_of
 from tests.support.texts import Page, chunks, hashed_vector, page_chunks
@@ -17,6 +20,17 @@ from tidemill.plans import indexing
 from tidemill.sources.table import Table
 
 
+@pytest.fixture
+def large_batches(spark):
+    """Spark's default batch size, which other operators lower for the whole session."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    chosen = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    yield
+    if chosen is not None:
+        spark.conf.set(setting, chosen)
+
+
 def test_page_text(spark, data_dir):
     pages = [(row, Page(row["html"])) for row in read_dataset(data_dir, "pages")]
     expected = [(row["page_id"], row["url"], page.title, page.language, page.text) for row, page in pages]
@@ -77,6 +91,29 @@ def test_splitting_agrees_with_gathering_piece_by_piece(text, size, overlap):
     assert all(len(chunk) <= size for chunk in found)
 
 
+def test_a_large_batch_is_split_in_small_memory(spark, large_batches, monkeypatch):
+    def memory_in_use(text, size, overlap):
+        if text == "first":
+            tracemalloc.start()
+        if text != "last":
+            return [text.upper()]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return [str(peak)]
+
+    monkeypatch.setattr(documents, "split_text", memory_in_use)
+    text = "CASE id WHEN 0 THEN 'first' WHEN 2999 THEN 'last' ELSE repeat('word ', 2000) END AS text"
+    last = documents.chunk(spark.range(0, 3000, 1, 1).selectExpr("id", text)).tail(1)[0]
+    assert int(last.text) < 5 << 20
+
+
+def test_chunks_stay_with_their_documents_in_a_large_batch(spark, large_batches):
+    rows = [(no, f"word{no} " * (no % 500) if no % 7 else None) for no in range(3000)]
+    rows.insert(1500, (-1, "a long text " * 200_000))
+    expected = [(key, no, part) for key, text in rows for no, part in enumerate(chunks(text))]
+    assert_rows(documents.chunk(frame(spark, rows, "id int, text string").coalesce(1)), expected)
+
+
 def test_hashed_vectors(spark, data_dir):
     expected = [(row["doc_id"], hashed_vector(row["text"])) for row in read_dataset(data_dir, "documents")]
     assert_rows(indexing.embed_text(spark, data_dir), expected)
@@ -90,6 +127,36 @@ def test_the_embedder_can_be_replaced(spark):
     assert_rows(embed(texts, load), [("abc", [3.0, 1.0]), (None, None), ("", [0.0, 1.0])])
 
 
+def test_the_embedder_gets_small_portions_and_each_text_of_a_batch_once(spark, large_batches):
+    def load():
+        turns = count()
+
+        def embedder(texts):
+            size = sum(map(len, texts))
+            return np.array([[int(text[:10]), len(text), size, next(turns)] for text in texts])
+
+        return embedder
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id", "if(id % 7 = 0, NULL, rpad(id % 1500, 10000)) AS text")
+    found = dict(rows_of(embed(texts, load).select("id", "embedding")))
+    assert {no: vector and vector[:2] for no, vector in found.items()} == {
+        no: [no % 1500, 10_000] if no % 7 else None for no in range(3000)
+    }
+    _, _, sizes, turns = zip(*filter(None, found.values()))
+    assert max(sizes) < 5 << 20
+    assert set(turns) == set(range(1500))
+
+
+def test_a_batch_of_null_texts_has_null_vectors(spark):
+    assert_rows(embed(frame(spark, [(None,)] * 3000, "text string").coalesce(1)), [(None, None)] * 3000)
+
+
+def test_an_embedder_that_loses_texts_is_refused(spark):
+    texts = frame(spark, [("a",), ("b",)], "text string").coalesce(1)
+    with pytest.raises(PythonException, match="one vector for each text"):
+        embed(texts, lambda: lambda texts: np.ones((1, 2))).collect()
+
+
 def test_page_index_and_its_rerun(spark, data_dir, tmp_path):
     indexing.page_index_build(spark, data_dir, tmp_path)
     assert_rows(indexing.page_index_build(spark, data_dir, tmp_path), page_chunks(data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-# Texts are worked off in portions of about this size, so that memory does not depend on Spark's batch size.
-PORTION_BYTES = 1 << 20
+from tidemill.functions.batches import PORTION_BYTES, portions, release_memory
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,13 +41,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[filled], owners[filled], len(texts))
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about ``PORTION_BYTES`` or a single longer text."""
-    passed = np.cumsum(np.asarray(pc.binary_length(texts)) + 1024) // PORTION_BYTES
-    starts = np.flatnonzero(np.diff(passed, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
-
-
 def map_portions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` in small memory: ``work`` gets the rows in :func:`portions` of their ``text``."""
 
@@ -66,12 +58,6 @@ def shrink_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * PORTION_BYTES)
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. A worker would otherwise sit on it while the JVM needs it."""
-    for pool in pa.default_memory_pool(), pa.system_memory_pool():
-        pool.release_unused()
-
-
 def hashed(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, the same in every process."""
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import html
+from tidemill.functions.batches import portions, release_memory
 
 # Chunk length and overlap in characters, and where to cut: paragraphs, lines, words, anywhere.
 CHUNK_SIZE = 1000
@@ -38,8 +39,12 @@ def chunk(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVE
     if not 0 <= overlap < size:
         raise ValueError("The overlap must be smaller than the chunk size")
 
-    def split_all(texts: pa.Array) -> pa.Array:
-        return pa.array([split_text(text or "", size, overlap) for text in texts.to_pylist()], pa.list_(pa.string()))
+    def split_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in portions(texts):
+                found = [split_text(text or "", size, overlap) for text in texts[portion].to_pylist()]
+                yield pa.array(found, pa.list_(pa.string()))
+            release_memory()
 
     chunks = F.posexplode(F.arrow_udf(split_all, "array<string>")("text")).alias("chunk_no", "text")
     return documents.select(*[name for name in documents.columns if name != "text"], chunks)

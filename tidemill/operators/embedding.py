@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.batches import portions, release_memory
 from tidemill.functions.text import WORD_CHARACTERS
 from tidemill.functions.vectors import from_matrix, unit_rows
 
@@ -21,6 +22,9 @@ EmbedderLoader = Callable[[], Embedder]
 
 HASHED_DIMENSIONS = 256
 
+# An embedder needs many times the size of its texts, but in very small calls it repeats its work on common words.
+EMBEDDER_BYTES = 4 << 20
+
 
 class Words(NamedTuple):
     """All word occurrences in a batch of texts: which text each is in, and which word it is."""
@@ -61,8 +65,23 @@ def embed(rows: DataFrame, load_embedder: EmbedderLoader = hashed_words, text: s
 
     def embed_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         embedder = load_embedder()
-        for texts in map(pc.dictionary_encode, batches):
-            vectors = embedder(texts.dictionary.to_pylist()) if len(texts.dictionary) else np.empty((0, 0))
-            yield from_matrix(np.asarray(vectors, np.float64)).take(texts.indices)
+        for texts in batches:
+            yield from _vectors(texts, embedder)
+            release_memory()
 
     return rows.withColumn("embedding", F.arrow_udf(embed_batches, "array<double>")(text))
+
+
+def _vectors(texts: pa.Array, embedder: Embedder) -> Iterator[pa.Array]:
+    """The vectors of a batch, in order. Its distinct texts go to the embedder a portion at a time."""
+    encoded, matrix = pc.dictionary_encode(texts), np.empty((0, 0))
+    for portion in portions(encoded.dictionary, EMBEDDER_BYTES):
+        found = np.asarray(embedder(encoded.dictionary[portion].to_pylist()), np.float64)
+        if not len(matrix):
+            matrix = np.empty((len(encoded.dictionary), found.shape[1]))
+        if found.shape != matrix[portion].shape:
+            raise ValueError("An embedder must return one vector for each text, all of one length")
+        matrix[portion] = found
+    vectors = from_matrix(matrix)
+    for portion in portions(texts):
+        yield vectors.take(encoded.indices[portion])
