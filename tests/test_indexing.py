@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tests.support.tables import assert_rows, frame, read_dataset, rows_of
+from tests.support.tables import assert_rows, frame, read_dataset, rows_of, write_dataset
 from tests.support.texts import Page, chunks, hashed_vector, page_chunks
 from tests.support.vectors import distances, usable
 from tidemill.operators import documents
@@ -173,6 +173,22 @@ def test_document_index(spark, data_dir, tmp_path):
     assert_rows(stored, [(*row[:2], hashed_vector(row[-1])) for row in expected])
 
 
+def test_a_long_document_is_indexed_whole_in_small_portions(spark, large_batches, tmp_path):
+    def load():
+        return lambda texts: np.column_stack(
+            [[int(text.split()[0]) for text in texts], np.full(len(texts), sum(map(len, texts)))]
+        )
+
+    text = " ".join(map(str, range(10**6)))
+    write_dataset(tmp_path, "documents", [(1, text, None, None, len(text))])
+    expected = list(enumerate(chunks(text)))
+    listed = indexing.vector_table_write(spark, str(tmp_path), f"{tmp_path}/work", load)
+    assert_rows(listed.select("chunk_no", "text"), expected)
+    stored = dict(rows_of(Table(spark, f"{tmp_path}/work/document_chunks").read().select("chunk_no", "embedding")))
+    assert {no: first for no, (first, _) in stored.items()} == {no: int(part.split()[0]) for no, part in expected}
+    assert max(size for _, size in stored.values()) < 5 << 20
+
+
 def test_streamed_note_index(spark, data_dir):
     expected = [
         (row["note_id"], no, text, hashed_vector(text))
